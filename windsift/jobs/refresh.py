@@ -74,7 +74,8 @@ class HistoryRefresher:
     def _clean(self, months: set[str], tails: DataFrame) -> None:
         in_months = month_number("datetime").isin([int(name.removeprefix("month=")) for name in months])
         pairs = self._pairs.read(months).unionByName(tails.where(~in_months))
-        cleaned = history.clean(history.choose_mapping(pairs), self._exclusions).where(in_months)
+        aligned = history.align(pairs, history.choose_mappings(tails))
+        cleaned = history.clean(aligned, self._exclusions).where(in_months)
         stored = self.history.last_commit().partitions
         self.history.replace(cleaned, [name for name in stored if name.split("/")[-1] in months])
 

@@ -10,20 +10,20 @@ WITH filled AS (
     SELECT 'stations' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM stations
     UNION ALL BY NAME
     SELECT 'observations' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (nullif(ws, 'NaN') AS ws) FROM observations)
+    FROM (SELECT * REPLACE (if(isnan(ws), NULL, ws) AS ws) FROM observations)
     UNION ALL BY NAME
     SELECT 'forecasts' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (nullif(f_ws_mean, 'NaN') AS f_ws_mean) FROM forecasts)
+    FROM (SELECT * REPLACE (if(isnan(f_ws_mean), NULL, f_ws_mean) AS f_ws_mean) FROM forecasts)
     UNION ALL BY NAME
     SELECT 'meter_readings' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM readings
     UNION ALL BY NAME
     SELECT 'units' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM units
     UNION ALL BY NAME
     SELECT 'acceptances' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (nullif(qab, 'NaN') AS qab) FROM acceptances)
+    FROM (SELECT * REPLACE (if(isnan(qab), NULL, qab) AS qab) FROM acceptances)
     UNION ALL BY NAME
     SELECT 'constraint_bids' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (nullif(cvol, 'NaN') AS cvol, nullif(vwa_pb, 'NaN') AS vwa_pb) FROM constraint_bids)
+    FROM (SELECT * REPLACE (if(isnan(cvol), NULL, cvol) AS cvol, if(isnan(vwa_pb), NULL, vwa_pb) AS vwa_pb) FROM constraint_bids)
     UNION ALL BY NAME
     SELECT 'settlement_calendar' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM settlement_calendar
 )

@@ -45,10 +45,7 @@ def join_dimension(
         facts = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
         dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         keys.append("_salt")
-    theirs = {key: f"_dimension_{key}" for key in keys}
-    matches = [F.col(key) == F.col(theirs[key]) for key in keys] + ([] if where is None else [where])
-    joined = facts.join(dimension.withColumnsRenamed(theirs), reduce(and_, matches), how)
-    return joined.drop("_salt", *theirs.values())
+    return _join(facts, dimension, keys, how, where).drop("_salt")
 
 
 def join_valid_at(
@@ -59,23 +56,25 @@ def join_valid_at(
     return join_dimension(facts, dimension, [key], how, spread=[time], where=valid)
 
 
-def align_series(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def align_series(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
     """Join two fact tables on keys that include the time, with no rounding or tolerance.
 
     The time spreads a busy key over all tasks. Neither side is ever broadcast: series compress so well
     that their file size says little about the memory they would take.
     """
-    return left.join(right.hint("merge"), list(on), how)
+    return _join(left, right.hint("merge"), on, how, where)
 
 
 def exclude_periods(series: DataFrame, periods: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of `series` whose key and time don't occur in `periods`."""
-    return series.join(periods.select(*on), list(on), "left_anti").select(series.columns)
+    return _join(series, periods.select(*on), on, "left_anti")
 
 
 def join_back(rows: DataFrame, picks: DataFrame) -> DataFrame:
     """The full rows that match a pick on all the columns of `picks`; ties and repeats stay."""
-    return align_series(rows, picks, picks.columns, "left_semi").select(rows.columns)
+    return align_series(rows, picks, picks.columns, "left_semi")
 
 
 def gate_by_existence(periods: DataFrame, key: str, gate: Column) -> DataFrame:
@@ -85,3 +84,10 @@ def gate_by_existence(periods: DataFrame, key: str, gate: Column) -> DataFrame:
     """
     opened = F.bool_or(gate).over(Window.partitionBy(key))
     return periods.withColumn("_opened", opened).where("_opened").drop("_opened")
+
+
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
+    """An equi-join that takes a further condition and leaves the columns of `left` in their order."""
+    theirs = {key: f"_their_{key}" for key in on}
+    matches = [F.col(key) == F.col(theirs[key]) for key in on] + ([] if where is None else [where])
+    return left.join(right.withColumnsRenamed(theirs), reduce(and_, matches), how).drop(*theirs.values())

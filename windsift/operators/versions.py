@@ -1,6 +1,6 @@
 """Choosing among several versions of the same thing.
 
-All three operators aggregate before they shuffle, so any number of copies of one row is harmless.
+Winners are found by aggregating before the shuffle, so any number of copies of one row is harmless.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsift.operators.joins import join_back, join_dimension
-from windsift.storage.scratch import materialize
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -38,11 +37,8 @@ def greatest_variant(rows: DataFrame, key: str, variant: Sequence[str]) -> DataF
     return variants.groupBy(key).agg(F.max(F.struct(*variant)).alias("best")).select(key, "best.*")
 
 
-def keep_greatest_variant(series: DataFrame, key: str, variant: Sequence[str]) -> DataFrame:
-    """Of several alternative series for one key, the whole of the greatest; they are never blended.
-
-    `series` is read twice.
-    """
-    winners = materialize(greatest_variant(series, key, variant), "winners")
-    best = winners.select(key, F.struct(*variant).alias("_best"))
-    return join_dimension(series, best, [key], "left_semi", where=F.struct(*variant) >= F.col("_best"))
+def keep_variant(series: DataFrame, chosen: DataFrame, key: str, variant: Sequence[str]) -> DataFrame:
+    """Of several alternative series for one key, the whole of the `chosen` one; they are never blended."""
+    wanted = chosen.select(key, F.struct(*variant).alias("_variant"))
+    labelled = series.withColumn("_variant", F.struct(*variant))
+    return join_dimension(labelled, wanted, [key, "_variant"], "left_semi").drop("_variant")

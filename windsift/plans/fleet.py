@@ -86,10 +86,15 @@ class Fleet:
         pairs = history.pair_with_wind(self.meter_series, self.candidates, self.source_series)
         return materialize(pairs.drop("seq"), "pairs")
 
+    @cached_property
+    def chosen_mappings(self) -> DataFrame:
+        """The one mapping that each generator with pairs ends up with; computed."""
+        return history.choose_mappings(self.pairs)
+
     @cached_property
     def aligned(self) -> DataFrame:
-        """The pairs of the one mapping that each generator ends up with."""
-        return history.choose_mapping(self.pairs)
+        """The pairs of the chosen mappings."""
+        return history.align(self.pairs, self.chosen_mappings)
 
     @cached_property
     def exclusions(self) -> DataFrame:
@@ -105,3 +110,8 @@ class Fleet:
     def history(self) -> DataFrame:
         """The clean histories."""
         return history.clean(self.aligned, self.exclusions)
+
+    @cached_property
+    def stored_history(self) -> DataFrame:
+        """The clean histories, for analyses that take several passes; computed."""
+        return materialize(self.history, "history")

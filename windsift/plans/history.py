@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from windsift.operators import series
 from windsift.operators.joins import align_series, exclude_periods, join_dimension
-from windsift.operators.versions import keep_greatest_variant, keep_last
+from windsift.operators.versions import greatest_variant, keep_last, keep_variant
 from windsift.plans.metering import READING
 from windsift.plans.roster import MAPPING
 from windsift.plans.wind import SOURCE, route_source
+from windsift.storage.scratch import materialize
 
 HISTORY_COLUMNS = ("datetime", "ws", "gen_mw", "gen_id", "capacity")
 
@@ -28,9 +29,14 @@ def pair_with_wind(meter_series: DataFrame, candidates: DataFrame, sources: Data
     return pairs.select(*READING, "ws", "gen_mw", "capacity", *MAPPING, "seq")
 
 
-def choose_mapping(pairs: DataFrame) -> DataFrame:
-    """The pairs of each generator's greatest mapping among those that have any."""
-    return keep_greatest_variant(pairs, "gen_id", MAPPING)
+def choose_mappings(pairs: DataFrame) -> DataFrame:
+    """Each generator's greatest mapping among those that have any pairs; computed at once."""
+    return materialize(greatest_variant(pairs, "gen_id", MAPPING), "chosen")
+
+
+def align(pairs: DataFrame, chosen_mappings: DataFrame) -> DataFrame:
+    """The pairs of the chosen mappings: one for each generator and time."""
+    return keep_variant(pairs, chosen_mappings, "gen_id", MAPPING)
 
 
 def drop_flatlines(aligned: DataFrame) -> DataFrame:

@@ -40,8 +40,7 @@ def meter_series(readings: DataFrame, settings: Settings) -> DataFrame:
 
 def versioned_meter_series(readings: DataFrame, settings: Settings) -> DataFrame:
     """`meter_series` with `n_versions`, the number of different records behind each reading."""
-    records = keep_last(metered_output(readings, settings), [*READING, "seq"], ["seq"])
-    return keep_last(records, READING, ["seq"], n_versions=F.count("*"))
+    return keep_last(metered_output(readings, settings), READING, ["seq"], n_versions=F.count_distinct("seq"))
 
 
 def with_capacity(rows: DataFrame, generators: DataFrame, time: str = "datetime") -> DataFrame:

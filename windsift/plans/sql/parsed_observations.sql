@@ -1,6 +1,6 @@
 SELECT *, day + to_minutes(minutes) AS datetime
 FROM (
-    SELECT stnum, gdate, gtime, nullif(ws, 'NaN') AS knots, seq,
+    SELECT stnum, gdate, gtime, if(isnan(ws), NULL, ws) AS knots, seq,
            CASE WHEN gdate BETWEEN 10000000 AND 99999999
                 THEN try_strptime(CAST(gdate AS VARCHAR), '%Y%m%d') END AS day,
            CASE WHEN gtime BETWEEN 0 AND 2400 AND gtime % 100 < 60

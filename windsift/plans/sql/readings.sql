@@ -1 +1 @@
-SELECT * REPLACE (nullif(gen_mw, 'NaN') AS gen_mw) FROM meter_readings
+SELECT * REPLACE (if(isnan(gen_mw), NULL, gen_mw) AS gen_mw) FROM meter_readings

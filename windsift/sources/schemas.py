@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windsift.functions.times import zoned_to_gmt
+from windsift.functions.times import text_date, zoned_to_gmt
 
 FORECASTING_SYSTEM = {
     "generators": "gen_id bigint, gen_name string, gen_full_name string, capacity double, end_date timestamp_ntz",
@@ -40,8 +40,8 @@ def column_types(table: str) -> dict[str, str]:
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` the declared names and types of `table`, and turn NaN into null.
 
-    Names match in any case and further columns are dropped. Spark orders NaN above every number, so
-    leaving it in would let it pass tests such as `capacity > 0`.
+    Names match in any case and further columns are dropped. Dates given as text may be day first or ISO.
+    Spark orders NaN above every number, so leaving it in would let it pass tests such as `capacity > 0`.
     """
     declared = column_types(table)
     found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
@@ -54,6 +54,8 @@ def _convert(name: str, found: str, declared: str) -> Column:
     column = F.col(name)
     if found == "timestamp":
         column = zoned_to_gmt(column)
-    if found != declared:
+    if (found, declared) == ("string", "date"):
+        column = F.coalesce(text_date(column), column.cast("date"))
+    elif found != declared:
         column = column.cast(declared)
     return F.nanvl(column, F.lit(None)) if declared == "double" else column

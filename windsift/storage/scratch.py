@@ -53,13 +53,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "rows", reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 
     This cuts lineage in a way that survives lost executors. Unlike an RDD checkpoint it is columnar,
     so later readers prune columns, and it tells the optimizer the table's true size.
+    `reader` is the session to scan it in, for rows of a stream, whose own session doesn't adapt plans.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
