@@ -9,7 +9,6 @@ from windsift.functions.times import HALF_HOUR, shift_time
 from windsift.operators.joins import join_dimension
 from windsift.operators.series import sessions
 from windsift.plans.fleet import Fleet
-from windsift.plans.metering import READING
 
 
 def episodes(accepted_bids: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def energy_loss(fleet: Fleet) -> DataFrame:
 
     `n_estimated` counts the excluded readings that have a value and a wind speed which the curve covers.
     """
-    held_back = with_speed_bin(fleet.aligned.join(fleet.exclusions, list(READING), "left_semi"))
+    held_back = with_speed_bin(fleet.verdicts.where("curtailed OR constrained"))
     loss = floor_at(F.col("expected_mw") - F.col("gen_mw")) * PERIOD_HOURS
     return (
         join_dimension(held_back, expected_output(fleet.stored_history), CURVE_BIN, "left")

@@ -1,4 +1,4 @@
-"""The reports on wind, output and curtailment, as named queries over a folder of Parquet extracts."""
+"""The reports on wind, output and curtailment, as named queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,88 +7,88 @@ from windsift.plans.fleet import Fleet
 from windsift.plans.settlement import accepted_bids, eligible_constraint_bids
 from windsift.plans.wind import dated_wind
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 
 
-def align_recent_wind(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def align_recent_wind(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each meter reading with the most recent wind observed in the hour before."""
-    return wind.recent_wind(Fleet.from_parquet(spark, folder, settings))
+    return wind.recent_wind(Fleet.open(spark, source, settings))
 
 
-def interpolate_station_wind(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def interpolate_station_wind(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Hourly and patchy station wind on the meters' half-hour grid."""
-    return wind.half_hourly_wind(Fleet.from_parquet(spark, folder, settings).station_series)
+    return wind.half_hourly_wind(Fleet.open(spark, source, settings).station_series)
 
 
-def approx_wind_quantiles(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def approx_wind_quantiles(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Approximate quantiles of wind speed for each station and over all stations."""
-    return wind.wind_quantiles(dated_wind(Tables.from_parquet(spark, folder)["observations"], settings))
+    return wind.wind_quantiles(dated_wind(Tables.open(spark, source)["observations"], settings))
 
 
-def weather_sharing_groups(spark: SparkSession, folder: str) -> DataFrame:
+def weather_sharing_groups(spark: SparkSession, source: Input) -> DataFrame:
     """The groups of farms that shared weather locations or stations tie together."""
-    return wind.sharing_groups(Tables.from_parquet(spark, folder))
+    return wind.sharing_groups(Tables.open(spark, source))
 
 
-def settlement_period_energy(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def settlement_period_energy(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The fleet's metered energy for every settlement period."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return output.period_energy(fleet.meter_series, fleet.tables["settlement_calendar"])
 
 
-def load_factor_rollup(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def load_factor_rollup(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Energy and load factor by farm and month, with totals for each farm, each month and the fleet."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return output.load_factor_rollup(fleet.meter_series, fleet.tables["generators"])
 
 
-def largest_ramps(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def largest_ramps(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's five steepest half-hour changes in output."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return output.largest_ramps(fleet.meter_series, fleet.tables["generators"])
 
 
-def rolling_daily_output(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def rolling_daily_output(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's mean and peak output over the trailing 24 hours."""
-    return output.rolling_output(Fleet.from_parquet(spark, folder, settings).meter_series)
+    return output.rolling_output(Fleet.open(spark, source, settings).meter_series)
 
 
-def peer_comparison(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def peer_comparison(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's daily load factor beside that of the farms that share its weather location."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return output.peer_comparison(fleet.meter_series, fleet.tables["generators"], fleet.tables["generator_locations"])
 
 
-def binned_power_curve(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def binned_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's empirical power curve."""
-    return curves.binned_power_curve(Fleet.from_parquet(spark, folder, settings).stored_history)
+    return curves.binned_power_curve(Fleet.open(spark, source, settings).stored_history)
 
 
-def power_curve_outliers(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def power_curve_outliers(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The clean readings that lie far from their farm's power curve."""
-    return curves.outliers(Fleet.from_parquet(spark, folder, settings).stored_history)
+    return curves.outliers(Fleet.open(spark, source, settings).stored_history)
 
 
-def wind_output_density(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def wind_output_density(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The fleet's scatter of wind against load factor as a grid of counts."""
-    return curves.density(Fleet.from_parquet(spark, folder, settings).history)
+    return curves.density(Fleet.open(spark, source, settings).history)
 
 
-def fleet_output_forecast(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def fleet_output_forecast(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The fleet output to expect from the latest wind forecasts."""
-    return curves.fleet_forecast(Fleet.from_parquet(spark, folder, settings))
+    return curves.fleet_forecast(Fleet.open(spark, source, settings))
 
 
-def curtailment_episodes(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def curtailment_episodes(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each wind unit's curtailed half-hours merged into episodes."""
-    return curtailment.episodes(accepted_bids(Tables.from_parquet(spark, folder), settings))
+    return curtailment.episodes(accepted_bids(Tables.open(spark, source), settings))
 
 
-def curtailed_energy_loss(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def curtailed_energy_loss(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The energy that each farm lost while curtailed or constrained."""
-    return curtailment.energy_loss(Fleet.from_parquet(spark, folder, settings))
+    return curtailment.energy_loss(Fleet.open(spark, source, settings))
 
 
-def constraint_costs(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def constraint_costs(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The volume and cost of eligible units' constraint bids by group and day."""
-    return curtailment.constraint_costs(eligible_constraint_bids(Tables.from_parquet(spark, folder), settings))
+    return curtailment.constraint_costs(eligible_constraint_bids(Tables.open(spark, source), settings))

@@ -1,9 +1,9 @@
-"""The named queries. Each is a function of a session, a folder of Parquet extracts and, for most, settings."""
+"""The named queries. Each is a function of a session, the source tables and, for most, settings."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from windsift.analytics import queries as analytics
 from windsift.jobs import queries as jobs
@@ -11,6 +11,7 @@ from windsift.models import queries as models
 from windsift.plans import queries as plans
 from windsift.quality import queries as quality
 from windsift.settings import Settings
+from windsift.sources.tables import Tables
 from windsift.steps import choosing, decoding, matching
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -21,9 +22,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(name: str, spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
+def run_query(name: str, tables: Tables, settings: Settings) -> DataFrame:
     """Run a query by name, passing `settings` on if its result depends on them."""
     query = QUERIES[name]
     if "settings" in inspect.signature(query).parameters:
-        return query(spark, folder, settings)
-    return query(spark, folder)
+        return query(tables.spark, tables, settings)
+    return query(tables.spark, tables)

@@ -10,30 +10,30 @@ from windsift.jobs.rebuild import rebuild
 from windsift.plans.fleet import Fleet
 from windsift.plans.wind import dated_wind
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 from windsift.storage.scratch import scratch_path
 from windsift.storage.series import SeriesStore, metering_store
 
 
-def clean_history(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def clean_history(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every active farm's wind and output, without duplicates, stuck readings or held-back half-hours."""
-    return rebuild(Tables.from_parquet(spark, folder), scratch_path(spark, "history"), settings).read()
+    return rebuild(Tables.open(spark, source), scratch_path(spark, "history"), settings).read()
 
 
-def clean_history_ungated(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def clean_history_ungated(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The clean histories with constraints removed even for units that were never curtailed."""
-    return clean_history(spark, folder, replace(settings, gate_constraints=False))
+    return clean_history(spark, source, replace(settings, gate_constraints=False))
 
 
-def extract_sources(spark: SparkSession, folder: str) -> DataFrame:
+def extract_sources(spark: SparkSession, source: Input) -> DataFrame:
     """The rows and missing values of every source column, counted after staging the tables."""
-    return extract.null_profile(extract.extract(Tables.from_parquet(spark, folder), scratch_path(spark, "staging")))
+    return extract.null_profile(extract.extract(Tables.open(spark, source), scratch_path(spark, "staging")))
 
 
-def write_by_generator(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def write_by_generator(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each generator's row count, time span and total output, after storing all metering by generator."""
     store = metering_store(spark, scratch_path(spark, "metering"))
-    store.replace(Fleet.from_parquet(spark, folder, settings).metered_output)
+    store.replace(Fleet.open(spark, source, settings).metered_output)
     return (
         store.read()
         .groupBy("gen_id")
@@ -46,21 +46,21 @@ def write_by_generator(spark: SparkSession, folder: str, settings: Settings = AP
     )
 
 
-def write_by_key(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def write_by_key(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The decoded observations, after storing them so that each station's can be read alone."""
     store = SeriesStore(spark, scratch_path(spark, "observations"), ingest.ACCEPTED_OBSERVATIONS, "stnum")
-    store.replace(dated_wind(Tables.from_parquet(spark, folder)["observations"], settings))
+    store.replace(dated_wind(Tables.open(spark, source)["observations"], settings))
     return store.read()
 
 
-def ingest_meter_readings(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def ingest_meter_readings(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """How many meter readings of each day's load are accepted, and how many are quarantined for each fault."""
-    tables, output = Tables.from_parquet(spark, folder), scratch_path(spark, "readings")
+    tables, output = Tables.open(spark, source), scratch_path(spark, "readings")
     screened = ingest.ingest_meter_readings(tables["meter_readings"], tables["generators"], output, settings)
     return ingest.meter_ingest_summary(screened)
 
 
-def ingest_observations(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_observations(spark: SparkSession, source: Input) -> DataFrame:
     """The station observations that are quarantined, each with its reason."""
-    observations = Tables.from_parquet(spark, folder)["observations"]
+    observations = Tables.open(spark, source)["observations"]
     return ingest.ingest_observations(observations, scratch_path(spark, "observations")).quarantine.read()

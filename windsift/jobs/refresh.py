@@ -1,14 +1,18 @@
 """Keeping the clean histories current from new meter readings alone."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windsift.functions.times import month_number
+from windsift.functions.times import day_of, month_number
+from windsift.operators.filters import since
 from windsift.operators.versions import keep_last
 from windsift.plans import history
 from windsift.plans.fleet import Fleet
-from windsift.plans.metering import READING, meter_series
-from windsift.plans.roster import MAPPING
+from windsift.plans.history import CANDIDATE
+from windsift.plans.metering import meter_series, metered_output
+from windsift.plans.wind import source_series
 from windsift.session import side_by_side
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
@@ -17,8 +21,8 @@ from windsift.storage.series import history_store
 from windsift.storage.table import monthly_table
 
 PAIRS = (
-    "gen_id bigint, datetime timestamp_ntz, ws double, gen_mw double, capacity double, "
-    "frcstr_id bigint, loc_id bigint, station_id bigint, seq bigint"
+    "gen_id bigint, source_id bigint, observed boolean, datetime timestamp_ntz, ws double, gen_mw double, "
+    "seq bigint, curtailed boolean, constrained boolean"
 )
 
 
@@ -26,27 +30,22 @@ class HistoryRefresher:
     """Histories that take meter readings in any order and always equal a rebuild from all taken so far.
 
     Cleaning discards rows that a late reading can bring back, so `folder` holds two tables besides
-    `history`. `pairs` has every current reading with its wind under each candidate mapping. `tails` has the
+    `history`. `pairs` has every current reading with the wind of each candidate source. `tails` has the
     last of those pairs in each month, which is all that other months need to know about it: that the
-    mapping has pairs, and what the next reading is compared with. A merge therefore cleans only the months
+    source has pairs, and what the next reading is compared with. A merge therefore cleans only the months
     that get new pairs or inherit something new, however long the histories are.
 
     The other source tables and the settings are taken as fixed. Rebuild when they change.
     """
 
     def __init__(self, tables: Tables, folder: str, settings: Settings) -> None:
-        self.spark, self.settings = tables.spark, settings
+        self.spark = tables.spark
         self.history = history_store(self.spark, f"{folder}/history")
         self._pairs = monthly_table(self.spark, f"{folder}/pairs", PAIRS)
         self._tails = monthly_table(self.spark, f"{folder}/tails", PAIRS)
-        fleet = Fleet(tables, settings)
-        self._candidates, self._wind, self._exclusions = side_by_side(
-            self.spark,
-            [
-                lambda: fleet.candidates,
-                lambda: materialize(fleet.source_series, "wind"),
-                lambda: materialize(fleet.exclusions, "exclusions"),
-            ],
+        self._fleet = fleet = Fleet(tables, settings)
+        self._candidates, self._exclusions = side_by_side(
+            self.spark, [lambda: fleet.candidates, lambda: materialize(fleet.exclusions, "exclusions")]
         )
 
     def merge(self, readings: DataFrame) -> set[str]:
@@ -56,8 +55,7 @@ class HistoryRefresher:
         written last, so the repeat finds the same months out of date.
         """
         with scratch_scope(self.spark):
-            paired = history.pair_with_wind(meter_series(readings, self.settings), self._candidates, self._wind)
-            touched = self._pairs.merge(materialize(paired, "pairs"), _current_pairs)
+            touched = self._pairs.merge(materialize(self._pair(readings), "pairs"), _current_pairs)
 
             new_tails = materialize(_month_tails(self._pairs.read(touched)), "tails")
             untouched = self._tails.last_commit().partitions.keys() - touched
@@ -68,29 +66,40 @@ class HistoryRefresher:
             self._tails.replace(new_tails, touched)
         return stale
 
+    def _pair(self, readings: DataFrame) -> DataFrame:
+        """Pair the new readings with wind, reading no weather from before the earliest of them."""
+        tables, settings = self._fleet.tables, self._fleet.settings
+        earliest = metered_output(readings, settings).agg(F.min(day_of("datetime"))).first()[0]
+        # An observation at 2400 belongs to the next day.
+        start = max(settings.history_start, (earliest or settings.run_time.date()) - timedelta(days=1))
+        forecasts = since(tables["forecasts"], "target_datetime", start)
+        wind = source_series(since(tables["observations"], "gdate", start), forecasts, settings)
+        marked = history.mark_excluded(meter_series(readings, settings), self._exclusions)
+        return history.pair_with_wind(marked, self._candidates, wind)
+
     def _months_affected(self, old_tails: DataFrame, new_tails: DataFrame) -> set[str]:
-        return self._tails.partitions_of(_inheritance(new_tails).subtract(_inheritance(old_tails)))
+        return self._tails.partitions_of(self._inheritance(new_tails).subtract(self._inheritance(old_tails)))
+
+    def _inheritance(self, tails: DataFrame) -> DataFrame:
+        """What each month takes from the others: whether its source is chosen, and if so the reading before."""
+        chosen = history.chosen_mappings(tails, self._candidates).withColumn("chosen", F.lit(True))
+        before = F.lag(F.struct("gen_mw")).over(Window.partitionBy(*CANDIDATE).orderBy("datetime"))
+        return tails.join(chosen, list(CANDIDATE), "left").select(
+            *CANDIDATE, "datetime", "chosen", F.when(F.col("chosen"), before).alias("before")
+        )
 
     def _clean(self, months: set[str], tails: DataFrame) -> None:
         in_months = month_number("datetime").isin([int(name.removeprefix("month=")) for name in months])
         pairs = self._pairs.read(months).unionByName(tails.where(~in_months))
-        aligned = history.align(pairs, history.choose_mappings(tails))
-        cleaned = history.clean(aligned, self._exclusions).where(in_months)
+        cleaned = history.verdicts(pairs, self._candidates).where(F.col("kept") & in_months)
         stored = self.history.last_commit().partitions
         self.history.replace(cleaned, [name for name in stored if name.split("/")[-1] in months])
 
 
 def _current_pairs(pairs: DataFrame) -> DataFrame:
-    return keep_last(pairs, [*READING, *MAPPING], ["seq"])
+    return keep_last(pairs, [*CANDIDATE, "datetime"], ["seq"])
 
 
 def _month_tails(pairs: DataFrame) -> DataFrame:
     by_month = pairs.withColumn("month", month_number("datetime"))
-    return keep_last(by_month, ["gen_id", *MAPPING, "month"], ["datetime"]).drop("month")
-
-
-def _inheritance(tails: DataFrame) -> DataFrame:
-    """What cleaning each month takes from the others: whether its mapping is chosen, and the reading before."""
-    chosen = F.struct(*MAPPING) == F.max(F.struct(*MAPPING)).over(Window.partitionBy("gen_id"))
-    before = F.lag(F.struct("gen_mw")).over(Window.partitionBy("gen_id", *MAPPING).orderBy("datetime"))
-    return tails.select(*READING, *MAPPING, chosen.alias("chosen"), F.when(chosen, before).alias("before"))
+    return keep_last(by_month, [*CANDIDATE, "month"], ["datetime"]).drop("month")

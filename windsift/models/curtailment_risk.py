@@ -14,7 +14,6 @@ from windsift.functions.measures import BIN_WIDTH, plausible_speed, speed_bin
 from windsift.functions.times import gmt
 from windsift.operators.joins import join_dimension
 from windsift.plans.fleet import Fleet
-from windsift.plans.history import mark_excluded
 from windsift.plans.metering import READING
 from windsift.storage.scratch import materialize
 
@@ -24,8 +23,7 @@ WIND_BENDS = (6, 10, 14, 25)
 
 def examples(fleet: Fleet) -> DataFrame:
     """The aligned instants with plausible wind, labelled `curtailed`. Output is left out: it betrays the label."""
-    labelled = mark_excluded(fleet.aligned.where(plausible_speed(F.col("ws"))), fleet.exclusions)
-    return labelled.select(*READING, "ws", "curtailed")
+    return fleet.verdicts.where(plausible_speed(F.col("ws"))).select(*READING, "ws", "curtailed")
 
 
 def _features(speed: Column, hour: Column) -> list[Column]:

@@ -1,4 +1,4 @@
-"""The fitted models, as named queries over a folder of Parquet extracts."""
+"""The fitted models, as named queries."""
 
 from datetime import timedelta
 
@@ -7,57 +7,58 @@ from pyspark.sql import DataFrame, SparkSession
 from windsift.models import change_points, clusters, curtailment_risk, fleet_output, power_curves, wind
 from windsift.plans.fleet import Fleet
 from windsift.settings import APRIL_2011, Settings
+from windsift.sources.tables import Input
 
 # Backtests score this stretch before the run time, and train on everything earlier.
 HELD_OUT = timedelta(days=5)
 
 
-def spline_power_curve(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def spline_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """A smooth power curve for every farm."""
-    return power_curves.spline_curves(Fleet.from_parquet(spark, folder, settings).history)
+    return power_curves.spline_curves(Fleet.open(spark, source, settings).history)
 
 
-def monotone_power_curve(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def monotone_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's best power curve that never falls as the wind rises."""
-    return power_curves.monotone_curves(Fleet.from_parquet(spark, folder, settings).history)
+    return power_curves.monotone_curves(Fleet.open(spark, source, settings).history)
 
 
-def logistic_power_curve(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def logistic_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's S-shaped power curve, as two parameters that compare across the fleet."""
-    return power_curves.logistic_curves(Fleet.from_parquet(spark, folder, settings).stored_history)
+    return power_curves.logistic_curves(Fleet.open(spark, source, settings).stored_history)
 
 
-def clipped_power_curve(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def clipped_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's power curve after discarding every wind bin's outliers."""
-    return power_curves.clipped_curves(Fleet.from_parquet(spark, folder, settings).stored_history)
+    return power_curves.clipped_curves(Fleet.open(spark, source, settings).stored_history)
 
 
-def power_curve_clusters(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def power_curve_clusters(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The farms in three types, by the shape of their power curves."""
-    return clusters.cluster_profiles(clusters.curve_profiles(Fleet.from_parquet(spark, folder, settings).history))
+    return clusters.cluster_profiles(clusters.curve_profiles(Fleet.open(spark, source, settings).history))
 
 
-def performance_change_points(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def performance_change_points(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The farms whose power curve shifted for good, and from which day."""
-    return change_points.change_points(Fleet.from_parquet(spark, folder, settings).stored_history)
+    return change_points.change_points(Fleet.open(spark, source, settings).stored_history)
 
 
-def weibull_wind_fit(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def weibull_wind_fit(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The Weibull distribution of each station's wind."""
-    return wind.weibull_fits(Fleet.from_parquet(spark, folder, settings).station_series)
+    return wind.weibull_fits(Fleet.open(spark, source, settings).station_series)
 
 
-def forecast_bias_correction(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def forecast_bias_correction(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """For each location, the line that corrects forecast wind towards observed wind."""
-    return wind.bias_corrections(Fleet.from_parquet(spark, folder, settings))
+    return wind.bias_corrections(Fleet.open(spark, source, settings))
 
 
-def fleet_output_model(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def fleet_output_model(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The last days' readings, scored by one wind-to-output model trained on all the earlier ones."""
-    history = Fleet.from_parquet(spark, folder, settings).stored_history
+    history = Fleet.open(spark, source, settings).stored_history
     return fleet_output.backtest(history, settings.run_time - HELD_OUT)
 
 
-def curtailment_classifier(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def curtailment_classifier(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The chance of being bid down in each of the last days' half-hours, learnt from the earlier ones."""
-    return curtailment_risk.backtest(Fleet.from_parquet(spark, folder, settings), settings.run_time - HELD_OUT)
+    return curtailment_risk.backtest(Fleet.open(spark, source, settings), settings.run_time - HELD_OUT)

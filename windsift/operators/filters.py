@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsift.functions.times import gmt, shift_time
@@ -27,6 +27,14 @@ def within_horizon(rows: DataFrame, target: str, issued: str, horizon: timedelta
     return rows.where((F.col(target) > F.col(issued)) & (F.col(target) < shift_time(F.col(issued), horizon)))
 
 
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column and drop the rows where it is null.
+
+    A plain filter is pushed below the projection, which evaluates `value` twice. It can't pass a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+
+
 def filter_keys(
     rows: DataFrame, key: str, values: DataFrame | Iterable, spread: Sequence[str] | None = None
 ) -> DataFrame:

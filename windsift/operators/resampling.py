@@ -13,7 +13,7 @@ from windsift.functions.times import (
     shift_time,
 )
 from windsift.operators.joins import align_series
-from windsift.operators.scans import previous, scan_series
+from windsift.operators.neighbours import with_previous
 
 
 def join_as_of(
@@ -38,10 +38,10 @@ def interpolate_to_marks(series: DataFrame, key: str, time: str, value: str, max
 
     `interpolated` is false where the series has a row at the mark itself. Longer gaps stay wholly empty.
     """
-    points = scan_series(series.select(key, time, value), key, time, _then=previous(time), _before=previous(value))
-    bridged = F.col(time) <= shift_time(F.col("_then"), max_gap)
-    points = points.withColumns(
-        {"_to": epoch_seconds(F.col(time)), "_from": F.when(bridged, epoch_seconds(F.col("_then")))}
+    then, before = F.col(f"{time}_before"), F.col(f"{value}_before")
+    bridged = F.col(time) <= shift_time(then, max_gap)
+    points = with_previous(series.select(key, time, value), [key], time, [time, value]).withColumns(
+        {"_to": epoch_seconds(F.col(time)), "_from": F.when(bridged, epoch_seconds(then))}
     )
 
     # Each point answers for the marks after its bridged neighbour, up to and including itself.
@@ -50,7 +50,7 @@ def interpolate_to_marks(series: DataFrame, key: str, time: str, value: str, max
     marks = points.withColumn("_mark", F.explode(F.when(first <= last, F.sequence(first, last))))
 
     at = F.col("_mark") * HALF_HOUR_SECONDS
-    on_line = F.col("_before") + (F.col(value) - F.col("_before")) * (at - start) / (end - start)
+    on_line = before + (F.col(value) - before) * (at - start) / (end - start)
     return marks.select(
         key,
         mark_time(F.col("_mark")).alias(time),

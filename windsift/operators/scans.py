@@ -58,22 +58,14 @@ def greatest_before(column: str) -> Scan:
     )
 
 
-def scan_series(series: DataFrame, key: str, time: str, **scans: Scan) -> DataFrame:
-    """Add a column for each scan to a series with at most one row for each key and whole second.
-
-    Blocks are days, so none exceeds 86,400 rows. Key and time must not be null. `series` is read twice.
-    """
-    rows = series.withColumn("_block", day_of(time))
-    return _finish(rows, _summarise(rows, key, [time], scans), key, [time], scans)
-
-
 def scan_rows(
     rows: DataFrame, key: str, order: Sequence[str], max_block_rows: int = MAX_BLOCK_ROWS, **scans: Scan
 ) -> DataFrame:
-    """Like `scan_series`, for rows that may repeat a time any number of times.
+    """Add a column for each scan. Rows may repeat a time any number of times, and are read twice.
 
-    `order` starts with the time; rows that tie in all of it must be copies. Days serve as blocks if none
-    has more than `max_block_rows` rows for one key. Otherwise a range shuffle cuts blocks of equal size.
+    `order` starts with the time, which like the key must not be null; rows that tie in all of it must be
+    copies. Days serve as blocks if none has more than `max_block_rows` rows for one key. Otherwise a range
+    shuffle cuts blocks of equal size.
     """
     blocks = rows.withColumn("_block", day_of(order[0]))
     summaries = materialize(_summarise(blocks, key, order, scans), "blocks")

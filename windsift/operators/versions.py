@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windsift.operators.joins import join_back, join_dimension
+from windsift.operators.joins import join_back
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -31,14 +31,7 @@ def latest_vintage(rows: DataFrame, keys: Sequence[str], issued: str) -> DataFra
     return join_back(rows, rows.groupBy(*keys).agg(F.max(issued).alias(issued)))
 
 
-def greatest_variant(rows: DataFrame, key: str, variant: Sequence[str]) -> DataFrame:
-    """For each key, the greatest combination of the `variant` columns that occurs. Null is least."""
-    variants = rows.select(key, *variant).distinct()
-    return variants.groupBy(key).agg(F.max(F.struct(*variant)).alias("best")).select(key, "best.*")
-
-
-def keep_variant(series: DataFrame, chosen: DataFrame, key: str, variant: Sequence[str]) -> DataFrame:
-    """Of several alternative series for one key, the whole of the `chosen` one; they are never blended."""
-    wanted = chosen.select(key, F.struct(*variant).alias("_variant"))
-    labelled = series.withColumn("_variant", F.struct(*variant))
-    return join_dimension(labelled, wanted, [key, "_variant"], "left_semi").drop("_variant")
+def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like `keep_last`, for an `order` that may be null, which is least, or tie; the other columns then decide."""
+    ranked = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    return rows.groupBy(*keys).agg(F.max(ranked).alias("greatest")).select(*keys, "greatest.*")

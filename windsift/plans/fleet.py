@@ -2,15 +2,16 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from windsift.operators.filters import filter_keys
 from windsift.plans import history, metering, roster, settlement, wind
+from windsift.session import side_by_side
 from windsift.settings import Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 from windsift.storage.scratch import materialize
 
 
@@ -26,9 +27,9 @@ class Fleet:
     settings: Settings
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, settings: Settings) -> Self:
-        """A run over one folder of Parquet extracts."""
-        return cls(Tables.from_parquet(spark, folder), settings)
+    def open(cls, spark: SparkSession, source: Input, settings: Settings) -> Self:
+        """A run over a folder of Parquet extracts, or over tables from any other sources."""
+        return cls(Tables.open(spark, source), settings)
 
     def only(self, gen_ids: DataFrame | Iterable[int]) -> Self:
         """The same run for the chosen generators, given as a list or as a table with `gen_id`."""
@@ -80,38 +81,35 @@ class Fleet:
         mappings = roster.weather_mappings(self.open_generators, self.tables)
         return materialize(history.candidate_mappings(mappings), "candidates")
 
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """Output and wind at the same instant, under every candidate mapping; computed."""
-        pairs = history.pair_with_wind(self.meter_series, self.candidates, self.source_series)
-        return materialize(pairs.drop("seq"), "pairs")
-
-    @cached_property
-    def chosen_mappings(self) -> DataFrame:
-        """The one mapping that each generator with pairs ends up with; computed."""
-        return history.choose_mappings(self.pairs)
-
-    @cached_property
-    def aligned(self) -> DataFrame:
-        """The pairs of the chosen mappings."""
-        return history.align(self.pairs, self.chosen_mappings)
-
     @cached_property
     def exclusions(self) -> DataFrame:
         """The curtailed and constrained instants of the open generators."""
         return settlement.excluded_times(self.open_generators, self.tables, self.settings)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Output and wind at the same instant, for every candidate's source."""
+        self._prepare("candidates", "meter_series", "source_series")
+        return history.pair_with_wind(self.meter_series.drop("seq"), self.candidates, self.source_series)
+
     @cached_property
     def verdicts(self) -> DataFrame:
-        """The aligned rows, each marked with whether cleaning keeps it and why not."""
-        return history.verdicts(self.aligned, self.exclusions)
+        """The pairs of the chosen mappings, each marked with whether cleaning keeps it and why not; computed."""
+        self._prepare("candidates", "meter_series", "source_series", "exclusions")
+        marked = history.mark_excluded(self.meter_series.drop("seq"), self.exclusions)
+        pairs = history.pair_with_wind(marked, self.candidates, self.source_series)
+        return history.verdicts(pairs, self.candidates)
 
     @cached_property
     def history(self) -> DataFrame:
         """The clean histories."""
-        return history.clean(self.aligned, self.exclusions)
+        return self.verdicts.where("kept").select(*history.HISTORY_COLUMNS)
 
     @cached_property
     def stored_history(self) -> DataFrame:
         """The clean histories, for analyses that take several passes; computed."""
         return materialize(self.history, "history")
+
+    def _prepare(self, *stages: str) -> None:
+        """Open the tables of independent stages, and compute the small ones, all at once."""
+        side_by_side(self.tables.spark, [partial(getattr, self, stage) for stage in stages])

@@ -1,60 +1,100 @@
-"""Pairing wind with output, and cleaning the result."""
+"""Pairing wind with output, and cleaning the result.
+
+A pair belongs to a generator and a wind source. The rest of a mapping's columns are attached only once
+a source has been chosen, which keeps the rows narrow through the shuffles.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from windsift.operators import series
-from windsift.operators.joins import align_series, exclude_periods, join_dimension
-from windsift.operators.versions import greatest_variant, keep_last, keep_variant
+from windsift.operators.joins import align_series, join_dimension
+from windsift.operators.neighbours import link_across_days, link_within_days
+from windsift.operators.versions import keep_greatest
 from windsift.plans.metering import READING
 from windsift.plans.roster import MAPPING
 from windsift.plans.wind import SOURCE, route_source
 from windsift.storage.scratch import materialize
 
+CANDIDATE = ("gen_id", *SOURCE)
 HISTORY_COLUMNS = ("datetime", "ws", "gen_mw", "gen_id", "capacity")
 
 
 def candidate_mappings(mappings: DataFrame) -> DataFrame:
     """For each generator and wind source, the greatest mapping; the others give the same pairs and lose."""
-    return keep_last(route_source(mappings), ["gen_id", *SOURCE], MAPPING)
+    return keep_greatest(route_source(mappings), CANDIDATE, MAPPING)
+
+
+def mark_excluded(meter_series: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Add `curtailed` and `constrained` to each reading.
+
+    Resolving versions has just partitioned the readings by generator and time, so marking them here moves
+    only the exclusions. These are unique and evenly spread, which makes them a safe side to hash.
+    """
+    marked = meter_series.join(exclusions.hint("shuffle_hash"), list(READING), "left")
+    return marked.fillna(False, ["curtailed", "constrained"])
 
 
-def pair_with_wind(meter_series: DataFrame, candidates: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reading with the wind at the same instant, once for each candidate mapping that has some.
+def pair_with_wind(
+    meter_series: DataFrame, candidates: DataFrame, sources: DataFrame, max_copies: int = 16
+) -> DataFrame:
+    """Each reading with the wind `ws` at the same instant, once for each candidate source that has some.
 
-    Readings travel to their source. The other way round, a station's whole series would be copied for
-    every farm that uses it, metered at those times or not.
+    A reading travels to each source of its generator, so a station that serves a third of the fleet is never
+    copied. For a generator with more than `max_copies` sources the wind travels to the readings instead.
     """
-    addressed = join_dimension(meter_series, candidates, ["gen_id"])
-    pairs = align_series(addressed, sources, [*SOURCE, "datetime"])
-    return pairs.select(*READING, "ws", "gen_mw", "capacity", *MAPPING, "seq")
+    routes = candidates.select(*CANDIDATE)
 
+    def readings_to_wind(routes: DataFrame) -> DataFrame:
+        return align_series(join_dimension(meter_series, routes, ["gen_id"]), sources, ["datetime", *SOURCE])
 
-def choose_mappings(pairs: DataFrame) -> DataFrame:
-    """Each generator's greatest mapping among those that have any pairs; computed at once."""
-    return materialize(greatest_variant(pairs, "gen_id", MAPPING), "chosen")
+    def wind_to_readings(routes: DataFrame) -> DataFrame:
+        return align_series(join_dimension(sources, routes, SOURCE), meter_series, READING)
 
+    crowded = routes.groupBy("gen_id").count().where(F.col("count") > max_copies)
+    if crowded.isEmpty():
+        return readings_to_wind(routes)
+    usual = readings_to_wind(routes.join(crowded, "gen_id", "left_anti"))
+    return usual.unionByName(wind_to_readings(routes.join(crowded, "gen_id", "left_semi")))
 
-def align(pairs: DataFrame, chosen_mappings: DataFrame) -> DataFrame:
-    """The pairs of the chosen mappings: one for each generator and time."""
-    return keep_variant(pairs, chosen_mappings, "gen_id", MAPPING)
 
+def chosen_mappings(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each generator's greatest candidate among those that have any pairs."""
+    paired = candidates.join(pairs.select(*CANDIDATE).distinct(), list(CANDIDATE), "left_semi")
+    return keep_greatest(paired, ["gen_id"], MAPPING)
 
-def drop_flatlines(aligned: DataFrame) -> DataFrame:
-    """Drop the repeats of a stuck meter. Output may truly rest at full capacity, so those stay."""
-    return series.drop_flatlines(aligned.select(*HISTORY_COLUMNS), *READING, "gen_mw", "capacity")
 
+def aligned_series(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs of the chosen mappings: one for each generator and time. Mappings are never blended."""
+    pairs = materialize(pairs, "pairs")
+    aligned = join_dimension(pairs, materialize(chosen_mappings(pairs, candidates), "chosen"), CANDIDATE)
+    return aligned.select(*READING, "ws", "gen_mw", "capacity", *MAPPING)
 
-def clean(aligned: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Drop flat lines and only then the excluded times, so a reading is compared with its true neighbour."""
-    return exclude_periods(drop_flatlines(aligned), exclusions, READING)
 
+def mark_moving(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The aligned series with `moving`: the row is the first, is at capacity, or differs from the row before.
 
-def mark_excluded(aligned: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Add `curtailed` and `constrained`, which are false where the reading isn't excluded."""
-    return aligned.join(exclusions, list(READING), "left").fillna(False, ["curtailed", "constrained"])
+    Output may rest at full capacity for hours, but anywhere else an exact repeat means a stuck meter.
+    Nothing is known to differ from a null, so a null and the row after it don't count as changes.
+    """
+    linked = materialize(link_within_days(pairs, CANDIDATE, "datetime", ["gen_mw"]), "pairs")
+    chosen = materialize(chosen_mappings(linked.where("opens_day"), candidates), "chosen")
+    moving = F.expr("is_first OR gen_mw = capacity OR gen_mw <> gen_mw_before")
+    return (
+        link_across_days(join_dimension(linked, chosen, CANDIDATE), ["gen_id"], "datetime", ["gen_mw"])
+        .withColumn("moving", F.coalesce(moving, F.lit(False)))
+        .drop("gen_mw_before")
+    )
+
+
+def drop_flatlines(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The aligned series without the repeats of stuck meters."""
+    return mark_moving(pairs, candidates).where("moving").select(*HISTORY_COLUMNS)
 
 
-def verdicts(aligned: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Every aligned row with what `clean` makes of it: `moving`, `curtailed`, `constrained` and `kept`."""
-    marked = mark_excluded(series.mark_moving(aligned, *READING, "gen_mw", "capacity"), exclusions)
-    return marked.withColumn("kept", marked["moving"] & ~marked["curtailed"] & ~marked["constrained"])
+def verdicts(marked_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """`mark_moving` for pairs that carry the marks of `mark_excluded`, with `kept` for the clean rows.
+
+    Excluded rows are still present when neighbours are compared, so a reading meets its true predecessor.
+    """
+    kept = F.expr("moving AND NOT curtailed AND NOT constrained")
+    return mark_moving(marked_pairs, candidates).withColumn("kept", kept)

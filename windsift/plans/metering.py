@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windsift.functions.measures import floor_at
 from windsift.functions.times import text_timestamp
-from windsift.operators.filters import since
+from windsift.operators.filters import since, with_required
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last
 from windsift.settings import Settings
@@ -19,13 +19,8 @@ def loaded_output(readings: DataFrame, settings: Settings) -> DataFrame:
     An idle farm draws power from the grid; that counts as an output of 0.
     """
     recent = since(readings.where(F.isnotnull("gen_id")), "metered_datetime", settings.history_start)
-    return recent.select(
-        "gen_id",
-        text_timestamp(F.col("metered_datetime")).alias("datetime"),
-        floor_at(F.col("gen_mw")).alias("gen_mw"),
-        "seq",
-        "loaded_at",
-    ).where(F.isnotnull("datetime"))
+    timed = with_required(recent, "datetime", text_timestamp(F.col("metered_datetime")))
+    return timed.select(*READING, floor_at(F.col("gen_mw")).alias("gen_mw"), "seq", "loaded_at")
 
 
 def metered_output(readings: DataFrame, settings: Settings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stages of the rebuild and its reports, as named queries over a folder of Parquet extracts."""
+"""The stages of the rebuild and its reports, as named queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,115 +7,117 @@ from windsift.operators import series
 from windsift.plans import history, metering, reports, roster, settlement, wind
 from windsift.plans.fleet import Fleet
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 from windsift.storage.scratch import materialize
 
 
-def active_generators(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def active_generators(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The generators that have metering and haven't ended."""
-    return Fleet.from_parquet(spark, folder, settings).active_generators.drop("gen_full_name")
+    return Fleet.open(spark, source, settings).active_generators.drop("gen_full_name")
 
 
-def generator_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def generator_lookup(spark: SparkSession, source: Input) -> DataFrame:
     """Every generator's unit name, capacity, weather locations and stations."""
-    return roster.generator_lookup(Tables.from_parquet(spark, folder))
+    return roster.generator_lookup(Tables.open(spark, source))
 
 
-def location_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def location_catalog(spark: SparkSession, source: Input) -> DataFrame:
     """The weather locations in use with their stations, by name, unnamed ones last."""
-    return roster.location_catalog(Tables.from_parquet(spark, folder)).orderBy(F.asc_nulls_last("loc_name"))
+    return roster.location_catalog(Tables.open(spark, source)).orderBy(F.asc_nulls_last("loc_name"))
 
 
-def generator_roster(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def generator_roster(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The active generators with their forecasters, weather locations and stations."""
-    return roster.generator_roster(Tables.from_parquet(spark, folder), settings)
+    return roster.generator_roster(Tables.open(spark, source), settings)
 
 
-def observed_wind(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def observed_wind(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Station observations with timestamps and in metres per second."""
-    return wind.observed_wind(Tables.from_parquet(spark, folder)["observations"], settings)
+    return wind.observed_wind(Tables.open(spark, source)["observations"], settings)
 
 
-def station_series(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def station_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """One wind speed for each station and time, flagged where its versions disagree."""
-    return Fleet.from_parquet(spark, folder, settings).station_series
+    return Fleet.open(spark, source, settings).station_series
 
 
-def forecast_wind(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def forecast_wind(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The newest short-range forecasts for each location and target time."""
-    return wind.forecast_wind(Tables.from_parquet(spark, folder)["forecasts"], settings)
+    return wind.forecast_wind(Tables.open(spark, source)["forecasts"], settings)
 
 
-def routed_wind(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def routed_wind(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every roster mapping's wind: observations if it has a station, otherwise forecasts."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     mappings = materialize(roster.weather_mappings(fleet.active_generators, fleet.tables), "mappings")
     return wind.routed_wind(mappings, fleet.source_series)
 
 
-def metered_output(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def metered_output(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Meter readings with parsed times and output floored at zero."""
-    return Fleet.from_parquet(spark, folder, settings).metered_output
+    return Fleet.open(spark, source, settings).metered_output
 
 
-def meter_series(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def meter_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The last loaded reading for each generator and time, with its number of versions."""
-    return metering.versioned_meter_series(Tables.from_parquet(spark, folder)["meter_readings"], settings)
+    return metering.versioned_meter_series(Tables.open(spark, source)["meter_readings"], settings)
 
 
-def step_change(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def step_change(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each generator's readings numbered in time order, with the change from the reading before."""
-    readings = Fleet.from_parquet(spark, folder, settings).metered_output
+    readings = Fleet.open(spark, source, settings).metered_output
     steps = series.step_change(readings, "gen_id", ["datetime", "seq"], "gen_mw")
     return steps.select("gen_id", "row_no", "datetime", "seq", "gen_mw", F.col("step").alias("step_mw"))
 
 
-def curtailed_periods(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def curtailed_periods(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The half-hours in which wind units were bid down."""
-    return settlement.curtailed_periods(Tables.from_parquet(spark, folder), settings)
+    return settlement.curtailed_periods(Tables.open(spark, source), settings)
 
 
-def eligible_units(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def eligible_units(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The settlement units whose constraint bids count."""
-    return settlement.eligible_units(Tables.from_parquet(spark, folder)["units"], settings)
+    return settlement.eligible_units(Tables.open(spark, source)["units"], settings)
 
 
-def constrained_periods(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def constrained_periods(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The half-hours in which eligible units had constraint bids."""
-    return settlement.constrained_periods(Tables.from_parquet(spark, folder), settings)
+    return settlement.constrained_periods(Tables.open(spark, source), settings)
 
 
-def excluded_times(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def excluded_times(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The instants to remove from each active generator's history, and why."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return settlement.excluded_times(fleet.active_generators, fleet.tables, settings)
 
 
-def aligned_series(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def aligned_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each generator's output with the wind at the same instant, from one weather mapping."""
-    return Fleet.from_parquet(spark, folder, settings).aligned
+    fleet = Fleet.open(spark, source, settings)
+    return history.aligned_series(fleet.pairs, fleet.candidates)
 
 
-def drop_flatlines(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def drop_flatlines(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The aligned series without the repeats of stuck meters."""
-    return history.drop_flatlines(Fleet.from_parquet(spark, folder, settings).aligned)
+    fleet = Fleet.open(spark, source, settings)
+    return history.drop_flatlines(fleet.pairs, fleet.candidates)
 
 
-def run_report(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def run_report(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Whether each active generator got a history, why not, and its number of rows."""
-    return reports.run_report(Fleet.from_parquet(spark, folder, settings))
+    return reports.run_report(Fleet.open(spark, source, settings))
 
 
-def cleaning_funnel(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """How many of each active generator's readings survive each cleaning stage."""
-    return reports.cleaning_funnel(Fleet.from_parquet(spark, folder, settings))
+    return reports.cleaning_funnel(Fleet.open(spark, source, settings))
 
 
-def removed_readings(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def removed_readings(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Why each reading that is missing from the clean history was left out."""
-    return reports.removed_readings(Fleet.from_parquet(spark, folder, settings))
+    return reports.removed_readings(Fleet.open(spark, source, settings))
 
 
-def mapping_fit(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def mapping_fit(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """How well each of a generator's weather mappings explains its output."""
-    return reports.mapping_fit(Fleet.from_parquet(spark, folder, settings))
+    return reports.mapping_fit(Fleet.open(spark, source, settings))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from windsift.functions.measures import plausible_speed
 from windsift.functions.times import gmt, text_timestamp
 from windsift.operators.joins import align_series, join_dimension
-from windsift.operators.versions import greatest_variant
 from windsift.plans.fleet import Fleet
-from windsift.plans.metering import READING
+from windsift.plans.history import CANDIDATE, chosen_mappings
+from windsift.plans.metering import READING, with_capacity
 from windsift.plans.roster import MAPPING, weather_mappings
-from windsift.plans.wind import SOURCE, route_source
+from windsift.plans.wind import route_source
 from windsift.storage.scratch import materialize
 
 
@@ -96,15 +96,15 @@ def mapping_fit(fleet: Fleet) -> DataFrame:
     both_vary = (F.min(ws) < F.max(ws)) & (F.min(mw) < F.max(mw))
     correlation = F.try_divide(F.covar_pop(ws, mw), F.stddev_pop(ws) * F.stddev_pop(mw))
     fits = (
-        fleet.pairs.groupBy("gen_id", *MAPPING)
+        with_capacity(fleet.pairs, fleet.open_generators)
+        .groupBy(*CANDIDATE)
         .agg(F.count_if(credible).alias("n_pairs"), F.when(both_vary, correlation).alias("correlation"))
         .transform(materialize, "fits")
     )
-    in_use = greatest_variant(fits, "gen_id", MAPPING).select("gen_id", F.struct(*MAPPING).alias("in_use"))
-    by_source = route_source(fits.where(F.col("n_pairs") > 0)).drop(*MAPPING)
+    in_use = chosen_mappings(fits, fleet.candidates).select("gen_id", F.struct(*MAPPING).alias("in_use"))
     return (
         route_source(weather_mappings(fleet.open_generators, fleet.tables))
-        .join(by_source, ["gen_id", *SOURCE])
+        .join(fits.where(F.col("n_pairs") > 0), list(CANDIDATE))
         .join(in_use, "gen_id")
         .withColumn("chosen", F.struct(*MAPPING) == F.col("in_use"))
         .select("gen_id", *MAPPING, "n_pairs", "correlation", "chosen")

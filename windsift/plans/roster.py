@@ -81,8 +81,8 @@ def weather_mappings(generators: DataFrame, tables: Tables) -> DataFrame:
     return (
         tables["generator_locations"]
         .join(tables["locations"], "loc_id", "left_semi")
-        .distinct()
         .join(tables["location_stations"].distinct(), "loc_id", "left")
         .join(generators, "gen_id")
         .select("gen_id", "capacity", *MAPPING)
+        .distinct()
     )

@@ -44,17 +44,21 @@ def curtailed_periods(tables: Tables, settings: Settings) -> DataFrame:
     return _at_reading_time(accepted_bids(tables, settings, once=False), settings).select("bmu_id", "datetime")
 
 
-def eligible_units(units: DataFrame, settings: Settings) -> DataFrame:
-    """The mapped units whose constraint bids count: wind unless denied, and allowed ones once started."""
+def _eligible_registrations(units: DataFrame, settings: Settings) -> DataFrame:
     unit = F.col("bmu_id")
     wind = (F.col("fuel_i") == settings.fuel) & ~unit.isin(*settings.deny_units)
     allowed = unit.isin(*settings.allow_units) & (F.col("datetime_from") <= gmt(settings.run_time))
-    return units.where(F.col("mapped") & (wind | allowed)).select("bmu_id").distinct()
+    return units.where(F.col("mapped") & (wind | allowed)).select("bmu_id")
+
+
+def eligible_units(units: DataFrame, settings: Settings) -> DataFrame:
+    """The mapped units whose constraint bids count: wind unless denied, and allowed ones once started."""
+    return _eligible_registrations(units, settings).distinct()
 
 
 def eligible_constraint_bids(tables: Tables, settings: Settings) -> DataFrame:
     """The constraint bids of eligible units in known periods, of any date or volume, with their reading time."""
-    eligible = eligible_units(tables["units"], settings)
+    eligible = _eligible_registrations(tables["units"], settings)
     bids = join_dimension(tables["constraint_bids"], eligible, ["bmu_id"], "left_semi", spread=PERIOD)
     return _at_reading_time(resolve_periods(bids, tables["settlement_calendar"]), settings)
 

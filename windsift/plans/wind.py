@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from windsift.functions.measures import knots_to_mps
 from windsift.functions.times import packed_timestamp
-from windsift.operators.filters import since, within_horizon
+from windsift.operators.filters import since, with_required, within_horizon
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last, latest_vintage
 from windsift.plans.roster import MAPPING
@@ -15,27 +15,35 @@ from windsift.settings import Settings
 SOURCE = ("source_id", "observed")
 
 
-def _timed_observations(observations: DataFrame, settings: Settings) -> DataFrame:
-    recent = since(observations.where(F.isnotnull("stnum")), "gdate", settings.history_start)
-    return recent.select("stnum", packed_timestamp(F.col("gdate"), F.col("gtime")).alias("datetime"), "ws", "seq")
+def _recent(observations: DataFrame, settings: Settings) -> DataFrame:
+    return since(observations.where(F.isnotnull("stnum")), "gdate", settings.history_start)
+
+
+def _dated(observations: DataFrame, settings: Settings) -> DataFrame:
+    time = packed_timestamp(F.col("gdate"), F.col("gtime"))
+    return with_required(_recent(observations, settings), "datetime", time).drop("gdate", "gtime")
+
+
+def _in_mps(observations: DataFrame, *more: str) -> DataFrame:
+    return observations.select("stnum", "datetime", knots_to_mps(F.col("ws")).alias("ws"), "seq", *more)
 
 
 def observed_wind(observations: DataFrame, settings: Settings) -> DataFrame:
     """Every observation since the history start, in m/s. A date or time that can't be decoded gives null."""
-    return _timed_observations(observations, settings).withColumn("ws", knots_to_mps(F.col("ws")))
+    time = packed_timestamp(F.col("gdate"), F.col("gtime"))
+    return _in_mps(_recent(observations, settings).withColumn("datetime", time))
 
 
 def dated_wind(observations: DataFrame, settings: Settings) -> DataFrame:
     """The rows of `observed_wind` whose time could be decoded."""
-    return observed_wind(observations, settings).where(F.isnotnull("datetime"))
+    return _in_mps(_dated(observations, settings))
 
 
 def station_series(observations: DataFrame, settings: Settings) -> DataFrame:
     """The last loaded observation for each station and time; `conflicting` if the versions disagree."""
-    timed = _timed_observations(observations, settings).where(F.isnotnull("datetime"))
     conflicting = F.coalesce(F.min("ws") != F.max("ws"), F.lit(False))
-    latest = keep_last(timed, ["stnum", "datetime"], ["seq"], conflicting=conflicting)
-    return latest.withColumn("ws", knots_to_mps(F.col("ws")))
+    latest = keep_last(_dated(observations, settings), ["stnum", "datetime"], ["seq"], conflicting=conflicting)
+    return _in_mps(latest, "conflicting")
 
 
 def short_range_forecasts(forecasts: DataFrame, settings: Settings) -> DataFrame:
@@ -71,7 +79,7 @@ def source_series(observations: DataFrame, forecasts: DataFrame, settings: Setti
     versions = observed.withColumn("observed", F.lit(True)).unionByName(
         forecast.withColumn("observed", F.lit(False)), allowMissingColumns=True
     )
-    return keep_last(versions, [*SOURCE, "datetime"], ["frcst_datetime", "seq"]).drop("frcst_datetime", "seq")
+    return keep_last(versions, ["datetime", *SOURCE], ["frcst_datetime", "seq"]).drop("frcst_datetime", "seq")
 
 
 def route_source(mappings: DataFrame) -> DataFrame:

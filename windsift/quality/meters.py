@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsift.functions.times import HALF_HOUR, day_of, mark_at_or_after, mark_at_or_before, shift_time
-from windsift.operators.scans import previous, scan_series
+from windsift.operators.neighbours import with_previous
 from windsift.operators.series import repeated_runs
 from windsift.plans.metering import READING, with_capacity
 
@@ -22,10 +22,11 @@ def stuck_runs(meter_series: DataFrame, generators: DataFrame) -> DataFrame:
 
 def gaps(meter_series: DataFrame) -> DataFrame:
     """The stretches of over half an hour between a generator's known values, and the marks that they miss."""
-    known = meter_series.where(F.isnotnull("gen_mw")).select("gen_id", F.col("datetime").alias("gap_end"))
+    known = meter_series.where(F.isnotnull("gen_mw"))
     start, end = F.col("gap_start"), F.col("gap_end")
     return (
-        scan_series(known, "gen_id", "gap_end", gap_start=previous("gap_end"))
+        with_previous(known, ["gen_id"], "datetime", ["datetime"])
+        .withColumnsRenamed({"datetime_before": "gap_start", "datetime": "gap_end"})
         .where(end > shift_time(start, HALF_HOUR))
         .select("gen_id", start, end, (mark_at_or_after(end) - mark_at_or_before(start) - 1).alias("n_missing"))
     )

@@ -1,4 +1,4 @@
-"""The checks on the source data, as named queries over a folder of Parquet extracts."""
+"""The checks on the source data, as named queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,55 +6,55 @@ from windsift.plans.fleet import Fleet
 from windsift.plans.metering import loaded_output
 from windsift.quality import keys, meters, weather
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 
 
-def stuck_meter_runs(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def stuck_meter_runs(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The episodes in which a meter repeated one value other than full capacity."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return meters.stuck_runs(fleet.meter_series, fleet.tables["generators"])
 
 
-def meter_gaps(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def meter_gaps(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The outages in each generator's metering."""
-    return meters.gaps(Fleet.from_parquet(spark, folder, settings).meter_series)
+    return meters.gaps(Fleet.open(spark, source, settings).meter_series)
 
 
-def late_and_revised_readings(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def late_and_revised_readings(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """How late each generator's readings arrive and how often they are corrected."""
-    return meters.lateness(loaded_output(Tables.from_parquet(spark, folder)["meter_readings"], settings))
+    return meters.lateness(loaded_output(Tables.open(spark, source)["meter_readings"], settings))
 
 
-def heavy_meter_feeds(spark: SparkSession, folder: str) -> DataFrame:
+def heavy_meter_feeds(spark: SparkSession, source: Input) -> DataFrame:
     """The generators whose feeds flood the meter table."""
-    return meters.heavy_feeds(Tables.from_parquet(spark, folder)["meter_readings"])
+    return meters.heavy_feeds(Tables.open(spark, source)["meter_readings"])
 
 
-def approx_reporting_counts(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def approx_reporting_counts(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Estimates of how many generators reported and how many readings arrived, by day of arrival."""
-    return meters.reporting_counts(loaded_output(Tables.from_parquet(spark, folder)["meter_readings"], settings))
+    return meters.reporting_counts(loaded_output(Tables.open(spark, source)["meter_readings"], settings))
 
 
-def station_daily_coverage(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def station_daily_coverage(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """How complete each mapped station's observations are, day by day."""
-    return weather.station_daily_coverage(Fleet.from_parquet(spark, folder, settings))
+    return weather.station_daily_coverage(Fleet.open(spark, source, settings))
 
 
-def forecast_error_by_lead(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def forecast_error_by_lead(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Forecast errors against observed wind, by hours of lead."""
-    return weather.forecast_error_by_lead(Fleet.from_parquet(spark, folder, settings))
+    return weather.forecast_error_by_lead(Fleet.open(spark, source, settings))
 
 
-def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_revisions(spark: SparkSession, source: Input) -> DataFrame:
     """How the forecast for each location and target time moved from issue to issue."""
-    return weather.forecast_revisions(Tables.from_parquet(spark, folder)["forecasts"])
+    return weather.forecast_revisions(Tables.open(spark, source)["forecasts"])
 
 
-def orphan_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_key_audit(spark: SparkSession, source: Input) -> DataFrame:
     """The broken links between the source tables."""
-    return keys.orphan_keys(Tables.from_parquet(spark, folder))
+    return keys.orphan_keys(Tables.open(spark, source))
 
 
-def unit_validity_audit(spark: SparkSession, folder: str) -> DataFrame:
+def unit_validity_audit(spark: SparkSession, source: Input) -> DataFrame:
     """The unit registrations whose validity intervals would lose or double curtailments."""
-    return keys.unit_validity(Tables.from_parquet(spark, folder)["units"])
+    return keys.unit_validity(Tables.open(spark, source)["units"])

@@ -47,15 +47,17 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     found = {name.lower(): (name, kind) for name, kind in rows.dtypes}
     if missing := [name for name in declared if name not in found]:
         raise SourceError(f"Table {table} lacks column {', '.join(missing)}")
-    return rows.select([_convert(*found[name], kind).alias(name) for name, kind in declared.items()])
+    return rows.select([_convert(*found[name], name, kind) for name, kind in declared.items()])
 
 
-def _convert(name: str, found: str, declared: str) -> Column:
-    column = F.col(name)
-    if found == "timestamp":
+def _convert(stored_name: str, stored_type: str, name: str, declared: str) -> Column | str:
+    # A needless alias would keep Spark from sharing a shuffle between the branches of a union.
+    if (stored_name, stored_type) == (name, declared) and declared != "double":
+        return name
+    column = F.col(stored_name)
+    if stored_type == "timestamp":
         column = zoned_to_gmt(column)
-    if (found, declared) == ("string", "date"):
+    if (stored_type, declared) == ("string", "date"):
         column = F.coalesce(text_date(column), column.cast("date"))
-    elif found != declared:
-        column = column.cast(declared)
-    return F.nanvl(column, F.lit(None)) if declared == "double" else column
+    column = column.cast(declared)
+    return (F.nanvl(column, F.lit(None)) if declared == "double" else column).alias(name)

@@ -51,9 +51,11 @@ class Tables:
         return cls(spark, origins)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> Self:
-        """All tables from one folder of Parquet extracts."""
-        return cls.from_systems(spark, ParquetSource(folder), ParquetSource(folder))
+    def open(cls, spark: SparkSession, source: "Input") -> "Tables":
+        """All tables from one folder of Parquet extracts. Tables that are already set up pass through."""
+        if isinstance(source, Tables):
+            return source
+        return cls.from_systems(spark, ParquetSource(source), ParquetSource(source))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -79,3 +81,7 @@ class Tables:
             return origin if isinstance(origin, DataFrame) else origin.read(self.spark, table)
         except (PySparkException, Py4JJavaError) as error:
             raise SourceError(f"Table {table} can't be read") from error
+
+
+# What a named query reads: a folder of Parquet extracts, or tables from any other sources.
+Input = str | Tables

@@ -5,61 +5,64 @@ from pyspark.sql import functions as F
 
 from windsift.operators import joins, series, versions
 from windsift.plans.fleet import Fleet
+from windsift.plans.history import chosen_mappings
+from windsift.plans.roster import MAPPING
 from windsift.plans.wind import dated_wind
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 
 
-def _observations(spark: SparkSession, folder: str, settings: Settings) -> DataFrame:
-    return dated_wind(Tables.from_parquet(spark, folder)["observations"], settings)
+def _observations(spark: SparkSession, source: Input, settings: Settings) -> DataFrame:
+    return dated_wind(Tables.open(spark, source)["observations"], settings)
 
 
-def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+def distinct_rows(spark: SparkSession, source: Input) -> DataFrame:
     """The generator map without its repeated rows."""
-    return Tables.from_parquet(spark, folder)["generator_locations"].distinct()
+    return Tables.open(spark, source)["generator_locations"].distinct()
 
 
-def count_by_key(spark: SparkSession, folder: str) -> DataFrame:
+def count_by_key(spark: SparkSession, source: Input) -> DataFrame:
     """The number of raw readings under each generator id."""
-    return Tables.from_parquet(spark, folder)["meter_readings"].groupBy("gen_id").agg(F.count("*").alias("n_rows"))
+    return Tables.open(spark, source)["meter_readings"].groupBy("gen_id").agg(F.count("*").alias("n_rows"))
 
 
-def group_max(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def group_max(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The number of the last loaded observation for each station and time."""
-    return _observations(spark, folder, settings).groupBy("stnum", "datetime").agg(F.max("seq").alias("seq"))
+    return _observations(spark, source, settings).groupBy("stnum", "datetime").agg(F.max("seq").alias("seq"))
 
 
-def join_back(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def join_back(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every delivered copy of the last loaded observation for each station and time."""
-    return joins.join_back(_observations(spark, folder, settings), group_max(spark, folder, settings))
+    return joins.join_back(_observations(spark, source, settings), group_max(spark, source, settings))
 
 
-def latest_vintage(spark: SparkSession, folder: str) -> DataFrame:
+def latest_vintage(spark: SparkSession, source: Input) -> DataFrame:
     """Every row of the newest issue for each location and target, inside the horizon or not."""
-    forecasts = Tables.from_parquet(spark, folder)["forecasts"]
+    forecasts = Tables.open(spark, source)["forecasts"]
     return versions.latest_vintage(forecasts, ["loc_id", "target_datetime"], "frcst_datetime")
 
 
-def keep_last(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def keep_last(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The one forecast that the rebuild uses for each location and time."""
-    return Fleet.from_parquet(spark, folder, settings).forecast_series
+    return Fleet.open(spark, source, settings).forecast_series
 
 
-def last_mapping_wins(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def last_mapping_wins(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The weather mapping that supplies each generator's history."""
-    return Fleet.from_parquet(spark, folder, settings).chosen_mappings
+    fleet = Fleet.open(spark, source, settings)
+    return chosen_mappings(fleet.pairs, fleet.candidates).select("gen_id", *MAPPING)
 
 
-def number_rows(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def number_rows(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each station's observations numbered in order of time and then of loading."""
-    return series.number_rows(_observations(spark, folder, settings), "stnum", ["datetime", "seq"])
+    return series.number_rows(_observations(spark, source, settings), "stnum", ["datetime", "seq"])
 
 
-def sort_series(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def sort_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The observations, station by station and in time order."""
-    return series.sort_series(_observations(spark, folder, settings), "stnum", ["datetime", "seq"])
+    return series.sort_series(_observations(spark, source, settings), "stnum", ["datetime", "seq"])
 
 
-def sort_table(spark: SparkSession, folder: str) -> DataFrame:
+def sort_table(spark: SparkSession, source: Input) -> DataFrame:
     """All locations by name, unnamed ones last."""
-    return Tables.from_parquet(spark, folder)["locations"].orderBy(F.asc_nulls_last("loc_name"), "loc_id")
+    return Tables.open(spark, source)["locations"].orderBy(F.asc_nulls_last("loc_name"), "loc_id")

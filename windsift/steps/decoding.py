@@ -5,70 +5,70 @@ from pyspark.sql import functions as F
 
 from windsift.functions import measures, text, times
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 
 
-def knots_to_mps(spark: SparkSession, folder: str) -> DataFrame:
+def knots_to_mps(spark: SparkSession, source: Input) -> DataFrame:
     """Every observed speed in knots and in metres per second."""
-    observations = Tables.from_parquet(spark, folder)["observations"]
+    observations = Tables.open(spark, source)["observations"]
     return observations.select("stnum", "seq", F.col("ws").alias("knots"), measures.knots_to_mps(F.col("ws")).alias("ws"))
 
 
-def floor_at(spark: SparkSession, folder: str) -> DataFrame:
+def floor_at(spark: SparkSession, source: Input) -> DataFrame:
     """Every metered value as read and as floored at zero."""
-    readings = Tables.from_parquet(spark, folder)["meter_readings"]
+    readings = Tables.open(spark, source)["meter_readings"]
     return readings.select("gen_id", "seq", "gen_mw", measures.floor_at(F.col("gen_mw")).alias("floored_mw"))
 
 
-def packed_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def packed_timestamp(spark: SparkSession, source: Input) -> DataFrame:
     """Every observation's packed date and time, and the time that they stand for, if any."""
-    observations = Tables.from_parquet(spark, folder)["observations"].drop("ws")
+    observations = Tables.open(spark, source)["observations"].drop("ws")
     return observations.withColumn("datetime", times.packed_timestamp(F.col("gdate"), F.col("gtime")))
 
 
-def text_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def text_timestamp(spark: SparkSession, source: Input) -> DataFrame:
     """Every reading's time text, and the time that it stands for, if any."""
-    readings = Tables.from_parquet(spark, folder)["meter_readings"].select("gen_id", "seq", "metered_datetime")
+    readings = Tables.open(spark, source)["meter_readings"].select("gen_id", "seq", "metered_datetime")
     return readings.withColumn("datetime", times.text_timestamp(F.col("metered_datetime")))
 
 
-def shift_time(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def shift_time(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every forecast with the end of the horizon that its issue time gives it."""
-    forecasts = Tables.from_parquet(spark, folder)["forecasts"].drop("f_ws_mean")
+    forecasts = Tables.open(spark, source)["forecasts"].drop("f_ws_mean")
     return forecasts.withColumn("horizon_end", times.shift_time(F.col("frcst_datetime"), settings.forecast_horizon))
 
 
-def run_time(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def run_time(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every unit registration with the run time, and whether it had started by then."""
-    units, now = Tables.from_parquet(spark, folder)["units"], times.gmt(settings.run_time)
+    units, now = Tables.open(spark, source)["units"], times.gmt(settings.run_time)
     return units.select("bmu_id", "datetime_from", now.alias("run_time"), (units.datetime_from <= now).alias("started"))
 
 
-def date_label(spark: SparkSession, folder: str) -> DataFrame:
+def date_label(spark: SparkSession, source: Input) -> DataFrame:
     """Every reading's day of arrival in the form of a snapshot label."""
-    readings = Tables.from_parquet(spark, folder)["meter_readings"]
+    readings = Tables.open(spark, source)["meter_readings"]
     return readings.select("gen_id", "seq", "loaded_at", times.date_label("loaded_at").alias("label"))
 
 
-def trim_text(spark: SparkSession, folder: str) -> DataFrame:
+def trim_text(spark: SparkSession, source: Input) -> DataFrame:
     """Every generator's full name as stored and without its padding."""
-    generators = Tables.from_parquet(spark, folder)["generators"]
+    generators = Tables.open(spark, source)["generators"]
     return generators.select("gen_id", "gen_full_name", text.trim_text(F.col("gen_full_name")).alias("trimmed"))
 
 
-def as_text(spark: SparkSession, folder: str) -> DataFrame:
+def as_text(spark: SparkSession, source: Input) -> DataFrame:
     """The locations with every column as plain, untrimmed text, as labels need them."""
-    locations = Tables.from_parquet(spark, folder)["locations"]
+    locations = Tables.open(spark, source)["locations"]
     return locations.select([F.col(name).cast("string") for name in locations.columns])
 
 
-def project(spark: SparkSession, folder: str) -> DataFrame:
+def project(spark: SparkSession, source: Input) -> DataFrame:
     """The forecast columns that the rebuild fetches, under the names that it gives them."""
-    forecasts = Tables.from_parquet(spark, folder)["forecasts"].drop("seq")
+    forecasts = Tables.open(spark, source)["forecasts"].drop("seq")
     return forecasts.withColumnsRenamed({"target_datetime": "datetime", "f_ws_mean": "ws"})
 
 
-def derive(spark: SparkSession, folder: str) -> DataFrame:
+def derive(spark: SparkSession, source: Input) -> DataFrame:
     """Every raw reading, valid or not, with its time parsed and its output floored."""
     time, output = times.text_timestamp(F.col("metered_datetime")), measures.floor_at(F.col("gen_mw"))
-    return Tables.from_parquet(spark, folder)["meter_readings"].withColumns({"datetime": time, "gen_mw": output})
+    return Tables.open(spark, source)["meter_readings"].withColumns({"datetime": time, "gen_mw": output})

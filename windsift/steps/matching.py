@@ -6,100 +6,100 @@ from windsift.operators import filters, joins
 from windsift.plans import metering, roster, settlement, wind
 from windsift.plans.fleet import Fleet
 from windsift.settings import APRIL_2011, Settings
-from windsift.sources.tables import Tables
+from windsift.sources.tables import Input, Tables
 
 
-def active_as_of(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def active_as_of(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The generators that haven't ended by the run time, metered or not."""
-    return Fleet.from_parquet(spark, folder, settings).open_generators
+    return Fleet.open(spark, source, settings).open_generators
 
 
-def filter_keys(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def filter_keys(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The raw readings of the generators that haven't ended."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return filters.filter_keys(fleet.tables["meter_readings"], "gen_id", fleet.open_generators)
 
 
-def since(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def since(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The raw observations from the history start on."""
-    return filters.since(Tables.from_parquet(spark, folder)["observations"], "gdate", settings.history_start)
+    return filters.since(Tables.open(spark, source)["observations"], "gdate", settings.history_start)
 
 
-def within_horizon(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def within_horizon(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The forecasts issued shortly enough before their target to stand in for an observation."""
-    return wind.short_range_forecasts(Tables.from_parquet(spark, folder)["forecasts"], settings)
+    return wind.short_range_forecasts(Tables.open(spark, source)["forecasts"], settings)
 
 
-def accepted_bids(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def accepted_bids(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The acceptances that bid a wind unit down, each once."""
-    return settlement.accepted_bids(Tables.from_parquet(spark, folder), settings)
+    return settlement.accepted_bids(Tables.open(spark, source), settings)
 
 
-def attach_attributes(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def attach_attributes(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every valid reading with its generator's capacity."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return metering.with_capacity(fleet.metered_output, fleet.tables["generators"])
 
 
-def inner_join(spark: SparkSession, folder: str) -> DataFrame:
+def inner_join(spark: SparkSession, source: Input) -> DataFrame:
     """The generators matched to the registrations of their settlement units."""
-    return roster.generator_units(Tables.from_parquet(spark, folder))
+    return roster.generator_units(Tables.open(spark, source))
 
 
-def left_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def left_lookup(spark: SparkSession, source: Input) -> DataFrame:
     """Every row of the generator map with its location's stations, or with none."""
-    tables = Tables.from_parquet(spark, folder)
+    tables = Tables.open(spark, source)
     return tables["generator_locations"].join(tables["location_stations"], "loc_id", "left")
 
 
-def nested_left_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def nested_left_lookup(spark: SparkSession, source: Input) -> DataFrame:
     """Every location with its stations and, where the dictionary has them, their names."""
-    tables = Tables.from_parquet(spark, folder)
+    tables = Tables.open(spark, source)
     return roster.with_stations(tables["locations"], tables)
 
 
-def union_distinct(spark: SparkSession, folder: str) -> DataFrame:
+def union_distinct(spark: SparkSession, source: Input) -> DataFrame:
     """The location ids that occur in either forecaster map."""
-    return roster.mapped_location_ids(Tables.from_parquet(spark, folder))
+    return roster.mapped_location_ids(Tables.open(spark, source))
 
 
-def route_source(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def route_source(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Every roster mapping with the station or forecast location that its wind comes from."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return wind.route_source(roster.weather_mappings(fleet.active_generators, fleet.tables))
 
 
-def align_series(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def align_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Output paired with the wind of each of its generator's sources, before one of them is chosen."""
-    return Fleet.from_parquet(spark, folder, settings).pairs
+    return Fleet.open(spark, source, settings).pairs
 
 
-def resolve_periods(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_periods(spark: SparkSession, source: Input) -> DataFrame:
     """The acceptances with the GMT start of their settlement period."""
-    tables = Tables.from_parquet(spark, folder)
+    tables = Tables.open(spark, source)
     return settlement.resolve_periods(tables["acceptances"], tables["settlement_calendar"])
 
 
-def join_valid_at(spark: SparkSession, folder: str) -> DataFrame:
+def join_valid_at(spark: SparkSession, source: Input) -> DataFrame:
     """The acceptances with the registrations of their unit that were valid at the time."""
-    units = Tables.from_parquet(spark, folder)["units"]
-    timed = resolve_periods(spark, folder)
+    units = Tables.open(spark, source)["units"]
+    timed = resolve_periods(spark, source)
     return joins.join_valid_at(timed, units, "bmu_id", "gmt_prd_dtm", "datetime_from", "datetime_to")
 
 
-def semi_join(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def semi_join(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The raw constraint bids of eligible units."""
-    tables = Tables.from_parquet(spark, folder)
+    tables = Tables.open(spark, source)
     eligible = settlement.eligible_units(tables["units"], settings)
     return filters.filter_keys(tables["constraint_bids"], "bmu_id", eligible)
 
 
-def gate_by_existence(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def gate_by_existence(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The curtailed and constrained instants of the units that were curtailed at least once."""
-    return settlement.unit_exclusions(Tables.from_parquet(spark, folder), settings)
+    return settlement.unit_exclusions(Tables.open(spark, source), settings)
 
 
-def exclude_periods(spark: SparkSession, folder: str, settings: Settings = APRIL_2011) -> DataFrame:
+def exclude_periods(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The current meter readings without the instants at which an active generator was held back."""
-    fleet = Fleet.from_parquet(spark, folder, settings)
+    fleet = Fleet.open(spark, source, settings)
     return joins.exclude_periods(fleet.meter_series, fleet.exclusions, metering.READING)

@@ -1,5 +1,3 @@
-SELECT *
+SELECT DISTINCT gen_id, datetime, gen_mw, coalesce(station_id, loc_id) AS source_id,
+       station_id IS NOT NULL AS observed, ws
 FROM all_pairs
-QUALIFY dense_rank() OVER (
-    PARTITION BY gen_id, station_id, coalesce(station_id, loc_id) ORDER BY frcstr_id DESC NULLS LAST, loc_id DESC
-) = 1

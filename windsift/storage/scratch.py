@@ -13,6 +13,13 @@ from windsift.storage.folder import ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Scratch tables are read whole and only by their writer, so markers and statistics would be wasted work.
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _application_folders: dict[str, ScratchFolder] = {}
 _scope: ContextVar[ScratchFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,5 +69,5 @@ def materialize(rows: DataFrame, label: str = "rows", reader: SparkSession | Non
     """
     spark = reader or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
