@@ -12,7 +12,7 @@ from windsift.operators.versions import keep_last
 from windsift.plans.metering import READING, loaded_output
 from windsift.session import side_by_side
 from windsift.settings import Settings
-from windsift.sources.schemas import SCHEMAS
+from windsift.sources.schemas import SCHEMAS, conform
 from windsift.storage.table import StoredTable, monthly_table
 
 ACCEPTED_READINGS = "gen_id bigint, datetime timestamp_ntz, gen_mw double, seq bigint, loaded_at timestamp_ntz"
@@ -98,7 +98,8 @@ class CurrentReadings:
 
     def merge(self, load: DataFrame) -> set[str]:
         """Insert and update from rows of `meter_readings`, and return the months that were rewritten."""
-        readings = loaded_output(load, self.settings).withColumnRenamed("loaded_at", "first_loaded_at")
+        readings = loaded_output(conform(load, "meter_readings"), self.settings)
         return self.table.merge(
-            readings, lambda rows: keep_last(rows, READING, ["seq"], first_loaded_at=F.min("first_loaded_at"))
+            readings.withColumnRenamed("loaded_at", "first_loaded_at"),
+            lambda rows: keep_last(rows, READING, ["seq"], first_loaded_at=F.min("first_loaded_at")),
         )

@@ -15,6 +15,7 @@ from windsift.plans.metering import meter_series, metered_output
 from windsift.plans.wind import source_series
 from windsift.session import side_by_side
 from windsift.settings import Settings
+from windsift.sources.schemas import conform
 from windsift.sources.tables import Tables
 from windsift.storage.scratch import materialize, scratch_scope
 from windsift.storage.series import history_store
@@ -55,7 +56,8 @@ class HistoryRefresher:
         written last, so the repeat finds the same months out of date.
         """
         with scratch_scope(self.spark):
-            touched = self._pairs.merge(materialize(self._pair(readings), "pairs"), _current_pairs)
+            new_pairs = materialize(self._pair(conform(readings, "meter_readings")), "pairs")
+            touched = self._pairs.merge(new_pairs, _current_pairs)
 
             new_tails = materialize(_month_tails(self._pairs.read(touched)), "tails")
             untouched = self._tails.last_commit().partitions.keys() - touched

@@ -25,7 +25,7 @@ class TextSource:
     """A folder with one file or subfolder `<table>.csv` for each table.
 
     Quoted fields may hold line breaks, so a file can't be split between tasks. Extracts are therefore
-    written as many files of at most `rows_per_file` rows.
+    written as many files of at most `rows_per_file` rows. `line_end` is for reading other tools' extracts.
     """
 
     folder: str
@@ -34,6 +34,8 @@ class TextSource:
 
     def write(self, rows: DataFrame, table: str) -> None:
         """Write a new extract of `table`."""
+        if self.line_end != "\n":
+            raise ValueError("Writing any line end but a line feed would also change line breaks inside fields")
         writer = conform(rows, table).write.options(**_FORMAT, maxRecordsPerFile=self.rows_per_file)
         writer.csv(f"{self.folder}/{table}.csv", lineSep=self.line_end)
 
@@ -45,6 +47,7 @@ class TextSource:
             f"{self.folder}/{table}.csv",
             lineSep=self.line_end,
             multiLine=True,
+            charToEscapeQuoteEscaping='"',
             enforceSchema=False,
             mode="FAILFAST",
         )
