@@ -1,8 +1,93 @@
-"""Slow but plain versions of what the models optimise."""
+"""Slow but plain versions of the rebuild and of what the models optimise."""
+
+from collections import defaultdict
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 import numpy as np
 
 
+def clean_history(tables, settings):
+    """The clean histories from lists of tuples, one generator at a time."""
+    wind, output, history = _wind(tables, settings), _output(tables, settings), []
+    for gen_id, name, _, capacity, end in tables["generators"]:
+        if end is not None and end <= settings.run_time:
+            continue
+        readings, excluded = output[gen_id], _excluded(name, tables, settings)
+        overlapping = [wind[source] for source in _sources(gen_id, tables) if wind[source].keys() & readings.keys()]
+        speeds = overlapping[-1] if overlapping else {}
+        times = sorted(speeds.keys() & readings.keys())
+        for before, time in zip([None, *times], times):
+            value, previous = readings[time], readings.get(before)
+            moving = value is not None and (value == capacity or previous not in (None, value))
+            if (before is None or moving) and time not in excluded:
+                history.append((time, speeds[time], value, gen_id, _known(capacity)))
+    return history
+
+
+def _known(value, convert=float):
+    return None if value is None or np.isnan(value) else convert(value)
+
+
+def _sources(gen_id, tables):
+    known = {loc_id for loc_id, _ in tables["locations"]}
+    mappings = [
+        (forecaster, loc_id, station)
+        for owner, forecaster, loc_id in tables["generator_locations"]
+        if owner == gen_id and loc_id in known
+        for station in [station for at, station in tables["location_stations"] if at == loc_id] or [None]
+    ]
+    mappings.sort(key=lambda mapping: [(part is not None, part) for part in mapping])
+    return [("location", loc_id) if station is None else ("station", station) for _, loc_id, station in mappings]
+
+
+def _wind(tables, settings):
+    wind = defaultdict(dict)
+    for station, day, clock, knots, _ in sorted(tables["observations"], key=lambda row: row[-1]):
+        with suppress(TypeError, ValueError):
+            midnight = datetime(day // 10000, day // 100 % 100, day % 100)
+            if midnight.date() >= settings.history_start and 0 <= clock <= 2400 and clock % 100 < 60:
+                time = midnight + timedelta(hours=clock // 100, minutes=clock % 100)
+                wind["station", station][time] = _known(knots, lambda speed: speed * 0.514444)
+    timed = [row for row in tables["forecasts"] if None not in row[:3]]
+    for loc_id, target, issued, speed, _ in sorted(timed, key=lambda row: (row[2], row[-1])):
+        if issued < target < issued + settings.forecast_horizon:
+            wind["location", loc_id][target] = _known(speed)
+    return wind
+
+
+def _output(tables, settings):
+    output = defaultdict(dict)
+    for gen_id, text, value, _, _ in sorted(tables["meter_readings"], key=lambda row: row[3]):
+        with suppress(TypeError, ValueError):
+            time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+            if str(time) == text and time.date() >= settings.history_start:
+                output[gen_id][time] = _known(value, lambda mw: max(mw, 0.0))
+    return output
+
+
+def _excluded(unit, tables, settings):
+    starts = {(day, period): start for day, period, start in tables["settlement_calendar"]}
+    registrations = [row[1:] for row in tables["units"] if row[0] == unit]
+
+    def periods(bids):
+        return {starts[bid[1:3]] for bid in bids if bid[0] == unit and bid[1:3] in starts}
+
+    held_back = {
+        start
+        for start in periods(bid for bid in tables["acceptances"] if (bid[3] or 0) < 0)
+        for fuel, first, last, _ in registrations
+        if start.date() >= settings.history_start and fuel == settings.fuel
+        if first and last and first <= start <= last
+    }
+    for fuel, first, _, mapped in registrations:
+        by_fuel = fuel == settings.fuel and unit not in settings.deny_units
+        by_list = unit in settings.allow_units and first and first <= settings.run_time
+        if mapped and (by_fuel or by_list) and (held_back or not settings.gate_constraints):
+            held_back |= periods(tables["constraint_bids"])
+    return {start + settings.period_shift for start in held_back}
+
+
 def logistic_rmse(speed, load_factor, midpoint, width, weight=None):
     curve = 1 / (1 + np.exp((np.asarray(midpoint)[..., None] - speed) / width))
     return np.sqrt(np.average((curve - load_factor) ** 2, axis=-1, weights=weight))

@@ -2,15 +2,19 @@
 
 import os
 import time
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from tests.messy import write_messy_tables
-from windsift import build_session
+from windsift import Fleet, build_session
+from windsift.settings import APRIL_2011
 
 # A zone with summer time, for Python, the JVM and the session alike, so that any dependence on it shows.
 ZONE = "Europe/London"
+# Test jobs end before the optimising compiler could pay for itself.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +22,7 @@ def spark(tmp_path_factory):
     os.environ["TZ"] = ZONE
     time.tzset()
     scratch = tmp_path_factory.mktemp("spark")
-    java_options = f"-Duser.timezone={ZONE} -Dderby.stream.error.file={scratch}/derby.log"
+    java_options = f"-Duser.timezone={ZONE} -Dderby.stream.error.file={scratch}/derby.log {SHORT_JOBS}"
     session = build_session(
         "local[*]",
         {
@@ -27,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.extraJavaOptions": java_options,
             "spark.driver.memory": "4g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -69,3 +74,9 @@ def messy(tmp_path_factory):
     folder = tmp_path_factory.mktemp("messy")
     write_messy_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def fleet_of(spark):
+    """Opens a folder as a fleet whose histories are cleaned once for all tests."""
+    return cache(lambda folder: Fleet.open(spark, folder, APRIL_2011))

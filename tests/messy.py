@@ -85,6 +85,7 @@ def messy_rows(seed=7):
     stops = [None, TIMES[60], TIMES[100], *[datetime(2099, 1, 1)] * 3]
     capacities = [10.0] * 8 + [12.0, 0.0, None, math.nan]
     fuels = ["WIND"] * 6 + ["Wind", "WIND ", "GAS", None]
+    slow_clock = [(505, str(time - timedelta(seconds=47)), 1.0, 2**41 + i, run) for i, time in enumerate(TIMES[40:60])]
     return {
         "generators": [(i, maybe(pick(UNITS)), pick(NAMES), pick(capacities), pick(ends)) for i in GENERATORS],
         "generator_locations": with_copies(
@@ -95,7 +96,7 @@ def messy_rows(seed=7):
         "stations": [(pick(STATIONS), pick(NAMES), pick(NAMES)) for _ in range(7)],
         "observations": with_copies([observation() for _ in range(2000)]),
         "forecasts": with_copies([forecast() for _ in range(8000)]),
-        "meter_readings": with_copies([reading() for _ in range(12000)]),
+        "meter_readings": with_copies([reading() for _ in range(12000)]) + slow_clock,
         "units": with_copies(
             [(pick(UNITS), pick(fuels), pick(starts), pick(stops), pick([True] * 4 + [False, None])) for _ in range(30)]
         ),

@@ -1,6 +1,10 @@
 """Building small tables and comparing results."""
 
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import numpy as np
@@ -54,6 +58,10 @@ def rows_of(result, *columns):
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def files_of(rows):
+    return sorted(Path(unquote(urlparse(name).path)) for name in rows.inputFiles())
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -76,6 +84,13 @@ def assert_matches(result, expected):
             assert actual[name].equals(expected[name]), name
 
 
+def plan_of(result):
+    """The physical plan, with nothing abbreviated."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def executed_plan(result):
     """The plan as it finally ran, after adaptive execution."""
     result.collect()

@@ -8,11 +8,13 @@ from tests.messy import messy_rows
 from tests.support import assert_matches, frame, in_order, make_tables, rows_of, run_sql
 from windsift import ParquetSource, Snapshots, SourceError, Tables
 from windsift.jobs import extract, ingest
-from windsift.jobs.rebuild import publish, rebuild, rebuild_generators
+from windsift.jobs.audits import AuditError, limit_loss
+from windsift.jobs.rebuild import publish, rebuild, rebuild_generators, stored_report
 from windsift.jobs.refresh import HistoryRefresher
 from windsift.settings import APRIL_2011
 from windsift.sources.schemas import SCHEMAS
 from windsift.specs import expand, spec
+from windsift.storage.series import HISTORY, history_store
 
 MARCH = replace(APRIL_2011, run_time=datetime(2011, 3, 25))
 JANUARY, FEBRUARY, MAY = datetime(2011, 1, 31, 23, 30), datetime(2011, 2, 1), datetime(2011, 5, 9)
@@ -68,6 +70,23 @@ def test_a_stopped_publish_is_finished_by_running_it_again(spark, farms, tmp_pat
     assert rows_of(snapshots.read_all(), "snapshot", "gen_id") == [*earlier, ("20110401", 2)]
 
 
+def test_a_rebuild_stores_its_report_when_asked(spark, farms, tmp_path):
+    tables = farms.replace(meter_readings=load(spark, (1, datetime(2011, 1, 9), 1, 1), (2, JANUARY, 1, 2)))
+    store = rebuild(tables, str(tmp_path), APRIL_2011, with_report=True)
+    assert rows_of(stored_report(store).read()) == [(1, "no_overlap", 0), (2, "ok", 1)]
+
+
+def test_growth_of_one_history_does_not_hide_the_loss_of_another(spark):
+    def rows(*gen_ids):
+        return frame(spark, "gen_id bigint", [(gen_id,) for gen_id in gen_ids])
+
+    previous, written = rows(1, 1, 2, 3), rows(1, 3, 3, 3, 4, 4)
+    limit_loss(previous, 0.5)(written)
+    limit_loss(rows(), 0)(rows())
+    with pytest.raises(AuditError, match="2 of 4"):
+        limit_loss(previous, 0.49)(written)
+
+
 def test_rebuilding_chosen_generators_leaves_the_others(spark, farms, tmp_path):
     old, new = ([(gen_id, JANUARY, value, gen_id) for gen_id in (1, 2, 3)] for value in (1, 2))
     rebuild(farms.replace(meter_readings=load(spark, *old)), str(tmp_path), MARCH)
@@ -90,6 +109,22 @@ def test_a_refresh_cleans_just_the_months_that_a_reading_affects(spark, farms, t
     assert merge((1, july, 4, 6)) == ([1, 2, 5, 7], [(july, 4)])
 
 
+def test_a_refresh_leaves_the_buckets_of_other_generators_alone(spark, farms, tmp_path):
+    refresher = HistoryRefresher(farms, str(tmp_path), APRIL_2011, buckets=64)
+    refresher.merge(load(spark, (1, JANUARY, 4, 1), (2, JANUARY, 4, 2)))
+    before = refresher.history.last_commit().partitions
+    [cleaned] = HistoryRefresher(farms, str(tmp_path), APRIL_2011).merge(load(spark, (2, JANUARY, 5, 3)))
+    after = refresher.history.last_commit().partitions
+    assert len(after) == 2 and [name for name in after if after[name] != before[name]] == [cleaned]
+    assert rows_of(refresher.history.read(), "gen_id", "gen_mw") == [(1, 4), (2, 5)]
+
+
+def test_histories_without_their_pairs_cannot_be_refreshed(spark, farms, tmp_path):
+    history_store(spark, f"{tmp_path}/history").replace(frame(spark, HISTORY, [(JANUARY, 5, 4, 1, 9)]))
+    with pytest.raises(ValueError, match="another kind of job"):
+        HistoryRefresher(farms, str(tmp_path), APRIL_2011)
+
+
 def test_refreshes_in_any_order_with_a_stop_equal_a_rebuild(spark, messy, tmp_path, monkeypatch):
     readings = messy_rows()["meter_readings"]
     late = [row for row in readings if "2011-01-31" in (row[1] or "")]

@@ -32,8 +32,8 @@ def fetch(result, *order):
     return result.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
-def test_spline_curves_are_the_least_squares_fit_of_the_rows(spark, folder):
-    fitted = fetch(queries.spline_power_curve(spark, folder), "gen_id", "ws_bin")
+def test_spline_curves_are_the_least_squares_fit_of_the_rows(spark, fleet_of, folder):
+    fitted = fetch(queries.spline_power_curve(spark, fleet_of(folder)), "gen_id", "ws_bin")
     points = select(folder, "SELECT * FROM operating_points QUALIFY count(*) OVER (PARTITION BY gen_id) >= 50")
     for _, farm in points.groupby("gen_id"):
         x = (farm.ws_bin.to_numpy() / 2 + 0.25) / 25
@@ -43,8 +43,8 @@ def test_spline_curves_are_the_least_squares_fit_of_the_rows(spark, folder):
     np.testing.assert_allclose(fitted, expected, atol=1e-5)
 
 
-def test_logistic_curves_reach_the_least_error_and_report_their_own(spark, folder):
-    fits = fetch(queries.logistic_power_curve(spark, folder), "gen_id")
+def test_logistic_curves_reach_the_least_error_and_report_their_own(spark, fleet_of, folder):
+    fits = fetch(queries.logistic_power_curve(spark, fleet_of(folder)), "gen_id")
     points = select(folder, "SELECT * FROM operating_points QUALIFY count(*) OVER (PARTITION BY gen_id) >= 50")
     for fit, (gen_id, farm) in zip(fits.itertuples(), points.groupby("gen_id"), strict=True):
         speed, load = farm.ws.to_numpy(), (farm.gen_mw / farm.capacity).to_numpy()
@@ -57,7 +57,9 @@ def test_clipping_large_bins_by_distributed_passes_gives_the_same_curve(spark):
     rng = np.random.default_rng(1)
     bins = [np.exp(rng.normal(0, 1, 400)), [1.0] * 60 + [10.0, 1e3, 1e5], [0.1] * 80, [0.0] * 20 + [5.0], [3.0]]
     rows = [
-        (time, ws, float(value), 1, None) for ws, values in enumerate(bins) for time, value in zip(half_hours(400), values)
+        (time, ws, float(value), 1, None)
+        for ws, values in enumerate(bins)
+        for time, value in zip(half_hours(400), values)
     ]
     history = frame(spark, HISTORY, [*rows, (CUTOFF, None, 1.0, 1, None), (CUTOFF, 1.0, None, 1, None)])
     in_tasks = power_curves.clipped_curves(history)
@@ -70,7 +72,8 @@ def test_weibull_fits_maximise_the_likelihood(spark, folder):
     speeds = select(
         folder, "SELECT * FROM station_series WHERE ws > 0 AND ws < 50 QUALIFY count(*) OVER (PARTITION BY stnum) >= 30"
     )
-    expected = [(stnum, len(ws), *brute_force.weibull_by_search(ws.to_numpy())) for stnum, ws in speeds.groupby("stnum").ws]
+    stations = speeds.groupby("stnum").ws
+    expected = [(stnum, len(ws), *brute_force.weibull_by_search(ws.to_numpy())) for stnum, ws in stations]
     np.testing.assert_allclose(fits, expected, rtol=1e-5)
 
 
@@ -97,8 +100,8 @@ def assert_stable_clustering(found):
     assert (distances[found.index, found.cluster_id] <= distances.min(axis=1) + 0.01).all()
 
 
-def test_every_profile_is_in_the_cluster_with_the_nearest_centre(spark, folder):
-    found = fetch(queries.power_curve_clusters(spark, folder), "gen_id")
+def test_every_profile_is_in_the_cluster_with_the_nearest_centre(spark, fleet_of, folder):
+    found = fetch(queries.power_curve_clusters(spark, fleet_of(folder)), "gen_id")
     means = ", ".join(f"avg(gen_mw / capacity) FILTER (ws >= {low} AND ws < {low + 3})" for low in (4, 7, 10))
     profiles = select(folder, f"SELECT gen_id, {means} FROM operating_points GROUP BY gen_id ORDER BY gen_id")
     np.testing.assert_allclose(found.drop(columns="cluster_id"), profiles.dropna())
@@ -112,8 +115,8 @@ def test_no_cluster_is_empty_while_distinct_profiles_remain(spark, levels):
     assert_stable_clustering(fetch(clusters.cluster_profiles(profiles), "gen_id"))
 
 
-def test_fleet_model_beats_the_banded_mean_on_held_out_rows(spark, sample):
-    scored = fetch(queries.fleet_output_model(spark, sample), "gen_id", "datetime")
+def test_fleet_model_beats_the_banded_mean_on_held_out_rows(spark, fleet_of, sample):
+    scored = fetch(queries.fleet_output_model(spark, fleet_of(sample)), "gen_id", "datetime")
     rows = select(
         sample,
         "SELECT gen_id, datetime, ws, gen_mw / capacity AS load_factor FROM curve_points "
@@ -130,12 +133,12 @@ def test_fleet_model_beats_the_banded_mean_on_held_out_rows(spark, sample):
 def test_fleet_model_ignores_held_out_output_and_copes_without_training_rows(spark):
     training = [(datetime(2011, 1, 1), 5.5, 2.0, 1, 10.0)]
     held_out = [(CUTOFF, ws, 9.0, gen_id, 10.0) for gen_id, ws in enumerate([0.0, 5.5, 49.999999999999])]
-    assert rows_of(fleet_output.backtest(frame(spark, HISTORY, training + held_out), CUTOFF), "predicted") == [(0.2,)] * 3
-    assert rows_of(fleet_output.backtest(frame(spark, HISTORY, held_out), CUTOFF), "predicted") == [(0.0,)] * 3
+    for rows, predicted in [(training + held_out, 0.2), (held_out, 0.0)]:
+        assert rows_of(fleet_output.backtest(frame(spark, HISTORY, rows), CUTOFF), "predicted") == [(predicted,)] * 3
 
 
-def test_curtailed_half_hours_get_higher_probabilities(spark, sample):
-    scored = fetch(queries.curtailment_classifier(spark, sample), "gen_id", "datetime")
+def test_curtailed_half_hours_get_higher_probabilities(spark, fleet_of, sample):
+    scored = fetch(queries.curtailment_classifier(spark, fleet_of(sample)), "gen_id", "datetime")
     held_out = select(
         sample,
         "SELECT gen_id, datetime, ws, coalesce(curtailed, false) AS curtailed FROM aligned_series "
@@ -185,7 +188,8 @@ def test_change_points_are_lasting_shifts_and_not_outages_or_weather(spark):
 def test_wind_quantiles_are_within_a_percent_of_their_rank(spark, folder):
     speeds = select(folder, "SELECT stnum, ws FROM observed_wind WHERE datetime IS NOT NULL AND ws >= 0 AND ws < 50")
     groups = [(None, speeds.ws), *speeds.groupby("stnum").ws]
-    for (stnum, n_rows, *estimates), (group, ws) in zip(rows_of(approx_wind_quantiles(spark, folder)), groups, strict=True):
+    found = rows_of(approx_wind_quantiles(spark, folder))
+    for (stnum, n_rows, *estimates), (group, ws) in zip(found, groups, strict=True):
         assert (stnum, n_rows) == (group, len(ws))
         for share, estimate in zip([0.1, 0.5, 0.9, 0.99], estimates):
             assert (ws == estimate).any()

@@ -83,10 +83,10 @@ def test_sessions_include_a_gap_of_exactly_the_limit(spark):
 def test_join_as_of_takes_the_latest_point_within_tolerance(spark, minutes):
     points, tolerance = skewed_series(), timedelta(minutes=minutes)
     asked = [(key, time + timedelta(seconds=s)) for key, time, _ in points[::5] for s in (-1, 0, 2700, 3600, 3601)]
-    expected = [
-        (key, time, *max((p[1:] for p in points if p[0] == key and time - tolerance <= p[1] <= time), default=[None] * 2))
-        for key, time in asked
-    ]
+    expected = []
+    for key, time in asked:
+        recent = [point[1:] for point in points if point[0] == key and time - tolerance <= point[1] <= time]
+        expected.append((key, time, *max(recent, default=(None, None))))
     known = frame(spark, SERIES, points).withColumnRenamed("time", "seen")
     joined = join_as_of(frame(spark, "key bigint, time timestamp_ntz", asked), known, "key", "time", "seen", tolerance)
     assert rows_of(joined) == in_order(expected)
@@ -159,7 +159,8 @@ def test_versions(spark):
         "key int, issue int, seq int, value double",
         [(1, 1, 9, 5.0), (1, 2, 3, 6.0), (1, 2, 4, None), (1, 2, 4, None), (2, None, 1, 7.0)],
     )
-    assert rows_of(versions.keep_last(rows, ["key"], ["seq"], n=F.count("*"))) == [(1, 1, 9, 5.0, 4), (2, None, 1, 7.0, 1)]
+    counted = versions.keep_last(rows, ["key"], ["seq"], n=F.count("*"))
+    assert rows_of(counted) == [(1, 1, 9, 5.0, 4), (2, None, 1, 7.0, 1)]
     assert rows_of(versions.keep_last(rows, ["key"], ["issue", "seq"])) == [(1, 2, 4, None), (2, None, 1, 7.0)]
     assert rows_of(versions.keep_greatest(rows, ["key"], ["issue"])) == [(1, 2, 4, None), (2, None, 1, 7.0)]
     assert rows_of(versions.latest_vintage(rows, ["key"], "issue"), "seq") == [(3,), (4,), (4,)]

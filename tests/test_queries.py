@@ -1,8 +1,10 @@
 """Every named query that SQL can state returns what its statement returns in DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches, run_sql
+from tests.support import assert_matches, plan_of, run_sql
 from windsift.catalog import QUERIES
 from windsift.specs import has_spec, spec
 
@@ -11,11 +13,13 @@ STATED = [name for name in QUERIES if has_spec(name)]
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("data", ["sample", "messy"])
-def test_query_matches_its_statement(spark, request, name, data):
+def test_query_matches_its_statement(spark, request, fleet_of, name, data):
     folder = request.getfixturevalue(data)
     expected = run_sql(folder, spec(name))
     assert expected.num_rows > 0
-    assert_matches(QUERIES[name](spark, folder), expected)
+    result = QUERIES[name](spark, fleet_of(folder))
+    assert_matches(result, expected)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize(

@@ -135,7 +135,8 @@ def test_large_tables_are_read_in_ranges_that_miss_no_row(spark, database):
         "INSERT INTO observations VALUES " + ", ".join(f"(1, 20110101, 0, 1, {seq**3})" for seq in range(-20, 80)),
         "CREATE TABLE acceptances (bmu_id VARCHAR(9), sett_date DATE, sett_period INT, qab DOUBLE)",
         "INSERT INTO acceptances (sett_date) VALUES NULL, '2011-01-01', '2011-07-01'",
-        "CREATE TABLE forecasts (loc_id INT, target_datetime TIMESTAMP, frcst_datetime TIMESTAMP, f_ws_mean REAL, seq INT)",
+        "CREATE TABLE forecasts (loc_id INT, target_datetime TIMESTAMP, frcst_datetime TIMESTAMP, "
+        "f_ws_mean REAL, seq INT)",
         connections=4,
     )
     tables = Tables.from_systems(spark, source, source)

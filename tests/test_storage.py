@@ -1,15 +1,15 @@
-from datetime import date, datetime
-from pathlib import Path
+from datetime import date, datetime, timedelta
 from types import SimpleNamespace
-from urllib.parse import unquote, urlparse
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, frame, half_hours, in_order, rows_of
+from tests.support import at, files_of, frame, half_hours, in_order, rows_of
 from windsift import Snapshots
 from windsift.operators.versions import keep_last
 from windsift.session import side_by_side
+from windsift.storage.export import read_by_key, write_by_key
 from windsift.storage.scratch import materialize, scratch_scope, shared_folder
 from windsift.storage.series import HISTORY, history_store
 from windsift.storage.table import StoredTable, monthly_table
@@ -26,10 +26,6 @@ def stop(written):
     raise Stopped
 
 
-def files_of(rows):
-    return sorted(Path(unquote(urlparse(name).path)) for name in rows.inputFiles())
-
-
 def test_replacing_doubles_nothing_and_leaves_open_readers_alone(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ROWS)
     assert not table.exists() and rows_of(table.read()) == []
@@ -41,6 +37,21 @@ def test_replacing_doubles_nothing_and_leaves_open_readers_alone(spark, tmp_path
     assert table.superseded() == [str(files_of(earlier)[0].parent)]
 
 
+def test_a_writer_expires_only_its_own_replaced_writes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("windsift.storage.table.READER_GRACE", timedelta(0))
+    earlier_run = monthly_table(spark, tmp_path, ROWS)
+    earlier_run.replace(frame(spark, ROWS, [(1, FEBRUARY, 0)]))
+    files = files_of(earlier_run.read())
+    table = monthly_table(spark, tmp_path, ROWS)
+    table.replace(frame(spark, ROWS, [(1, JANUARY, 1)]), ["month=202001"])
+    for seq in (2, 3, 4):
+        table.replace(frame(spark, ROWS, [(1, FEBRUARY, seq)]), ["month=202002"])
+        files += files_of(table.read(["month=202002"]))
+        assert table.last_commit().number == seq + 1
+    assert [file.exists() for file in files] == [True, False, True, True]
+    assert rows_of(table.read(), "seq") == [(1,), (4,)]
+
+
 def test_a_write_that_fails_or_stops_leaves_the_previous_state(spark, tmp_path):
     table = monthly_table(spark, tmp_path, ROWS)
     rows = frame(spark, ROWS, [(1, JANUARY, 1)])
@@ -89,6 +100,22 @@ def test_one_generator_is_read_from_one_bucket_in_stored_time_order(spark, conf,
         assert [tuple(row.values()) for row in stored if row["gen_id"] == gen_id] == expected
 
 
+def test_an_export_has_each_generator_in_its_own_folder_in_time_order(spark, conf, tmp_path, histories):
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    long_series = [(time, None, 1.0, 99, None) for time in half_hours(4000)]
+    rows, path = frame(spark, HISTORY, histories + long_series[::-1]), tmp_path / "export"
+    with pytest.raises(FileNotFoundError):
+        read_by_key(spark, str(path), HISTORY)
+    write_by_key(rows, str(path), "gen_id", ["datetime"])
+
+    assert rows_of(read_by_key(spark, str(path), HISTORY)) == in_order(histories + long_series)
+    files = sorted((path / "gen_id=99").glob("*.parquet"))
+    assert len(files) > 1
+    assert [time for file in files for time in pq.read_table(file)["datetime"].to_pylist()] == half_hours(4000)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_by_key(rows, str(path), "gen_id", ["datetime"])
+
+
 def test_replacing_keys_changes_only_those(spark, tmp_path, histories):
     store = history_store(spark, tmp_path, buckets=16)
     store.replace(frame(spark, HISTORY, histories))

@@ -15,12 +15,16 @@ from windsift.functions.times import (
     on_half_hour,
     shift_time,
 )
-from windsift.operators.joins import align_series, join_dimension
+from windsift.operators.filters import filter_keys
+from windsift.operators.joins import MAX_COPIES, align_series, crowded_keys, join_dimension
 from windsift.plans.metering import READING, with_capacity, with_load_factor
 from windsift.plans.settlement import PERIOD
+from windsift.storage.scratch import materialize
 
 # The grains of a cube over generator and month, by grouping id.
 GRAINS = ("generator_month", "generator", "month", "fleet")
+# Sliding windows run over blocks of this many spans, so the overlap between blocks adds about 3% of rows.
+SPANS_PER_BLOCK = 32
 
 
 def period_energy(meter_series: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def rolling_output(meter_series: DataFrame, span: timedelta = timedelta(hours=24
     """At each half-hourly reading, the count, mean and peak of the known values in the trailing `span`.
 
     Readings are first summed into the half-hour they end, which leaves even a meter that reports every
-    second with 48 rows a day for the sliding window.
+    second with 48 rows a day. The window then slides over overlapping blocks, never a whole series.
     """
     if span < HALF_HOUR or span % HALF_HOUR:
         raise ValueError(f"span must be a whole number of half-hours, not {span}")
@@ -95,22 +99,37 @@ def rolling_output(meter_series: DataFrame, span: timedelta = timedelta(hours=24
         F.sum("gen_mw").alias("total"),
         F.max("gen_mw").alias("peak"),
     )
-    trailing = Window.partitionBy("gen_id").orderBy("mark").rangeBetween(1 - span // HALF_HOUR, 0)
-    return halves.select(
-        *READING,
-        F.sum("n").over(trailing).alias("n_readings"),
-        F.try_divide(F.sum("total").over(trailing), F.sum("n").over(trailing)).alias("mean_mw"),
-        F.max("peak").over(trailing).alias("max_mw"),
-    ).where(F.col("datetime") == mark_time(F.col("mark")))
+    mark, marks = F.col("mark"), span // HALF_HOUR
+    own_block, last_block = (F.floor(edge / (marks * SPANS_PER_BLOCK)) for edge in (mark, mark + marks - 1))
+    trailing = Window.partitionBy("gen_id", "block").orderBy(mark).rangeBetween(1 - marks, 0)
+    n_readings = F.sum("n").over(trailing)
+    rolling = {
+        "n_readings": n_readings,
+        "mean_mw": F.try_divide(F.sum("total").over(trailing), n_readings),
+        "max_mw": F.max("peak").over(trailing),
+    }
+    return (
+        halves.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .withColumns(rolling)
+        .where((F.col("block") == own_block) & (F.col("datetime") == mark_time(mark)))
+        .select(*READING, *rolling)
+    )
 
 
-def peer_comparison(meter_series: DataFrame, generators: DataFrame, generator_locations: DataFrame) -> DataFrame:
+def peer_comparison(
+    meter_series: DataFrame, generators: DataFrame, generator_locations: DataFrame, max_copies: int = MAX_COPIES
+) -> DataFrame:
     """Each farm's daily load factor beside that of the other farms at its location, at the same instants.
 
     A farm's peers are the location's total less its own share, so farms are never paired with one another.
+    Each reading is copied to its farm's locations. If any farm has more than `max_copies` of them, an extra
+    pass first sets aside the instants at which only one farm reported, since these can't have a peer.
     """
     members = generator_locations.select("gen_id", "loc_id").dropna().distinct()
     credible = with_load_factor(with_capacity(meter_series, generators)).select(*READING, "load_factor")
+    if not crowded_keys(members, "gen_id", max_copies).isEmpty():
+        shared = materialize(credible.groupBy("datetime").count().where(F.col("count") > 1), "instants")
+        credible = filter_keys(credible, "datetime", shared, spread=["gen_id"])
     readings = join_dimension(credible, members, ["gen_id"])
     instants = (
         readings.groupBy("loc_id", "datetime")

@@ -79,6 +79,11 @@ def fleet_output_forecast(spark: SparkSession, source: Input, settings: Settings
     return curves.fleet_forecast(Fleet.open(spark, source, settings))
 
 
+def long_run_yield(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """Each farm's load factor and yearly energy under the whole wind record of its source."""
+    return curves.long_run_yield(Fleet.open(spark, source, settings))
+
+
 def curtailment_episodes(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each wind unit's curtailed half-hours merged into episodes."""
     return curtailment.episodes(accepted_bids(Tables.open(spark, source), settings))

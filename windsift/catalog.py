@@ -9,9 +9,8 @@ from windsift.analytics import queries as analytics
 from windsift.jobs import queries as jobs
 from windsift.models import queries as models
 from windsift.plans import queries as plans
+from windsift.plans.fleet import Fleet
 from windsift.quality import queries as quality
-from windsift.settings import Settings
-from windsift.sources.tables import Tables
 from windsift.steps import choosing, decoding, matching
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -22,9 +21,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(name: str, tables: Tables, settings: Settings) -> DataFrame:
-    """Run a query by name, passing `settings` on if its result depends on them."""
+def run_query(name: str, fleet: Fleet) -> DataFrame:
+    """Run a query by name. Queries on the same fleet share what it has computed."""
     query = QUERIES[name]
     if "settings" in inspect.signature(query).parameters:
-        return query(tables.spark, tables, settings)
-    return query(tables.spark, tables)
+        return query(fleet.tables.spark, fleet, fleet.settings)
+    return query(fleet.tables.spark, fleet)

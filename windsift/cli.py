@@ -1,5 +1,6 @@
 """The `windsift` command."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -10,12 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from windsift.catalog import QUERIES, run_query
 from windsift.config import Config
 from windsift.jobs import extract, ingest, rebuild
+from windsift.jobs.audits import limit_loss
 from windsift.jobs.refresh import HistoryRefresher
+from windsift.plans.fleet import Fleet
 from windsift.session import build_session
 from windsift.settings import Settings
-from windsift.sources.schemas import conform
 from windsift.sources.tables import Tables
-from windsift.storage.snapshots import Snapshots
+from windsift.storage.export import write_by_key
+from windsift.storage.series import SeriesStore, history_store
+from windsift.storage.snapshots import Snapshots, label_of
+from windsift.storage.table import Audit
 from windsift.streaming import constraints, meters, weather
 from windsift.streaming.live import LiveTable, read_feed
 
@@ -34,31 +39,58 @@ def _inputs(spark: SparkSession, args: Namespace) -> tuple[Tables, Settings]:
     return Tables.from_systems(spark, config.forecasting, config.settlement), settings
 
 
-def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the clean histories, of all generators or of chosen ones."""
+def _audit(previous: DataFrame, args: Namespace) -> Audit | None:
+    return None if args.max_loss is None else limit_loss(previous, args.max_loss)
+
+
+def _stored_histories(spark: SparkSession, folder: str) -> DataFrame:
+    snapshots = Snapshots(spark, folder)
+    store = snapshots.open(current) if (current := snapshots.current()) else history_store(spark, folder)
+    if not store.exists():
+        raise FileNotFoundError(f"{folder} holds neither histories nor a completed snapshot")
+    return store.read()
+
+
+def _without_history(store: SeriesStore) -> DataFrame:
+    return rebuild.stored_report(store).read().where("n_rows = 0").orderBy("status", "gen_id")
+
+
+def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild all the clean histories, and show the generators that got none."""
     tables, settings = _inputs(spark, args)
-    if args.generators:
-        rebuild.rebuild_generators(tables, args.output, settings, args.generators)
-    else:
-        rebuild.rebuild(tables, args.output, settings)
+    audit = _audit(history_store(spark, args.output).read(), args)
+    return _without_history(rebuild.rebuild(tables, args.output, settings, audit, with_report=True))
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the clean histories into a snapshot under the run's date."""
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the histories of chosen generators, and leave the others as stored."""
     tables, settings = _inputs(spark, args)
-    rebuild.publish(tables, args.output, settings)
+    rebuild.rebuild_generators(tables, args.output, settings, args.generators)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild into a snapshot under the run's date, and show the generators that got no history."""
+    tables, settings = _inputs(spark, args)
+    audit = _audit(Snapshots(spark, args.output).read_current(), args)
+    snapshots = rebuild.publish(tables, args.output, settings, audit, with_report=True)
+    return _without_history(snapshots.open(label_of(settings.run_time.date())))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Copy stored histories, or the current snapshot, to plain Parquet with a folder for each generator."""
+    write_by_key(_stored_histories(spark, args.store), args.destination, "gen_id", ["datetime"])
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of meter readings into incrementally kept histories."""
     tables, settings = _inputs(spark, args)
-    HistoryRefresher(tables, args.output, settings).merge(conform(spark.read.parquet(args.load), "meter_readings"))
+    HistoryRefresher(tables, args.output, settings).merge(spark.read.parquet(args.load))
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge a load of meter readings into a table of current values."""
-    _, settings = _inputs(spark, args)
-    ingest.CurrentReadings(spark, args.output, settings).merge(conform(spark.read.parquet(args.load), "meter_readings"))
+    settings = Config.from_file(args.config).settings if args.config else Settings()
+    ingest.CurrentReadings(spark, args.output, settings).merge(spark.read.parquet(args.load))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -98,7 +130,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one of the named queries that `list` shows."""
-    return run_query(args.name, *_inputs(spark, args))
+    published = _stored_histories(spark, args.histories) if args.histories else None
+    return run_query(args.name, Fleet(*_inputs(spark, args), published))
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,6 +151,8 @@ def _parser() -> ArgumentParser:
     output.add_argument("--output", required=True, help="the folder that the job maintains")
     load = ArgumentParser(add_help=False)
     load.add_argument("--load", required=True, help="Parquet with the new rows of meter_readings")
+    guard = ArgumentParser(add_help=False)
+    guard.add_argument("--max-loss", type=float, metavar="SHARE", help="fail if more of the stored rows would be lost")
     report = ArgumentParser(add_help=False)
     report.add_argument("--save", help="write the whole result to this new Parquet folder, not its start to the screen")
 
@@ -130,19 +165,27 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("rebuild", _rebuild, inputs, output).add_argument("--generators", type=int, nargs="+", metavar="GEN_ID")
-    add("publish", _publish, inputs, output)
+    add("rebuild", _rebuild, inputs, output, guard, report)
+    add("repair", _repair, inputs, output).add_argument("generators", type=int, nargs="+", metavar="GEN_ID")
+    add("publish", _publish, inputs, output, guard, report)
     add("refresh", _refresh, inputs, output, load)
-    add("upsert", _upsert, inputs, output, load)
+    add("upsert", _upsert, output, load).add_argument("--config", help="a TOML file with the settings")
     add("extract", _extract, inputs, output, report)
     add("ingest", _ingest, inputs, output, report).add_argument("table", choices=["meter_readings", "observations"])
-    add("query", _query, inputs, report).add_argument("name", choices=QUERIES, metavar="NAME")
+
+    query = add("query", _query, inputs, report)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("--histories", help="analyse the output folder of rebuild or publish instead of cleaning again")
 
     stream = add("stream", _stream, inputs, output)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--feeds", required=True)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
+    export = add("export", _export)
+    export.add_argument("store", help="the output folder of rebuild or publish")
+    export.add_argument("destination", help="a new folder")
+
     snapshots = add("snapshots", _snapshots, report)
     snapshots.add_argument("root")
     snapshots.add_argument("--diff", nargs=2, metavar=("OLD", "NEW"))
@@ -156,6 +199,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:28} {query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("windsift").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if result is not None and args.save:
         result.write.parquet(args.save)

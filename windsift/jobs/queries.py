@@ -11,8 +11,9 @@ from windsift.plans.fleet import Fleet
 from windsift.plans.wind import dated_wind
 from windsift.settings import APRIL_2011, Settings
 from windsift.sources.tables import Input, Tables
+from windsift.storage import export
 from windsift.storage.scratch import scratch_path
-from windsift.storage.series import SeriesStore, metering_store
+from windsift.storage.series import metering_store
 
 
 def clean_history(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
@@ -47,10 +48,10 @@ def write_by_generator(spark: SparkSession, source: Input, settings: Settings =
 
 
 def write_by_key(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
-    """The decoded observations, after storing them so that each station's can be read alone."""
-    store = SeriesStore(spark, scratch_path(spark, "observations"), ingest.ACCEPTED_OBSERVATIONS, "stnum")
-    store.replace(dated_wind(Tables.open(spark, source)["observations"], settings))
-    return store.read()
+    """The decoded observations, after exporting them with a folder for each station."""
+    path = scratch_path(spark, "observations")
+    export.write_by_key(dated_wind(Tables.open(spark, source)["observations"], settings), path, "stnum", ["datetime"])
+    return export.read_by_key(spark, path, ingest.ACCEPTED_OBSERVATIONS)
 
 
 def ingest_meter_readings(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:

@@ -5,23 +5,37 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from windsift.plans.fleet import Fleet
+from windsift.plans.reports import run_report
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
 from windsift.storage.scratch import materialize, scratch_scope
 from windsift.storage.series import SeriesStore, history_store
-from windsift.storage.snapshots import Snapshots
-from windsift.storage.table import Audit
+from windsift.storage.snapshots import Snapshots, label_of
+from windsift.storage.table import Audit, StoredTable
 
+REPORT = "gen_id bigint, status string, n_rows bigint"
 
-def rebuild(tables: Tables, output: str, settings: Settings, audit: Audit | None = None) -> SeriesStore:
+
+def stored_report(store: SeriesStore) -> StoredTable:
+    """The run report beside a store of histories, as of the last full rebuild that was asked for one."""
+    return StoredTable(store.spark, f"{store.folder.path}/report", REPORT)
+
+
+def rebuild(
+    tables: Tables, output: str, settings: Settings, audit: Audit | None = None, with_report: bool = False
+) -> SeriesStore:
     """Replace the histories in `output` with those of every generator that is active at the run time.
 
-    A table that can't be read fails the job; a generator without usable data merely gets no rows.
-    `audit` may inspect the new histories and raise to keep them from going live.
+    A table that can't be read fails the job. A generator without usable data merely gets no rows, and
+    `with_report` records why in the `stored_report`. `audit` may inspect the new histories and raise to
+    keep them from going live.
     """
     store = history_store(tables.spark, output)
     with scratch_scope(tables.spark):
-        store.replace(Fleet(tables.check(), settings).history, audit=audit)
+        fleet = Fleet(tables.check(), settings)
+        store.replace(fleet.history, audit=audit)
+        if with_report:
+            stored_report(store).replace(run_report(fleet))
     return store
 
 
@@ -39,12 +53,13 @@ def rebuild_generators(
     return store
 
 
-def publish(tables: Tables, root: str, settings: Settings, audit: Audit | None = None) -> Snapshots:
-    """Rebuild the histories into the snapshot of the run's date, keeping those of other dates.
+def publish(
+    tables: Tables, root: str, settings: Settings, audit: Audit | None = None, with_report: bool = False
+) -> Snapshots:
+    """`rebuild` the histories into the snapshot of the run's date, keeping those of other dates.
 
     Readers see the previous snapshot until this one is complete and `audit`, if given, has passed it.
     """
     snapshots = Snapshots(tables.spark, root)
-    with scratch_scope(tables.spark):
-        snapshots.publish(Fleet(tables.check(), settings).history, settings.run_time.date(), audit)
+    rebuild(tables, snapshots.path_of(label_of(settings.run_time.date())), settings, audit, with_report)
     return snapshots

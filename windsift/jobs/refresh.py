@@ -18,12 +18,10 @@ from windsift.settings import Settings
 from windsift.sources.schemas import conform
 from windsift.sources.tables import Tables
 from windsift.storage.scratch import materialize, scratch_scope
-from windsift.storage.series import history_store
-from windsift.storage.table import monthly_table
+from windsift.storage.series import BucketedTable, history_store, in_buckets_of
 
 PAIRS = (
-    "gen_id bigint, source_id bigint, observed boolean, datetime timestamp_ntz, ws double, gen_mw double, "
-    "seq bigint, curtailed boolean, constrained boolean"
+    "gen_id bigint, source_id bigint, observed boolean, datetime timestamp_ntz, ws double, gen_mw double, seq bigint"
 )
 
 
@@ -33,27 +31,30 @@ class HistoryRefresher:
     Cleaning discards rows that a late reading can bring back, so `folder` holds two tables besides
     `history`. `pairs` has every current reading with the wind of each candidate source. `tails` has the
     last of those pairs in each month, which is all that other months need to know about it: that the
-    source has pairs, and what the next reading is compared with. A merge therefore cleans only the months
-    that get new pairs or inherit something new, however long the histories are.
+    source has pairs, and what the next reading is compared with. All three are partitioned by bucket of
+    generators and month, and a merge cleans only the partitions that get new pairs or inherit something
+    new, however long the histories are.
 
     The other source tables and the settings are taken as fixed. Rebuild when they change.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings) -> None:
+    def __init__(self, tables: Tables, folder: str, settings: Settings, buckets: int | None = None) -> None:
         self.spark = tables.spark
-        self.history = history_store(self.spark, f"{folder}/history")
-        self._pairs = monthly_table(self.spark, f"{folder}/pairs", PAIRS)
-        self._tails = monthly_table(self.spark, f"{folder}/tails", PAIRS)
+        self._pairs = BucketedTable(self.spark, f"{folder}/pairs", PAIRS, "gen_id", buckets=buckets)
+        self._tails = BucketedTable(self.spark, f"{folder}/tails", PAIRS, "gen_id", buckets=self._pairs.buckets)
+        self.history = history_store(self.spark, f"{folder}/history", self._pairs.buckets)
+        if self.history.buckets != self._pairs.buckets or (self.history.exists() and not self._pairs.exists()):
+            raise ValueError(f"{folder}/history was written by another kind of job and can't be refreshed")
         self._fleet = fleet = Fleet(tables, settings)
-        self._candidates, self._exclusions = side_by_side(
-            self.spark, [lambda: fleet.candidates, lambda: materialize(fleet.exclusions, "exclusions")]
+        self._candidates, self._excluded_days = side_by_side(
+            self.spark, [lambda: fleet.candidates, lambda: materialize(fleet.excluded_days, "exclusions")]
         )
 
     def merge(self, readings: DataFrame) -> set[str]:
-        """Take in new rows of `meter_readings`, and return the months that were cleaned again.
+        """Take in new rows of `meter_readings`, and return the partitions that were cleaned again.
 
         Merging the same rows twice is harmless, and is how to finish a merge that stopped: `tails` is
-        written last, so the repeat finds the same months out of date.
+        written last, so the repeat finds the same partitions out of date.
         """
         with scratch_scope(self.spark):
             new_pairs = materialize(self._pair(conform(readings, "meter_readings")), "pairs")
@@ -61,26 +62,34 @@ class HistoryRefresher:
 
             new_tails = materialize(_month_tails(self._pairs.read(touched)), "tails")
             untouched = self._tails.last_commit().partitions.keys() - touched
-            tails = self._tails.read(untouched).unionByName(new_tails)
-            stale = touched | (self._months_affected(self._tails.read(), tails) if untouched else set())
+            neighbours = in_buckets_of(touched, untouched)
+            stale = touched | (self._affected(touched, neighbours, new_tails) if neighbours else set())
 
-            self._clean(stale, tails)
+            self._clean(stale, neighbours - stale)
             self._tails.replace(new_tails, touched)
         return stale
 
     def _pair(self, readings: DataFrame) -> DataFrame:
-        """Pair the new readings with wind, reading no weather from before the earliest of them."""
+        """Pair the new readings with wind, from their own generators' sources and their earliest day on."""
         tables, settings = self._fleet.tables, self._fleet.settings
-        earliest = metered_output(readings, settings).agg(F.min(day_of("datetime"))).first()[0]
+        senders = readings.select("gen_id").distinct()
+        candidates, earliest = side_by_side(
+            self.spark,
+            [
+                lambda: materialize(self._candidates.join(senders, "gen_id", "left_semi"), "candidates"),
+                lambda: metered_output(readings, settings).agg(F.min(day_of("datetime"))).first()[0],
+            ],
+        )
         # An observation at 2400 belongs to the next day.
         start = max(settings.history_start, (earliest or settings.run_time.date()) - timedelta(days=1))
         forecasts = since(tables["forecasts"], "target_datetime", start)
         wind = source_series(since(tables["observations"], "gdate", start), forecasts, settings)
-        marked = history.mark_excluded(meter_series(readings, settings), self._exclusions)
-        return history.pair_with_wind(marked, self._candidates, wind)
+        return history.pair_with_wind(meter_series(readings, settings), candidates, wind)
 
-    def _months_affected(self, old_tails: DataFrame, new_tails: DataFrame) -> set[str]:
-        return self._tails.partitions_of(self._inheritance(new_tails).subtract(self._inheritance(old_tails)))
+    def _affected(self, touched: set[str], neighbours: set[str], new_tails: DataFrame) -> set[str]:
+        before = self._inheritance(self._tails.read(touched | neighbours))
+        after = self._inheritance(self._tails.read(neighbours).unionByName(new_tails))
+        return self._tails.partitions_of(after.subtract(before))
 
     def _inheritance(self, tails: DataFrame) -> DataFrame:
         """What each month takes from the others: whether its source is chosen, and if so the reading before."""
@@ -90,12 +99,11 @@ class HistoryRefresher:
             *CANDIDATE, "datetime", "chosen", F.when(F.col("chosen"), before).alias("before")
         )
 
-    def _clean(self, months: set[str], tails: DataFrame) -> None:
-        in_months = month_number("datetime").isin([int(name.removeprefix("month=")) for name in months])
-        pairs = self._pairs.read(months).unionByName(tails.where(~in_months))
-        cleaned = history.verdicts(pairs, self._candidates).where(F.col("kept") & in_months)
-        stored = self.history.last_commit().partitions
-        self.history.replace(cleaned, [name for name in stored if name.split("/")[-1] in months])
+    def _clean(self, stale: set[str], neighbours: set[str]) -> None:
+        context = self._tails.read(neighbours).withColumn("stale", F.lit(False))
+        pairs = self._pairs.read(stale).withColumn("stale", F.lit(True)).unionByName(context).drop("seq")
+        verdicts = history.verdicts(pairs, self._candidates, self._excluded_days)
+        self.history.replace(verdicts.where("kept AND stale"), stale)
 
 
 def _current_pairs(pairs: DataFrame) -> DataFrame:

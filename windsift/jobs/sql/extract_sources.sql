@@ -23,7 +23,8 @@ WITH filled AS (
     FROM (SELECT * REPLACE (if(isnan(qab), NULL, qab) AS qab) FROM acceptances)
     UNION ALL BY NAME
     SELECT 'constraint_bids' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
-    FROM (SELECT * REPLACE (if(isnan(cvol), NULL, cvol) AS cvol, if(isnan(vwa_pb), NULL, vwa_pb) AS vwa_pb) FROM constraint_bids)
+    FROM (SELECT * REPLACE (if(isnan(cvol), NULL, cvol) AS cvol, if(isnan(vwa_pb), NULL, vwa_pb) AS vwa_pb)
+          FROM constraint_bids)
     UNION ALL BY NAME
     SELECT 'settlement_calendar' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM settlement_calendar
 )

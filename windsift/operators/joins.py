@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
+MAX_COPIES = 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -48,6 +49,19 @@ def join_dimension(
     return _join(facts, dimension, keys, how, where).drop("_salt")
 
 
+def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop early the facts that a later inner join to `dimension` would drop, if that takes no shuffle.
+
+    Spark moves such a semi-join below aggregations and unions, down to the scans.
+    """
+    return _join(facts, dimension, on, "left_semi") if fits_broadcast(dimension) else facts
+
+
+def crowded_keys(dimension: DataFrame, key: str, max_copies: int = MAX_COPIES) -> DataFrame:
+    """The keys for which a join to `dimension` would copy each fact more than `max_copies` times."""
+    return dimension.groupBy(key).count().where(F.col("count") > max_copies).select(key)
+
+
 def join_valid_at(
     facts: DataFrame, dimension: DataFrame, key: str, time: str, start: str, end: str, how: str = "inner"
 ) -> DataFrame:
@@ -73,17 +87,20 @@ def exclude_periods(series: DataFrame, periods: DataFrame, on: Sequence[str]) ->
 
 
 def join_back(rows: DataFrame, picks: DataFrame) -> DataFrame:
-    """The full rows that match a pick on all the columns of `picks`; ties and repeats stay."""
+    """The full rows that match a pick on all the columns of `picks`; ties and repeats stay.
+
+    Unlike a ranking window, this lets adaptive execution split a huge group of ties between tasks.
+    """
     return align_series(rows, picks, picks.columns, "left_semi")
 
 
-def gate_by_existence(periods: DataFrame, key: str, gate: Column) -> DataFrame:
+def gate_by_existence(days: DataFrame, key: str, gate: Column) -> DataFrame:
     """All rows of the keys that have at least one row where `gate` holds.
 
-    `periods` must have at most one row for each key and calendar period, which bounds a key's rows.
+    `days` must have at most one row for each key and calendar day, which bounds a key's rows.
     """
     opened = F.bool_or(gate).over(Window.partitionBy(key))
-    return periods.withColumn("_opened", opened).where("_opened").drop("_opened")
+    return days.withColumn("_opened", opened).where("_opened").drop("_opened")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None) -> DataFrame:

@@ -14,11 +14,15 @@ from windsift.functions.times import day_of
 
 
 def link_within_days(series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """Add `<value>_before` from the same day's previous row, and mark each day's first and last row."""
-    day = Window.partitionBy(*keys, day_of(time)).orderBy(time)
+    """Add `<value>_before` from the same day's previous row, and mark each day's first and last row.
+
+    The column `day` must hold the date of `time`, and is used up. Rows that an earlier step has partitioned
+    by it and any of the keys aren't shuffled again.
+    """
+    day = Window.partitionBy(*keys, "day").orderBy(time)
     before = {f"{name}_before": F.lag(name).over(day) for name in values}
     edges = {"opens_day": F.lag(time).over(day).isNull(), "closes_day": F.lead(time).over(day).isNull()}
-    return series.withColumns(before | edges)
+    return series.withColumns(before | edges).drop("day")
 
 
 def link_across_days(linked: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
@@ -36,4 +40,5 @@ def link_across_days(linked: DataFrame, keys: Sequence[str], time: str, values:
 
 def with_previous(series: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
     """Add `is_first` and `<value>_before`, from the key's previous row however long ago that was."""
-    return link_across_days(link_within_days(series, keys, time, values), keys, time, values)
+    linked = link_within_days(series.withColumn("day", day_of(time)), keys, time, values)
+    return link_across_days(linked, keys, time, values)

@@ -15,7 +15,8 @@ from windsift.functions.times import day_of
 from windsift.operators.joins import align_series
 from windsift.storage.scratch import materialize
 
-MAX_BLOCK_ROWS = 1_000_000
+# A day of a series that reports every second, with room for corrections.
+MAX_BLOCK_ROWS = 100_000
 
 
 class Scan(NamedTuple):

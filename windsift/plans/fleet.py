@@ -21,14 +21,20 @@ class Fleet:
 
     Most stages are lazy. Those that say "computed" run when first asked for and are kept in scratch
     tables, because they are read more than once.
+
+    With `published`, the rows of an earlier rebuild, analyses of the clean histories read those and
+    skip the cleaning.
     """
 
     tables: Tables
     settings: Settings
+    published: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, source: Input, settings: Settings) -> Self:
-        """A run over a folder of Parquet extracts, or over tables from any other sources."""
+        """A run over `source`. A fleet with the same settings passes through, so queries can share its stages."""
+        if isinstance(source, cls) and source.settings == settings:
+            return source
         return cls(Tables.open(spark, source), settings)
 
     def only(self, gen_ids: DataFrame | Iterable[int]) -> Self:
@@ -82,9 +88,9 @@ class Fleet:
         return materialize(history.candidate_mappings(mappings), "candidates")
 
     @cached_property
-    def exclusions(self) -> DataFrame:
-        """The curtailed and constrained instants of the open generators."""
-        return settlement.excluded_times(self.open_generators, self.tables, self.settings)
+    def excluded_days(self) -> DataFrame:
+        """The curtailed and constrained instants of the open generators, day by day."""
+        return settlement.excluded_days(self.open_generators, self.tables, self.settings)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -95,20 +101,20 @@ class Fleet:
     @cached_property
     def verdicts(self) -> DataFrame:
         """The pairs of the chosen mappings, each marked with whether cleaning keeps it and why not; computed."""
-        self._prepare("candidates", "meter_series", "source_series", "exclusions")
-        marked = history.mark_excluded(self.meter_series.drop("seq"), self.exclusions)
-        pairs = history.pair_with_wind(marked, self.candidates, self.source_series)
-        return history.verdicts(pairs, self.candidates)
+        self._prepare("candidates", "meter_series", "source_series", "excluded_days")
+        return history.verdicts(self.pairs, self.candidates, self.excluded_days)
 
     @cached_property
     def history(self) -> DataFrame:
         """The clean histories."""
+        if self.published is not None:
+            return self.published
         return self.verdicts.where("kept").select(*history.HISTORY_COLUMNS)
 
     @cached_property
     def stored_history(self) -> DataFrame:
         """The clean histories, for analyses that take several passes; computed."""
-        return materialize(self.history, "history")
+        return materialize(self.history, "history") if self.published is None else self.published
 
     def _prepare(self, *stages: str) -> None:
         """Open the tables of independent stages, and compute the small ones, all at once."""

@@ -7,11 +7,13 @@ a source has been chosen, which keeps the rows narrow through the shuffles.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsift.operators.joins import align_series, join_dimension
+from windsift.functions.times import day_of
+from windsift.operators.joins import MAX_COPIES, align_series, crowded_keys, join_dimension, prune
 from windsift.operators.neighbours import link_across_days, link_within_days
 from windsift.operators.versions import keep_greatest
 from windsift.plans.metering import READING
 from windsift.plans.roster import MAPPING
+from windsift.plans.settlement import mark_excluded
 from windsift.plans.wind import SOURCE, route_source
 from windsift.storage.scratch import materialize
 
@@ -24,18 +26,8 @@ def candidate_mappings(mappings: DataFrame) -> DataFrame:
     return keep_greatest(route_source(mappings), CANDIDATE, MAPPING)
 
 
-def mark_excluded(meter_series: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Add `curtailed` and `constrained` to each reading.
-
-    Resolving versions has just partitioned the readings by generator and time, so marking them here moves
-    only the exclusions. These are unique and evenly spread, which makes them a safe side to hash.
-    """
-    marked = meter_series.join(exclusions.hint("shuffle_hash"), list(READING), "left")
-    return marked.fillna(False, ["curtailed", "constrained"])
-
-
 def pair_with_wind(
-    meter_series: DataFrame, candidates: DataFrame, sources: DataFrame, max_copies: int = 16
+    meter_series: DataFrame, candidates: DataFrame, sources: DataFrame, max_copies: int = MAX_COPIES
 ) -> DataFrame:
     """Each reading with the wind `ws` at the same instant, once for each candidate source that has some.
 
@@ -43,6 +35,7 @@ def pair_with_wind(
     copied. For a generator with more than `max_copies` sources the wind travels to the readings instead.
     """
     routes = candidates.select(*CANDIDATE)
+    sources = prune(sources, routes, SOURCE)
 
     def readings_to_wind(routes: DataFrame) -> DataFrame:
         return align_series(join_dimension(meter_series, routes, ["gen_id"]), sources, ["datetime", *SOURCE])
@@ -50,7 +43,7 @@ def pair_with_wind(
     def wind_to_readings(routes: DataFrame) -> DataFrame:
         return align_series(join_dimension(sources, routes, SOURCE), meter_series, READING)
 
-    crowded = routes.groupBy("gen_id").count().where(F.col("count") > max_copies)
+    crowded = crowded_keys(routes, "gen_id", max_copies)
     if crowded.isEmpty():
         return readings_to_wind(routes)
     usual = readings_to_wind(routes.join(crowded, "gen_id", "left_anti"))
@@ -66,21 +59,21 @@ def chosen_mappings(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 def aligned_series(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs of the chosen mappings: one for each generator and time. Mappings are never blended."""
     pairs = materialize(pairs, "pairs")
-    aligned = join_dimension(pairs, materialize(chosen_mappings(pairs, candidates), "chosen"), CANDIDATE)
+    aligned = join_dimension(pairs, chosen_mappings(pairs, candidates), CANDIDATE)
     return aligned.select(*READING, "ws", "gen_mw", "capacity", *MAPPING)
 
 
-def mark_moving(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _mark_moving(dated_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The aligned series with `moving`: the row is the first, is at capacity, or differs from the row before.
 
     Output may rest at full capacity for hours, but anywhere else an exact repeat means a stuck meter.
     Nothing is known to differ from a null, so a null and the row after it don't count as changes.
     """
-    linked = materialize(link_within_days(pairs, CANDIDATE, "datetime", ["gen_mw"]), "pairs")
-    chosen = materialize(chosen_mappings(linked.where("opens_day"), candidates), "chosen")
+    linked = materialize(link_within_days(dated_pairs, CANDIDATE, "datetime", ["gen_mw"]), "pairs")
+    chosen = chosen_mappings(linked.where("opens_day"), candidates)
     moving = F.expr("is_first OR gen_mw = capacity OR gen_mw <> gen_mw_before")
     return (
-        link_across_days(join_dimension(linked, chosen, CANDIDATE), ["gen_id"], "datetime", ["gen_mw"])
+        join_dimension(link_across_days(linked, CANDIDATE, "datetime", ["gen_mw"]), chosen, CANDIDATE)
         .withColumn("moving", F.coalesce(moving, F.lit(False)))
         .drop("gen_mw_before")
     )
@@ -88,13 +81,14 @@ def mark_moving(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def drop_flatlines(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The aligned series without the repeats of stuck meters."""
-    return mark_moving(pairs, candidates).where("moving").select(*HISTORY_COLUMNS)
+    dated = pairs.withColumn("day", day_of("datetime"))
+    return _mark_moving(dated, candidates).where("moving").select(*HISTORY_COLUMNS)
 
 
-def verdicts(marked_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """`mark_moving` for pairs that carry the marks of `mark_excluded`, with `kept` for the clean rows.
+def verdicts(pairs: DataFrame, candidates: DataFrame, excluded_days: DataFrame) -> DataFrame:
+    """The aligned series with `moving`, `curtailed` and `constrained`, and `kept` for the clean rows.
 
     Excluded rows are still present when neighbours are compared, so a reading meets its true predecessor.
     """
     kept = F.expr("moving AND NOT curtailed AND NOT constrained")
-    return mark_moving(marked_pairs, candidates).withColumn("kept", kept)
+    return _mark_moving(mark_excluded(pairs, excluded_days), candidates).withColumn("kept", kept)

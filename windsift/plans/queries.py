@@ -88,7 +88,7 @@ def constrained_periods(spark: SparkSession, source: Input, settings: Settings =
 def excluded_times(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The instants to remove from each active generator's history, and why."""
     fleet = Fleet.open(spark, source, settings)
-    return settlement.excluded_times(fleet.active_generators, fleet.tables, settings)
+    return settlement.excluded_times(settlement.excluded_days(fleet.active_generators, fleet.tables, settings))
 
 
 def aligned_series(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsift.functions.times import gmt, shift_time
+from windsift.functions.times import day_of, gmt, shift_time
 from windsift.operators.filters import since
 from windsift.operators.joins import gate_by_existence, join_dimension, join_valid_at
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
 
 PERIOD = ("sett_date", "sett_period")
+EXCLUSION_REASONS = ("curtailed", "constrained")
 
 
 def resolve_periods(rows: DataFrame, calendar: DataFrame, spread: Sequence[str] = ("bmu_id",)) -> DataFrame:
@@ -68,26 +69,41 @@ def constrained_periods(tables: Tables, settings: Settings) -> DataFrame:
     return eligible_constraint_bids(tables, settings).select("bmu_id", "datetime", "cst_group", "cvol", "vwa_pb")
 
 
-def unit_exclusions(tables: Tables, settings: Settings) -> DataFrame:
-    """The distinct reading times at which each unit was `curtailed`, `constrained` or both.
+def unit_excluded_days(tables: Tables, settings: Settings) -> DataFrame:
+    """For each unit and GMT `day`, the reading times at which it was `curtailed` and `constrained`, as arrays.
 
-    Under `settings.gate_constraints`, a unit that was never curtailed has none.
+    However many bids there are, an array holds no more than the day's 48 periods.
+    Under `settings.gate_constraints`, a unit that was never curtailed has no rows.
     """
-
-    def flagged(bids: DataFrame, curtailed: bool) -> DataFrame:
-        return bids.select("bmu_id", "datetime", F.lit(curtailed).alias("curtailed"))
-
-    instants = (
-        flagged(_at_reading_time(accepted_bids(tables, settings), settings), True)
-        .union(flagged(eligible_constraint_bids(tables, settings), False))
-        .groupBy("bmu_id", "datetime")
-        .agg(F.bool_or("curtailed").alias("curtailed"), F.bool_or(~F.col("curtailed")).alias("constrained"))
+    curtailed = _at_reading_time(accepted_bids(tables, settings), settings).withColumn("curtailed", F.col("datetime"))
+    constrained = eligible_constraint_bids(tables, settings).withColumn("constrained", F.col("datetime"))
+    days = (
+        curtailed.unionByName(constrained, allowMissingColumns=True)
+        .groupBy("bmu_id", day_of("datetime").alias("day"))
+        .agg(*[F.collect_set(reason).alias(reason) for reason in EXCLUSION_REASONS])
     )
-    return gate_by_existence(instants, "bmu_id", F.col("curtailed")) if settings.gate_constraints else instants
+    return gate_by_existence(days, "bmu_id", F.size("curtailed") > 0) if settings.gate_constraints else days
 
 
-def excluded_times(generators: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """The `unit_exclusions` of `generators`, whose unit is the one that has exactly their name."""
+def excluded_days(generators: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """The `unit_excluded_days` of `generators`, whose unit is the one that has exactly their name."""
     named = generators.select("gen_id", F.col("gen_name").alias("bmu_id"))
-    instants = join_dimension(unit_exclusions(tables, settings), named, ["bmu_id"])
-    return instants.select("gen_id", "datetime", "curtailed", "constrained")
+    return join_dimension(unit_excluded_days(tables, settings), named, ["bmu_id"], spread=["day"]).drop("bmu_id")
+
+
+def excluded_times(days: DataFrame) -> DataFrame:
+    """Excluded days as one row for each `datetime`, saying whether it is `curtailed`, `constrained` or both."""
+    return _flag_reasons(days.withColumn("datetime", F.explode(F.array_union(*EXCLUSION_REASONS)))).drop("day")
+
+
+def mark_excluded(series: DataFrame, days: DataFrame) -> DataFrame:
+    """Add `day`, `curtailed` and `constrained` to rows with `gen_id` and `datetime`, from their `excluded_days`.
+
+    If this join has to shuffle, it leaves the rows in the day blocks that comparing neighbours needs next.
+    """
+    return _flag_reasons(series.withColumn("day", day_of("datetime")).join(days, ["gen_id", "day"], "left"))
+
+
+def _flag_reasons(rows: DataFrame) -> DataFrame:
+    flags = [F.array_contains(reason, F.col("datetime")).eqNullSafe(True).alias(reason) for reason in EXCLUSION_REASONS]
+    return rows.select(*rows.drop(*EXCLUSION_REASONS).columns, *flags)

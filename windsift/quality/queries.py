@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windsift.plans.fleet import Fleet
 from windsift.plans.metering import loaded_output
-from windsift.quality import keys, meters, weather
+from windsift.quality import keys, meters, rules, weather
 from windsift.settings import APRIL_2011, Settings
 from windsift.sources.tables import Input, Tables
 
@@ -58,3 +58,29 @@ def orphan_key_audit(spark: SparkSession, source: Input) -> DataFrame:
 def unit_validity_audit(spark: SparkSession, source: Input) -> DataFrame:
     """The unit registrations whose validity intervals would lose or double curtailments."""
     return keys.unit_validity(Tables.open(spark, source)["units"])
+
+
+def meter_clock_offsets(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """The meters whose clocks are off, so that their readings meet no wind."""
+    return rules.clock_offsets(Fleet.open(spark, source, settings).meter_series)
+
+
+def capacity_audit(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """The farms whose capacity is missing or too low, so that full output is taken for a stuck meter."""
+    fleet = Fleet.open(spark, source, settings)
+    return rules.capacity_mismatches(fleet.meter_series, fleet.tables["generators"])
+
+
+def unit_name_audit(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """The farms whose name matches no settlement unit, so that their curtailments stay in."""
+    return rules.unmatched_names(Fleet.open(spark, source, settings))
+
+
+def curtailment_timing(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """Output around curtailed periods, to confirm that the right readings are removed."""
+    return rules.curtailment_timing(Fleet.open(spark, source, settings))
+
+
+def constraint_gate_exposure(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """How many constrained readings stay in the histories of farms that were never curtailed."""
+    return rules.gate_exposure(Fleet.open(spark, source, settings))

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; they only make logs read in GMT and skewed joins finish sooner.
+# No result depends on these.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One rebuild generates more classes than the default cache holds, so each stream batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

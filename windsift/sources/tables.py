@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from os import PathLike
 from typing import Protocol, Self
 
 from py4j.protocol import Py4JJavaError
@@ -53,9 +54,10 @@ class Tables:
     @classmethod
     def open(cls, spark: SparkSession, source: "Input") -> "Tables":
         """All tables from one folder of Parquet extracts. Tables that are already set up pass through."""
-        if isinstance(source, Tables):
-            return source
-        return cls.from_systems(spark, ParquetSource(source), ParquetSource(source))
+        if isinstance(source, str | PathLike):
+            extracts = ParquetSource(str(source))
+            return cls.from_systems(spark, extracts, extracts)
+        return source if isinstance(source, Tables) else source.tables
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
@@ -83,5 +85,11 @@ class Tables:
             raise SourceError(f"Table {table} can't be read") from error
 
 
-# What a named query reads: a folder of Parquet extracts, or tables from any other sources.
-Input = str | Tables
+class Run(Protocol):
+    """Work in progress on a set of tables, such as a `Fleet`."""
+
+    tables: Tables
+
+
+# What a named query reads: a folder of Parquet extracts, tables from any other sources, or a run to build on.
+Input = str | PathLike | Tables | Run

@@ -10,8 +10,8 @@ from windsift.sources.tables import Input, Tables
 
 def knots_to_mps(spark: SparkSession, source: Input) -> DataFrame:
     """Every observed speed in knots and in metres per second."""
-    observations = Tables.open(spark, source)["observations"]
-    return observations.select("stnum", "seq", F.col("ws").alias("knots"), measures.knots_to_mps(F.col("ws")).alias("ws"))
+    observations = Tables.open(spark, source)["observations"].select("stnum", "seq", F.col("ws").alias("knots"))
+    return observations.withColumn("ws", measures.knots_to_mps(F.col("knots")))
 
 
 def floor_at(spark: SparkSession, source: Input) -> DataFrame:

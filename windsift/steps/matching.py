@@ -96,10 +96,10 @@ def semi_join(spark: SparkSession, source: Input, settings: Settings = APRIL_201
 
 def gate_by_existence(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The curtailed and constrained instants of the units that were curtailed at least once."""
-    return settlement.unit_exclusions(Tables.open(spark, source), settings)
+    return settlement.excluded_times(settlement.unit_excluded_days(Tables.open(spark, source), settings))
 
 
 def exclude_periods(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The current meter readings without the instants at which an active generator was held back."""
     fleet = Fleet.open(spark, source, settings)
-    return joins.exclude_periods(fleet.meter_series, fleet.exclusions, metering.READING)
+    return joins.exclude_periods(fleet.meter_series, settlement.excluded_times(fleet.excluded_days), metering.READING)

@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._fs.exists(self._hadoop_path(self._location, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self._location, name))
@@ -30,28 +34,42 @@ class Folder:
         finally:
             stream.close()
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file in one step. Fails if the new name is taken."""
+        source, target = (self._hadoop_path(self._location, relative) for relative in (name, new_name))
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all. Fails if the name is taken."""
-        target = self._hadoop_path(self._location, name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(self._location, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+        self.move(draft, name)
 
 
-class ScratchFolder(Folder):
-    """A new folder with a unique name below `parent`, which is gone when the application ends."""
+class OwnFolder(Folder):
+    """A folder with a new, unique `name` below `parent`. No other kind of folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/windsift-{uuid4().hex}")
-        self._fs.mkdirs(self._location)
-        self._fs.deleteOnExit(self._location)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = f"{prefix}{uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def discard(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._location, True)
         self._fs.cancelDeleteOnExit(self._location)
+
+
+class ScratchFolder(OwnFolder):
+    """A new folder that is gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "windsift-")
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)

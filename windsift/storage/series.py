@@ -1,6 +1,6 @@
 """Stores of time series in which each key's series can be read or replaced alone."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,28 @@ METERING = "gen_id bigint, datetime timestamp_ntz, gen_mw double, seq bigint"
 MAX_DEFAULT_BUCKETS = 1024
 
 
-class SeriesStore(StoredTable):
-    """Series filed by a hash bucket of their key and by month, sorted by key and time inside.
+class BucketedTable(StoredTable):
+    """A table filed by a hash bucket of its key and by month, so that a change to few keys touches few files.
+
+    `buckets` is fixed by the first write. It defaults to the cluster's number of cores.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, time: str = "datetime", buckets: int | None = None
+    ) -> None:
+        super().__init__(spark, path, schema)
+        buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
+        self.properties = self.last_commit().properties or {"buckets": buckets}
+        self.key, self.buckets = key, self.properties["buckets"]
+        self.partition_by = {"bucket": F.pmod(F.xxhash64(key), F.lit(self.buckets)), "month": month_number(time)}
+
+
+class SeriesStore(BucketedTable):
+    """Bucketed series that are sorted by key and time inside each partition.
 
     A folder for each key would mean millions of tiny files for a large fleet. With buckets, reading one
     key opens one bucket's folders, and the sort lets Parquet statistics skip the other keys' pages.
     Files are cut by range, so a key with many rows is written by many tasks.
-
-    `buckets` is fixed by the first write. It defaults to the cluster's number of cores.
     """
 
     def __init__(
@@ -34,14 +48,8 @@ class SeriesStore(StoredTable):
         order: Sequence[str] = ("datetime",),
         buckets: int | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, order_by=[key, *order])
-        buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
-        self.key, self.order = key, list(order)
-        self.properties = self.last_commit().properties or {"buckets": buckets}
-        self.partition_by = {
-            "bucket": F.pmod(F.xxhash64(key), F.lit(self.properties["buckets"])),
-            "month": month_number(order[0]),
-        }
+        super().__init__(spark, path, schema, key, order[0], buckets)
+        self.order, self.order_by = list(order), [key, *order]
 
     def read_one(self, key: int | str) -> DataFrame:
         """One key's series in time order."""
@@ -57,7 +65,13 @@ class SeriesStore(StoredTable):
     def _partitions_holding(self, keys: DataFrame) -> set[str]:
         typed = keys.select(F.col(self.key).cast(self.schema[self.key].dataType))
         buckets = {f"bucket={row[0]}" for row in typed.select(self.partition_by["bucket"]).distinct().collect()}
-        return {name for name in self.last_commit().partitions if name.split("/")[0] in buckets}
+        return in_buckets_of(buckets, self.last_commit().partitions)
+
+
+def in_buckets_of(chosen: Iterable[str], partitions: Iterable[str]) -> set[str]:
+    """Those of a bucketed table's `partitions` that share a bucket with any of the `chosen` ones."""
+    buckets = {name.split("/")[0] for name in chosen}
+    return {name for name in partitions if name.split("/")[0] in buckets}
 
 
 def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> SeriesStore:

@@ -6,23 +6,34 @@ Here every write goes to a new folder, and a small commit file then says which f
     <table>/data/<write id>/month=201103/part-*.parquet
     <table>/commits/0000000002.json
 
-Nothing is deleted. `StoredTable.superseded` lists what a retention policy may expire.
+A writer that keeps running, such as a stream, removes its own writes some time after replacing them.
+What other runs wrote is never deleted; `StoredTable.superseded` lists it for a retention policy.
 """
 
 import json
+import logging
+import time
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windsift.functions.times import month_number
-from windsift.storage.folder import Folder
+from windsift.storage.folder import Folder, OwnFolder
 
 Audit = Callable[[DataFrame], None]
 
+# How long a reader may go on using a state of a table after it was replaced.
+READER_GRACE = timedelta(hours=6)
+# Up to this many partitions, a file from every task in each is cheaper than a shuffle to gather them.
+FEW_PARTITIONS = 4
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -55,15 +66,20 @@ class StoredTable:
         self.partition_by = dict(partition_by or {})
         self.order_by = list(order_by)
         self.properties: dict[str, int] = {}
+        self._last_live: dict[OwnFolder, float] = {}
 
     def last_commit(self) -> Commit:
         """The current state; its number is 0 if no write has completed."""
-        names = [name for name in self.folder.names("commits") if name.endswith(".json")]
-        return Commit(**json.loads(self.folder.read_text(f"commits/{names[-1]}"))) if names else Commit()
+        # Commits are numbered without gaps, and a stream makes too many of them to list at every read.
+        beyond = 1
+        while self.folder.has(_commit_file(beyond)):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda n: not self.folder.has(_commit_file(n)))
+        return Commit(**json.loads(self.folder.read_text(_commit_file(number)))) if number else Commit()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.last_commit().number > 0
+        return self.folder.has(_commit_file(1))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or the named ones. Later writes don't change them."""
@@ -82,15 +98,18 @@ class StoredTable:
 
         `audit` sees the written rows before any reader does. If it raises, the table stays as it was.
         """
-        before = self.last_commit()
-        written = self._write(rows)
+        before, target = self.last_commit(), OwnFolder(self.spark, f"{self.folder.path}/data")
+        written = self._write(rows, target, gather=partitions is None or len(partitions) > FEW_PARTITIONS)
         kept = {} if partitions is None else {p: w for p, w in before.partitions.items() if p not in partitions}
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall in stored partitions that aren't being replaced: {strays}")
         if audit:
             audit(self._scan(written))
         after = Commit(before.number + 1, {**kept, **written}, self.properties)
-        self.folder.publish_text(f"commits/{after.number:010d}.json", json.dumps(asdict(after)))
+        self.folder.publish_text(_commit_file(after.number), json.dumps(asdict(after)))
+        log.info("%s: commit %d wrote %d partitions, kept %d", self.folder.path, after.number, len(written), len(kept))
+        self._last_live[target] = time.monotonic()
+        self._expire_own_writes(in_use={*before.partitions.values(), *after.partitions.values()})
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Fold `rows` in, rewriting only the partitions they touch, and return those partitions.
@@ -107,25 +126,29 @@ class StoredTable:
         live = set(self.last_commit().partitions.values())
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in live]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        write_id, folders = uuid4().hex, list(self.partition_by)
+    def _expire_own_writes(self, in_use: Collection[str]) -> None:
+        now = time.monotonic()
+        for write, last_live in list(self._last_live.items()):
+            if write.name in in_use:
+                self._last_live[write] = now
+            elif now - last_live > READER_GRACE.total_seconds():
+                write.discard()
+                del self._last_live[write]
+
+    def _write(self, rows: DataFrame, target: OwnFolder, gather: bool) -> dict[str, str]:
+        levels = list(self.partition_by)
         rows = rows.to(self.schema).withColumns(self.partition_by)
         if self.order_by:
-            order = [*folders, *self.order_by]
+            order = [*levels, *self.order_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif folders:
-            rows = rows.hint("rebalance", *folders)
-        rows.write.partitionBy(*folders).parquet(f"{self.folder.path}/data/{write_id}")
-
-        found = [""]
-        for level in folders:
-            found = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in found
-                for name in self.folder.names(f"data/{write_id}/{parent}")
-                if name.startswith(f"{level}=")
-            ]
-        return dict.fromkeys(found, write_id)
+        elif levels and gather:
+            rows = rows.hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet(target.path)
+
+        found = ["."]
+        for level in levels:
+            found = [f"{path}/{name}" for path in found for name in target.names(path) if name.startswith(f"{level}=")]
+        return {path.removeprefix(".").removeprefix("/"): target.name for path in found}
 
     def _scan(self, partitions: Mapping[str, str]) -> DataFrame:
         if not partitions:
@@ -135,6 +158,10 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def _commit_file(number: int) -> str:
+    return f"commits/{number:010d}.json"
+
+
 def monthly_table(spark: SparkSession, path: str, schema: str, time: str = "datetime") -> StoredTable:
     """A table partitioned by month, so that merging recent rows leaves older months alone."""
     return StoredTable(spark, path, schema, partition_by={"month": month_number(time)})
