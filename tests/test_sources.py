@@ -146,6 +146,12 @@ def test_large_tables_are_read_in_ranges_that_miss_no_row(spark, database):
     assert tables["forecasts"].isEmpty()
 
 
+def test_a_table_can_be_split_on_a_column_that_is_not_declared(spark, database):
+    numbered = "(SELECT units.*, LENGTH(bmu_id) * 10 AS row_key FROM units) numbered"
+    source = database(*UNITS, relations={"units": numbered}, split_columns={"units": "row_key"}, connections=2)
+    assert Tables(spark, {"units": source})["units"].rdd.glom().map(len).collect() == [1, 1]
+
+
 def test_connection_details_stay_out_of_logs():
     # A password made up for the test.
     assert "sesame" not in repr(DatabaseSource("jdbc:example://host;password=sesame", {"password": "sesame"}))

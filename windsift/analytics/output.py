@@ -17,14 +17,13 @@ from windsift.functions.times import (
 )
 from windsift.operators.filters import filter_keys
 from windsift.operators.joins import MAX_COPIES, align_series, crowded_keys, join_dimension
+from windsift.operators.sliding import look_back
 from windsift.plans.metering import READING, with_capacity, with_load_factor
 from windsift.plans.settlement import PERIOD
 from windsift.storage.scratch import materialize
 
 # The grains of a cube over generator and month, by grouping id.
 GRAINS = ("generator_month", "generator", "month", "fleet")
-# Sliding windows run over blocks of this many spans, so the overlap between blocks adds about 3% of rows.
-SPANS_PER_BLOCK = 32
 
 
 def period_energy(meter_series: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -72,12 +71,10 @@ def largest_ramps(meter_series: DataFrame, generators: DataFrame, top: int = 5)
     Spark applies the limit inside each task before it shuffles, so no task sorts a whole generator.
     """
     credible = with_capacity(meter_series, generators).where(F.col("gen_mw") <= F.col("capacity"))
-    earlier = credible.select(
-        "gen_id", shift_time(F.col("datetime"), HALF_HOUR).alias("datetime"), F.col("gen_mw").alias("from_mw")
-    )
+    readings = credible.select(*READING, F.col("gen_mw").alias("to_mw"))
     steepest = Window.partitionBy("gen_id").orderBy(F.abs("ramp_mw").desc(), "datetime")
     return (
-        align_series(credible.select(*READING, F.col("gen_mw").alias("to_mw")), earlier, READING)
+        look_back(readings, *READING, farthest=HALF_HOUR, nearest=HALF_HOUR, from_mw=F.max("to_mw"))
         .withColumn("ramp_mw", F.col("to_mw") - F.col("from_mw"))
         .where(F.col("ramp_mw") != 0)
         .select("gen_id", F.row_number().over(steepest).alias("place"), "datetime", "from_mw", "to_mw", "ramp_mw")
@@ -89,30 +86,21 @@ def rolling_output(meter_series: DataFrame, span: timedelta = timedelta(hours=24
     """At each half-hourly reading, the count, mean and peak of the known values in the trailing `span`.
 
     Readings are first summed into the half-hour they end, which leaves even a meter that reports every
-    second with 48 rows a day. The window then slides over overlapping blocks, never a whole series.
+    second with 48 rows a day for the sliding window.
     """
     if span < HALF_HOUR or span % HALF_HOUR:
         raise ValueError(f"span must be a whole number of half-hours, not {span}")
-    halves = meter_series.groupBy("gen_id", mark_at_or_after(F.col("datetime")).alias("mark")).agg(
+    halves = meter_series.groupBy("gen_id", mark_time(mark_at_or_after(F.col("datetime"))).alias("mark")).agg(
         F.max("datetime").alias("datetime"),
         F.count("gen_mw").alias("n"),
         F.sum("gen_mw").alias("total"),
         F.max("gen_mw").alias("peak"),
     )
-    mark, marks = F.col("mark"), span // HALF_HOUR
-    own_block, last_block = (F.floor(edge / (marks * SPANS_PER_BLOCK)) for edge in (mark, mark + marks - 1))
-    trailing = Window.partitionBy("gen_id", "block").orderBy(mark).rangeBetween(1 - marks, 0)
-    n_readings = F.sum("n").over(trailing)
-    rolling = {
-        "n_readings": n_readings,
-        "mean_mw": F.try_divide(F.sum("total").over(trailing), n_readings),
-        "max_mw": F.max("peak").over(trailing),
-    }
+    totals = {"n_readings": F.sum("n"), "sum_mw": F.sum("total"), "max_mw": F.max("peak")}
     return (
-        halves.withColumn("block", F.explode(F.sequence(own_block, last_block)))
-        .withColumns(rolling)
-        .where((F.col("block") == own_block) & (F.col("datetime") == mark_time(mark)))
-        .select(*READING, *rolling)
+        look_back(halves, "gen_id", "mark", farthest=span - timedelta(seconds=1), **totals)
+        .where(F.col("datetime") == F.col("mark"))
+        .select(*READING, "n_readings", F.try_divide("sum_mw", "n_readings").alias("mean_mw"), "max_mw")
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from windsift.functions.measures import knots_to_mps, plausible_speed
 from windsift.functions.times import day_of, gmt, packed_date, packed_minutes, packed_timestamp, text_timestamp
+from windsift.operators.filters import with_costly
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last
 from windsift.plans.metering import READING, loaded_output
@@ -50,7 +51,7 @@ def ingest_meter_readings(readings: DataFrame, generators: DataFrame, folder: st
     )
     judged = (
         join_dimension(readings, known, ["gen_id"], "left", spread=["seq"])
-        .withColumn("datetime", text_timestamp(F.col("metered_datetime")))
+        .transform(with_costly, "datetime", text_timestamp(F.col("metered_datetime")))
         .withColumn("status", fault)
     )
     tables = _screened(readings.sparkSession, folder, ACCEPTED_READINGS, f"{SCHEMAS['meter_readings']}, status string")

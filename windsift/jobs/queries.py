@@ -3,11 +3,11 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from windsift.jobs import extract, ingest
 from windsift.jobs.rebuild import rebuild
 from windsift.plans.fleet import Fleet
+from windsift.plans.metering import output_totals
 from windsift.plans.wind import dated_wind
 from windsift.settings import APRIL_2011, Settings
 from windsift.sources.tables import Input, Tables
@@ -35,16 +35,7 @@ def write_by_generator(spark: SparkSession, source: Input, settings: Settings =
     """Each generator's row count, time span and total output, after storing all metering by generator."""
     store = metering_store(spark, scratch_path(spark, "metering"))
     store.replace(Fleet.open(spark, source, settings).metered_output)
-    return (
-        store.read()
-        .groupBy("gen_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("datetime").alias("first_datetime"),
-            F.max("datetime").alias("last_datetime"),
-            F.sum("gen_mw").alias("sum_mw"),
-        )
-    )
+    return output_totals(store.read(), "gen_id")
 
 
 def write_by_key(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from windsift.functions.times import day_of, month_number
 from windsift.operators.filters import since
+from windsift.operators.joins import align_series
 from windsift.operators.versions import keep_last
 from windsift.plans import history
 from windsift.plans.fleet import Fleet
 from windsift.plans.history import CANDIDATE
-from windsift.plans.metering import meter_series, metered_output
+from windsift.plans.metering import READING, meter_series, metered_output
 from windsift.plans.wind import source_series
 from windsift.session import side_by_side
 from windsift.settings import Settings
@@ -54,19 +55,16 @@ class HistoryRefresher:
         """Take in new rows of `meter_readings`, and return the partitions that were cleaned again.
 
         Merging the same rows twice is harmless, and is how to finish a merge that stopped: `tails` is
-        written last, so the repeat finds the same partitions out of date.
+        committed last, so the repeat finds the same partitions out of date.
         """
         with scratch_scope(self.spark):
             new_pairs = materialize(self._pair(conform(readings, "meter_readings")), "pairs")
             touched = self._pairs.merge(new_pairs, _current_pairs)
 
-            new_tails = materialize(_month_tails(self._pairs.read(touched)), "tails")
-            untouched = self._tails.last_commit().partitions.keys() - touched
-            neighbours = in_buckets_of(touched, untouched)
-            stale = touched | (self._affected(touched, neighbours, new_tails) if neighbours else set())
-
-            self._clean(stale, neighbours - stale)
-            self._tails.replace(new_tails, touched)
+            neighbours = in_buckets_of(touched, self._tails.last_commit().partitions) - touched
+            with self._tails.replacing(_month_tails(self._pairs.read(touched)), touched) as new_tails:
+                stale = touched | (self._affected(touched, neighbours, new_tails()) if neighbours else set())
+                self._clean(stale, neighbours - stale)
         return stale
 
     def _pair(self, readings: DataFrame) -> DataFrame:
@@ -106,6 +104,13 @@ class HistoryRefresher:
         self.history.replace(verdicts.where("kept AND stale"), stale)
 
 
+def mark_refreshed(after: DataFrame, before: DataFrame) -> DataFrame:
+    """Add `refreshed` to the histories `after` a merge: false for the rows that those `before` it held unchanged."""
+    values = F.struct("ws", "gen_mw", "capacity")
+    compared = align_series(after, before.select(*READING, values.alias("before")), READING, "left")
+    return compared.withColumn("refreshed", ~values.eqNullSafe(F.col("before"))).drop("before")
+
+
 def _current_pairs(pairs: DataFrame) -> DataFrame:
     return keep_last(pairs, [*CANDIDATE, "datetime"], ["seq"])
 

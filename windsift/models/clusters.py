@@ -3,16 +3,20 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windsift.models.solvers import cluster_centres
 from windsift.plans.metering import with_load_factor
 from windsift.storage.scratch import materialize
 
 # The bands of wind speed on the rising part of a power curve, in m/s.
 BANDS = {"low_wind": (4, 7), "mid_wind": (7, 10), "high_wind": (10, 13)}
+# The side of a grid cell, in load factor, which runs from 0 to 1.
+CELL_WIDTH = 0.04
 
-Centre = tuple[float, ...]
+Centre = Sequence[float]
 
 
 def curve_profiles(history: DataFrame) -> DataFrame:
@@ -27,17 +31,19 @@ def curve_profiles(history: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 3, tolerance: float = 0.004) -> DataFrame:
     """Add `cluster_id` by k-means, numbering the clusters by the rising `mid_wind` of their centres.
 
-    Each pass is one aggregation that returns the centres, until none moves by more than `tolerance`.
+    The centres are first found on a grid of at most 26 cubed cells, so that few passes over the profiles
+    remain. Each is one aggregation that returns the centres, until none moves by more than `tolerance`.
     There is nothing random, and a cluster that falls empty restarts from the farthest profile, so the
     result is repeatable and has fewer clusters only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles, "profiles")
-    shares = [(i + 0.5) / n_clusters for i in range(n_clusters)]
-    quantiles = profiles.agg(*[F.percentile_approx(band, shares) for band in BANDS]).first()
-    if quantiles[0] is None:
+    grid = profiles.groupBy([F.floor(F.col(band) / CELL_WIDTH) for band in BANDS])
+    cells = grid.agg(F.count("*").alias("n"), *[F.avg(band).alias(band) for band in BANDS]).select("n", *BANDS)
+    pooled = np.array(sorted(cells.collect()))
+    if not len(pooled):
         return profiles.withColumn("cluster_id", F.lit(0))
 
-    centres = list(zip(*quantiles))
+    centres = cluster_centres(pooled[:, 1:], pooled[:, 0], n_clusters).tolist()
     while True:
         members = profiles.groupBy(_nearest(centres)["place"].alias("place")).agg(*map(F.avg, BANDS))
         means = {place: tuple(mean) for place, *mean in members.collect()}

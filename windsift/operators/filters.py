@@ -27,12 +27,17 @@ def within_horizon(rows: DataFrame, target: str, issued: str, horizon: timedelta
     return rows.where((F.col(target) > F.col(issued)) & (F.col(target) < shift_time(F.col(issued), horizon)))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column and drop the rows where it is null.
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is evaluated once, however many later filters test it.
 
-    A plain filter is pushed below the projection, which evaluates `value` twice. It can't pass a generator.
+    A filter is pushed below a plain projection, with a copy of `value` for each use. It can't pass a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value))).where(F.isnotnull(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column and drop the rows where it is null."""
+    return with_costly(rows, name, value).where(F.isnotnull(name))
 
 
 def filter_keys(

@@ -1,8 +1,6 @@
 """Joins of fact tables to dimensions and to each other."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +39,11 @@ def join_dimension(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat unmatched dimension rows")
-    keys = list(on)
-    if not fits_broadcast(dimension):
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-        dimension = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        keys.append("_salt")
-    return _join(facts, dimension, keys, how, where).drop("_salt")
+    if fits_broadcast(dimension):
+        return _join(facts, dimension, on, how, where)
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
 
 
 def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -106,5 +103,6 @@ def gate_by_existence(days: DataFrame, key: str, gate: Column) -> DataFrame:
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     """An equi-join that takes a further condition and leaves the columns of `left` in their order."""
     theirs = {key: f"_their_{key}" for key in on}
-    matches = [F.col(key) == F.col(theirs[key]) for key in on] + ([] if where is None else [where])
-    return left.join(right.withColumnsRenamed(theirs), reduce(and_, matches), how).drop(*theirs.values())
+    match = F.expr(" AND ".join(f"`{key}` = `{theirs[key]}`" for key in on))
+    joined = left.join(right.withColumnsRenamed(theirs), match if where is None else match & where, how)
+    return joined.drop(*theirs.values())

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windsift.functions.times import day_of
-from windsift.operators.joins import align_series
+from windsift.operators.joins import align_series, join_dimension
 from windsift.storage.scratch import materialize
 
 # A day of a series that reports every second, with room for corrections.
 MAX_BLOCK_ROWS = 100_000
 
+_BLOCK = ("_day", "_piece")
+
 
 class Scan(NamedTuple):
     """A running calculation in three parts."""
@@ -65,19 +67,26 @@ def scan_rows(
     """Add a column for each scan. Rows may repeat a time any number of times, and are read twice.
 
     `order` starts with the time, which like the key must not be null; rows that tie in all of it must be
-    copies. Days serve as blocks if none has more than `max_block_rows` rows for one key. Otherwise a range
-    shuffle cuts blocks of equal size.
+    copies. A block is one key's day. A day of more than `max_block_rows` rows is cut into pieces by a range
+    shuffle, which moves only the rows of such days.
     """
-    blocks = rows.withColumn("_block", day_of(order[0]))
+    blocks = rows.withColumns({"_day": day_of(order[0]), "_piece": F.lit(0)})
     summaries = materialize(_summarise(blocks, key, order, scans), "blocks")
-    if not summaries.where(F.col("_block_rows") > max_block_rows).isEmpty():
-        # The input partition breaks ties between copies, and is the same when a task is run again.
-        ranged = rows.withColumn("_block", F.spark_partition_id()).repartitionByRange(key, *order, "_block")
-        blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()), "ranges")
-        summaries = _summarise(blocks, key, order, scans)
+    fits = F.col("_block_rows") <= max_block_rows
+    if not summaries.where(~fits).isEmpty():
+        long_days = materialize(summaries.where(~fits).select(key, "_day"), "days")
+        pieces = _cut(join_dimension(blocks, long_days, [key, "_day"], "left_semi", spread=order), key, order)
+        blocks = join_dimension(blocks, long_days, [key, "_day"], "left_anti", spread=order).unionByName(pieces)
+        summaries = summaries.where(fits).unionByName(_summarise(pieces, key, order, scans))
     return _finish(blocks, summaries, key, order, scans)
 
 
+def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    # The input partition breaks ties between copies, and is the same when a task is run again.
+    ranged = rows.withColumn("_piece", F.spark_partition_id()).repartitionByRange(key, *order, "_piece")
+    return materialize(ranged.withColumn("_piece", F.spark_partition_id()), "pieces")
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -85,17 +94,17 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def _summarise(rows: DataFrame, key: str, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     summaries = [scan.summarise(rank).alias(name) for name, scan in scans.items()]
-    return rows.groupBy(key, "_block").agg(F.count("*").alias("_block_rows"), *summaries)
+    return rows.groupBy(key, *_BLOCK).agg(F.count("*").alias("_block_rows"), *summaries)
 
 
 def _finish(
     rows: DataFrame, summaries: DataFrame, key: str, order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    earlier_blocks = _earlier(Window.partitionBy(key).orderBy("_block"))
+    earlier_blocks = _earlier(Window.partitionBy(key).orderBy(*_BLOCK))
     carried = [scan.combine(F.col(name)).over(earlier_blocks).alias(name) for name, scan in scans.items()]
-    block = Window.partitionBy(key, "_block").orderBy(*order)
+    block = Window.partitionBy(key, *_BLOCK).orderBy(*order)
     return (
-        align_series(rows, summaries.select(key, "_block", *carried), [key, "_block"])
+        align_series(rows, summaries.select(key, *_BLOCK, *carried), [key, *_BLOCK])
         .withColumns({name: scan.finish(F.col(name), block) for name, scan in scans.items()})
-        .drop("_block")
+        .drop(*_BLOCK)
     )

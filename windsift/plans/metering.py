@@ -1,10 +1,12 @@
 """Metered output."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsift.functions.measures import floor_at
-from windsift.functions.times import text_timestamp
+from windsift.functions.times import gmt, text_timestamp
 from windsift.operators.filters import since, with_required
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last
@@ -38,6 +40,22 @@ def versioned_meter_series(readings: DataFrame, settings: Settings) -> DataFrame
     return keep_last(metered_output(readings, settings), READING, ["seq"], n_versions=F.count_distinct("seq"))
 
 
+def back_dated_senders(readings: DataFrame, settings: Settings, before: date, loaded_since: datetime) -> DataFrame:
+    """The generators that have, from `loaded_since` on, sent readings of days `before`: those worth a rebuild."""
+    back_dated = (F.col("datetime") < gmt(before)) & (F.col("loaded_at") >= gmt(loaded_since))
+    return loaded_output(readings, settings).where(back_dated).select("gen_id").distinct()
+
+
+def output_totals(series: DataFrame, *keys: str) -> DataFrame:
+    """The row count, time span and total output of each group, by which stored series can be reconciled."""
+    return series.groupBy(*keys).agg(
+        F.count("*").alias("n_rows"),
+        F.min("datetime").alias("first_datetime"),
+        F.max("datetime").alias("last_datetime"),
+        F.sum("gen_mw").alias("sum_mw"),
+    )
+
+
 def with_capacity(rows: DataFrame, generators: DataFrame, time: str = "datetime") -> DataFrame:
     """Add each row's generator's `capacity`, which is null for an unknown generator."""
     return join_dimension(rows, generators.select("gen_id", "capacity"), ["gen_id"], "left", spread=[time])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsift.functions.times import HALF_HOUR, day_of, mark_at_or_after, mark_at_or_before, shift_time
-from windsift.operators.neighbours import with_previous
+from windsift.operators.neighbours import link_across_days, link_within_days
 from windsift.operators.series import repeated_runs
 from windsift.plans.metering import READING, with_capacity
+from windsift.storage.scratch import materialize
 
 # Sketches of 2^14 registers take 16 kB at most and count with a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -22,13 +23,16 @@ def stuck_runs(meter_series: DataFrame, generators: DataFrame) -> DataFrame:
 
 def gaps(meter_series: DataFrame) -> DataFrame:
     """The stretches of over half an hour between a generator's known values, and the marks that they miss."""
-    known = meter_series.where(F.isnotnull("gen_mw"))
-    start, end = F.col("gap_start"), F.col("gap_end")
+    known = meter_series.where(F.isnotnull("gen_mw")).select(*READING, day_of("datetime").alias("day"))
+    start, end = F.col("datetime_before"), F.col("datetime")
+    long = end > shift_time(start, HALF_HOUR)
+    linked = link_within_days(known, ["gen_id"], "datetime", ["datetime"])
+    suspects = materialize(linked.where(long | F.col("opens_day") | F.col("closes_day")), "gaps")
+    n_missing = mark_at_or_after(end) - mark_at_or_before(start) - 1
     return (
-        with_previous(known, ["gen_id"], "datetime", ["datetime"])
-        .withColumnsRenamed({"datetime_before": "gap_start", "datetime": "gap_end"})
-        .where(end > shift_time(start, HALF_HOUR))
-        .select("gen_id", start, end, (mark_at_or_after(end) - mark_at_or_before(start) - 1).alias("n_missing"))
+        link_across_days(suspects, ["gen_id"], "datetime", ["datetime"])
+        .where(long)
+        .select("gen_id", start.alias("gap_start"), end.alias("gap_end"), n_missing.alias("n_missing"))
     )
 
 

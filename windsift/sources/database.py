@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from windsift.sources.schemas import column_types
 
-# The column by which each large table is cut into ranges that tasks read at the same time.
+# The number or date column by which each table is cut into ranges that tasks read at the same time.
 SPLIT_COLUMNS = {
+    "generators": "gen_id",
+    "generator_locations": "gen_id",
+    "locations": "loc_id",
+    "location_stations": "loc_id",
+    "stations": "stnum",
     "observations": "seq",
     "forecasts": "seq",
     "meter_readings": "seq",
@@ -25,21 +30,23 @@ class DatabaseSource:
         url: the JDBC URL.
         options: further options of Spark's JDBC reader, such as `user` and `password`.
         relations: for a table stored under another name, that name or a bracketed, aliased subquery.
-        connections: how many tasks may read one large table at the same time.
+        connections: how many tasks may read one table at the same time.
+        split_columns: changes to `SPLIT_COLUMNS`, such as an indexed column, or a numeric key for `units`.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    split_columns: Mapping[str, str] = field(default_factory=dict)
 
     def query(self, spark: SparkSession, sql: str, split_column: str | None = None) -> DataFrame:
         """The result of `sql`, run by the database. Name a number or date `split_column` if it is large."""
         return self._load(spark, f"({sql}) result_rows", split_column)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        declared = column_types(table)
-        return self._load(spark, self.relations.get(table, table), SPLIT_COLUMNS.get(table), declared)
+        split_column = self.split_columns.get(table, SPLIT_COLUMNS.get(table))
+        return self._load(spark, self.relations.get(table, table), split_column, column_types(table))
 
     def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
         options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": relation}

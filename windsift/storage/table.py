@@ -14,7 +14,8 @@ import json
 import logging
 import time
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
@@ -98,13 +99,21 @@ class StoredTable:
 
         `audit` sees the written rows before any reader does. If it raises, the table stays as it was.
         """
+        with self.replacing(rows, partitions) as read_written:
+            if audit:
+                audit(read_written())
+
+    @contextmanager
+    def replacing(
+        self, rows: DataFrame, partitions: Collection[str] | None = None
+    ) -> Iterator[Callable[[], DataFrame]]:
+        """Like `replace`, but the rows go live only when the block ends. It gets a function that reads them."""
         before, target = self.last_commit(), OwnFolder(self.spark, f"{self.folder.path}/data")
         written = self._write(rows, target, gather=partitions is None or len(partitions) > FEW_PARTITIONS)
         kept = {} if partitions is None else {p: w for p, w in before.partitions.items() if p not in partitions}
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall in stored partitions that aren't being replaced: {strays}")
-        if audit:
-            audit(self._scan(written))
+        yield lambda: self._scan(written)
         after = Commit(before.number + 1, {**kept, **written}, self.properties)
         self.folder.publish_text(_commit_file(after.number), json.dumps(asdict(after)))
         log.info("%s: commit %d wrote %d partitions, kept %d", self.folder.path, after.number, len(written), len(kept))
