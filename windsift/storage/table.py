@@ -174,3 +174,8 @@ def _commit_file(number: int) -> str:
 def monthly_table(spark: SparkSession, path: str, schema: str, time: str = "datetime") -> StoredTable:
     """A table partitioned by month, so that merging recent rows leaves older months alone."""
     return StoredTable(spark, path, schema, partition_by={"month": month_number(time)})
+
+
+def months_from(table: StoredTable, first_month: int) -> set[str]:
+    """The stored partitions of a `monthly_table` from a YYYYMM month on."""
+    return {name for name in table.last_commit().partitions if int(name.removeprefix("month=")) >= first_month}

@@ -5,15 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windsift.functions.times import month_number, shift_time
 from windsift.operators.series import sessions
-from windsift.operators.versions import keep_last
 from windsift.plans.settlement import constrained_periods
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
-from windsift.storage.table import StoredTable, monthly_table
+from windsift.storage.table import monthly_table, months_from
 from windsift.streaming.live import LiveTable, merge_batches
 
-PERIODS = "bmu_id string, datetime timestamp_ntz, n_bids bigint, volume_mwh double"
 SPELLS = "bmu_id string, first_datetime timestamp_ntz, last_datetime timestamp_ntz, n_bids bigint, volume_mwh double"
 
 
@@ -28,23 +27,25 @@ def maintain_spells(
     """Keep the spells during which each eligible unit was constrained, with at most `max_gap` between bids.
 
     Spark's session windows close only under a watermark, after which a late bid could no longer join two
-    spells. So the stream keeps totals by period, and a batch regroups the periods of the units it touches.
+    spells. So the table is the state: a batch is merged with the spells that end late enough to reach it.
     """
-    periods = monthly_table(tables.spark, f"{folder}/periods", PERIODS)
-    spells = StoredTable(tables.spark, f"{folder}/table", SPELLS)
-    totals = (
-        constrained_periods(tables.replace(constraint_bids=bids), settings)
-        .groupBy("bmu_id", "datetime")
-        .agg(F.count("*").alias("n_bids"), F.sum("cvol").alias("volume_mwh"))
-    )
+    spells = monthly_table(tables.spark, f"{folder}/table", SPELLS, time="last_datetime")
+    totals = {name: F.sum(name) for name in ("n_bids", "volume_mwh")}
+
+    def merge(batch: DataFrame) -> None:
+        reach = batch.select(shift_time(F.min("datetime"), -max_gap).alias("earliest"))
+        if first_month := reach.select(month_number("earliest")).first()[0]:
+            months = months_from(spells, first_month)
+            spans = spells.read(months).unionByName(_single_periods(batch))
+            spells.replace(sessions(spans, "bmu_id", "first_datetime", max_gap, "last_datetime", **totals), months)
 
-    def merge(updated: DataFrame) -> None:
-        periods.merge(updated, lambda rows: keep_last(rows, ["bmu_id", "datetime"], ["n_bids"]))
-        units = updated.select("bmu_id").distinct()
-        theirs = periods.read().join(units, "bmu_id", "left_semi")
-        regrouped = sessions(
-            theirs, "bmu_id", "datetime", max_gap, n_bids=F.sum("n_bids"), volume_mwh=F.sum("volume_mwh")
-        )
-        spells.replace(spells.read().join(units, "bmu_id", "left_anti").unionByName(regrouped))
+    eligible = constrained_periods(tables.replace(constraint_bids=bids), settings).select("bmu_id", "datetime", "cvol")
+    return LiveTable(merge_batches(eligible, merge, folder, every, once_into=spells), spells.read)
 
-    return LiveTable(merge_batches(totals, merge, folder, every), spells.read)
+
+def _single_periods(bids: DataFrame) -> DataFrame:
+    return (
+        bids.groupBy("bmu_id", F.col("datetime").alias("first_datetime"))
+        .agg(F.count("*").alias("n_bids"), F.sum("cvol").alias("volume_mwh"))
+        .withColumn("last_datetime", F.col("first_datetime"))
+    )
