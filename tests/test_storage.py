@@ -37,6 +37,15 @@ def test_replacing_doubles_nothing_and_leaves_open_readers_alone(spark, tmp_path
     assert table.superseded() == [str(files_of(earlier)[0].parent)]
 
 
+def test_the_newest_commit_counts_after_older_ones_have_expired(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ROWS)
+    for seq in range(12):
+        table.replace(frame(spark, ROWS, [(1, None, seq)]))
+    for expired in sorted((tmp_path / "commits").glob("*.json"))[:4]:
+        expired.unlink()
+    assert table.exists() and rows_of(table.read()) == [(1, None, 11)]
+
+
 def test_a_writer_expires_only_its_own_replaced_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("windsift.storage.table.READER_GRACE", timedelta(0))
     earlier_run = monthly_table(spark, tmp_path, ROWS)
@@ -82,6 +91,17 @@ def test_merging_rewrites_only_the_months_it_touches(spark, tmp_path):
         table.replace(frame(spark, ROWS, [(5, JANUARY, 5)]), touched)
 
 
+def test_appending_skips_stored_keys_and_gathers_small_writes(spark, either_join, tmp_path, monkeypatch):
+    monkeypatch.setattr("windsift.storage.table.MAX_PIECES", 2)
+    table, files = monthly_table(spark, tmp_path, ROWS), []
+    for sent in ([], [1, 1], [1], [1, 2], [2, 3]):
+        table.append_new(frame(spark, ROWS, [(None, JANUARY, seq) for seq in sent]), ["seq"])
+        files.append(set(files_of(table.read())))
+    assert rows_of(table.read()) == [(None, JANUARY, seq) for seq in (1, 2, 3)]
+    assert files[0] < files[1] == files[2] < files[3]
+    assert not files[3] & files[4] and len(table.last_commit().writes) == 1
+
+
 @pytest.fixture
 def histories():
     times = half_hours(300, datetime(2020, 1, 29))

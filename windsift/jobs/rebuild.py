@@ -44,12 +44,14 @@ def rebuild_generators(
 ) -> SeriesStore:
     """Rebuild the chosen generators, given as a list or as a table with `gen_id`, and leave the others."""
     spark = tables.spark
-    if not isinstance(gen_ids, DataFrame):
-        gen_ids = spark.createDataFrame([(gen_id,) for gen_id in gen_ids], "gen_id bigint")
     store = history_store(spark, output)
     with scratch_scope(spark):
-        chosen = materialize(gen_ids.select("gen_id").distinct(), "chosen")
-        store.replace_keys(Fleet(tables.check(), settings).only(chosen).history, chosen)
+        if isinstance(gen_ids, DataFrame):
+            chosen = keys = materialize(gen_ids.select("gen_id").distinct(), "chosen")
+        else:
+            chosen = list(gen_ids)
+            keys = spark.createDataFrame([(gen_id,) for gen_id in chosen], "gen_id bigint")
+        store.replace_keys(Fleet(tables.check(), settings).only(chosen).history, keys)
     return store
 
 

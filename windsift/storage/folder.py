@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file that matches a glob. Unlike `names`, this doesn't fetch all the others."""
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._hadoop_path(self._location, name))

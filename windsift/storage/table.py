@@ -13,7 +13,6 @@ What other runs wrote is never deleted; `StoredTable.superseded` lists it for a
 import json
 import logging
 import time
-from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windsift.functions.times import month_number
+from windsift.operators.joins import align_series, prune
 from windsift.storage.folder import Folder, OwnFolder
 
 Audit = Callable[[DataFrame], None]
@@ -32,18 +32,25 @@ Audit = Callable[[DataFrame], None]
 READER_GRACE = timedelta(hours=6)
 # Up to this many partitions, a file from every task in each is cheaper than a shuffle to gather them.
 FEW_PARTITIONS = 4
+# How many appends a partition may consist of before it is rewritten as one.
+MAX_PIECES = 64
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: for each partition, the id of the write that holds its rows."""
+    """One state of a table: for each partition, the ids of the writes that hold its rows."""
 
     number: int = 0
-    partitions: dict[str, str] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def writes(self) -> set[str]:
+        """The ids of all the writes in use."""
+        return {write for writes in self.partitions.values() for write in writes}
+
 
 class StoredTable:
     """A table with a declared schema, for one writer at a time and any number of readers.
@@ -71,16 +78,12 @@ class StoredTable:
 
     def last_commit(self) -> Commit:
         """The current state; its number is 0 if no write has completed."""
-        # Commits are numbered without gaps, and a stream makes too many of them to list at every read.
-        beyond = 1
-        while self.folder.has(_commit_file(beyond)):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=lambda n: not self.folder.has(_commit_file(n)))
-        return Commit(**json.loads(self.folder.read_text(_commit_file(number)))) if number else Commit()
+        name = self.folder.last_match("commits/*.json")
+        return Commit(**json.loads(self.folder.read_text(f"commits/{name}"))) if name else Commit()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.folder.has(_commit_file(1))
+        return self.last_commit().number > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows as they are now, of all partitions or the named ones. Later writes don't change them."""
@@ -92,9 +95,7 @@ class StoredTable:
         values = rows.select([value.alias(name) for name, value in self.partition_by.items()]).distinct()
         return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in values.collect()}
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, audit: Audit | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, audit: Audit | None = None) -> None:
         """Replace the whole table, or only the named partitions, with `rows`.
 
         `audit` sees the written rows before any reader does. If it raises, the table stays as it was.
@@ -108,17 +109,13 @@ class StoredTable:
         self, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> Iterator[Callable[[], DataFrame]]:
         """Like `replace`, but the rows go live only when the block ends. It gets a function that reads them."""
-        before, target = self.last_commit(), OwnFolder(self.spark, f"{self.folder.path}/data")
-        written = self._write(rows, target, gather=partitions is None or len(partitions) > FEW_PARTITIONS)
+        before = self.last_commit()
+        written = self._write(rows, partitions)
         kept = {} if partitions is None else {p: w for p, w in before.partitions.items() if p not in partitions}
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"Rows fall in stored partitions that aren't being replaced: {strays}")
         yield lambda: self._scan(written)
-        after = Commit(before.number + 1, {**kept, **written}, self.properties)
-        self.folder.publish_text(_commit_file(after.number), json.dumps(asdict(after)))
-        log.info("%s: commit %d wrote %d partitions, kept %d", self.folder.path, after.number, len(written), len(kept))
-        self._last_live[target] = time.monotonic()
-        self._expire_own_writes(in_use={*before.partitions.values(), *after.partitions.values()})
+        self._commit(before, kept | written)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Fold `rows` in, rewriting only the partitions they touch, and return those partitions.
@@ -130,11 +127,32 @@ class StoredTable:
             self.replace(resolve(self.read(touched).unionByName(rows.select(self.schema.names))), touched)
         return touched
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Append one row for each value of `keys` that isn't stored yet, and return the partitions of `rows`.
+
+        Keys must not be null, and rows that share them must be copies. `rows` is read up to three times.
+        Stored rows stay where they are, until a partition has `MAX_PIECES` writes and is gathered into one.
+        """
+        before, touched = self.last_commit(), self.partitions_of(rows)
+        stored = prune(self.read(touched).select(*keys), rows.select(*keys), keys)
+        new = align_series(rows.select(self.schema.names).dropDuplicates(list(keys)), stored, keys, "left_anti")
+        fragmented = {name for name in touched if len(before.partitions.get(name, ())) >= MAX_PIECES}
+        written = self._write(new.unionByName(self.read(fragmented)) if fragmented else new, touched)
+        kept = {name: writes for name, writes in before.partitions.items() if name not in fragmented}
+        self._commit(before, {name: kept.get(name, []) + written.get(name, []) for name in kept | written})
+        return touched
+
     def superseded(self) -> list[str]:
         """The folders of replaced and unfinished writes. Safe to expire while no job uses the table."""
-        live = set(self.last_commit().partitions.values())
+        live = self.last_commit().writes
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in live]
 
+    def _commit(self, before: Commit, partitions: dict[str, list[str]]) -> None:
+        after = Commit(before.number + 1, partitions, self.properties)
+        self.folder.publish_text(f"commits/{after.number:010d}.json", json.dumps(asdict(after)))
+        log.info("%s: commit %d is live, with %d partitions", self.folder.path, after.number, len(partitions))
+        self._expire_own_writes(in_use=before.writes | after.writes)
+
     def _expire_own_writes(self, in_use: Collection[str]) -> None:
         now = time.monotonic()
         for write, last_live in list(self._last_live.items()):
@@ -144,33 +162,30 @@ class StoredTable:
                 write.discard()
                 del self._last_live[write]
 
-    def _write(self, rows: DataFrame, target: OwnFolder, gather: bool) -> dict[str, str]:
-        levels = list(self.partition_by)
+    def _write(self, rows: DataFrame, expected: Collection[str] | None) -> dict[str, list[str]]:
+        target, levels = OwnFolder(self.spark, f"{self.folder.path}/data"), list(self.partition_by)
         rows = rows.to(self.schema).withColumns(self.partition_by)
         if self.order_by:
             order = [*levels, *self.order_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif levels and gather:
+        elif levels and (expected is None or len(expected) > FEW_PARTITIONS):
             rows = rows.hint("rebalance", *levels)
         rows.write.partitionBy(*levels).parquet(target.path)
+        self._last_live[target] = time.monotonic()
 
         found = ["."]
         for level in levels:
             found = [f"{path}/{name}" for path in found for name in target.names(path) if name.startswith(f"{level}=")]
-        return {path.removeprefix(".").removeprefix("/"): target.name for path in found}
+        return {path.removeprefix(".").removeprefix("/"): [target.name] for path in found}
 
-    def _scan(self, partitions: Mapping[str, str]) -> DataFrame:
+    def _scan(self, partitions: Mapping[str, list[str]]) -> DataFrame:
         if not partitions:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        paths = [f"{self.folder.path}/data/{partitions[name]}/{name}" for name in sorted(partitions)]
+        paths = [f"{self.folder.path}/data/{write}/{name}" for name in sorted(partitions) for write in partitions[name]]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def _commit_file(number: int) -> str:
-    return f"commits/{number:010d}.json"
-
-
 def monthly_table(spark: SparkSession, path: str, schema: str, time: str = "datetime") -> StoredTable:
     """A table partitioned by month, so that merging recent rows leaves older months alone."""
     return StoredTable(spark, path, schema, partition_by={"month": month_number(time)})

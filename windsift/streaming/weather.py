@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from windsift.jobs.ingest import ACCEPTED_OBSERVATIONS
 from windsift.plans.wind import best_forecasts, dated_wind, short_range_forecasts
 from windsift.settings import Settings
 from windsift.storage.table import monthly_table
-from windsift.streaming.live import LiveTable, append_rows, merge_batches
+from windsift.streaming.live import LiveTable, merge_batches
 
 BEST_FORECASTS = "loc_id bigint, datetime timestamp_ntz, frcst_datetime timestamp_ntz, ws double, seq bigint"
 
@@ -14,7 +15,9 @@ def append_observations(
     observations: DataFrame, folder: str, settings: Settings, every: str | None = None
 ) -> LiveTable:
     """Decode the station feed and append each usable record once, however often and late it is redelivered."""
-    return append_rows(dated_wind(observations, settings).dropDuplicates(["seq"]), folder, every)
+    table = monthly_table(observations.sparkSession, f"{folder}/table", ACCEPTED_OBSERVATIONS)
+    usable = dated_wind(observations, settings)
+    return LiveTable(merge_batches(usable, lambda batch: table.append_new(batch, ["seq"]), folder, every), table.read)
 
 
 def maintain_best_forecasts(
