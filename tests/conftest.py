@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.messy import write_messy_tables
+from tests.messy import write_messy_tables, write_tables
 from windsift import Fleet, build_session
 from windsift.settings import APRIL_2011
 
@@ -76,6 +76,14 @@ def messy(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory):
+    """A folder with extracts that have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def fleet_of(spark):
     """Opens a folder as a fleet whose histories are cleaned once for all tests."""

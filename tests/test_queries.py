@@ -22,6 +22,15 @@ def test_query_matches_its_statement(spark, request, fleet_of, name, data):
     assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, fleet_of, empty, name):
+    result = QUERIES[name](spark, fleet_of(empty))
+    if has_spec(name):
+        assert_matches(result, run_sql(empty, spec(name)))
+    else:
+        assert result.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("name", "order"),
     [

@@ -20,7 +20,7 @@ from windsift.sources.tables import Tables
 from windsift.storage.export import write_by_key
 from windsift.storage.series import SeriesStore, history_store
 from windsift.storage.snapshots import Snapshots, label_of
-from windsift.storage.table import Audit
+from windsift.storage.table import Audit, read_table
 from windsift.streaming import constraints, meters, weather
 from windsift.streaming.live import LiveTable, read_feed
 
@@ -45,10 +45,7 @@ def _audit(previous: DataFrame, args: Namespace) -> Audit | None:
 
 def _stored_histories(spark: SparkSession, folder: str) -> DataFrame:
     snapshots = Snapshots(spark, folder)
-    store = snapshots.open(current) if (current := snapshots.current()) else history_store(spark, folder)
-    if not store.exists():
-        raise FileNotFoundError(f"{folder} holds neither histories nor a completed snapshot")
-    return store.read()
+    return read_table(spark, snapshots.path_of(current) if (current := snapshots.current()) else folder)
 
 
 def _without_history(store: SeriesStore) -> DataFrame:
@@ -134,6 +131,11 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_query(args.name, Fleet(*_inputs(spark, args), published))
 
 
+def _show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a table that one of the jobs stored."""
+    return read_table(spark, args.table)
+
+
 def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the completed snapshots by generator, or compare two of them."""
     snapshots = Snapshots(spark, args.root)
@@ -186,6 +188,8 @@ def _parser() -> ArgumentParser:
     export.add_argument("store", help="the output folder of rebuild or publish")
     export.add_argument("destination", help="a new folder")
 
+    add("show", _show, report).add_argument("table", help="a folder that has a `commits` subfolder")
+
     snapshots = add("snapshots", _snapshots, report)
     snapshots.add_argument("root")
     snapshots.add_argument("--diff", nargs=2, metavar=("OLD", "NEW"))

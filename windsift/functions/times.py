@@ -100,3 +100,8 @@ def mark_time(mark: Column) -> Column:
 def on_half_hour(time: Column) -> Column:
     """Whether a whole-second `time` is a half-hour mark."""
     return epoch_seconds(time) % HALF_HOUR_SECONDS == 0
+
+
+def on_whole_minute(time: Column) -> Column:
+    """Whether a whole-second `time` is the start of a minute."""
+    return epoch_seconds(time) % 60 == 0

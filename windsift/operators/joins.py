@@ -46,12 +46,12 @@ def join_dimension(
     return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
 
 
-def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
     """Drop early the facts that a later inner join to `dimension` would drop, if that takes no shuffle.
 
     Spark moves such a semi-join below aggregations and unions, down to the scans.
     """
-    return _join(facts, dimension, on, "left_semi") if fits_broadcast(dimension) else facts
+    return _join(facts, dimension, on, "left_semi", where) if fits_broadcast(dimension) else facts
 
 
 def crowded_keys(dimension: DataFrame, key: str, max_copies: int = MAX_COPIES) -> DataFrame:

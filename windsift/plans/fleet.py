@@ -22,8 +22,8 @@ class Fleet:
     Most stages are lazy. Those that say "computed" run when first asked for and are kept in scratch
     tables, because they are read more than once.
 
-    With `published`, the rows of an earlier rebuild, analyses of the clean histories read those and
-    skip the cleaning.
+    With `published`, the rows of an earlier rebuild, analyses of the clean histories read those instead.
+    Only the ones that also need removed rows or the chosen mappings then run the cleaning.
     """
 
     tables: Tables

@@ -14,7 +14,7 @@ from windsift.operators.versions import keep_greatest
 from windsift.plans.metering import READING
 from windsift.plans.roster import MAPPING
 from windsift.plans.settlement import mark_excluded
-from windsift.plans.wind import SOURCE, route_source
+from windsift.plans.wind import SOURCE, may_have_wind_at, route_source
 from windsift.storage.scratch import materialize
 
 CANDIDATE = ("gen_id", *SOURCE)
@@ -34,14 +34,15 @@ def pair_with_wind(
     A reading travels to each source of its generator, so a station that serves a third of the fleet is never
     copied. For a generator with more than `max_copies` sources the wind travels to the readings instead.
     """
-    routes = candidates.select(*CANDIDATE)
-    sources = prune(sources, routes, SOURCE)
+    routes, may_pair = candidates.select(*CANDIDATE), may_have_wind_at(F.col("datetime"))
+    wind = prune(sources, routes, SOURCE)
 
     def readings_to_wind(routes: DataFrame) -> DataFrame:
-        return align_series(join_dimension(meter_series, routes, ["gen_id"]), sources, ["datetime", *SOURCE])
+        readings = prune(meter_series, routes, ["gen_id"], may_pair)
+        return align_series(join_dimension(readings, routes, ["gen_id"], where=may_pair), wind, ["datetime", *SOURCE])
 
     def wind_to_readings(routes: DataFrame) -> DataFrame:
-        return align_series(join_dimension(sources, routes, SOURCE), meter_series, READING)
+        return align_series(join_dimension(wind, routes, SOURCE), prune(meter_series, routes, ["gen_id"]), READING)
 
     crowded = crowded_keys(routes, "gen_id", max_copies)
     if crowded.isEmpty():

@@ -1,10 +1,10 @@
 """Wind speed from station observations and from forecasts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsift.functions.measures import knots_to_mps
-from windsift.functions.times import packed_timestamp
+from windsift.functions.times import on_whole_minute, packed_timestamp
 from windsift.operators.filters import since, with_required, within_horizon
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last, latest_vintage
@@ -82,6 +82,11 @@ def source_series(observations: DataFrame, forecasts: DataFrame, settings: Setti
     return keep_last(versions, ["datetime", *SOURCE], ["frcst_datetime", "seq"]).drop("frcst_datetime", "seq")
 
 
+def may_have_wind_at(time: Column) -> Column:
+    """Whether a row's source can have a speed at `time` at all: a station's times have no seconds."""
+    return ~F.col("observed") | on_whole_minute(time)
+
+
 def route_source(mappings: DataFrame) -> DataFrame:
     """Add each mapping's source: its station if it has one, even a silent one, and otherwise its location."""
     return mappings.withColumns(

@@ -1,4 +1,4 @@
-SELECT link, count(*) AS n_rows, count(*) FILTER (value IS NULL) AS n_null,
+SELECT link, count(r.link) AS n_rows, count(r.link) - count(value) AS n_null,
        count(value) FILTER (NOT found) AS n_orphan_rows, count(DISTINCT value) FILTER (NOT found) AS n_orphan_keys
 FROM (
     SELECT 'meter_readings.gen_id' AS link, CAST(gen_id AS VARCHAR) AS value,
@@ -20,5 +20,10 @@ FROM (
     SELECT 'acceptances.bmu_id', bmu_id, bmu_id IN (SELECT bmu_id FROM units) FROM acceptances
     UNION ALL
     SELECT 'constraint_bids.bmu_id', bmu_id, bmu_id IN (SELECT bmu_id FROM units) FROM constraint_bids
-)
+) r
+RIGHT JOIN unnest([
+    'meter_readings.gen_id', 'generator_locations.gen_id', 'generator_locations.loc_id', 'forecasts.loc_id',
+    'location_stations.station_id', 'observations.stnum', 'generators.gen_name', 'acceptances.bmu_id',
+    'constraint_bids.bmu_id'
+]) links(link) USING (link)
 GROUP BY link

@@ -17,6 +17,7 @@ from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ class Commit:
     number: int = 0
     partitions: dict[str, list[str]] = field(default_factory=dict)
     properties: dict[str, int] = field(default_factory=dict)
+    schema: str = ""
+
+    @classmethod
+    def last_in(cls, folder: Folder) -> Self:
+        """The current state of the table in `folder`; its number is 0 if no write has completed."""
+        name = folder.last_match("commits/*.json")
+        return cls(**json.loads(folder.read_text(f"commits/{name}"))) if name else cls()
 
     @property
     def writes(self) -> set[str]:
@@ -77,9 +85,8 @@ class StoredTable:
         self._last_live: dict[OwnFolder, float] = {}
 
     def last_commit(self) -> Commit:
-        """The current state; its number is 0 if no write has completed."""
-        name = self.folder.last_match("commits/*.json")
-        return Commit(**json.loads(self.folder.read_text(f"commits/{name}"))) if name else Commit()
+        """The current state."""
+        return Commit.last_in(self.folder)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -148,7 +155,7 @@ class StoredTable:
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in live]
 
     def _commit(self, before: Commit, partitions: dict[str, list[str]]) -> None:
-        after = Commit(before.number + 1, partitions, self.properties)
+        after = Commit(before.number + 1, partitions, self.properties, self.schema.toDDL())
         self.folder.publish_text(f"commits/{after.number:010d}.json", json.dumps(asdict(after)))
         log.info("%s: commit %d is live, with %d partitions", self.folder.path, after.number, len(partitions))
         self._expire_own_writes(in_use=before.writes | after.writes)
@@ -186,6 +193,14 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any stored table, under the schema that it was written with."""
+    commit = Commit.last_in(Folder(spark, path))
+    if not commit.number:
+        raise FileNotFoundError(f"{path} holds no completed table")
+    return StoredTable(spark, path, commit.schema).read()
+
+
 def monthly_table(spark: SparkSession, path: str, schema: str, time: str = "datetime") -> StoredTable:
     """A table partitioned by month, so that merging recent rows leaves older months alone."""
     return StoredTable(spark, path, schema, partition_by={"month": month_number(time)})
