@@ -16,6 +16,11 @@ class Folder:
         self._location = self._hadoop_path(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, for readers that don't know Hadoop's default."""
+        return self._fs.makeQualified(self._location).toString()
+
     def names(self, below: str = ".") -> list[str]:
         """The sorted names in this folder or one of its subfolders; none if that doesn't exist."""
         location = self._hadoop_path(self._location, below)
@@ -50,11 +55,15 @@ class Folder:
             raise FileExistsError(f"{self.path}/{new_name} was written by another run")
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file, as `publish_bytes` does."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. Fails if the name is taken."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._fs.create(self._hadoop_path(self._location, draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(draft, name)
