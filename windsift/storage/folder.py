@@ -19,7 +19,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The path with its file system spelled out, for readers that don't know Hadoop's default."""
-        return self._fs.makeQualified(self._location).toString()
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
     def names(self, below: str = ".") -> list[str]:
         """The sorted names in this folder or one of its subfolders; none if that doesn't exist."""
