@@ -19,12 +19,13 @@ SLICE_BYTES = 4 << 20
 
 
 def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that applies `function` to slices of texts, or of structs that have a field `text`."""
+    """A column function that applies `function` to slices of non-null texts, lists, or structs with a `text`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            texts = batch.field("text") if pa.types.is_struct(batch.type) else batch
-            for part in slices(pc.binary_length(texts).to_numpy()):
+            values = batch.field("text") if pa.types.is_struct(batch.type) else batch
+            sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+            for part in slices(sizes.to_numpy()):
                 yield function(batch[part])
 
     ship_package(spark)
@@ -44,6 +45,26 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
     return rows.mapInArrow(apply, schema)
 
 
+def rows_in(stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task's batches as dictionaries, converted a few at a time."""
+    for batch in stream:
+        for start in range(0, len(batch), 256):
+            yield from batch[start : start + 256].to_pylist()
+
+
+def batched(rows: Iterator[dict], schema: pa.Schema, size_of: Callable[[dict], int]) -> Iterator[pa.RecordBatch]:
+    """Dictionaries as batches of bounded size."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += size_of(row) + 256
+        if size >= SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
+
+
 def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of items, each of at most `limit` in total or else a single item."""
     bounds = bounds_of(sizes)
