@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsift.llm import packing, quality_rules, suffix_dedup
+from windsift.llm import chat, packing, piece_codec, quality_rules, sharding, suffix_dedup, warc
+from windsift.llm.expressions import text_or_empty
 from windsift.llm.jaccard_join import JaccardJoin
+from windsift.llm.runtime import store
+from windsift.storage.scratch import scratch_path, scratch_scope
+
+SHARDS = 16
 
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -12,17 +17,56 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and the text that they decode to."""
+    return piece_codec.round_trip(read_table(spark, folder)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's base measures, and whether the quality rules keep it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return quality_rules.judge(read_table(spark, folder)).select("doc_id", *measures, "base_failed", "kept")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as read back by its offset, after writing monolithic archives and normalising them."""
+    normalised = scratch_path(spark, "archives")
+    with scratch_scope(spark):
+        monolithic = scratch_path(spark, "monolithic")
+        warc.write_pages(read_table(spark, folder, "pages"), monolithic)
+        warc.normalise(spark, monolithic, normalised)
+    records = warc.read_records(warc.read_index(spark, normalised))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class under links of 75% Jaccard similarity between sets of five-word shingles."""
     return JaccardJoin().classes(read_table(spark, folder))
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training example for each of its parties, with token ids and loss masks."""
+    return chat.rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards whose row counts are at most one apart.
+
+    `law` says that it is rows that are balanced. A shard then depends on all the rows and not on the key alone,
+    so no `grown_shard` is promised for when there is one shard more.
+    """
+    content = text_or_empty().cast("binary")
+    size, checksum = (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    described = store(read_table(spark, folder).select("doc_id", size, checksum), "sizes")
+    law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharding.assign_shards(described, SHARDS).select(*described.columns, law, "shard", "slot", grown, "hops")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     pieces = packing.cut_pieces(read_table(spark, folder))
