@@ -1,6 +1,7 @@
 """Encoding texts with a `tokenizers` file, asking the library about each word only once."""
 
 import json
+import os
 import re
 from functools import lru_cache
 from itertools import chain
@@ -84,7 +85,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def load_tokenizer(path: str) -> WordTokenizer:
-    """The worker process's tokenizer, which keeps its words from task to task."""
+    """The worker process's tokenizer, which keeps its words from task to task. It uses one core, as a task should."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
