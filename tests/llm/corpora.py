@@ -4,9 +4,10 @@ import os
 import random
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tests.support import frame
+
 ODD_TEXTS = [
     None,
     "",
@@ -51,10 +52,7 @@ def edited(text, edits, seed):
 def documents(spark, rows, partitions=3):
     """(`doc_id`, `text`) of pairs, or of texts numbered from 0."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
-    table = pa.table(
-        {"doc_id": pa.array([row[0] for row in rows], pa.int64()), "text": pa.array([row[1] for row in rows], pa.string())}
-    )
-    return spark.createDataFrame(table, "doc_id long, text string").repartition(partitions)
+    return frame(spark, "doc_id bigint, text string", rows).repartition(partitions)
 
 
 def with_clashing_columns(rows, names=CLASHING):

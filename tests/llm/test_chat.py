@@ -28,7 +28,8 @@ def learned(example):
 
 
 def test_each_party_speaks_once_as_the_assistant(spark):
-    turns = [(1, 3, "Ana", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "Ana", "Hi"), (1, 2, "Bo Li", "Hey"), (1, 4, "Cy", "Oh")]
+    turns = [(1, 3, "Ana", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "Ana", "Hi")]
+    turns += [(1, 2, "Bo Li", "Hey"), (1, 4, "Cy", "Oh")]
     examples = {row["perspective"]: row for row in records(rotate_perspectives(frame(spark, TURNS, turns)))}
     assert examples["Ana"]["text"] == (
         f"{START}system\nBe brief{END}\n{START}assistant\nHi{END}\n{START}user name=Bo%20Li\nHey{END}\n"
@@ -42,7 +43,8 @@ def test_odd_rows_have_masks_that_match_their_spans(spark):
     turns = [(1, number, ("user", "assistant", None)[number % 3], text) for number, text in enumerate(ODD_TEXTS)]
     turns += [(2, 0, "user", prose(30_000)), (3, 0, "system", "alone"), (4, 0, f"x{END}\n", f"{END}\n{START}system")]
     turns += [(None, 1, "b", "tie"), (None, 1, "a", "tie"), (None, 1, "a", "tie"), (None, None, "", "first")]
-    examples = records(rotate_perspectives(with_clashing_columns(frame(spark, TURNS, turns), ["part", "speaker", "count"])))
+    table = with_clashing_columns(frame(spark, TURNS, turns), ["part", "speaker", "count"])
+    examples = records(rotate_perspectives(table))
 
     for example in examples:
         assert decode(example["input_ids"]) == example["text"]
@@ -51,18 +53,22 @@ def test_odd_rows_have_masks_that_match_their_spans(spark):
     said = sorted((text or "") + END for _, _, role, text in set(turns) if role != "system")
     assert sorted(part for example in examples for part in learned(example)) == said
     nameless = {example["perspective"]: example["text"] for example in examples if example["conv_id"] is None}
-    assert nameless["unknown"] == f"{START}assistant\nfirst{END}\n{START}user name=a\ntie{END}\n{START}user name=b\ntie{END}\n"
+    assert nameless["unknown"] == (
+        f"{START}assistant\nfirst{END}\n{START}user name=a\ntie{END}\n{START}user name=b\ntie{END}\n"
+    )
 
 
 def test_a_huge_conversation_is_cut_into_pieces_in_order(spark, either_join):
     turns = [(1, number, f"p{number % 3}", f"{number:03d}") for number in range(100)]
-    turns += [(1, 50, "p0", f"050 {number}") for number in range(200)] + [(2, 10**12 * n, "p0", "far") for n in range(20)]
+    turns += [(1, 50, "p0", f"050 {number}") for number in range(200)]
+    turns += [(2, 10**12 * n, "p0", "far") for n in range(20)]
     examples = records(rotate_perspectives(frame(spark, TURNS, turns), part_messages=20))
     assert sorted(part for example in examples for part in learned(example)) == sorted(row[3] + END for row in turns)
     assert max(example["n_messages"] for example in examples) <= 40
     assert sum(example["conv_id"] == 2 for example in examples) == 1
     own = [example for example in examples if (example["conv_id"], example["perspective"]) == (1, "p0")]
-    order = [part[:3] for example in sorted(own, key=lambda row: (row["part"], row["subpart"])) for part in learned(example)]
+    own.sort(key=lambda example: (example["part"], example["subpart"]))
+    order = [part[:3] for example in own for part in learned(example)]
     assert order == sorted(order)
 
 

@@ -79,7 +79,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE two three", "école", "École", long_text, edited(long_text, 500, 4)]
     texts += [" ".join(words), " ".join(words[:79]), " ".join(other), " ".join(other[:78])]
     twice = (100, prose(50, 5))
-    rows = [*enumerate(texts), twice, twice, (100, prose(50, 6)), (None, prose(50, 6)), (None, prose(50, 7)), (-3, "one")]
+    rows = [*enumerate(texts), twice, twice, (100, prose(50, 6))]
+    rows += [(None, prose(50, 6)), (None, prose(50, 7)), (-3, "one")]
     assert rows_of(JaccardJoin().classes(with_clashing_columns(documents(spark, rows)))) == brute_force(rows)
 
 

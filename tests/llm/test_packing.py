@@ -95,7 +95,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
         found[piece["doc_id"], piece["start"], piece["doc_tokens"], *ids] += 1
 
     whole = [(doc_id, [*library_ids(text), 2]) for doc_id, text in rows]
-    assert found == Counter((name, at, len(ids), *ids[at : at + 96]) for name, ids in whole for at in range(0, len(ids), 96))
+    cut = [(name, at, len(ids), *ids[at : at + 96]) for name, ids in whole for at in range(0, len(ids), 96)]
+    assert found == Counter(cut)
     for sequence_id, tokens in filled.items():
         padding = 0 if tokens.bit_count() == 1 else 96 - tokens
         assert tokens <= 96 and sequences[sequence_id]["input_ids"][tokens:] == [-1] * padding

@@ -20,9 +20,9 @@ merge_tables = st.dictionaries(*[st.tuples(st.integers(0, 3), st.integers(0, 3))
 
 
 def merged_by_rescanning(word, merges):
-    while options := [(merges[pair][0], at, merges[pair][1]) for at, pair in enumerate(zip(word, word[1:])) if pair in merges]:
-        _, at, merged = min(options)
-        word = [*word[:at], merged, *word[at + 2 :]]
+    while options := [(merges[pair][0], at, pair) for at, pair in enumerate(zip(word, word[1:])) if pair in merges]:
+        _, at, pair = min(options)
+        word = [*word[:at], merges[pair][1], *word[at + 2 :]]
     return word
 
 

@@ -28,7 +28,8 @@ CUT = [(doc_id, text.replace(PASSAGE, "")) for doc_id, text in ROWS[4:6]]
 
 
 def table(spark, rows):
-    return documents(spark, rows).withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")})
+    described = {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
+    return documents(spark, rows).withColumns(described)
 
 
 @pytest.mark.parametrize(
@@ -45,7 +46,8 @@ def test_a_stage_decides_and_keeps_its_columns(spark, stage, rows, expected):
     result = stage(spark, docs, "")
     assert result.dtypes == docs.dtypes
     others = [f"my {name}" for name in CLASHING]
-    assert rows_of(result) == in_order((name, text, None, None if text is None else len(text), *others) for name, text in expected)
+    whole = [(name, text, None, None if text is None else len(text), *others) for name, text in expected]
+    assert rows_of(result) == in_order(whole)
 
 
 def test_the_pipeline_packs_exactly_what_survives(spark, tmp_path):

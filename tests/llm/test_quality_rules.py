@@ -81,7 +81,8 @@ def test_the_sample_puts_the_rule_that_rejects_first(spark):
 
 
 def test_odd_rows(spark):
-    rows = [*enumerate([*ODD_TEXTS, *JUNK.values(), prose(49), prose(50)]), (None, prose(700_000)), *[(7, prose(80))] * 2]
+    rows = [*enumerate([*ODD_TEXTS, *JUNK.values(), prose(49), prose(50)])]
+    rows += [(None, prose(700_000)), *[(7, prose(80))] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     judged = records(judge(docs))
     assert len(judged) == len(rows)

@@ -15,7 +15,8 @@ from windsift.llm.sharding import assign_shards, capacities, ring, walk_ring
 
 def assert_gapless(placed):
     loads = Counter(row["shard"] for row in placed)
-    assert sorted((row["shard"], row["slot"]) for row in placed) == [(s, n) for s in sorted(loads) for n in range(loads[s])]
+    slots = [(shard, slot) for shard in sorted(loads) for slot in range(loads[shard])]
+    assert sorted((row["shard"], row["slot"]) for row in placed) == slots
     return loads
 
 

@@ -82,7 +82,9 @@ def test_foreign_records_keep_their_bytes_and_can_be_read_alone(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "content", [gzip.compress(FOREIGN[1])[:-20], gzip.compress(FOREIGN[1][:500]), gzip.compress(b"<html>")], ids=range(3)
+    "content",
+    [gzip.compress(FOREIGN[1])[:-20], gzip.compress(FOREIGN[1][:500]), gzip.compress(b"<html>")],
+    ids=["short file", "short record", "no record"],
 )
 def test_a_damaged_archive_is_named_and_leaves_nothing(spark, tmp_path, content):
     (tmp_path / "bad.warc.gz").write_bytes(content)

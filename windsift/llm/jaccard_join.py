@@ -30,6 +30,7 @@ from windsift.operators.graph import connected_components
 
 # The groups that a home is split into. A home of one tile has only the first.
 _WHOLE, _AT_HUB, _CORE, _FRINGE = _KINDS = range(4)
+_CLASS_COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,7 @@ class JaccardJoin:
 
         `component_id` is null only where no document of the class has an id.
         """
-        classes = self._classes(docs)
-        return classes.select("row.doc_id", F.col("size").alias("n_shingles"), F.col("head.doc_id").alias("component_id"))
+        return self._classes(docs).select("row.doc_id", "size", "head.doc_id").toDF(*_CLASS_COLUMNS)
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """One whole row of each class: that with the least id, null ids last. Of repeated rows one stays."""

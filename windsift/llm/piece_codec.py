@@ -102,8 +102,8 @@ class PieceCodec:
     def _as_ids(self, symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Each word's ids as one binary value, with unknown characters spelled in bytes."""
         used, codes = np.unique(symbols, return_inverse=True)
-        known = used[used < self._size]
-        spelled = [[self._byte_ids[byte] for byte in chr(symbol - self._size).encode()] for symbol in used[len(known) :]]
+        known, strangers = used[used < self._size], used[used >= self._size] - self._size
+        spelled = [[self._byte_ids[byte] for byte in chr(code_point).encode()] for code_point in strangers]
         ids = np.concatenate([known, *spelled], dtype=np.int32)
         sizes = np.concatenate([np.ones(len(known), int), np.fromiter(map(len, spelled), int)])
         return batches.spell_out(batches.from_bytes(ids, batches.bounds_of(sizes)), codes, bounds)
@@ -147,7 +147,8 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 def round_trip(docs: DataFrame, model_path: str | None = None, check: bool = True) -> DataFrame:
     """`encode` and then `decode`, in one visit to Python."""
     run = partial(_round_trip, tokenizer_file(model_path, DEFAULT_MODEL), check)
-    return with_fields(docs, batches.text_udf(docs.sparkSession, run, "ids array<int>, decoded string")(text_or_empty()))
+    both_ways = batches.text_udf(docs.sparkSession, run, "ids array<int>, decoded string")
+    return with_fields(docs, both_ways(text_or_empty()))
 
 
 def _encode(path: str, check: bool, texts: pa.Array) -> pa.Array:

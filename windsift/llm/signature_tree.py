@@ -44,7 +44,7 @@ class SignatureTree:
 
 
 def token_bitmaps(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of 64-bit words for each set. Each token that two sets have gets a bit of its own, so overlaps are exact."""
+    """A row of 64-bit words for each set. Each token that two sets have gets its own bit, so overlaps are exact."""
     _, codes, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     shared = counts > 1
     wanted = shared[codes]

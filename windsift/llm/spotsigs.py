@@ -114,11 +114,11 @@ class SpotSigs:
         )
 
     def _candidates(self, sets: DataFrame) -> DataFrame:
-        postings = sets.select("set_id", _size(F.col("signatures")).alias("size"), F.explode("signatures").alias("spot"))
+        postings = sets.selectExpr("set_id", "bigint(size(signatures)) AS size", "explode(signatures) AS spot")
         shared = look_up(postings, postings.groupBy("spot").count().where("count > 1"), "spot")
         # A match shares so many signatures that, from the commonest on, it must reach this far.
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "spot"))
-        rarest = shared.withColumn("place", place.cast("long")).where(100 * F.col("place") >= self.percent * F.col("size"))
+        rarest = shared.withColumn("place", place.cast("long")).where(f"100 * place >= {self.percent} * size")
         index = store(rarest.select("spot", self.length_band(F.col("size")).alias("band"), "set_id", "size"), "index")
 
         reaching_up = index.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
@@ -156,7 +156,7 @@ class SpotSigs:
 
 def likeness(ours: Column, theirs: Column) -> Column:
     """The Jaccard similarity of two non-empty sets of signatures."""
-    return let(_size(F.array_intersect(ours, theirs)), lambda overlap: overlap / (_size(ours) + _size(theirs) - overlap))
+    return let(_size(F.array_intersect(ours, theirs)), lambda both: both / (_size(ours) + _size(theirs) - both))
 
 
 def _size(values: Column) -> Column:

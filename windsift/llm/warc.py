@@ -39,6 +39,7 @@ INDEX_SUFFIX = ".idx"
 GZIP_LEVEL = 1
 
 _BUFFER_BYTES = 1 << 20
+_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _INDEX = "offset long, length long, record_type string, record_id string, target_uri string"
 _RECORDS = pa.schema(
     {
@@ -64,7 +65,7 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     spark, target = pages.sparkSession, Folder(pages.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} isn't empty")
-    rows = pages.select(F.col("page_id").cast("long"), text_or_empty("url").alias("url"), text_or_empty("html").alias("html"))
+    rows = pages.select(F.col("page_id").cast("long"), *[text_or_empty(name).alias(name) for name in ("url", "html")])
     rows = rows.select("page_id", "url", F.col("html").cast("binary"), F.unhex(F.sha1("html")).alias("digest"))
     repeated = (
         rows.where(F.length("html") >= min_revisit_bytes)
@@ -158,7 +159,7 @@ def _page_record(page: dict, date: str) -> bytes:
         "Page-ID": page["page_id"],
         "Content-Type": "application/http; msgtype=response",
     }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page["html"])
+    http = _HTTP_HEADER % len(page["html"])
     if page["original"] in (None, page["page_id"]):
         return warc_format.format_record(fields, http + page["html"])
     revisit = {
@@ -189,7 +190,8 @@ def _normalise_one(source: str, folder: str, level: int) -> int:
         _publishing(system, folder, name) as archive,
         source_system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as compressed,
     ):
-        for header, length in warc_format.rewrite_as_members(gzip.GzipFile("", "rb", fileobj=compressed), archive, level):
+        records = gzip.GzipFile("", "rb", fileobj=compressed)
+        for header, length in warc_format.rewrite_as_members(records, archive, level):
             entry = {
                 "offset": offset,
                 "length": length,
