@@ -117,3 +117,11 @@ def share_ranked_right(scores, labels):
     """Of all pairs of a true and a false row, the share in which the true one scores higher; ties count half."""
     differences = scores[labels][:, None] - scores[~labels]
     return np.mean(np.sign(differences)) / 2 + 0.5
+
+
+def clipped_mean(values):
+    """How many values repeated clipping at three deviations keeps, their mean, and the passes that discarded any."""
+    passes = 0
+    while not (near := np.abs(values - values.mean()) <= 3 * values.std() + 1e-6).all():
+        values, passes = values[near], passes + 1
+    return len(values), values.mean(), passes

@@ -1,12 +1,12 @@
 import random
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.messy import messy_rows
 from tests.support import assert_matches, frame, in_order, make_tables, rows_of, run_sql
-from windsift import ParquetSource, Snapshots, SourceError, Tables
+from windsift import Fleet, ParquetSource, Snapshots, SourceError, Tables
 from windsift.jobs import extract, ingest
 from windsift.jobs.audits import AuditError, limit_loss
 from windsift.jobs.rebuild import publish, rebuild, rebuild_generators, stored_report
@@ -99,7 +99,7 @@ def test_a_refresh_cleans_just_the_months_that_a_reading_affects(spark, farms, t
 
     def merge(*readings):
         months = refresher.merge(load(spark, *readings))
-        return sorted(int(month[-2:]) for month in months), rows_of(refresher.history.read(), "datetime", "gen_mw")
+        return sorted(month % 100 for month in months), rows_of(refresher.history.read(), "datetime", "gen_mw")
 
     assert merge((1, JANUARY, 4, 1), (1, FEBRUARY, 4, 2)) == ([1, 2], [(JANUARY, 4)])
     assert merge((1, MAY, 4, 3)) == ([5], [(JANUARY, 4)])
@@ -113,14 +113,15 @@ def test_a_refresh_leaves_the_buckets_of_other_generators_alone(spark, farms, tm
     refresher = HistoryRefresher(farms, str(tmp_path), APRIL_2011, buckets=64)
     refresher.merge(load(spark, (1, JANUARY, 4, 1), (2, JANUARY, 4, 2)))
     before = refresher.history.last_commit().partitions
-    [cleaned] = HistoryRefresher(farms, str(tmp_path), APRIL_2011).merge(load(spark, (2, JANUARY, 5, 3)))
+    HistoryRefresher(farms, str(tmp_path), APRIL_2011).merge(load(spark, (2, JANUARY, 5, 3)))
+    [cleaned] = refresher.history.partitions_of(refresher.history.read_one(2))
     after = refresher.history.last_commit().partitions
     assert len(after) == 2 and [name for name in after if after[name] != before[name]] == [cleaned]
     assert rows_of(refresher.history.read(), "gen_id", "gen_mw") == [(1, 4), (2, 5)]
 
 
-def test_histories_without_their_pairs_cannot_be_refreshed(spark, farms, tmp_path):
-    history_store(spark, f"{tmp_path}/history").replace(frame(spark, HISTORY, [(JANUARY, 5, 4, 1, 9)]))
+def test_histories_without_their_state_cannot_be_refreshed(spark, farms, tmp_path):
+    history_store(spark, tmp_path).replace(frame(spark, HISTORY, [(JANUARY, 5, 4, 1, 9)]))
     with pytest.raises(ValueError, match="another kind of job"):
         HistoryRefresher(farms, str(tmp_path), APRIL_2011)
 
@@ -133,7 +134,7 @@ def test_refreshes_in_any_order_with_a_stop_equal_a_rebuild(spark, messy, tmp_pa
     refresher.merge(frame(spark, "meter_readings", first))
     before = rows_of(refresher.history.read())
 
-    monkeypatch.setattr(refresher.history, "replace", stop)
+    monkeypatch.setattr(refresher.history, "replace_groups", stop)
     with pytest.raises(Stopped):
         refresher.merge(frame(spark, "meter_readings", late))
     restarted = HistoryRefresher(Tables.open(spark, messy), str(tmp_path), APRIL_2011)
@@ -143,6 +144,46 @@ def test_refreshes_in_any_order_with_a_stop_equal_a_rebuild(spark, messy, tmp_pa
     assert_matches(restarted.history.read(), run_sql(messy, spec("clean_history")))
 
 
+def test_a_merge_builds_on_the_newest_rebuild_and_drops_ended_farms_whole(spark, farms, tmp_path):
+    def seen(ws, *readings):
+        wind = [(10, time, time - timedelta(hours=1), ws, seq) for seq, time in enumerate([JANUARY, FEBRUARY])]
+        return farms.replace(forecasts=frame(spark, "forecasts", wind), meter_readings=load(spark, *readings))
+
+    early, late = [(2, JANUARY, 1, 1), (3, JANUARY, 1, 2)], [(2, JANUARY, 2, 3), (3, FEBRUARY, 2, 4)]
+    refresher = HistoryRefresher(seen(5), str(tmp_path), MARCH)
+    refresher.merge(load(spark, *early))
+    rebuild(seen(9, *early), str(tmp_path), MARCH)
+    refresher.merge(load(spark, *late), run_time=APRIL_2011.run_time)
+    rebuilt = rows_of(Fleet(seen(9, *early, *late), APRIL_2011).history)
+    assert rows_of(refresher.history.read()) == rebuilt == [(JANUARY, 9, 2, 2, 9)]
+
+    refresher.merge(load(spark, *early), run_time=MARCH.run_time)
+    assert rows_of(refresher.history.read()) == rebuilt
+    with pytest.raises(ValueError, match="would undo"):
+        rebuild_generators(farms, str(tmp_path), APRIL_2011, [2])
+    with pytest.raises(ValueError, match="from 2011-01-01"):
+        HistoryRefresher(farms, str(tmp_path), replace(MARCH, history_start=date(2010, 1, 1)))
+
+
+def test_late_weather_adds_rows_and_a_first_curtailment_opens_the_gate(spark, farms, tmp_path):
+    times = [JANUARY, FEBRUARY, MAY]
+    periods = [(time.date(), 1, time - timedelta(minutes=30)) for time in times]
+    tables = farms.replace(
+        generators=frame(spark, "generators", [(2, "B", None, 9, None)]),
+        units=frame(spark, "units", [("B", "WIND", datetime(2010, 1, 1), datetime(2099, 1, 1), True)]),
+        settlement_calendar=frame(spark, "settlement_calendar", periods),
+        constraint_bids=frame(spark, "constraint_bids", [("B", JANUARY.date(), 1, None, -1, 1)]),
+        forecasts=farms["forecasts"].where("seq <> 1"),
+        meter_readings=load(spark, *[(2, time, seq, seq) for seq, time in enumerate(times)]),
+    )
+    store = rebuild(tables, str(tmp_path), APRIL_2011, refreshable=True)
+    refresher = HistoryRefresher(tables, str(tmp_path), APRIL_2011)
+    assert refresher.merge(forecasts=farms["forecasts"].where("seq = 1")) == {201102, 201105}
+    assert rows_of(store.read(), "datetime") == [(time,) for time in times]
+    assert refresher.merge(acceptances=frame(spark, "acceptances", [("B", MAY.date(), 1, -1)])) == {201101, 201105}
+    assert rows_of(store.read(), "datetime") == [(FEBRUARY,)]
+
+
 def test_loads_merge_to_the_same_table_in_any_order_and_when_replayed(spark, messy, tmp_path):
     readings = messy_rows()["meter_readings"]
     current = ingest.CurrentReadings(spark, str(tmp_path), APRIL_2011)
@@ -180,12 +221,24 @@ def test_every_meter_reading_lands_in_one_table_with_its_first_fault(spark, farm
     readings = frame(spark, "meter_readings", [row[:-1] for row in rejected] + [(3, str(MAY), -2.0, 6, MAY)] * 2)
     for _ in range(2):
         screened = ingest.ingest_meter_readings(readings, farms["generators"], str(tmp_path), APRIL_2011)
-    assert rows_of(screened.quarantine.read()) == in_order(rejected)
-    assert rows_of(screened.accepted.read()) == [(3, MAY, -2.0, 6, MAY)] * 2
+    assert rows_of(screened.quarantined()) == in_order(rejected)
+    assert rows_of(screened.accepted()) == [(3, MAY, -2.0, 6, MAY)] * 2
 
 
 def test_accepted_observations_are_decoded_whatever_their_date(spark, tmp_path):
     observations = frame(spark, "observations", [(1, 19991231, 2400, 97.0, 1), (1, 20110101, 0, 98.0, 2)])
     screened = ingest.ingest_observations(observations, str(tmp_path))
-    assert rows_of(screened.accepted.read()) == [(1, datetime(2000, 1, 1), 97 * 0.514444, 1)]
-    assert rows_of(screened.quarantine.read()) == [(1, 20110101, 0, 98.0, 2, "implausible_speed")]
+    assert rows_of(screened.accepted()) == [(1, datetime(2000, 1, 1), 97 * 0.514444, 1)]
+    assert rows_of(screened.quarantined()) == [(1, 20110101, 0, 98.0, 2, "implausible_speed")]
+
+
+def test_a_stopped_ingest_leaves_accepted_and_quarantined_rows_of_one_run(spark, tmp_path):
+    def observations(seq):
+        return frame(spark, "observations", [(1, 20110101, 0, 5.0, seq), (None, 20110101, 0, 5.0, seq + 1)])
+
+    screened = ingest.ingest_observations(observations(1), str(tmp_path))
+    failing = observations(3).repartition(2).where("assert_true(stnum > rand(), 'task failed') IS NULL")
+    with pytest.raises(Exception, match="task failed"):
+        ingest.ingest_observations(failing, str(tmp_path))
+    assert rows_of(screened.accepted(), "seq") + rows_of(screened.quarantined(), "seq") == [(1,), (2,)]
+    assert screened.table.last_commit().number == 1

@@ -1,13 +1,14 @@
 """Models and estimates, judged by brute force, by their error bounds or on held-out rows."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches, frame, half_hours, rows_of, run_sql
-from windsift.analytics.queries import approx_wind_quantiles
+from tests.support import assert_matches, frame, half_hours, make_tables, plan_of, rows_of, run_sql
+from windsift import Settings
+from windsift.analytics.queries import approx_wind_quantiles, long_run_yield
 from windsift.models import clusters, fleet_output, power_curves, queries
 from windsift.models.change_points import change_points
 from windsift.models.curtailment_risk import CurtailmentModel
@@ -53,7 +54,7 @@ def test_logistic_curves_reach_the_least_error_and_report_their_own(spark, fleet
         assert fit.rmse <= brute_force.least_logistic_rmse(speed, load) + 0.001
 
 
-def test_clipping_large_bins_by_distributed_passes_gives_the_same_curve(spark):
+def test_clipping_repeats_until_nothing_is_discarded(spark):
     rng = np.random.default_rng(1)
     bins = [np.exp(rng.normal(0, 1, 400)), [1.0] * 60 + [10.0, 1e3, 1e5], [0.1] * 80, [0.0] * 20 + [5.0], [3.0]]
     rows = [
@@ -62,9 +63,11 @@ def test_clipping_large_bins_by_distributed_passes_gives_the_same_curve(spark):
         for time, value in zip(half_hours(400), values)
     ]
     history = frame(spark, HISTORY, [*rows, (CUTOFF, None, 1.0, 1, None), (CUTOFF, 1.0, None, 1, None)])
-    in_tasks = power_curves.clipped_curves(history)
-    assert rows_of(in_tasks, "ws_bin", "n_kept", "n_rounds")[1:] == [(2, 60, 3), (4, 80, 0), (6, 20, 1), (8, 1, 0)]
-    assert_matches(power_curves.clipped_curves(history, max_task_rows=50), in_tasks.toArrow())
+    curve = power_curves.clipped_curves(history)
+    assert rows_of(curve, "ws_bin", "n_kept", "n_rounds")[1:] == [(2, 60, 3), (4, 80, 0), (6, 20, 1), (8, 1, 0)]
+    expected = [brute_force.clipped_mean(np.array(values)) for values in bins]
+    np.testing.assert_allclose([row[3:] for row in rows_of(curve)], expected)
+    assert "Python" not in plan_of(curve)
 
 
 def test_weibull_fits_maximise_the_likelihood(spark, folder):
@@ -201,3 +204,22 @@ def test_reporting_counts_are_within_five_percent(spark, folder):
     exact = run_sql(folder, spec("exact_reporting_counts")).to_pandas().set_index("load_date").sort_index()
     assert estimated.n_rows.equals(exact.n_rows)
     assert ((estimated - exact).abs() <= np.maximum(exact * 0.05, 2)).all(axis=None)
+
+
+def test_a_farm_metered_only_in_light_wind_gets_its_known_yield(spark):
+    times, speeds = half_hours(3000), np.random.default_rng(3).weibull(2, 3000) * 8
+    load = 1 / (1 + np.exp((9 - speeds) / 1.5))
+    record = list(zip(range(3000), times, speeds.tolist(), load.tolist()))
+    tables = make_tables(
+        spark,
+        generators=[(1, None, None, 50, None), (2, None, None, 10, None)],
+        generator_locations=[(1, 1, 1), (2, 1, 1)],
+        locations=[(1, None)],
+        forecasts=[(1, time, time - timedelta(hours=1), ws, seq) for seq, time, ws, _ in record],
+        meter_readings=[(1, str(time), 50 * share, seq, time) for seq, time, _, share in record]
+        + [(2, str(time), 10 * share, -1 - seq, time) for seq, time, ws, share in record if ws < 3],
+    )
+    yields = long_run_yield(spark, tables, Settings())
+    [(coverage, annual_mwh)] = rows_of(yields.where("gen_id = 2"), "coverage", "annual_mwh")
+    assert coverage < 0.2
+    assert annual_mwh == pytest.approx(10 * load.mean() * 8766, rel=0.01)

@@ -1,5 +1,6 @@
 """What makes the plans hold up on a cluster: pruned scans, few shuffles, and no task that gets a hot key whole."""
 
+import os
 import re
 from datetime import datetime, timedelta
 
@@ -11,11 +12,13 @@ from tests.support import assert_matches, executed_plan, files_of, frame, half_h
 from windsift import Fleet, Settings
 from windsift.analytics.output import peer_comparison, rolling_output
 from windsift.catalog import QUERIES
+from windsift.jobs.ingest import CurrentReadings
 from windsift.operators.neighbours import link_within_days
 from windsift.operators.versions import latest_vintage
 from windsift.plans.history import CANDIDATE
 from windsift.plans.settlement import mark_excluded
 from windsift.settings import APRIL_2011
+from windsift.storage.series import history_store
 
 
 def largest_share(rows):
@@ -94,3 +97,38 @@ def test_setting_lone_instants_aside_does_not_change_the_peers(spark, messy):
     fleet = Fleet.open(spark, messy, Settings(datetime(2011, 4, 1)))
     inputs = fleet.meter_series, fleet.tables["generators"], fleet.tables["generator_locations"]
     assert_matches(peer_comparison(*inputs, max_copies=1), peer_comparison(*inputs).toArrow())
+
+
+def rewritten_share(table, change):
+    before = set(files_of(table.read()))
+    change()
+    written = set(files_of(table.read())) - before
+    return sum(pq.read_metadata(file).num_rows for file in written) / table.read().count()
+
+
+def test_one_late_reading_rewrites_under_two_percent_of_the_table(spark, tmp_path):
+    current = CurrentReadings(spark, str(tmp_path), APRIL_2011)
+    current.merge(spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.1/meter_readings.parquet"))
+    late = frame(spark, "meter_readings", [(1001, "2011-03-28 12:00:00", 1.0, 2**60, datetime(2011, 4, 9))])
+    assert 0 < rewritten_share(current.table, lambda: current.merge(late)) < 0.02
+    sizes = [pq.read_metadata(file).num_rows for file in files_of(current.table.read())]
+    assert max(sizes) < 0.02 * sum(sizes)
+
+
+def test_replacing_one_farm_rewrites_one_of_as_many_buckets_as_the_rows_call_for(spark, tmp_path):
+    columns = "TIMESTAMP_NTZ '2011-03-01' + id % 600 * INTERVAL 1 HOUR AS datetime", "id div 600 AS gen_id"
+    rows = spark.range(600_000).selectExpr(*columns, "5D AS ws", "1D AS gen_mw", "9D AS capacity")
+    store, one = history_store(spark, tmp_path), rows.where("gen_id = 7")
+    store.replace(rows)
+    assert store.last_commit().layout == {"201103": [16, 600_000]}
+    assert rewritten_share(store, lambda: store.replace_keys(one.where("day(datetime) = 1"), one)) < 0.1
+    assert store.last_commit().layout == {"201103": [16, 600_000 - 576]}
+
+
+@pytest.mark.parametrize("name", ["run_report", "cleaning_funnel"])
+def test_counting_by_day_without_storing_pairs_gives_the_same_report(spark, messy, fleet_of, name):
+    cleaned = fleet_of(messy)
+    assert not cleaned.history.isEmpty()
+    counted = QUERIES[name](spark, messy)
+    assert not any("pairs" in file.parent.name for file in files_of(counted))
+    assert_matches(counted, QUERIES[name](spark, cleaned).toArrow())

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import frame, in_order, rows_of
-from windsift import DatabaseSource, SourceError, Tables, TextSource
+from tests.support import frame, in_order, make_tables, plan_of, rows_of
+from windsift import DatabaseSource, Settings, SourceError, Tables, TextSource
+from windsift.jobs.fetch import fetch_needed
 from windsift.plans.roster import generator_units
 
 SUMMER = datetime(2020, 7, 1, 1, 30, 0, 123456)
@@ -152,6 +153,60 @@ def test_a_table_can_be_split_on_a_column_that_is_not_declared(spark, database):
     assert Tables(spark, {"units": source})["units"].rdd.glom().map(len).collect() == [1, 1]
 
 
+def test_dates_kept_as_timestamps_and_text_keys_are_read_in_ranges(spark, database):
+    days = [None, date(2011, 1, 1), date(2011, 3, 27), date(2011, 7, 1)]
+    source = database(
+        "CREATE TABLE acceptances (bmu_id VARCHAR(9), sett_date TIMESTAMP, sett_period INT, qab DOUBLE)",
+        "INSERT INTO acceptances (sett_date) VALUES NULL, " + ", ".join(f"'{day} 00:00:00'" for day in days[1:]),
+        *UNITS,
+        "INSERT INTO units (bmu_id) VALUES '', 'K''s', 'Z', 'é'",
+        connections=3,
+    )
+    tables = Tables.from_systems(spark, source, source)
+    assert rows_of(tables["acceptances"], "sett_date") == [(day,) for day in days]
+    assert tables["acceptances"].rdd.glom().map(len).collect() == [2, 1, 1]
+    assert tables["units"].rdd.glom().map(len).collect() == [3, 2, 1]
+
+
+def test_the_databases_send_a_rebuild_only_the_rows_that_it_needs(spark, database):
+    ends = {"A's": None, "B\\": None, "C": SUMMER, "D": None}
+    source = database(
+        "CREATE TABLE meter_readings (gen_id INT, metered_datetime VARCHAR(30), gen_mw REAL, seq INT, loaded_at DATE)",
+        "INSERT INTO meter_readings (gen_id, metered_datetime, seq) VALUES (1, '2011-01-01 00:00:00', 1), "
+        "(1, '2010-12-31 23:30:00', 2), (2, '2010-12-31 23:30:00', 3), (3, '2011-01-01 00:00:00', 4), "
+        "(4, '2011-01-01 00:00:00', 5)",
+        "CREATE TABLE observations (stnum INT, gdate INT, gtime INT, ws REAL, seq INT)",
+        "INSERT INTO observations (stnum, gdate, seq) VALUES (7, 20110101, 1), (7, 20101231, 2), (8, 20110101, 3)",
+        "CREATE TABLE forecasts (loc_id INT, target_datetime TIMESTAMP, frcst_datetime TIMESTAMP, "
+        "f_ws_mean REAL, seq INT)",
+        "INSERT INTO forecasts VALUES (20, '2011-01-01 12:00:00', '2011-01-01 12:00:00', 1, 1), "
+        "(20, '2011-01-01 17:59:59', '2011-01-01 12:00:00', 1, 2), "
+        "(20, '2011-01-01 18:00:00', '2011-01-01 12:00:00', 1, 3), "
+        "(10, '2011-01-01 13:00:00', '2011-01-01 12:00:00', 1, 4), "
+        "(20, '2011-10-30 05:30:00', '2011-10-30 00:00:00', 1, 5)",
+        "CREATE TABLE acceptances (bmu_id VARCHAR(9), sett_date TIMESTAMP, sett_period INT, qab DOUBLE)",
+        "INSERT INTO acceptances VALUES ('A''s', '2011-01-01 00:00:00', 1, -1), ('A''s', '2011-01-01 00:00:00', 2, 0), "
+        "('A''s', '2010-12-31 00:00:00', 3, -1), ('C', '2011-01-01 00:00:00', 4, -1), "
+        "('B\\', '2011-01-01 00:00:00', 5, -1)",
+        connections=2,
+    )
+    tables = make_tables(
+        spark,
+        generators=[(gen_id, name, None, 9, ends[name]) for gen_id, name in enumerate(ends, 1)],
+        generator_locations=[(1, 1, 10), (1, 2, 20), (3, 1, 30)],
+        locations=[(10, None), (20, None), (30, None)],
+        location_stations=[(10, 7), (30, 8)],
+        settlement_calendar=[(date(2011, 1, 1), 1, datetime(2011, 1, 1))],
+    ).replace(meter_readings=source, observations=source, forecasts=source, acceptances=source)
+    assert "*EqualTo(GEN_ID,1)" in plan_of(tables["meter_readings"].where("gen_id = 1"))
+
+    fetched = fetch_needed(tables, Settings(), chosen=[1, 2, 3])
+    assert rows_of(fetched["meter_readings"], "gen_id", "seq") == [(1, None), (1, 1), (2, None)]
+    assert rows_of(fetched["observations"], "seq") == [(1,)]
+    assert rows_of(fetched["forecasts"], "seq") == [(2,), (5,)]
+    assert rows_of(fetched["acceptances"], "sett_period") == [(1,), (5,)]
+
+
 def test_connection_details_stay_out_of_logs():
     # A password made up for the test.
     assert "sesame" not in repr(DatabaseSource("jdbc:example://host;password=sesame", {"password": "sesame"}))

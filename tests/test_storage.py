@@ -7,12 +7,14 @@ import pytest
 
 from tests.support import at, files_of, frame, half_hours, in_order, rows_of
 from windsift import Snapshots
+from windsift.functions.times import month_number
 from windsift.operators.versions import keep_last
 from windsift.session import side_by_side
+from windsift.storage.bucketed import MAX_PARTITION_ROWS, BucketedTable, buckets_for, by_day
 from windsift.storage.export import read_by_key, write_by_key
 from windsift.storage.scratch import materialize, scratch_scope, shared_folder
 from windsift.storage.series import HISTORY, history_store
-from windsift.storage.table import StoredTable, monthly_table
+from windsift.storage.table import StoredTable
 
 ROWS = "key bigint, datetime timestamp_ntz, seq bigint"
 JANUARY, FEBRUARY = datetime(2020, 1, 31, 23, 30), datetime(2020, 2, 1)
@@ -26,6 +28,10 @@ def stop(written):
     raise Stopped
 
 
+def monthly_table(spark, path, schema):
+    return StoredTable(spark, path, schema, {"month": month_number("datetime")})
+
+
 def test_replacing_doubles_nothing_and_leaves_open_readers_alone(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ROWS)
     assert not table.exists() and rows_of(table.read()) == []
@@ -132,10 +138,47 @@ def test_an_export_has_each_generator_in_its_own_folder_in_time_order(spark, con
     files = sorted((path / "gen_id=99").glob("*.parquet"))
     assert len(files) > 1
     assert [time for file in files for time in pq.read_table(file)["datetime"].to_pylist()] == half_hours(4000)
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError):
         write_by_key(rows, str(path), "gen_id", ["datetime"])
 
 
+def test_an_export_is_replaced_whole_also_after_a_stop(spark, tmp_path):
+    path = str(tmp_path / "export")
+
+    def export(rows):
+        write_by_key(rows, path, "gen_id", ["datetime"], replace=True)
+        return rows_of(read_by_key(spark, path, HISTORY), "gen_id", "gen_mw")
+
+    first = export(history(spark, (1, 1.0, 1.0), (2, 1.0, 1.0)))
+    second = history(spark, (2, 1.0, 5.0), (3, 1.0, 5.0))
+    with pytest.raises(Exception, match="task failed"):
+        export(second.repartition(2).where("assert_true(rand() < 0, 'task failed') IS NULL"))
+    assert rows_of(read_by_key(spark, path, HISTORY), "gen_id", "gen_mw") == first
+    assert export(second) == export(second) == [(2, 5.0), (3, 5.0)]
+    assert len(list(tmp_path.glob("export.archive/*/gen_id=1/*.parquet"))) == 1
+
+    (tmp_path / "export" / "notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export(second)
+
+
+@pytest.mark.parametrize("rows", [0, 8191, 8192, 10**6, 10**9, 10**13])
+def test_buckets_keep_partitions_bounded_but_not_tiny(rows):
+    assert min(rows, 2048) <= rows / buckets_for(rows) <= MAX_PARTITION_ROWS
+
+
+@pytest.mark.parametrize("way", ["merge", "append_new"])
+def test_a_period_that_outgrows_its_buckets_is_refiled(spark, tmp_path, way):
+    table = BucketedTable(spark, tmp_path, ROWS, "key", by_day())
+    for time, keys in [(JANUARY, range(10)), (FEBRUARY, range(5000)), (FEBRUARY, range(4000, 40_000))]:
+        rows = frame(spark, ROWS, [(key, time, key) for key in keys])
+        getattr(table, way)(rows, ["seq"] if way == "append_new" else lambda both: both.distinct())
+    assert {day: buckets for day, (buckets, _) in table.last_commit().layout.items()} == {"20200131": 1, "20200201": 4}
+    assert table.read().count() == 40_010
+    one = table.read_keys(frame(spark, "key int", [(7,)]))
+    assert rows_of(one) == [(7, JANUARY, 7), (7, FEBRUARY, 7)] and len(files_of(one)) == 2
+
+
 def test_replacing_keys_changes_only_those(spark, tmp_path, histories):
     store = history_store(spark, tmp_path, buckets=16)
     store.replace(frame(spark, HISTORY, histories))

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windsift.catalog import QUERIES, run_query
 from windsift.config import Config
-from windsift.jobs import extract, ingest, rebuild
+from windsift.jobs import extract, ingest, rebuild, repair
 from windsift.jobs.audits import limit_loss
-from windsift.jobs.refresh import HistoryRefresher
+from windsift.jobs.export import export_histories
+from windsift.jobs.refresh import BIDS, FEEDS, WEATHER, HistoryRefresher
+from windsift.models import day_ahead
 from windsift.plans.fleet import Fleet
 from windsift.session import build_session
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
-from windsift.storage.export import write_by_key
 from windsift.storage.series import SeriesStore, history_store
 from windsift.storage.snapshots import Snapshots, label_of
 from windsift.storage.table import Audit, read_table
@@ -56,13 +57,24 @@ def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild all the clean histories, and show the generators that got none."""
     tables, settings = _inputs(spark, args)
     audit = _audit(history_store(spark, args.output).read(), args)
-    return _without_history(rebuild.rebuild(tables, args.output, settings, audit, with_report=True))
+    store = rebuild.rebuild(tables, args.output, settings, audit, with_report=True, refreshable=args.refreshable)
+    return _without_history(store)
 
 
-def _repair(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the histories of chosen generators, and leave the others as stored."""
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the histories of chosen generators, leave the others as stored, and account for the rows."""
     tables, settings = _inputs(spark, args)
-    rebuild.rebuild_generators(tables, args.output, settings, args.generators)
+    return rebuild.rebuild_and_reconcile(tables, args.output, settings, args.generators)
+
+
+def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild with meter clocks, capacities and unit names corrected, and show the rows that this changes."""
+    return repair.repair_histories(Fleet(*_inputs(spark, args)), args.output)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the day-ahead output forecasts, and show each generator's errors."""
+    return day_ahead.backtest(Fleet(*_inputs(spark, args)), args.output).errors.read()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,15 +85,16 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return _without_history(snapshots.open(label_of(settings.run_time.date())))
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy stored histories, or the current snapshot, to plain Parquet with a folder for each generator."""
-    write_by_key(_stored_histories(spark, args.store), args.destination, "gen_id", ["datetime"])
+    return export_histories(_stored_histories(spark, args.store), args.destination, args.replace)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge a load of meter readings into incrementally kept histories."""
+    """Carry refreshable histories forward to the run time, merging any new readings, weather and bids."""
     tables, settings = _inputs(spark, args)
-    HistoryRefresher(tables, args.output, settings).merge(spark.read.parquet(args.load))
+    loads = {feed: spark.read.parquet(path) for feed in FEEDS if (path := getattr(args, feed))}
+    HistoryRefresher(tables, args.output, settings).merge(**loads)
 
 
 def _upsert(spark: SparkSession, args: Namespace) -> None:
@@ -99,8 +112,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a raw feed into accepted and quarantined rows."""
     tables, settings = _inputs(spark, args)
     if args.table == "observations":
-        quarantine = ingest.ingest_observations(tables["observations"], args.output).quarantine
-        return quarantine.read().groupBy("reason").count()
+        return ingest.ingest_observations(tables["observations"], args.output).quarantined().groupBy("reason").count()
     screened = ingest.ingest_meter_readings(tables["meter_readings"], tables["generators"], args.output, settings)
     return ingest.meter_ingest_summary(screened)
 
@@ -151,8 +163,6 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--ungated", action="store_true", help="remove constraints of never curtailed units too")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder that the job maintains")
-    load = ArgumentParser(add_help=False)
-    load.add_argument("--load", required=True, help="Parquet with the new rows of meter_readings")
     guard = ArgumentParser(add_help=False)
     guard.add_argument("--max-loss", type=float, metavar="SHARE", help="fail if more of the stored rows would be lost")
     report = ArgumentParser(add_help=False)
@@ -167,14 +177,24 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("rebuild", _rebuild, inputs, output, guard, report)
-    add("repair", _repair, inputs, output).add_argument("generators", type=int, nargs="+", metavar="GEN_ID")
+    whole = add("rebuild", _rebuild, inputs, output, guard, report)
+    whole.add_argument("--refreshable", action="store_true", help="also store what `refresh` needs")
+    add("correct", _correct, inputs, output, report)
+    add("backtest", _backtest, inputs, output, report)
+    add("repair", _repair, inputs, output, report).add_argument("generators", type=int, nargs="+", metavar="GEN_ID")
     add("publish", _publish, inputs, output, guard, report)
-    add("refresh", _refresh, inputs, output, load)
-    add("upsert", _upsert, output, load).add_argument("--config", help="a TOML file with the settings")
     add("extract", _extract, inputs, output, report)
     add("ingest", _ingest, inputs, output, report).add_argument("table", choices=["meter_readings", "observations"])
 
+    refresh = add("refresh", _refresh, inputs, output)
+    refresh.add_argument("--load", dest="meter_readings", help="Parquet with the new rows of meter_readings")
+    for feed in (*WEATHER, *BIDS):
+        refresh.add_argument(f"--{feed.replace('_', '-')}", help=f"Parquet with the new rows of {feed}")
+
+    upsert = add("upsert", _upsert, output)
+    upsert.add_argument("--load", required=True, help="Parquet with the new rows of meter_readings")
+    upsert.add_argument("--config", help="a TOML file with the settings")
+
     query = add("query", _query, inputs, report)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--histories", help="analyse the output folder of rebuild or publish instead of cleaning again")
@@ -184,9 +204,10 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--feeds", required=True)
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
-    export = add("export", _export)
+    export = add("export", _export, report)
     export.add_argument("store", help="the output folder of rebuild or publish")
-    export.add_argument("destination", help="a new folder")
+    export.add_argument("destination", help="the folder to hold the datasets")
+    export.add_argument("--replace", action="store_true", help="archive an earlier export there and take its place")
 
     add("show", _show, report).add_argument("table", help="a folder that has a `commits` subfolder")
 

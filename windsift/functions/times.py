@@ -72,9 +72,14 @@ def month_number(time: str) -> Column:
     return F.year(day_of(time)) * 100 + F.month(day_of(time))
 
 
+def day_number(time: str) -> Column:
+    """The GMT date of the named time column, as a YYYYMMDD integer."""
+    return month_number(time) * 100 + F.dayofmonth(day_of(time))
+
+
 def date_label(time: str) -> Column:
     """The GMT date of the named time column as YYYYMMDD text, the form that labels snapshots."""
-    return F.lpad((month_number(time) * 100 + F.dayofmonth(day_of(time))).cast("string"), 8, "0")
+    return F.lpad(day_number(time).cast("string"), 8, "0")
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -1,9 +1,8 @@
 """Screening raw feeds into accepted and quarantined rows, and merging meter loads."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windsift.functions.measures import knots_to_mps, plausible_speed
 from windsift.functions.times import day_of, gmt, packed_date, packed_minutes, packed_timestamp, text_timestamp
@@ -11,33 +10,46 @@ from windsift.operators.filters import with_costly
 from windsift.operators.joins import join_dimension
 from windsift.operators.versions import keep_last
 from windsift.plans.metering import READING, loaded_output
-from windsift.session import side_by_side
 from windsift.settings import Settings
 from windsift.sources.schemas import SCHEMAS, conform
-from windsift.storage.table import StoredTable, monthly_table
+from windsift.storage.bucketed import BucketedTable, by_day
+from windsift.storage.table import StoredTable
 
 ACCEPTED_READINGS = "gen_id bigint, datetime timestamp_ntz, gen_mw double, seq bigint, loaded_at timestamp_ntz"
 ACCEPTED_OBSERVATIONS = "stnum bigint, datetime timestamp_ntz, ws double, seq bigint"
 CURRENT_READINGS = "gen_id bigint, datetime timestamp_ntz, gen_mw double, seq bigint, first_loaded_at timestamp_ntz"
 
 
-@dataclass(frozen=True)
 class Screened:
-    """The two tables of an ingest. Every input row is in exactly one of them."""
+    """The accepted and the quarantined rows of an ingest. Every input row is one or the other.
 
-    accepted: StoredTable
-    quarantine: StoredTable
+    They are the two partitions of one table, written in one pass and committed together, so they are always of
+    the same run. Each has its own columns, and leaves the other's null.
+    """
 
-    def replace(self, accepted: DataFrame, quarantined: DataFrame) -> None:
-        """Write both tables anew."""
-        writes = [lambda: self.accepted.replace(accepted), lambda: self.quarantine.replace(quarantined)]
-        side_by_side(accepted.sparkSession, writes)
+    def __init__(self, spark: SparkSession, folder: str, accepted: str, raw: str, fault: str) -> None:
+        self._accepted, self._quarantined = StructType.fromDDL(accepted), StructType.fromDDL(f"{raw}, {fault} string")
+        columns = StructType(list({column.name: column for column in [*self._accepted, *self._quarantined]}.values()))
+        self._faulty = F.isnotnull(fault)
+        self.table = StoredTable(spark, folder, columns.toDDL(), {"quarantined": self._faulty.cast("int")})
 
+    def replace(self, judged: DataFrame, **decoded: Column) -> None:
+        """Store raw rows with their fault. `decoded` gives the accepted rows' values that aren't the raw ones."""
 
-def _screened(spark: SparkSession, folder: str, accepted: str, quarantine: str) -> Screened:
-    return Screened(
-        StoredTable(spark, f"{folder}/accepted", accepted), StoredTable(spark, f"{folder}/quarantine", quarantine)
-    )
+        def value(name: str) -> Column:
+            raw = F.col(name) if name in self._quarantined.names else None
+            sound = decoded.get(name, F.col(name)) if name in self._accepted.names else None
+            return F.when(self._faulty, raw).otherwise(sound).alias(name)
+
+        self.table.replace(judged.select(*map(value, self.table.schema.names)))
+
+    def accepted(self) -> DataFrame:
+        """The sound rows, decoded."""
+        return self.table.read(["quarantined=0"]).select(self._accepted.names)
+
+    def quarantined(self) -> DataFrame:
+        """The other rows as they came, each with its fault."""
+        return self.table.read(["quarantined=1"]).select(self._quarantined.names)
 
 
 def ingest_meter_readings(readings: DataFrame, generators: DataFrame, folder: str, settings: Settings) -> Screened:
@@ -54,16 +66,16 @@ def ingest_meter_readings(readings: DataFrame, generators: DataFrame, folder: st
         .transform(with_costly, "datetime", text_timestamp(F.col("metered_datetime")))
         .withColumn("status", fault)
     )
-    tables = _screened(readings.sparkSession, folder, ACCEPTED_READINGS, f"{SCHEMAS['meter_readings']}, status string")
-    tables.replace(judged.where(F.isnull("status")), judged.where(F.isnotnull("status")))
-    return tables
+    screened = Screened(readings.sparkSession, folder, ACCEPTED_READINGS, SCHEMAS["meter_readings"], "status")
+    screened.replace(judged)
+    return screened
 
 
-def meter_ingest_summary(tables: Screened) -> DataFrame:
+def meter_ingest_summary(screened: Screened) -> DataFrame:
     """The stored rows and distinct records of a meter ingest, by day of arrival and status."""
-    accepted = tables.accepted.read().select("loaded_at", "seq", F.lit("accepted").alias("status"))
+    accepted = screened.accepted().select("loaded_at", "seq", F.lit("accepted").alias("status"))
     return (
-        accepted.unionByName(tables.quarantine.read().select(accepted.columns))
+        accepted.unionByName(screened.quarantined().select(accepted.columns))
         .groupBy(day_of("loaded_at").alias("load_date"), "status")
         .agg(F.count("*").alias("n_rows"), F.count_distinct("seq").alias("n_records"))
     )
@@ -79,26 +91,24 @@ def ingest_observations(observations: DataFrame, folder: str) -> Screened:
         .when(speed.isNull(), "no_speed")
         .when(~plausible_speed(speed), "implausible_speed")
     )
-    judged = observations.withColumn("reason", fault)
-    decoded = judged.where(F.isnull("reason")).withColumns({"datetime": packed_timestamp(day, time), "ws": speed})
-    quarantine = f"{SCHEMAS['observations']}, reason string"
-    tables = _screened(observations.sparkSession, folder, ACCEPTED_OBSERVATIONS, quarantine)
-    tables.replace(decoded, judged.where(F.isnotnull("reason")))
-    return tables
+    screened = Screened(observations.sparkSession, folder, ACCEPTED_OBSERVATIONS, SCHEMAS["observations"], "reason")
+    screened.replace(observations.withColumn("reason", fault), datetime=packed_timestamp(day, time), ws=speed)
+    return screened
 
 
 class CurrentReadings:
     """A stored table of the current value of each generator and time, fed by successive meter loads.
 
-    The greater `seq` always wins, so loads may come in any order and any number of times.
+    The greater `seq` always wins, so loads may come in any order and any number of times. A load rewrites only
+    the days that it has readings of, and of those only its generators' buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings) -> None:
-        self.table = monthly_table(spark, folder, CURRENT_READINGS)
+        self.table = BucketedTable(spark, folder, CURRENT_READINGS, "gen_id", by_day())
         self.settings = settings
 
     def merge(self, load: DataFrame) -> set[str]:
-        """Insert and update from rows of `meter_readings`, and return the months that were rewritten."""
+        """Insert and update from rows of `meter_readings`, and return the partitions that were rewritten."""
         readings = loaded_output(conform(load, "meter_readings"), self.settings)
         return self.table.merge(
             readings.withColumnRenamed("loaded_at", "first_loaded_at"),

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windsift.jobs import extract, ingest
+from windsift.jobs import extract, ingest, repair
 from windsift.jobs.rebuild import rebuild
 from windsift.plans.fleet import Fleet
 from windsift.plans.metering import output_totals
@@ -26,6 +26,11 @@ def clean_history_ungated(spark: SparkSession, source: Input, settings: Settings
     return clean_history(spark, source, replace(settings, gate_constraints=False))
 
 
+def repair_histories(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """The history rows that correcting meter clocks, capacities and unit names recovers or removes."""
+    return repair.repair_histories(Fleet.open(spark, source, settings), scratch_path(spark, "history"))
+
+
 def extract_sources(spark: SparkSession, source: Input) -> DataFrame:
     """The rows and missing values of every source column, counted after staging the tables."""
     return extract.null_profile(extract.extract(Tables.open(spark, source), scratch_path(spark, "staging")))
@@ -39,9 +44,10 @@ def write_by_generator(spark: SparkSession, source: Input, settings: Settings =
 
 
 def write_by_key(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
-    """The decoded observations, after exporting them with a folder for each station."""
-    path = scratch_path(spark, "observations")
-    export.write_by_key(dated_wind(Tables.open(spark, source)["observations"], settings), path, "stnum", ["datetime"])
+    """The decoded observations, after exporting them with a folder for each station, and again in place of that."""
+    path, wind = scratch_path(spark, "observations"), dated_wind(Tables.open(spark, source)["observations"], settings)
+    export.write_by_key(wind, path, "stnum", ["datetime"])
+    export.write_by_key(wind, path, "stnum", ["datetime"], replace=True)
     return export.read_by_key(spark, path, ingest.ACCEPTED_OBSERVATIONS)
 
 
@@ -55,4 +61,4 @@ def ingest_meter_readings(spark: SparkSession, source: Input, settings: Settings
 def ingest_observations(spark: SparkSession, source: Input) -> DataFrame:
     """The station observations that are quarantined, each with its reason."""
     observations = Tables.open(spark, source)["observations"]
-    return ingest.ingest_observations(observations, scratch_path(spark, "observations")).quarantine.read()
+    return ingest.ingest_observations(observations, scratch_path(spark, "observations")).quarantined()

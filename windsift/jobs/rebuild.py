@@ -3,7 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from windsift.jobs.fetch import fetch_needed
+from windsift.jobs.refresh import RefreshState, is_refreshable
 from windsift.plans.fleet import Fleet
 from windsift.plans.reports import run_report
 from windsift.settings import Settings
@@ -15,6 +18,8 @@ from windsift.storage.table import Audit, StoredTable
 
 REPORT = "gen_id bigint, status string, n_rows bigint"
 
+Generators = DataFrame | Iterable[int]
+
 
 def stored_report(store: SeriesStore) -> StoredTable:
     """The run report beside a store of histories, as of the last full rebuild that was asked for one."""
@@ -22,39 +27,62 @@ def stored_report(store: SeriesStore) -> StoredTable:
 
 
 def rebuild(
-    tables: Tables, output: str, settings: Settings, audit: Audit | None = None, with_report: bool = False
+    tables: Tables,
+    output: str,
+    settings: Settings,
+    audit: Audit | None = None,
+    with_report: bool = False,
+    refreshable: bool = False,
 ) -> SeriesStore:
     """Replace the histories in `output` with those of every generator that is active at the run time.
 
     A table that can't be read fails the job. A generator without usable data merely gets no rows, and
     `with_report` records why in the `stored_report`. `audit` may inspect the new histories and raise to
-    keep them from going live.
+    keep them from going live. Databases send only the rows that are needed.
+
+    `refreshable` also stores what a `HistoryRefresher` needs to carry the histories forward. Once a store is
+    refreshable it stays so, and later merges build on the newest rebuild.
     """
     store = history_store(tables.spark, output)
     with scratch_scope(tables.spark):
-        fleet = Fleet(tables.check(), settings)
-        store.replace(fleet.history, audit=audit)
+        fleet = _rebuild_all(tables, store, settings, audit, refreshable)
         if with_report:
             stored_report(store).replace(run_report(fleet))
     return store
 
 
-def rebuild_generators(
-    tables: Tables, output: str, settings: Settings, gen_ids: DataFrame | Iterable[int]
-) -> SeriesStore:
+def rebuild_generators(tables: Tables, output: str, settings: Settings, gen_ids: Generators) -> SeriesStore:
     """Rebuild the chosen generators, given as a list or as a table with `gen_id`, and leave the others."""
-    spark = tables.spark
-    store = history_store(spark, output)
-    with scratch_scope(spark):
-        if isinstance(gen_ids, DataFrame):
-            chosen = keys = materialize(gen_ids.select("gen_id").distinct(), "chosen")
-        else:
-            chosen = list(gen_ids)
-            keys = spark.createDataFrame([(gen_id,) for gen_id in chosen], "gen_id bigint")
-        store.replace_keys(Fleet(tables.check(), settings).only(chosen).history, keys)
+    store = history_store(tables.spark, output)
+    with scratch_scope(tables.spark):
+        _rebuild_chosen(tables, store, settings, gen_ids)
     return store
 
 
+def rebuild_and_reconcile(
+    tables: Tables, output: str, settings: Settings, gen_ids: Generators | None = None
+) -> DataFrame:
+    """Rebuild all or the chosen generators, and account for each active one from its readings to its stored rows.
+
+    The result has the `status` of the run report, the usable `n_readings` that were fetched, and the `n_rows`,
+    `last_datetime`, `sum_ws` and `sum_mw` that were stored.
+    """
+    store = history_store(tables.spark, output)
+    if gen_ids is None:
+        fleet = _rebuild_all(tables, store, settings)
+    else:
+        fleet = _rebuild_chosen(tables, store, settings, gen_ids)
+    fetched = fleet.metered_output.groupBy("gen_id").agg(F.count("*").alias("n_readings"))
+    stored = store.read_keys(fleet.open_generators).groupBy("gen_id").agg(
+        F.count("*").alias("n_rows"),
+        F.max("datetime").alias("last_datetime"),
+        F.sum("ws").alias("sum_ws"),
+        F.sum("gen_mw").alias("sum_mw"),
+    )
+    accounts = run_report(fleet).drop("n_rows").join(fetched, "gen_id", "left").join(stored, "gen_id", "left")
+    return accounts.fillna(0, ["n_readings", "n_rows"])
+
+
 def publish(
     tables: Tables, root: str, settings: Settings, audit: Audit | None = None, with_report: bool = False
 ) -> Snapshots:
@@ -65,3 +93,30 @@ def publish(
     snapshots = Snapshots(tables.spark, root)
     rebuild(tables, snapshots.path_of(label_of(settings.run_time.date())), settings, audit, with_report)
     return snapshots
+
+
+def _rebuild_all(
+    tables: Tables, store: SeriesStore, settings: Settings, audit: Audit | None = None, refreshable: bool = False
+) -> Fleet:
+    if refreshable or is_refreshable(store):
+        # A later mapping may need rows that none needs now, so the state gets them all.
+        fleet, state = Fleet(tables.check(), settings), RefreshState(store)
+        state.seed(fleet)
+        store.properties = state.properties(settings)
+    else:
+        fleet = Fleet(fetch_needed(tables, settings), settings)
+    store.replace(fleet.history, audit=audit)
+    return fleet
+
+
+def _rebuild_chosen(tables: Tables, store: SeriesStore, settings: Settings, gen_ids: Generators) -> Fleet:
+    if is_refreshable(store):
+        raise ValueError(f"The next refresh of {store.folder.path} would undo this; merge the rows, or rebuild it all")
+    if isinstance(gen_ids, DataFrame):
+        chosen = keys = materialize(gen_ids.select("gen_id").distinct(), "chosen")
+    else:
+        chosen = list(gen_ids)
+        keys = tables.spark.range(1).select(F.explode(F.lit(chosen).cast("array<bigint>")).alias("gen_id"))
+    fleet = Fleet(fetch_needed(tables, settings, chosen), settings).only(chosen)
+    store.replace_keys(fleet.history, keys)
+    return fleet

@@ -1,107 +1,225 @@
-"""Keeping the clean histories current from new meter readings alone."""
+"""Carrying stored histories forward with new readings, weather and bids, and to a later run time."""
 
-from datetime import timedelta
+from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
+from functools import partial, reduce
+from typing import NamedTuple, Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windsift.functions.times import day_of, month_number
-from windsift.operators.filters import since
-from windsift.operators.joins import align_series
+from windsift.operators.joins import align_series, join_dimension
 from windsift.operators.versions import keep_last
 from windsift.plans import history
 from windsift.plans.fleet import Fleet
 from windsift.plans.history import CANDIDATE
-from windsift.plans.metering import READING, meter_series, metered_output
-from windsift.plans.wind import source_series
+from windsift.plans.metering import READING, metered_output
+from windsift.plans.settlement import EXCLUSION_REASONS
+from windsift.plans.wind import SOURCE, current_wind, source_versions
 from windsift.session import side_by_side
 from windsift.settings import Settings
-from windsift.sources.schemas import conform
+from windsift.sources.schemas import SCHEMAS, conform
 from windsift.sources.tables import Tables
+from windsift.storage.bucketed import BucketedTable, by_month, in_groups
 from windsift.storage.scratch import materialize, scratch_scope
-from windsift.storage.series import BucketedTable, history_store, in_buckets_of
+from windsift.storage.series import METERING, SeriesStore, history_store
+from windsift.storage.table import no_rows
 
-PAIRS = (
-    "gen_id bigint, source_id bigint, observed boolean, datetime timestamp_ntz, ws double, gen_mw double, seq bigint"
-)
+WEATHER, BIDS = ("observations", "forecasts"), ("acceptances", "constraint_bids")
+FEEDS = ("meter_readings", *WEATHER, *BIDS)
+
+_SOURCE = "source_id bigint, observed boolean"
+_WIND = f"{_SOURCE}, datetime timestamp_ntz, ws double, frcst_datetime timestamp_ntz, seq bigint"
+_TAILS = f"gen_id bigint, {_SOURCE}, datetime timestamp_ntz, ws double, gen_mw double"
+_CANDIDATES = f"gen_id bigint, {_SOURCE}, frcstr_id bigint, loc_id bigint, station_id bigint, capacity double"
+_EXCLUSIONS = "gen_id bigint, day date, curtailed array<timestamp_ntz>, constrained array<timestamp_ntz>"
+
+
+class Standing(NamedTuple):
+    """All that a history depends on besides readings and wind."""
+
+    candidates: DataFrame
+    exclusions: DataFrame
+
+    @classmethod
+    def of(cls, fleet: Fleet) -> Self:
+        """The standing of a fleet's open generators; computed."""
+        ordered = fleet.excluded_days.withColumns({reason: F.sort_array(reason) for reason in EXCLUSION_REASONS})
+        stages = [lambda: fleet.candidates, lambda: materialize(ordered, "exclusions")]
+        return cls(*side_by_side(fleet.tables.spark, stages))
+
+
+class RefreshState:
+    """What cleaning discards and a late row can bring back, kept in `state/<name>` beside the histories.
+
+    Every commit of the histories names the state that they belong to. A rebuild starts a new one, so it can't be
+    undone by a merge from older rows.
+
+    Attributes:
+        readings, wind, bids: the current version of every row taken in so far.
+        candidates, exclusions: the `Standing` that the histories were cleaned under.
+        tails: each candidate's last pair in each month. That is all that other months need to know about it: that
+            the source has pairs, and what the next reading is compared with.
+    """
+
+    def __init__(self, store: SeriesStore, name: str | None = None) -> None:
+        self.spark, self.name = store.spark, name or uuid4().hex
+
+        def table(label: str, schema: str, key: str, time: str | None = None) -> BucketedTable:
+            path = f"{store.folder.path}/state/{self.name}/{label}"
+            return BucketedTable(self.spark, path, schema, key, by_month(time) if time else None)
+
+        self.readings = table("readings", METERING, "gen_id", "datetime")
+        self.wind = table("wind", _WIND, "source_id", "datetime")
+        self.bids = {feed: table(feed, SCHEMAS[feed], "bmu_id", "sett_date") for feed in BIDS}
+        self.candidates = table("candidates", _CANDIDATES, "gen_id")
+        self.exclusions = table("exclusions", _EXCLUSIONS, "gen_id", "day")
+        self.tails = table("tails", _TAILS, "gen_id", "datetime")
+
+    def properties(self, settings: Settings) -> dict[str, str]:
+        """What a commit of the histories records about this state."""
+        return {"state": self.name, "run_time": settings.run_time.isoformat(), "kept_rows": _row_filters(settings)}
+
+    def seed(self, fleet: Fleet) -> None:
+        """Fill a new state with all the rows of a rebuild."""
+        self.take_in({feed: fleet.tables[feed] for feed in FEEDS}, fleet.settings)
+        standing, tails = Standing.of(fleet), materialize(_month_tails(fleet.pairs), "tails")
+        contents = {self.candidates: standing.candidates, self.exclusions: standing.exclusions, self.tails: tails}
+        side_by_side(self.spark, [partial(table.replace, rows) for table, rows in contents.items()])
+
+    def take_in(self, loads: Mapping[str, DataFrame], settings: Settings) -> tuple[DataFrame, DataFrame]:
+        """Merge new source rows, and return the usable readings and wind among them."""
+        rows = {feed: no_rows(self.spark, StructType.fromDDL(SCHEMAS[feed])) for feed in FEEDS} | dict(loads)
+        readings = metered_output(rows["meter_readings"], settings)
+        wind = source_versions(rows["observations"], rows["forecasts"], settings)
+        merges = [
+            partial(self.bids[feed].merge, rows[feed].dropna(subset=["bmu_id", "sett_date"]), lambda x: x.distinct())
+            for feed in loads.keys() & BIDS
+        ]
+        if "meter_readings" in loads:
+            merges.append(partial(self.readings.merge, readings, lambda x: keep_last(x, READING, ["seq"])))
+        if loads.keys() & WEATHER:
+            merges.append(partial(self.wind.merge, wind, current_wind))
+        side_by_side(self.spark, merges)
+        return readings, wind
+
+
+def is_refreshable(store: SeriesStore) -> bool:
+    """Whether the stored histories have a `RefreshState`."""
+    return "state" in store.last_commit().properties
 
 
 class HistoryRefresher:
-    """Histories that take meter readings in any order and always equal a rebuild from all taken so far.
+    """Histories that take new rows in any order, and always equal a rebuild from all the rows taken so far.
 
-    Cleaning discards rows that a late reading can bring back, so `folder` holds two tables besides
-    `history`. `pairs` has every current reading with the wind of each candidate source. `tails` has the
-    last of those pairs in each month, which is all that other months need to know about it: that the
-    source has pairs, and what the next reading is compared with. All three are partitioned by bucket of
-    generators and month, and a merge cleans only the partitions that get new pairs or inherit something
-    new, however long the histories are.
+    `folder` is the output of a refreshable rebuild, or new. A new one starts with the weather and bids of `tables`
+    and no readings; after that only their generators, maps, units and calendar are read.
 
-    The other source tables and the settings are taken as fixed. Rebuild when they change.
+    A merge cleans just the months of just the generators that get new readings, wind or exclusions, or inherit
+    something new from the month before. A generator that ended, or whose capacity or mappings changed, is removed
+    or cleaned whole.
     """
 
-    def __init__(self, tables: Tables, folder: str, settings: Settings, buckets: int | None = None) -> None:
-        self.spark = tables.spark
-        self._pairs = BucketedTable(self.spark, f"{folder}/pairs", PAIRS, "gen_id", buckets=buckets)
-        self._tails = BucketedTable(self.spark, f"{folder}/tails", PAIRS, "gen_id", buckets=self._pairs.buckets)
-        self.history = history_store(self.spark, f"{folder}/history", self._pairs.buckets)
-        if self.history.buckets != self._pairs.buckets or (self.history.exists() and not self._pairs.exists()):
-            raise ValueError(f"{folder}/history was written by another kind of job and can't be refreshed")
-        self._fleet = fleet = Fleet(tables, settings)
-        self._candidates, self._excluded_days = side_by_side(
-            self.spark, [lambda: fleet.candidates, lambda: materialize(fleet.excluded_days, "exclusions")]
-        )
-
-    def merge(self, readings: DataFrame) -> set[str]:
-        """Take in new rows of `meter_readings`, and return the partitions that were cleaned again.
-
-        Merging the same rows twice is harmless, and is how to finish a merge that stopped: `tails` is
-        committed last, so the repeat finds the same partitions out of date.
+    def __init__(self, tables: Tables, folder: str, settings: Settings, buckets: int = 1) -> None:
+        self.spark, self._tables, self._settings = tables.spark, tables, settings
+        self.history = history_store(self.spark, folder, buckets)
+        self._state = RefreshState(self.history)
+        self._standing_checked_for: dict[str, str] = {}
+        self._open(settings.run_time)
+
+    def merge(
+        self, meter_readings: DataFrame | None = None, run_time: datetime | None = None, **loads: DataFrame
+    ) -> set[int]:
+        """Take in new rows of any of the `FEEDS`, and return the months, as YYYYMM, that were cleaned again.
+
+        The histories move on to `run_time`, or that of the settings, but never back. Merging the same rows twice is
+        harmless, and is how to finish a merge that stopped: tails and standing are committed after the histories,
+        so the repeat finds the same months out of date.
         """
+        if unknown := sorted(loads.keys() - FEEDS):
+            raise ValueError(f"Rows of {', '.join(unknown)} can't be merged; change the table itself")
+        given = {"meter_readings": meter_readings, **loads}
+        loads = {feed: conform(rows, feed) for feed, rows in given.items() if rows is not None}
+        settings = self._open(run_time or self._settings.run_time)
+        state, self.history.properties = self._state, self._state.properties(settings)
+
         with scratch_scope(self.spark):
-            new_pairs = materialize(self._pair(conform(readings, "meter_readings")), "pairs")
-            touched = self._pairs.merge(new_pairs, _current_pairs)
+            if not self.history.exists():
+                state.take_in({feed: self._tables[feed] for feed in (*WEATHER, *BIDS)}, settings)
+            readings, wind = state.take_in(loads, settings)
+            standing, moved, commits = Standing(state.candidates.read(), state.exclusions.read()), [], []
+            if loads.keys() & BIDS or self._standing_checked_for != self.history.properties:
+                standing, moved, commits = self._review(standing, settings)
+            metered = _months(readings).join(standing.candidates, "gen_id", "left_semi")
+            blown = join_dimension(_months(wind, *SOURCE), standing.candidates, SOURCE).select(*READING)
+            touched = materialize(reduce(DataFrame.union, moved, metered.union(blown)).distinct(), "months")
+
+            stale = self._clean(touched, standing)
+            side_by_side(self.spark, commits)
+            self._standing_checked_for = self.history.properties
+            return {month for (month,) in stale.select(month_number("datetime")).distinct().collect()}
+
+    def _open(self, run_time: datetime) -> Settings:
+        """Follow the histories to their current state, and return the settings to merge under."""
+        commit, settings = self.history.last_commit(), replace(self._settings, run_time=run_time)
+        folder = self.history.folder.path
+        if not commit.number:
+            return settings
+        if "state" not in commit.properties:
+            raise ValueError(f"{folder} was written by another kind of job; rebuild it as refreshable")
+        if commit.properties["kept_rows"] != _row_filters(settings):
+            raise ValueError(f"{folder} holds only rows {commit.properties['kept_rows']}; rebuild it")
+        if commit.properties["state"] != self._state.name:
+            self._state = RefreshState(self.history, commit.properties["state"])
+        return replace(settings, run_time=max(settings.run_time, datetime.fromisoformat(commit.properties["run_time"])))
+
+    def _review(self, stored: Standing, settings: Settings) -> tuple[Standing, list[DataFrame], list[partial]]:
+        """The standing as it is now, the months in which it differs from the stored one, and how to store it."""
+        state = self._state
+        bids = {feed: table.read() for feed, table in state.bids.items()}
+        current = Standing.of(Fleet(self._tables.replace(**bids), settings))
+        generators = _differing(stored.candidates, current.candidates).select("gen_id").distinct()
+        days = _differing(stored.exclusions, current.exclusions).select("gen_id", "day").distinct()
+        generators, days = side_by_side(self.spark, [partial(materialize, rows) for rows in (generators, days)])
+
+        moved = [_months(state.readings.read_keys(generators)), _months(days.toDF(*READING))]
+        candidates = current.candidates.join(generators, "gen_id", "left_semi")
+        exclusions = current.exclusions.join(days, days.columns, "left_semi")
+        commits = [
+            partial(state.candidates.replace_groups, candidates, generators),
+            partial(state.exclusions.replace_groups, exclusions, days, F.col("day")),
+        ]
+        return current, moved, commits
+
+    def _clean(self, touched: DataFrame, standing: Standing) -> DataFrame:
+        """Clean the touched months and those that this affects, and return them all."""
+        candidates = materialize(standing.candidates.join(touched, "gen_id", "left_semi"), "candidates")
+        pairs = materialize(self._pair(touched, candidates), "pairs")
+        old_tails = self._state.tails.read_keys(touched)
+        tails = materialize(_in_months(old_tails, touched, "left_anti").unionByName(_month_tails(pairs)), "tails")
+
+        heirs = _months(_inheritance(tails, candidates).subtract(_inheritance(old_tails, candidates)))
+        heirs = materialize(heirs.subtract(touched), "months")
+        if not heirs.isEmpty():
+            pairs = pairs.unionByName(self._pair(heirs, candidates))
+        stale = touched.union(heirs)
 
-            neighbours = in_buckets_of(touched, self._tails.last_commit().partitions) - touched
-            with self._tails.replacing(_month_tails(self._pairs.read(touched)), touched) as new_tails:
-                stale = touched | (self._affected(touched, neighbours, new_tails()) if neighbours else set())
-                self._clean(stale, neighbours - stale)
+        context = _in_months(tails, stale, "left_anti").withColumn("stale", F.lit(False))
+        exclusions = in_groups(standing.exclusions, stale.toDF("gen_id", "day"), "gen_id", month_number("day"))
+        verdicts = history.verdicts(pairs.withColumn("stale", F.lit(True)).unionByName(context), candidates, exclusions)
+        self.history.replace_groups(verdicts.where("kept AND stale"), stale)
+        self._state.tails.replace_groups(_in_months(tails, touched), touched)
         return stale
 
-    def _pair(self, readings: DataFrame) -> DataFrame:
-        """Pair the new readings with wind, from their own generators' sources and their earliest day on."""
-        tables, settings = self._fleet.tables, self._fleet.settings
-        senders = readings.select("gen_id").distinct()
-        candidates, earliest = side_by_side(
-            self.spark,
-            [
-                lambda: materialize(self._candidates.join(senders, "gen_id", "left_semi"), "candidates"),
-                lambda: metered_output(readings, settings).agg(F.min(day_of("datetime"))).first()[0],
-            ],
-        )
-        # An observation at 2400 belongs to the next day.
-        start = max(settings.history_start, (earliest or settings.run_time.date()) - timedelta(days=1))
-        forecasts = since(tables["forecasts"], "target_datetime", start)
-        wind = source_series(since(tables["observations"], "gdate", start), forecasts, settings)
-        return history.pair_with_wind(meter_series(readings, settings), candidates, wind)
-
-    def _affected(self, touched: set[str], neighbours: set[str], new_tails: DataFrame) -> set[str]:
-        before = self._inheritance(self._tails.read(touched | neighbours))
-        after = self._inheritance(self._tails.read(neighbours).unionByName(new_tails))
-        return self._tails.partitions_of(after.subtract(before))
-
-    def _inheritance(self, tails: DataFrame) -> DataFrame:
-        """What each month takes from the others: whether its source is chosen, and if so the reading before."""
-        chosen = history.chosen_mappings(tails, self._candidates).withColumn("chosen", F.lit(True))
-        before = F.lag(F.struct("gen_mw")).over(Window.partitionBy(*CANDIDATE).orderBy("datetime"))
-        return tails.join(chosen, list(CANDIDATE), "left").select(
-            *CANDIDATE, "datetime", "chosen", F.when(F.col("chosen"), before).alias("before")
-        )
-
-    def _clean(self, stale: set[str], neighbours: set[str]) -> None:
-        context = self._tails.read(neighbours).withColumn("stale", F.lit(False))
-        pairs = self._pairs.read(stale).withColumn("stale", F.lit(True)).unionByName(context).drop("seq")
-        verdicts = history.verdicts(pairs, self._candidates, self._excluded_days)
-        self.history.replace(verdicts.where("kept AND stale"), stale)
+    def _pair(self, months: DataFrame, candidates: DataFrame) -> DataFrame:
+        sources = materialize(_months(months.join(candidates, "gen_id"), "source_id"), "months")
+        reads = [partial(self._state.readings.read_groups, months), partial(self._state.wind.read_groups, sources)]
+        readings, wind = side_by_side(self.spark, reads)
+        return history.pair_with_wind(readings.drop("seq"), candidates, wind.drop("frcst_datetime", "seq"))
 
 
 def mark_refreshed(after: DataFrame, before: DataFrame) -> DataFrame:
@@ -111,10 +229,33 @@ def mark_refreshed(after: DataFrame, before: DataFrame) -> DataFrame:
     return compared.withColumn("refreshed", ~values.eqNullSafe(F.col("before"))).drop("before")
 
 
-def _current_pairs(pairs: DataFrame) -> DataFrame:
-    return keep_last(pairs, [*CANDIDATE, "datetime"], ["seq"])
+def _row_filters(settings: Settings) -> str:
+    return f"from {settings.history_start} and forecasts within {settings.forecast_horizon}"
+
+
+def _months(rows: DataFrame, *keys: str) -> DataFrame:
+    """Each generator, or other key, with the first day of each month in which it has rows."""
+    return rows.select(*keys or ["gen_id"], F.trunc(day_of("datetime"), "month").alias("datetime")).distinct()
+
+
+def _in_months(rows: DataFrame, months: DataFrame, how: str = "left_semi") -> DataFrame:
+    return in_groups(rows, months, "gen_id", month_number("datetime"), how)
+
+
+def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that only one of two tables without repeats has."""
+    return one.unionByName(other).groupBy(one.columns).count().where("count = 1")
 
 
 def _month_tails(pairs: DataFrame) -> DataFrame:
-    by_month = pairs.withColumn("month", month_number("datetime"))
-    return keep_last(by_month, [*CANDIDATE, "month"], ["datetime"]).drop("month")
+    dated = pairs.withColumn("month", month_number("datetime"))
+    return keep_last(dated, [*CANDIDATE, "month"], ["datetime"]).drop("month")
+
+
+def _inheritance(tails: DataFrame, candidates: DataFrame) -> DataFrame:
+    """What each month takes from the others: whether its source is chosen, and if so the reading before."""
+    chosen = history.chosen_mappings(tails, candidates).withColumn("chosen", F.lit(True))
+    before = F.lag(F.struct("gen_mw")).over(Window.partitionBy(*CANDIDATE).orderBy("datetime"))
+    return tails.join(chosen, list(CANDIDATE), "left").select(
+        *CANDIDATE, "datetime", "chosen", F.when(F.col("chosen"), before).alias("before")
+    )

@@ -12,12 +12,12 @@ from windsift.storage.scratch import materialize
 MAX_LOAD_FACTOR = 3.0
 
 
-def daily_performance(history: DataFrame) -> DataFrame:
+def daily_performance(history: DataFrame, max_load_factor: float = MAX_LOAD_FACTOR) -> DataFrame:
     """Each farm's `actual` mean load factor by day, and what the fleet's average farm makes of the same wind."""
     points = history.where(plausible_speed(F.col("ws"), below=CUT_OUT_SPEED) & (F.col("capacity") > 0)).select(
         "gen_id", "datetime", speed_bin(F.col("ws")).alias("ws_bin"), F.try_divide("gen_mw", "capacity").alias("actual")
     )
-    points = points.where(F.col("actual") <= MAX_LOAD_FACTOR)
+    points = points.where(F.col("actual") <= max_load_factor)
     fleet_curve = materialize(points.groupBy("ws_bin").agg(F.avg("actual").alias("expected")), "curve")
     return (
         join_dimension(points, fleet_curve, ["ws_bin"])
@@ -32,6 +32,7 @@ def change_points(
     min_shift: float = 0.15,
     min_score: float = 5.0,
     min_agreement: float = 0.75,
+    max_load_factor: float = MAX_LOAD_FACTOR,
 ) -> DataFrame:
     """The farms whose performance stepped to a new level and stayed there, with the first day of that level.
 
@@ -60,7 +61,7 @@ def change_points(
         "weight": F.col("n_rows") * expected * expected,
         "product": F.col("n_rows") * expected * actual,
     }
-    days = daily_performance(history).where(expected > 0).withColumn("weight", terms["weight"])
+    days = daily_performance(history, max_load_factor).where(expected > 0).withColumn("weight", terms["weight"])
     days = days.withColumns({f"{name}_before": F.sum(term).over(earlier) for name, term in terms.items()})
     days = days.withColumns(
         {f"{name}_after": F.sum(term).over(farm) - F.col(f"{name}_before") for name, term in terms.items()}

@@ -4,10 +4,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windsift.models import change_points, clusters, curtailment_risk, fleet_output, power_curves, wind
+from windsift.models import change_points, clusters, curtailment_risk, day_ahead, fleet_output, power_curves, wind
 from windsift.plans.fleet import Fleet
 from windsift.settings import APRIL_2011, Settings
 from windsift.sources.tables import Input
+from windsift.storage.scratch import scratch_path
 
 # Backtests score this stretch before the run time, and train on everything earlier.
 HELD_OUT = timedelta(days=5)
@@ -30,7 +31,7 @@ def logistic_power_curve(spark: SparkSession, source: Input, settings: Settings
 
 def clipped_power_curve(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each farm's power curve after discarding every wind bin's outliers."""
-    return power_curves.clipped_curves(Fleet.open(spark, source, settings).stored_history)
+    return power_curves.clipped_curves(Fleet.open(spark, source, settings).history)
 
 
 def power_curve_clusters(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
@@ -62,3 +63,8 @@ def fleet_output_model(spark: SparkSession, source: Input, settings: Settings =
 def curtailment_classifier(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """The chance of being bid down in each of the last days' half-hours, learnt from the earlier ones."""
     return curtailment_risk.backtest(Fleet.open(spark, source, settings), settings.run_time - HELD_OUT)
+
+
+def day_ahead_backtest(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """Each clean reading beside what would have been forecast for it at noon the day before."""
+    return day_ahead.backtest(Fleet.open(spark, source, settings), scratch_path(spark, "backtest")).predictions.read()

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from windsift.operators.joins import join_dimension
 from windsift.storage.scratch import materialize
 
+# Both sides of each join are as large as the graph, so few copies are affordable; adaptive execution does the rest.
+_SALTS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of a graph that has a lesser node in its component, the least such node as `root`.
@@ -32,13 +35,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    joined = join_dimension(links, onward, ["root"], "left", spread=["node"])
+    joined = join_dimension(links, onward, ["root"], "left", spread=["node"], salts=_SALTS)
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lesser neighbours to the least of them."""
-    joined = join_dimension(links, _least_neighbours(links), ["node"], spread=["root"])
+    joined = join_dimension(links, _least_neighbours(links), ["node"], spread=["root"], salts=_SALTS)
     handed = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return _links(joined, handed, F.col("least"))
 

@@ -1,14 +1,19 @@
 """Joins of fact tables to dimensions and to each other."""
 
 from collections.abc import Sequence
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-SALTS = 16
 MAX_COPIES = 16
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session starts a shuffle with."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a table's size. It is close for scans and far too high after joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -27,13 +32,15 @@ def join_dimension(
     how: str = "inner",
     spread: Sequence[str] = ("datetime",),
     where: Column | None = None,
+    salts: int | None = None,
 ) -> DataFrame:
     """Join facts to a smaller table on keys of which one may hold most of the facts.
 
     A dimension within the broadcast threshold is left to Spark, which then doesn't move the facts.
-    A larger one is salted: each key's facts are dealt over `SALTS` shuffle keys by a hash of the `spread`
-    columns. No later step can reuse that partitioning, so adaptive execution is also free to cut the
-    pieces that are still too large, which it won't do to a join whose partitioning is needed downstream.
+    A larger one is salted: each key's facts are dealt over `salts` shuffle keys by a hash of the `spread`
+    columns. By default they grow with the root of the shuffle partitions, which weighs the size of a hot key's
+    pieces against the copies of the dimension. No later step can reuse that partitioning, so adaptive execution
+    is also free to cut the pieces that are still too large, which it won't do otherwise.
 
     `how` is "inner", "left", "left_semi" or "left_anti". `where` is a further condition on a match.
     """
@@ -41,15 +48,17 @@ def join_dimension(
         raise ValueError(f"A {how} join would repeat unmatched dimension rows")
     if fits_broadcast(dimension):
         return _join(facts, dimension, on, how, where)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(SALTS)))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salts = salts or 2 * isqrt(shuffle_partitions(facts.sparkSession))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(salts)))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
 
 
 def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
     """Drop early the facts that a later inner join to `dimension` would drop, if that takes no shuffle.
 
-    Spark moves such a semi-join below aggregations and unions, down to the scans.
+    Spark moves such a semi-join below aggregations and unions, down to the scans. Whether it happens depends
+    on sizes, so never store the result.
     """
     return _join(facts, dimension, on, "left_semi", where) if fits_broadcast(dimension) else facts
 

@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windsift.operators.filters import filter_keys
 from windsift.plans import history, metering, roster, settlement, wind
@@ -104,6 +105,16 @@ class Fleet:
         self._prepare("candidates", "meter_series", "source_series", "excluded_days")
         return history.verdicts(self.pairs, self.candidates, self.excluded_days)
 
+    @cached_property
+    def stage_counts(self) -> DataFrame:
+        """How many of each generator's pairs survive each cleaning stage. `verdicts` isn't computed just for this."""
+        if "verdicts" in vars(self):
+            return history.count_stages(self.verdicts, ["gen_id"], F.lit(1))
+        self._prepare("candidates", "meter_series", "source_series", "excluded_days")
+        readings = self.meter_series.drop("seq")
+        pairs = history.pair_with_wind(readings, self.candidates, self.source_series, carry=["capacity"])
+        return history.stage_counts(pairs, self.candidates, self.excluded_days)
+
     @cached_property
     def history(self) -> DataFrame:
         """The clean histories."""

@@ -4,7 +4,9 @@ A pair belongs to a generator and a wind source. The rest of a mapping's columns
 a source has been chosen, which keeps the rows narrow through the shuffles.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsift.functions.times import day_of
@@ -27,14 +29,19 @@ def candidate_mappings(mappings: DataFrame) -> DataFrame:
 
 
 def pair_with_wind(
-    meter_series: DataFrame, candidates: DataFrame, sources: DataFrame, max_copies: int = MAX_COPIES
+    meter_series: DataFrame,
+    candidates: DataFrame,
+    sources: DataFrame,
+    max_copies: int = MAX_COPIES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each reading with the wind `ws` at the same instant, once for each candidate source that has some.
 
     A reading travels to each source of its generator, so a station that serves a third of the fleet is never
     copied. For a generator with more than `max_copies` sources the wind travels to the readings instead.
+    The pairs also get the candidates' columns that `carry` names.
     """
-    routes, may_pair = candidates.select(*CANDIDATE), may_have_wind_at(F.col("datetime"))
+    routes, may_pair = candidates.select(*CANDIDATE, *carry), may_have_wind_at(F.col("datetime"))
     wind = prune(sources, routes, SOURCE)
 
     def readings_to_wind(routes: DataFrame) -> DataFrame:
@@ -64,18 +71,22 @@ def aligned_series(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     return aligned.select(*READING, "ws", "gen_mw", "capacity", *MAPPING)
 
 
-def _mark_moving(dated_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The aligned series with `moving`: the row is the first, is at capacity, or differs from the row before.
+def _moves(first: Column, output: Column, before: Column) -> Column:
+    """Whether a row is the first, is at capacity, or differs from the row before.
 
     Output may rest at full capacity for hours, but anywhere else an exact repeat means a stuck meter.
     Nothing is known to differ from a null, so a null and the row after it don't count as changes.
     """
+    return F.coalesce(first | (output == F.col("capacity")) | (output != before), F.lit(False))
+
+
+def _mark_moving(dated_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The aligned series with `moving`."""
     linked = materialize(link_within_days(dated_pairs, CANDIDATE, "datetime", ["gen_mw"]), "pairs")
     chosen = chosen_mappings(linked.where("opens_day"), candidates)
-    moving = F.expr("is_first OR gen_mw = capacity OR gen_mw <> gen_mw_before")
     return (
         join_dimension(link_across_days(linked, CANDIDATE, "datetime", ["gen_mw"]), chosen, CANDIDATE)
-        .withColumn("moving", F.coalesce(moving, F.lit(False)))
+        .withColumn("moving", _moves(F.col("is_first"), F.col("gen_mw"), F.col("gen_mw_before")))
         .drop("gen_mw_before")
     )
 
@@ -93,3 +104,52 @@ def verdicts(pairs: DataFrame, candidates: DataFrame, excluded_days: DataFrame)
     """
     kept = F.expr("moving AND NOT curtailed AND NOT constrained")
     return _mark_moving(mark_excluded(pairs, excluded_days), candidates).withColumn("kept", kept)
+
+
+def count_stages(judged: DataFrame, keys: Sequence[str], rows: Column) -> DataFrame:
+    """How many of the aligned rows each cleaning stage leaves, where a row of `judged` stands for `rows` of them."""
+    survivors = {
+        "n_aligned": "true",
+        "n_moving": "moving",
+        "n_uncurtailed": "moving AND NOT curtailed",
+        "n_clean": "moving AND NOT curtailed AND NOT constrained",
+    }
+    counts = [F.sum(F.when(F.expr(test), rows).otherwise(0)).alias(name) for name, test in survivors.items()]
+    return judged.groupBy(*keys).agg(*counts)
+
+
+def stage_counts(pairs: DataFrame, candidates: DataFrame, excluded_days: DataFrame) -> DataFrame:
+    """`count_stages` of each generator's `verdicts`, from pairs that carry `capacity`, in one pass that stores nothing.
+
+    Within a candidate's day, rows with the same verdict collapse at once. Only the day's first row has to wait for
+    the day before, and the mapping is chosen last, among finished counts.
+    """
+    marked = mark_excluded(pairs, excluded_days).withColumn("date", F.col("day"))
+    linked = link_within_days(marked, CANDIDATE, "datetime", ["gen_mw"])
+    at_edge = F.col("opens_day") | F.col("closes_day")
+    kinds = linked.groupBy(
+        *CANDIDATE,
+        *("capacity", "date", "opens_day", "closes_day", "curtailed", "constrained"),
+        F.when(at_edge, F.col("gen_mw")).alias("gen_mw"),
+        _moves(F.lit(False), F.col("gen_mw"), F.col("gen_mw_before")).alias("moving"),
+    ).count()
+
+    in_order = Window.partitionBy(*CANDIDATE).orderBy("date", F.desc("opens_day"), "closes_day")
+    opener_moves = _moves(F.row_number().over(in_order) == 1, F.col("gen_mw"), F.lag("gen_mw").over(in_order))
+    judged = kinds.withColumn("moving", F.when(F.col("opens_day"), opener_moves).otherwise(F.col("moving")))
+    counts = count_stages(judged, CANDIDATE, F.col("count"))
+    rivals = counts.join(candidates.select(*CANDIDATE, *MAPPING), list(CANDIDATE))
+    return keep_greatest(rivals, ["gen_id"], MAPPING).drop(*SOURCE, *MAPPING)
+
+
+def compare(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each row of either of two histories with its `change`: added, removed, changed or kept.
+
+    The values are those of `after`, where it has the row.
+    """
+    values = F.struct("ws", "gen_mw", "capacity")
+    old, new = before.select(*READING, values.alias("old")), after.select(*READING, values.alias("new"))
+    same = F.equal_null("old.ws", "new.ws") & F.equal_null("old.gen_mw", "new.gen_mw")
+    change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").when(same, "kept").otherwise("changed")
+    both = old.join(new, list(READING), "full").withColumns({"change": change, "new": F.coalesce("new", "old")})
+    return both.select(*READING, "change", "new.*")

@@ -14,15 +14,6 @@ from windsift.plans.wind import route_source
 from windsift.storage.scratch import materialize
 
 
-def _stage_counts(fleet: Fleet) -> DataFrame:
-    return fleet.verdicts.groupBy("gen_id").agg(
-        F.count("*").alias("n_aligned"),
-        F.count_if("moving").alias("n_moving"),
-        F.count_if(F.col("moving") & ~F.col("curtailed")).alias("n_uncurtailed"),
-        F.count_if("kept").alias("n_clean"),
-    )
-
-
 def _located(fleet: Fleet) -> DataFrame:
     return fleet.candidates.select("gen_id").distinct().withColumn("located", F.lit(True))
 
@@ -38,7 +29,7 @@ def run_report(fleet: Fleet) -> DataFrame:
     )
     return (
         fleet.active_generators.join(_located(fleet), "gen_id", "left")
-        .join(_stage_counts(fleet), "gen_id", "left")
+        .join(fleet.stage_counts, "gen_id", "left")
         .select("gen_id", status.alias("status"), F.zeroifnull("n_clean").alias("n_rows"))
     )
 
@@ -59,7 +50,7 @@ def cleaning_funnel(fleet: Fleet) -> DataFrame:
         )
     )
     active = fleet.open_generators.select("gen_id").join(metered, "gen_id")
-    return active.join(_stage_counts(fleet), "gen_id", "left").fillna(0)
+    return active.join(fleet.stage_counts, "gen_id", "left").fillna(0)
 
 
 def removed_readings(fleet: Fleet) -> DataFrame:

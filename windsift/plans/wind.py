@@ -69,17 +69,26 @@ def forecast_series(forecasts: DataFrame, settings: Settings) -> DataFrame:
     return best_forecasts(short_range_forecasts(forecasts, settings))
 
 
+def source_versions(observations: DataFrame, forecasts: DataFrame, settings: Settings) -> DataFrame:
+    """Every usable observation and short-range forecast, as one table of `ws` by source and time."""
+    observed = dated_wind(observations, settings).withColumnRenamed("stnum", "source_id")
+    forecast = short_range_forecasts(forecasts, settings).withColumnRenamed("loc_id", "source_id")
+    return observed.withColumn("observed", F.lit(True)).unionByName(
+        forecast.withColumn("observed", F.lit(False)), allowMissingColumns=True
+    )
+
+
+def current_wind(versions: DataFrame) -> DataFrame:
+    """One of `source_versions` for each source and time: the newest issue, as last loaded."""
+    return keep_last(versions, ["datetime", *SOURCE], ["frcst_datetime", "seq"])
+
+
 def source_series(observations: DataFrame, forecasts: DataFrame, settings: Settings) -> DataFrame:
     """`station_series` and `forecast_series` as one table of `ws` by source and time.
 
     Resolving versions after the union leaves the rows partitioned by the keys they are joined on.
     """
-    observed = dated_wind(observations, settings).withColumnRenamed("stnum", "source_id")
-    forecast = short_range_forecasts(forecasts, settings).withColumnRenamed("loc_id", "source_id")
-    versions = observed.withColumn("observed", F.lit(True)).unionByName(
-        forecast.withColumn("observed", F.lit(False)), allowMissingColumns=True
-    )
-    return keep_last(versions, ["datetime", *SOURCE], ["frcst_datetime", "seq"]).drop("frcst_datetime", "seq")
+    return current_wind(source_versions(observations, forecasts, settings)).drop("frcst_datetime", "seq")
 
 
 def may_have_wind_at(time: Column) -> Column:

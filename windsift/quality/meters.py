@@ -57,7 +57,8 @@ def heavy_feeds(readings: DataFrame, min_share: float = 0.004) -> DataFrame:
     Counting is exact. Each task sends one count for each generator it saw, so a sketch would save little.
     """
     counts = readings.where(F.isnotnull("gen_id")).groupBy("gen_id").agg(F.count("*").alias("n_rows"))
-    totalled = counts.withColumn("total_rows", readings.agg(F.count("gen_id")).scalar())
+    counts = materialize(counts, "counts")
+    totalled = counts.withColumn("total_rows", counts.agg(F.sum("n_rows")).scalar())
     return totalled.where(F.col("n_rows") / F.col("total_rows") >= min_share)
 
 

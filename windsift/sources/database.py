@@ -1,13 +1,17 @@
 """Source tables in SQL databases, read over JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from decimal import Decimal
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from windsift.sources.schemas import column_types
 
-# The number or date column by which each table is cut into ranges that tasks read at the same time.
+# The column by which each table is cut into ranges that tasks read at the same time.
 SPLIT_COLUMNS = {
     "generators": "gen_id",
     "generator_locations": "gen_id",
@@ -17,8 +21,10 @@ SPLIT_COLUMNS = {
     "observations": "seq",
     "forecasts": "seq",
     "meter_readings": "seq",
+    "units": "bmu_id",
     "acceptances": "sett_date",
     "constraint_bids": "sett_date",
+    "settlement_calendar": "sett_date",
 }
 
 
@@ -26,12 +32,16 @@ SPLIT_COLUMNS = {
 class DatabaseSource:
     """A SQL database.
 
+    Filters on whole numbers and dates are sent to it. Those on text and times stay in Spark, because a database may
+    ignore case or trailing blanks, and JDBC converts times through the machine's zone.
+
     Attributes:
         url: the JDBC URL.
         options: further options of Spark's JDBC reader, such as `user` and `password`.
         relations: for a table stored under another name, that name or a bracketed, aliased subquery.
         connections: how many tasks may read one table at the same time.
-        split_columns: changes to `SPLIT_COLUMNS`, such as an indexed column, or a numeric key for `units`.
+        split_columns: changes to `SPLIT_COLUMNS`, such as an indexed column; an empty name reads with one task.
+        add_seconds: how the database adds `{seconds}` to a `{time}`, if its driver lacks this JDBC function.
     """
 
     url: str = field(repr=False)
@@ -39,18 +49,27 @@ class DatabaseSource:
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     split_columns: Mapping[str, str] = field(default_factory=dict)
+    add_seconds: str = "{{fn TIMESTAMPADD(SQL_TSI_SECOND, {seconds}, {time})}}"
 
     def query(self, spark: SparkSession, sql: str, split_column: str | None = None) -> DataFrame:
-        """The result of `sql`, run by the database. Name a number or date `split_column` if it is large."""
+        """The result of `sql`, run by the database. Name a `split_column` if it is large."""
         return self._load(spark, f"({sql}) result_rows", split_column)
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        split_column = self.split_columns.get(table, SPLIT_COLUMNS.get(table))
-        return self._load(spark, self.relations.get(table, table), split_column, column_types(table))
+    def read(self, spark: SparkSession, table: str, conditions: Sequence[str] = ()) -> DataFrame:
+        """A table, or only the rows of which the database finds all the SQL `conditions` true."""
+        split_column = self.split_columns.get(table, SPLIT_COLUMNS[table])
+        return self._load(spark, self.relation(table), split_column, column_types(table), conditions)
+
+    def relation(self, table: str) -> str:
+        """What to write after FROM to get a table."""
+        return self.relations.get(table, table)
+
+    def stored_types(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """The Spark types that a table's columns have in the database, by their names in lower case."""
+        return {name.lower(): kind for name, kind in self._reader(spark).jdbc(self.url, self.relation(table)).dtypes}
 
-    def _reader(self, spark: SparkSession, relation: str) -> DataFrameReader:
-        options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": relation}
-        return spark.read.format("jdbc").options(**options)
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.options(**{"fetchsize": "10000", **self.options})
 
     def _load(
         self,
@@ -58,11 +77,9 @@ class DatabaseSource:
         relation: str,
         split_column: str | None,
         declared: Mapping[str, str] | None = None,
+        conditions: Sequence[str] = (),
     ) -> DataFrame:
-        reader = self._reader(spark, relation)
-        stored = dict(reader.load().dtypes)
-
-        # JDBC converts timestamps through the machine's zone, so they travel as text.
+        reader, stored = self._reader(spark), dict(self._reader(spark).jdbc(self.url, relation).dtypes)
         times = [name for name, kind in stored.items() if kind.startswith("timestamp")]
         numbers = {
             name: declared[name.lower()]
@@ -72,22 +89,49 @@ class DatabaseSource:
         if fetched := dict.fromkeys(times, "string") | numbers:
             reader.option("customSchema", ", ".join(f"`{name}` {kind}" for name, kind in fetched.items()))
 
-        # Databases may ignore case or trailing blanks when comparing text, so Spark does those filters.
-        if times or "string" in stored.values():
-            reader.option("pushDownPredicate", "false")
+        ranges = ["1 = 1"]
         if split_column and self.connections > 1:
-            reader.options(**self._ranges(spark, relation, split_column))
-        rows = reader.load()
-        return rows.withColumns({name: rows[name].cast("timestamp_ntz") for name in times})
+            kind = {name.lower(): kind for name, kind in stored.items()}[split_column.lower()]
+            ranges = self._ranges(spark, relation, split_column, kind) or ranges
+        parts = [" AND ".join(f"({condition})" for condition in (part, *conditions)) for part in ranges]
+        rows = reader.jdbc(self.url, relation, predicates=parts)
+
+        # Spark sends only filters on bare columns, so passing one through a function keeps its filters here.
+        texts = {name: F.concat(rows[name], F.lit("")) for name, kind in rows.dtypes if kind == "string"}
+        return rows.withColumns(texts | {name: texts[name].cast("timestamp_ntz") for name in times})
 
-    def _ranges(self, spark: SparkSession, relation: str, column: str) -> dict[str, str]:
+    def _ranges(self, spark: SparkSession, relation: str, column: str, kind: str) -> list[str]:
+        """Conditions of which every row meets exactly one, however the database orders the cuts between them."""
         bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds"
-        low, high = self._reader(spark, bounds).load().selectExpr("string(low)", "string(high)").first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": low.split(".")[0],
-            "upperBound": high.split(".")[0],
-            "numPartitions": str(self.connections),
-        }
+        low, high = self._reader(spark).jdbc(self.url, bounds).selectExpr("string(low)", "string(high)").first()
+        if low == high:
+            return []
+        cuts = [literal(cut, kind) for cut in dict.fromkeys(_cuts(low, high, kind, self.connections))]
+        passed = [f"{column} >= {cut}" for cut in cuts]
+        ranges = [" AND ".join([*passed[:number], f"{column} < {cut}"]) for number, cut in enumerate(cuts)]
+        return [f"{ranges[0]} OR {column} IS NULL", *ranges[1:], " AND ".join(passed)]
+
+
+def literal(value: int | str | date, kind: str) -> str:
+    """SQL for a number, text or day, to compare with a column of the given Spark type."""
+    if kind == "date":
+        return f"{{d '{value}'}}"
+    if kind.startswith("timestamp"):
+        return f"{{ts '{value} 00:00:00'}}"
+    return "'{}'".format(str(value).replace("'", "''")) if kind == "string" else str(value)
+
+
+def _cuts(low: str, high: str, kind: str, parts: int) -> list[int | str | date]:
+    """Evenly spaced values between two bounds, which are given as text."""
+
+    def between(first: int, last: int) -> list[int]:
+        return [first + 1 + (last - first) * part // parts for part in range(1, parts)]
+
+    if kind == "string":
+        stem = commonprefix([low, high]).partition("\\")[0]
+        first, last = (min(ord(text[len(stem) :][:1] or "0"), ord("z")) for text in (low, high))
+        return [stem + chr(code) for code in between(first, last) if chr(code).isalnum()] or [f"{stem}M"]
+    if kind == "date" or kind.startswith("timestamp"):
+        days = (date.fromisoformat(text[:10]).toordinal() for text in (low, high))
+        return [date.fromordinal(day) for day in between(*days)]
+    return between(int(Decimal(low)), int(Decimal(high)))

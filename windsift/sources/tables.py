@@ -64,6 +64,10 @@ class Tables:
             self._opened[table] = conform(self._read(table), table)
         return self._opened[table]
 
+    def origin(self, table: str) -> Source | DataFrame | None:
+        """Where a table comes from, if that was given."""
+        return self._origins.get(table)
+
     def check(self) -> Self:
         """Open every table now, so that a missing table or column fails a job before it writes."""
         side_by_side(self.spark, [partial(self.__getitem__, t) for t in SCHEMAS if t not in self._opened])

@@ -11,6 +11,9 @@ from pathlib import Path
 
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
+# Statements that are another one, with some of the statements that it reads exchanged.
+_VARIANTS = {"repaired_history": ("clean_history", {"farms": "repaired_farms", "readings": "repaired_readings"})}
+
 
 @cache
 def _files() -> dict[str, str]:
@@ -26,14 +29,19 @@ def expand(select: str, overrides: Mapping[str, str] | None = None) -> str:
     """Make `select` self-contained by putting the statements that it reads in front of it.
 
     `overrides` replaces or adds statements by name, for example `run` to change the run time.
+    One that starts with its own WITH is self-contained already.
     """
     statements = _files() | dict(overrides or {})
     needed: dict[str, str] = {}
 
     def require(text: str) -> None:
         for name in _RELATION.findall(text):
-            if name in statements and name not in needed:
-                require(statements[name])
+            if name in _VARIANTS:
+                base, exchanged = _VARIANTS[name]
+                needed[name] = spec(base, {old: spec(new) for old, new in exchanged.items()})
+            elif name in statements and name not in needed:
+                if not statements[name].startswith("WITH"):
+                    require(statements[name])
                 needed[name] = statements[name]
 
     require(select)

@@ -1,19 +1,37 @@
 """Plain Parquet with a folder for each key, for tools that fit one farm at a time and don't use this library."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from windsift.storage.folder import Folder
+from windsift.storage.folder import Folder, OwnFolder
 
 
-def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str]) -> None:
-    """Write the new folder `path`, with each key's rows in `<key>=<value>`, in `order` from file to file.
+def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str], replace: bool = False) -> None:
+    """Fill the folder `path` with each key's rows in `<key>=<value>`, in `order` from file to file.
+
+    The rows are written beside the folder and take its place once complete, so a stopped run can simply be repeated.
+    With `replace`, an earlier export there is first archived whole in `<path>.archive`, under the time it was replaced.
+    No key of it lingers, and nothing is deleted. A folder that holds anything but such an export is refused.
 
     Tasks take ranges of key and `order`, so a short series is one file and a long one is written by many tasks.
     """
-    rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order).write.partitionBy(key).parquet(path)
+    target = Folder(rows.sparkSession, path)
+    present = target.names()
+    if present and not replace:
+        raise FileExistsError(f"{path} isn't empty; ask for it to be replaced")
+    if foreign := [name for name in present if not name.startswith((f"{key}=", "_SUCCESS"))]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an export by {key}")
+
+    archive = f"{target.path}.archive"
+    draft = OwnFolder(rows.sparkSession, archive, "draft-")
+    ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    ordered.write.partitionBy(key).parquet(draft.path)
+    if target.has("."):
+        target.move_to(f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    draft.move_to(target.path)
 
 
 def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -48,11 +49,11 @@ class Folder:
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file in one step. Fails if the new name is taken."""
-        source, target = (self._hadoop_path(self._location, relative) for relative in (name, new_name))
-        if not self._fs.exists(target.getParent()):
-            self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(source, target):
-            raise FileExistsError(f"{self.path}/{new_name} was written by another run")
+        self._rename(*(self._hadoop_path(self._location, relative) for relative in (name, new_name)))
+
+    def move_to(self, path: str) -> None:
+        """Give the whole folder another path on the same file system. Fails if that is taken."""
+        self._rename(self._location, self._fs.makeQualified(self._hadoop_path(path)))
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, as `publish_bytes` does."""
@@ -68,6 +69,12 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{target} was written by another run")
+
 
 class OwnFolder(Folder):
     """A folder with a new, unique `name` below `parent`. No other kind of folder can be removed."""

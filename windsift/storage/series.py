@@ -1,42 +1,22 @@
 """Stores of time series in which each key's series can be read or replaced alone."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsift.functions.times import month_number
-from windsift.operators.joins import join_dimension
-from windsift.storage.table import StoredTable
+from windsift.storage.bucketed import BucketedTable, by_month
+from windsift.storage.table import Layout
 
 HISTORY = "datetime timestamp_ntz, ws double, gen_mw double, gen_id bigint, capacity double"
 METERING = "gen_id bigint, datetime timestamp_ntz, gen_mw double, seq bigint"
 
-MAX_DEFAULT_BUCKETS = 1024
-
-
-class BucketedTable(StoredTable):
-    """A table filed by a hash bucket of its key and by month, so that a change to few keys touches few files.
-
-    `buckets` is fixed by the first write. It defaults to the cluster's number of cores.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, time: str = "datetime", buckets: int | None = None
-    ) -> None:
-        super().__init__(spark, path, schema)
-        buckets = buckets or min(spark.sparkContext.defaultParallelism, MAX_DEFAULT_BUCKETS)
-        self.properties = self.last_commit().properties or {"buckets": buckets}
-        self.key, self.buckets = key, self.properties["buckets"]
-        self.partition_by = {"bucket": F.pmod(F.xxhash64(key), F.lit(self.buckets)), "month": month_number(time)}
-
 
 class SeriesStore(BucketedTable):
-    """Bucketed series that are sorted by key and time inside each partition.
+    """Series by bucket and month, sorted by key and `order`, whose first column is the time, inside each partition.
 
     A folder for each key would mean millions of tiny files for a large fleet. With buckets, reading one
-    key opens one bucket's folders, and the sort lets Parquet statistics skip the other keys' pages.
-    Files are cut by range, so a key with many rows is written by many tasks.
+    key opens one folder a month, and the sort lets Parquet statistics skip the other keys' pages.
     """
 
     def __init__(
@@ -46,39 +26,28 @@ class SeriesStore(BucketedTable):
         schema: str,
         key: str,
         order: Sequence[str] = ("datetime",),
-        buckets: int | None = None,
+        buckets: int = 1,
     ) -> None:
-        super().__init__(spark, path, schema, key, order[0], buckets)
-        self.order, self.order_by = list(order), [key, *order]
+        super().__init__(spark, path, schema, key, by_month(order[0]), buckets)
+        self.order = list(order)
 
     def read_one(self, key: int | str) -> DataFrame:
         """One key's series in time order."""
         partitions = self._partitions_holding(self.spark.range(1).select(F.lit(key).alias(self.key)))
         return self.read(partitions).where(F.col(self.key) == key).orderBy(*self.order)
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame) -> None:
-        """Make `rows` the series of `keys`. A key without rows is left with none; others stay as stored."""
-        partitions = self._partitions_holding(keys)
-        others = join_dimension(self.read(partitions), keys, [self.key], "left_anti", spread=self.order)
-        self.replace(others.unionByName(rows), partitions)
-
-    def _partitions_holding(self, keys: DataFrame) -> set[str]:
-        typed = keys.select(F.col(self.key).cast(self.schema[self.key].dataType))
-        buckets = {f"bucket={row[0]}" for row in typed.select(self.partition_by["bucket"]).distinct().collect()}
-        return in_buckets_of(buckets, self.last_commit().partitions)
-
-
-def in_buckets_of(chosen: Iterable[str], partitions: Iterable[str]) -> set[str]:
-    """Those of a bucketed table's `partitions` that share a bucket with any of the `chosen` ones."""
-    buckets = {name.split("/")[0] for name in chosen}
-    return {name for name in partitions if name.split("/")[0] in buckets}
+    def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """With one row a second at most, a key's month is bounded. Versions aren't, so they are cut by range."""
+        order = [*self._levels(layout), self.key, *self.order]
+        dealt = super()._arrange(rows, layout) if len(self.order) == 1 else rows.repartitionByRange(*order)
+        return dealt.sortWithinPartitions(*order)
 
 
-def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> SeriesStore:
+def history_store(spark: SparkSession, path: str, buckets: int = 1) -> SeriesStore:
     """The clean histories, by generator."""
     return SeriesStore(spark, path, HISTORY, "gen_id", buckets=buckets)
 
 
-def metering_store(spark: SparkSession, path: str, buckets: int | None = None) -> SeriesStore:
+def metering_store(spark: SparkSession, path: str, buckets: int = 1) -> SeriesStore:
     """Every version of every meter reading, by generator."""
     return SeriesStore(spark, path, METERING, "gen_id", ("datetime", "seq"), buckets)

@@ -13,26 +13,24 @@ What other runs wrote is never deleted; `StoredTable.superseded` lists it for a
 import json
 import logging
 import time
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from windsift.functions.times import month_number
-from windsift.operators.joins import align_series, prune
+from windsift.operators.joins import align_series
 from windsift.storage.folder import Folder, OwnFolder
 
 Audit = Callable[[DataFrame], None]
+# What a table needs to know, besides a row, to find the row's partition.
+Layout = dict[str, list[int]]
 
 # How long a reader may go on using a state of a table after it was replaced.
 READER_GRACE = timedelta(hours=6)
-# Up to this many partitions, a file from every task in each is cheaper than a shuffle to gather them.
-FEW_PARTITIONS = 4
 # How many appends a partition may consist of before it is rewritten as one.
 MAX_PIECES = 64
 
@@ -45,8 +43,9 @@ class Commit:
 
     number: int = 0
     partitions: dict[str, list[str]] = field(default_factory=dict)
-    properties: dict[str, int] = field(default_factory=dict)
+    properties: dict[str, int | str] = field(default_factory=dict)
     schema: str = ""
+    layout: Layout = field(default_factory=dict)
 
     @classmethod
     def last_in(cls, folder: Folder) -> Self:
@@ -60,28 +59,29 @@ class Commit:
         return {write for writes in self.partitions.values() for write in writes}
 
 
+class Reach(NamedTuple):
+    """The partitions that a change touches, those among them that it must refile, and the layout after it."""
+
+    touched: set[str]
+    refiled: set[str]
+    layout: Layout
+
+
 class StoredTable:
     """A table with a declared schema, for one writer at a time and any number of readers.
 
-    `partition_by` maps folder names to non-null integer expressions with a bounded number of values.
-    A partition is known by its relative path, such as `month=201103`. With `order_by`, each partition's
-    files follow one another in that order.
+    `partition_by` maps folder names to non-null integer expressions with few values. A partition is known by its
+    relative path, such as `month=201103`. Every commit of this writer records its `properties`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Mapping[str, Column] | None = None,
-        order_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, partition_by: Mapping[str, Column] | None = None
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = dict(partition_by or {})
-        self.order_by = list(order_by)
-        self.properties: dict[str, int] = {}
+        self.properties: dict[str, int | str] = {}
         self._last_live: dict[OwnFolder, float] = {}
 
     def last_commit(self) -> Commit:
@@ -99,63 +99,83 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to."""
-        values = rows.select([value.alias(name) for name, value in self.partition_by.items()]).distinct()
-        return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in values.collect()}
+        levels = self._levels(self.last_commit().layout)
+        values = rows.select([value.alias(name) for name, value in levels.items()]).distinct()
+        return {"/".join(f"{name}={row[name]}" for name in levels) for row in values.collect()}
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, audit: Audit | None = None) -> None:
         """Replace the whole table, or only the named partitions, with `rows`.
 
         `audit` sees the written rows before any reader does. If it raises, the table stays as it was.
         """
-        with self.replacing(rows, partitions) as read_written:
-            if audit:
-                audit(read_written())
-
-    @contextmanager
-    def replacing(
-        self, rows: DataFrame, partitions: Collection[str] | None = None
-    ) -> Iterator[Callable[[], DataFrame]]:
-        """Like `replace`, but the rows go live only when the block ends. It gets a function that reads them."""
         before = self.last_commit()
-        written = self._write(rows, partitions)
-        kept = {} if partitions is None else {p: w for p, w in before.partitions.items() if p not in partitions}
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"Rows fall in stored partitions that aren't being replaced: {strays}")
-        yield lambda: self._scan(written)
-        self._commit(before, kept | written)
+        self._swap(before, rows, partitions, self._layout_for(rows) if partitions is None else before.layout, audit)
 
     def merge(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> set[str]:
         """Fold `rows` in, rewriting only the partitions they touch, and return those partitions.
 
         `resolve` reduces stored and new rows together to the rows to keep. `rows` is read twice.
         """
-        touched = self.partitions_of(rows)
-        if touched or not self.exists():
-            self.replace(resolve(self.read(touched).unionByName(rows.select(self.schema.names))), touched)
+        before = self.last_commit()
+        touched, _, layout = self._reach(before, rows)
+        if touched or not before.number:
+            self._swap(before, resolve(self.read(touched).unionByName(rows.select(self.schema.names))), touched, layout)
         return touched
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        """Append one row for each value of `keys` that isn't stored yet, and return the partitions of `rows`.
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append one row for each value of the numeric `keys` that isn't stored yet.
 
-        Keys must not be null, and rows that share them must be copies. `rows` is read up to three times.
+        Keys must not be null, and rows that share them must be copies. `rows` is read three times. The search for
+        stored copies covers only the touched partitions, and there only the row groups within the range of the keys.
         Stored rows stay where they are, until a partition has `MAX_PIECES` writes and is gathered into one.
         """
-        before, touched = self.last_commit(), self.partitions_of(rows)
-        stored = prune(self.read(touched).select(*keys), rows.select(*keys), keys)
+        before = self.last_commit()
+        touched, refiled, layout = self._reach(before, rows)
+        stored = self.read(touched).select(*keys)
+        for key, (low, high) in zip(keys, rows.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()):
+            stored = stored.where(F.col(key).between(low, high))
         new = align_series(rows.select(self.schema.names).dropDuplicates(list(keys)), stored, keys, "left_anti")
-        fragmented = {name for name in touched if len(before.partitions.get(name, ())) >= MAX_PIECES}
-        written = self._write(new.unionByName(self.read(fragmented)) if fragmented else new, touched)
-        kept = {name: writes for name, writes in before.partitions.items() if name not in fragmented}
-        self._commit(before, {name: kept.get(name, []) + written.get(name, []) for name in kept | written})
-        return touched
+        gathered = refiled | {name for name in touched if len(before.partitions.get(name, ())) >= MAX_PIECES}
+        written = self._write(new.unionByName(self.read(gathered)) if gathered else new, layout)
+        kept = {name: writes for name, writes in before.partitions.items() if name not in gathered}
+        self._commit(before, {name: kept.get(name, []) + written.get(name, []) for name in kept | written}, layout)
 
     def superseded(self) -> list[str]:
         """The folders of replaced and unfinished writes. Safe to expire while no job uses the table."""
         live = self.last_commit().writes
         return [f"{self.folder.path}/data/{name}" for name in self.folder.names("data") if name not in live]
 
-    def _commit(self, before: Commit, partitions: dict[str, list[str]]) -> None:
-        after = Commit(before.number + 1, partitions, self.properties, self.schema.toDDL())
+    def _levels(self, layout: Layout) -> dict[str, Column]:
+        return self.partition_by
+
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        return {}
+
+    def _reach(self, before: Commit, added: DataFrame) -> Reach:
+        return Reach(self.partitions_of(added), set(), before.layout)
+
+    def _arrange(self, rows: DataFrame, layout: Layout) -> DataFrame:
+        """Deal the rows, which have their partition columns, to the tasks that write them."""
+        return rows
+
+    def _swap(
+        self,
+        before: Commit,
+        rows: DataFrame,
+        partitions: Collection[str] | None,
+        layout: Layout,
+        audit: Audit | None = None,
+    ) -> None:
+        written = self._write(rows, layout)
+        kept = {} if partitions is None else {p: w for p, w in before.partitions.items() if p not in partitions}
+        if strays := sorted(kept.keys() & written.keys()):
+            raise ValueError(f"Rows fall in stored partitions that aren't being replaced: {strays}")
+        if audit:
+            audit(self._scan(written))
+        self._commit(before, kept | written, layout)
+
+    def _commit(self, before: Commit, partitions: dict[str, list[str]], layout: Layout) -> None:
+        after = Commit(before.number + 1, partitions, self.properties, self.schema.toDDL(), layout)
         self.folder.publish_text(f"commits/{after.number:010d}.json", json.dumps(asdict(after)))
         log.info("%s: commit %d is live, with %d partitions", self.folder.path, after.number, len(partitions))
         self._expire_own_writes(in_use=before.writes | after.writes)
@@ -169,15 +189,9 @@ class StoredTable:
                 write.discard()
                 del self._last_live[write]
 
-    def _write(self, rows: DataFrame, expected: Collection[str] | None) -> dict[str, list[str]]:
-        target, levels = OwnFolder(self.spark, f"{self.folder.path}/data"), list(self.partition_by)
-        rows = rows.to(self.schema).withColumns(self.partition_by)
-        if self.order_by:
-            order = [*levels, *self.order_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif levels and (expected is None or len(expected) > FEW_PARTITIONS):
-            rows = rows.hint("rebalance", *levels)
-        rows.write.partitionBy(*levels).parquet(target.path)
+    def _write(self, rows: DataFrame, layout: Layout) -> dict[str, list[str]]:
+        target, levels = OwnFolder(self.spark, f"{self.folder.path}/data"), self._levels(layout)
+        self._arrange(rows.to(self.schema).withColumns(levels), layout).write.partitionBy(*levels).parquet(target.path)
         self._last_live[target] = time.monotonic()
 
         found = ["."]
@@ -187,8 +201,7 @@ class StoredTable:
 
     def _scan(self, partitions: Mapping[str, list[str]]) -> DataFrame:
         if not partitions:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         paths = [f"{self.folder.path}/data/{write}/{name}" for name in sorted(partitions) for write in partitions[name]]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -201,11 +214,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path, commit.schema).read()
 
 
-def monthly_table(spark: SparkSession, path: str, schema: str, time: str = "datetime") -> StoredTable:
-    """A table partitioned by month, so that merging recent rows leaves older months alone."""
-    return StoredTable(spark, path, schema, partition_by={"month": month_number(time)})
-
-
-def months_from(table: StoredTable, first_month: int) -> set[str]:
-    """The stored partitions of a `monthly_table` from a YYYYMM month on."""
-    return {name for name in table.last_commit().partitions if int(name.removeprefix("month=")) >= first_month}
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select([F.lit(None).cast(column.dataType).alias(column.name) for column in schema]).limit(0)

@@ -2,7 +2,8 @@
 
 Readings arrive weeks late and get corrected, so no job uses a watermark and no row is ever too late.
 Spark's state store would then hold the whole feed for good, in a number of partitions fixed at the first
-start. The state is kept in tables by month instead, and a batch reads only the months that it touches.
+start. The state is kept in tables by day and bucket of keys instead, and a batch reads and rewrites only
+the partitions that it touches.
 
 Each job keeps its checkpoint in its own folder; starting it again on that folder resumes where it stopped.
 """

@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsift.functions.times import month_number, shift_time
+from windsift.functions.times import day_number, shift_time
+from windsift.operators.joins import join_dimension
 from windsift.operators.series import sessions
 from windsift.plans.settlement import constrained_periods
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
-from windsift.storage.table import monthly_table, months_from
+from windsift.storage.bucketed import BucketedTable, by_day
+from windsift.storage.scratch import materialize
 from windsift.streaming.live import LiveTable, merge_batches
 
 SPELLS = "bmu_id string, first_datetime timestamp_ntz, last_datetime timestamp_ntz, n_bids bigint, volume_mwh double"
@@ -27,17 +29,21 @@ def maintain_spells(
     """Keep the spells during which each eligible unit was constrained, with at most `max_gap` between bids.
 
     Spark's session windows close only under a watermark, after which a late bid could no longer join two
-    spells. So the table is the state: a batch is merged with the spells that end late enough to reach it.
+    spells. So the table is the state: a batch is merged with those of its own units' spells that it can reach.
     """
-    spells = monthly_table(tables.spark, f"{folder}/table", SPELLS, time="last_datetime")
+    spells = BucketedTable(tables.spark, f"{folder}/table", SPELLS, "bmu_id", by_day("last_datetime"))
     totals = {name: F.sum(name) for name in ("n_bids", "volume_mwh")}
 
     def merge(batch: DataFrame) -> None:
-        reach = batch.select(shift_time(F.min("datetime"), -max_gap).alias("earliest"))
-        if first_month := reach.select(month_number("earliest")).first()[0]:
-            months = months_from(spells, first_month)
-            spans = spells.read(months).unionByName(_single_periods(batch))
-            spells.replace(sessions(spans, "bmu_id", "first_datetime", max_gap, "last_datetime", **totals), months)
+        earliest, latest = shift_time(F.min("datetime"), -max_gap), shift_time(F.max("datetime"), max_gap)
+        reach = materialize(batch.groupBy("bmu_id").agg(earliest.alias("earliest"), latest.alias("latest")), "reach")
+        if first_day := reach.agg(F.min(day_number("earliest"))).first()[0]:
+            near = F.expr("last_datetime >= earliest AND first_datetime <= latest")
+            stored = spells.read_keys(reach, first_day)
+            reached = materialize(join_dimension(stored, reach, ["bmu_id"], "left_semi", ["last_datetime"], near))
+            spans = reached.unionByName(_single_periods(batch))
+            joined = sessions(spans, "bmu_id", "first_datetime", max_gap, "last_datetime", **totals)
+            spells.replace_groups(joined, reached, grain=F.col("last_datetime"))
 
     eligible = constrained_periods(tables.replace(constraint_bids=bids), settings).select("bmu_id", "datetime", "cvol")
     return LiveTable(merge_batches(eligible, merge, folder, every, once_into=spells), spells.read)

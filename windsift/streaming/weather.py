@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from windsift.jobs.ingest import ACCEPTED_OBSERVATIONS
 from windsift.plans.wind import best_forecasts, dated_wind, short_range_forecasts
 from windsift.settings import Settings
-from windsift.storage.table import monthly_table
+from windsift.storage.bucketed import BucketedTable, by_day
 from windsift.streaming.live import LiveTable, merge_batches
 
 BEST_FORECASTS = "loc_id bigint, datetime timestamp_ntz, frcst_datetime timestamp_ntz, ws double, seq bigint"
@@ -15,7 +15,7 @@ def append_observations(
     observations: DataFrame, folder: str, settings: Settings, every: str | None = None
 ) -> LiveTable:
     """Decode the station feed and append each usable record once, however often and late it is redelivered."""
-    table = monthly_table(observations.sparkSession, f"{folder}/table", ACCEPTED_OBSERVATIONS)
+    table = BucketedTable(observations.sparkSession, f"{folder}/table", ACCEPTED_OBSERVATIONS, "stnum", by_day())
     usable = dated_wind(observations, settings)
     return LiveTable(merge_batches(usable, lambda batch: table.append_new(batch, ["seq"]), folder, every), table.read)
 
@@ -24,7 +24,7 @@ def maintain_best_forecasts(
     forecasts: DataFrame, folder: str, settings: Settings, every: str | None = None
 ) -> LiveTable:
     """Keep the newest short-range forecast for each location and target. The table is the only state."""
-    table = monthly_table(forecasts.sparkSession, f"{folder}/table", BEST_FORECASTS)
+    table = BucketedTable(forecasts.sparkSession, f"{folder}/table", BEST_FORECASTS, "loc_id", by_day())
     candidates = short_range_forecasts(forecasts, settings)
     query = merge_batches(candidates, lambda batch: table.merge(batch, best_forecasts), folder, every)
     return LiveTable(query, table.read)
