@@ -70,13 +70,17 @@ class BucketedTable(StoredTable):
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, grain: Column | None = None) -> None:
         """Remove some groups, which mustn't span periods, and add `rows`, which is read twice."""
-        self._exchange(rows, groups, self._period if grain is None else grain, self.partitions_of(groups))
+        suspects = self.partitions_of(groups) if self.exists() else set()
+        self._exchange(rows, groups, self._period if grain is None else grain, suspects)
 
     def _exchange(self, rows: DataFrame, groups: DataFrame, grain: Column, suspects: set[str]) -> None:
         before = self.last_commit()
         touched, _, layout = self._reach(before, rows, in_groups(self.read(suspects), groups, self.key, grain))
-        others = in_groups(self.read(touched), groups, self.key, grain, "left_anti")
-        self._swap(before, others.unionByName(rows.select(self.schema.names)), touched, layout)
+        if touched:
+            others = in_groups(self.read(touched), groups, self.key, grain, "left_anti")
+            self._swap(before, others.unionByName(rows.select(self.schema.names)), touched, layout)
+        else:
+            self._commit(before, before.partitions, layout)
 
     def _partitions_holding(self, keys: DataFrame) -> set[str]:
         layout = self.last_commit().layout
