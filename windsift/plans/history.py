@@ -81,11 +81,13 @@ def _moves(first: Column, output: Column, before: Column) -> Column:
 
 
 def _mark_moving(dated_pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The aligned series with `moving`."""
+    """The aligned series with `moving`. The rows at the days' edges link the days and decide the mapping."""
     linked = materialize(link_within_days(dated_pairs, CANDIDATE, "datetime", ["gen_mw"]), "pairs")
-    chosen = chosen_mappings(linked.where("opens_day"), candidates)
+    at_edge = F.col("opens_day") | F.col("closes_day")
+    edges = materialize(link_across_days(linked.where(at_edge), CANDIDATE, "datetime", ["gen_mw"]), "edges")
+    inner = linked.where(~at_edge).withColumn("is_first", F.lit(False)).select(edges.columns)
     return (
-        join_dimension(link_across_days(linked, CANDIDATE, "datetime", ["gen_mw"]), chosen, CANDIDATE)
+        join_dimension(inner.union(edges), chosen_mappings(edges.where("is_first"), candidates), CANDIDATE)
         .withColumn("moving", _moves(F.col("is_first"), F.col("gen_mw"), F.col("gen_mw_before")))
         .drop("gen_mw_before")
     )
