@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_matches, frame, half_hours, make_tables, plan_of, rows_of, run_sql
+from tests.support import frame, half_hours, make_tables, plan_of, rows_of, run_sql
 from windsift import Settings
 from windsift.analytics.queries import approx_wind_quantiles, long_run_yield
 from windsift.models import clusters, fleet_output, power_curves, queries
