@@ -96,7 +96,8 @@ class SpotSigs:
         """All matches between different sets (`left_id`, `right_id`, `likeness`), and (`doc_id`, `representative_id`).
 
         Equal sets collapse first, into the least id that has them. Two sets are compared if they are in the same or
-        neighbouring bands and share one of their rarest signatures, as all matching sets do.
+        neighbouring bands and share one of their rarest signatures, as all matching sets do. The result grows with the
+        square of the number of different near copies of one text.
         """
         signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
         signed = store(signed.withColumn("set_id", F.md5(F.col("signatures").cast("string"))), "signed")
