@@ -33,6 +33,8 @@ from windsift.llm.runtime import look_up, store, store_result
 
 REPEAT_BYTES = 400
 BUCKET_FRAGMENTS = 256
+# Sorting a block takes about forty times its size in memory.
+BLOCK_BYTES = 1 << 20
 
 _REMOVAL = "spans array<struct<start: long, stop: long>>, n_bytes long, n_removed long, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
@@ -133,7 +135,7 @@ def _sort_blocks(length: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     size, current = 0, None
     for batch in stream:
         for bucket, fragment, text in zip(batch["bucket"].to_pylist(), batch["fragment"].to_pylist(), batch["text"]):
-            if bucket != current and size >= batches.SLICE_BYTES:
+            if bucket != current and size >= BLOCK_BYTES:
                 yield _repeats_in_block(block, length)
                 block, size = {}, 0
             block[fragment] = text.as_py()
