@@ -32,6 +32,7 @@ INSULTS = (
     "trash worthless"
 ).split()
 
+_TRIAL_ROWS = 500
 _VERDICT = (
     "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, rejected_by string"
@@ -103,6 +104,8 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int =
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by rejections per second, measured on about `sample_rows` texts from all over `docs`."""
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).select(text_or_empty().alias("text"))
+    # Timed a few rows to a task, the rules would show only what it costs to call them.
+    sample = sample.repartition(-(-sample_rows // _TRIAL_ROWS))
     schema = "seconds array<double>, rejecters array<array<int>>"
     seconds, outcomes = np.zeros(len(rules)), Counter()
     for trial in batches.map_slices(sample, partial(_try_all, rules), schema).collect():
