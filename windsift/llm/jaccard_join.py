@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from windsift.llm import batches, shingles
 from windsift.llm.expressions import row_key, text_or_empty, unused_name, with_fields
-from windsift.llm.runtime import look_up, store, store_result
+from windsift.llm.runtime import look_up, sieve, store, store_result
 from windsift.llm.signature_tree import similar_sets, token_bitmaps
 from windsift.operators.graph import connected_components
 
@@ -135,7 +135,7 @@ class JaccardJoin:
         wanted = counted.where(F.col("shared") >= self._least_overlap())
         wanted = store(wanted.select("set_id", F.col("first").alias("row")), "wanted")
         found = shingles.shingles_of(docs.sparkSession, F.col("text"), self.width)
-        rows = texts.join(wanted, "row").dropDuplicates(["row"])
+        rows = sieve(texts, wanted, "row").join(wanted, "row").dropDuplicates(["row"])
         return store(rows.select("set_id", found.alias("shingles")), "candidates")
 
     def _entries(self, candidates: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from windsift.storage.folder import ScratchFolder
 from windsift.storage.scratch import scratch_path, scratch_scope, shared_folder
@@ -17,6 +18,8 @@ _WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 # A writer holds a whole row group in memory.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 32 << 20}
 
+SIEVE_WORDS = 1 << 20
+
 _shipped_to: set[str] = set()
 
 
@@ -41,6 +44,17 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(store(summary, key), key, how)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, rows whose `key` certainly isn't in `wanted`; a join must still follow.
+
+    The wanted keys' hashes are broadcast as a bitmap of at most `SIEVE_WORDS` words, however many keys there are.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """The session's shuffle partitions, or more if the files behind `rows` would overfill them."""
     state = rows.sparkSession._jsparkSession.sessionState().conf()
