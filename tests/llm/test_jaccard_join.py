@@ -38,12 +38,13 @@ def brute_force(rows, width=5, percent=75):
 
 
 def families():
-    """Copies on both sides of the threshold, a chain of drifting ones, and strangers that share a passage."""
+    """Copies on both sides of the threshold, a chain of drifting ones, and strangers and twins that share passages."""
     rng = random.Random(0)
     texts = [edited(prose(120, family), rng.randrange(5), rng.random()) for family in range(3) for _ in range(30)]
     words = prose(400, 7).split()
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(100, 8)} {prose(rng.randrange(5, 40), seed)}" for seed in range(100, 140)]
+    texts += [f"{prose(100, 9)} {prose(22, seed)} {end}" for seed in range(200, 215) for end in ("so", "thus")]
     rng.shuffle(texts)
     return list(enumerate(texts))
 

@@ -9,7 +9,7 @@
 
 A home of more than one tile is first split by comparing each set with the home's most typical one, its hub. Those
 that link to it are one class already, so a huge group of near copies needs no comparisons among its members. The
-rest are still compared with every tile that could hold a partner.
+rest are tiled by their rarest shingle, and still compared with every tile that could hold a partner.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsift.llm import batches, shingles
-from windsift.llm.expressions import row_key, text_or_empty, unused_name, with_fields
+from windsift.llm.expressions import let, row_key, text_or_empty, unused_name, with_fields
 from windsift.llm.runtime import look_up, sieve, store, store_result
 from windsift.llm.signature_tree import similar_sets, token_bitmaps
 from windsift.operators.graph import connected_components
@@ -112,7 +112,7 @@ class JaccardJoin:
     def _links(self, docs: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         """Links (`a`, `b`) between set ids: all, or if `spanning` just enough to connect the same classes."""
         entries = store_result(docs.sparkSession, lambda: self._entries(self._candidates(docs, sets)), "entries")
-        placed = store(self._split_large_homes(entries, spanning), "placed")
+        placed = self._separate_tiles(store(self._split_large_homes(entries, spanning), "placed"))
         dealt = look_up(placed.select("set_id", "size", "shingles", "group"), self._partners(placed), "group")
         dealt = dealt.select("*", F.inline("partners"))
         dealt = dealt.withColumn("their_tile", F.explode(F.sequence(F.lit(0), F.col("their_tiles") - 1)))
@@ -139,7 +139,10 @@ class JaccardJoin:
         return store(rows.select("set_id", found.alias("shingles")), "candidates")
 
     def _entries(self, candidates: DataFrame) -> DataFrame:
-        """Each set's `home` and shared `shingles`, rarest first, of which a partner has one of the first `n_prefix`."""
+        """Each set's `home` and its shared `shingles`, rarest first, and how many sets have the `rarest`.
+
+        Any partner has one of the first `n_prefix`, and one that isn't smaller even one of the first `n_lead`.
+        """
         postings = candidates.select("set_id", F.explode("shingles").alias("shingle"))
         holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("holder"))
         shared = look_up(postings, holders.where("holders > 1"), "shingle")
@@ -148,50 +151,71 @@ class JaccardJoin:
             shared.repartition("set_id")
             .groupBy("set_id")
             .agg(
-                F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shingles"),
+                F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("ranked"),
                 F.mode("holder", deterministic=True).alias("home"),
             )
             .join(candidates.select("set_id", F.size("shingles").cast("long").alias("size")), "set_id")
+            .withColumns({"shingles": F.col("ranked.shingle"), "rarest": F.col("ranked")[0]["holders"]})
+            .withColumn("typicality", let(F.col("ranked.holders"), self._typicality))
+            .drop("ranked")
         )
-        return entries.withColumn("n_prefix", F.size("shingles") - self._least_overlap() + 1).where("n_prefix > 0")
+        with_larger = F.expr(f"(2 * size * {self.percent} + {99 + self.percent}) div {100 + self.percent}")
+        overlaps = {"n_prefix": self._least_overlap(), "n_lead": with_larger}
+        lengths = {name: (F.size("shingles") - overlap + 1).cast("int") for name, overlap in overlaps.items()}
+        return entries.withColumns(lengths).where("n_prefix > 0")
 
     def _split_large_homes(self, entries: DataFrame, spanning: bool) -> DataFrame:
         """Give each set a `group`: its home, or a part of that if it needs more than one tile.
 
-        The smaller of two linked sets shares so much that it is `core`. So two sets that aren't never link.
+        Sets that share too little to have a lead never link with each other, so they are kept together as the fringe.
         """
-        shared = F.size("shingles").cast("long")
-        typical = F.max_by("set_id", F.struct(shared / F.col("size"), "size", "set_id")).alias("set_id")
+        typical = F.max_by("set_id", "typicality").alias("set_id")
         homes = entries.groupBy("home").agg(self._tiles().alias("tiles"), typical).where("tiles > 1")
         hubs = entries.join(store(homes.select("set_id"), "hubs"), "set_id")
         hubs = hubs.selectExpr("home", "set_id AS hub", "size AS hub_size", "shingles AS hub_shingles")
 
         overlap = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
         at_hub = (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col("hub_size"))
-        core = (100 + self.percent) * shared >= 2 * self.percent * F.col("size")
         kind = F.when(F.col("hub").isNull(), _WHOLE).when(F.lit(spanning) & at_hub, _AT_HUB)
-        group = F.col("home") * len(_KINDS) + kind.when(core, _CORE).otherwise(_FRINGE)
-        placed = look_up(entries, hubs, "home", "left").withColumns({"group": group, "core": core})
-        return placed.select("set_id", "size", "shingles", "n_prefix", "hub", "group", "core")
+        group = F.col("home") * len(_KINDS) + kind.when(F.col("n_lead") > 0, _CORE).otherwise(_FRINGE)
+        return look_up(entries, hubs, "home", "left").withColumn("group", group).drop("hub_size", "hub_shingles")
+
+    def _separate_tiles(self, placed: DataFrame) -> DataFrame:
+        """Away from the hubs, make each tile a group of its own, so that only tiles with a common prefix meet."""
+        sizes = placed.where(_kind(F.col("group")) != _AT_HUB).groupBy("group").agg(self._tiles().alias("tiles"))
+        kin = F.when(F.col("rarest") <= self.tile_sets, F.col("shingles")[0]).otherwise(F.xxhash64("set_id"))
+        own_group = F.shiftright(F.xxhash64("group", F.pmod(kin, F.col("tiles"))), 8) * len(_KINDS) + _CORE
+        sized = look_up(placed, sizes.where("tiles > 1"), "group", "left")
+        return sized.withColumn("group", F.when(F.isnull("tiles"), F.col("group")).otherwise(own_group)).drop("tiles")
 
     def _partners(self, placed: DataFrame) -> DataFrame:
         """Each group's number of `tiles`, and the `partners`, possibly itself among them, that it must meet."""
-        groups = placed.groupBy("group").agg(self._tiles().alias("tiles"), F.bool_or("core").alias("core"))
-        prefix = F.explode(F.slice("shingles", 1, F.col("n_prefix").cast("int")))
-        prefixes = store(placed.select("group", prefix.alias("shingle")).distinct(), "prefixes")
-        touching = prefixes.join(prefixes.withColumnRenamed("group", "their_group"), "shingle")
-        settled = (F.col("group") == F.col("their_group")) & (_kind(F.col("group")) == _AT_HUB)
+        prefix = F.posexplode(F.slice("shingles", 1, F.col("n_prefix"))).alias("place", "shingle")
+        leads = F.bool_or(F.col("place") < F.col("n_lead")).alias("leads")
+        prefixes = store(placed.select("group", "n_lead", prefix).groupBy("group", "shingle").agg(leads), "prefixes")
+        touching = prefixes.where("leads").join(prefixes.select(F.col("group").alias("other"), "shingle"), "shingle")
+        settled = (F.col("group") == F.col("other")) & (_kind(F.col("group")) == _AT_HUB)
+        groups = placed.groupBy("group").agg(self._tiles().alias("tiles"))
         return (
-            touching.select("group", "their_group")
-            .where(~settled)
+            touching.where(~settled)
+            .selectExpr("stack(2, `group`, other, other, `group`) AS (`group`, their_group)")
             .distinct()
-            .join(groups.toDF("their_group", "their_tiles", "their_core"), "their_group")
+            .join(groups.toDF("their_group", "their_tiles"), "their_group")
             .join(groups, "group")
-            .where("core OR their_core")
             .groupBy("group", "tiles")
             .agg(F.collect_list(F.struct("their_group", "their_tiles")).alias("partners"))
         )
 
+    def _typicality(self, holders: Column) -> Column:
+        """How well a set would serve as a hub, given how many sets hold each of its shingles, in order.
+
+        The median tells how large the set's family is, and the shingles about that common are the family's text.
+        A hub has all of that text and little else.
+        """
+        family = holders[(F.size(holders) / 2).cast("int")]
+        central = F.size(F.filter(holders, lambda count: count.between(family / 2, family * 2)))
+        return family * ((100.0 + self.percent) * central - self.percent * F.col("size"))
+
     def _least_overlap(self) -> Column:
         """What a set of `size` shingles has in common with any partner."""
         return F.expr(f"(size * {self.percent} + 99) div 100")
@@ -207,7 +231,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def _kind(group: Column) -> Column:
-    return group % len(_KINDS)
+    return F.pmod(group, F.lit(len(_KINDS)))
 
 
 def _join_tiles(percent: int, spanning: bool, tiles: pa.Table) -> pa.Table:
