@@ -6,6 +6,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+MIN_SALTS = 16
 MAX_COPIES = 16
 
 
@@ -48,7 +49,7 @@ def join_dimension(
         raise ValueError(f"A {how} join would repeat unmatched dimension rows")
     if fits_broadcast(dimension):
         return _join(facts, dimension, on, how, where)
-    salts = salts or 2 * isqrt(shuffle_partitions(facts.sparkSession))
+    salts = salts or max(MIN_SALTS, 2 * isqrt(shuffle_partitions(facts.sparkSession)))
     dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread), F.lit(salts)))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
