@@ -30,6 +30,7 @@ from windsift.operators.graph import connected_components
 
 # The groups that a home is split into. A home of one tile has only the first.
 _WHOLE, _AT_HUB, _CORE, _FRINGE = _KINDS = range(4)
+_LEAST_TILE = 0.125
 _CLASS_COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
@@ -170,7 +171,7 @@ class JaccardJoin:
         Sets that share too little to have a lead never link with each other, so they are kept together as the fringe.
         """
         typical = F.max_by("set_id", "typicality").alias("set_id")
-        homes = entries.groupBy("home").agg(self._tiles().alias("tiles"), typical).where("tiles > 1")
+        homes = entries.groupBy("home").agg(self._load().alias("load"), typical).where("load > 1")
         hubs = entries.join(store(homes.select("set_id"), "hubs"), "set_id")
         hubs = hubs.selectExpr("home", "set_id AS hub", "size AS hub_size", "shingles AS hub_shingles")
 
@@ -182,28 +183,34 @@ class JaccardJoin:
 
     def _separate_tiles(self, placed: DataFrame) -> DataFrame:
         """Away from the hubs, make each tile a group of its own, so that only tiles with a common prefix meet."""
-        sizes = placed.where(_kind(F.col("group")) != _AT_HUB).groupBy("group").agg(self._tiles().alias("tiles"))
+        away = placed.where(_kind(F.col("group")) != _AT_HUB)
+        sizes = away.groupBy("group").agg(F.ceil(self._load()).alias("tiles"))
         kin = F.when(F.col("rarest") <= self.tile_sets, F.col("shingles")[0]).otherwise(F.xxhash64("set_id"))
         own_group = F.shiftright(F.xxhash64("group", F.pmod(kin, F.col("tiles"))), 8) * len(_KINDS) + _CORE
         sized = look_up(placed, sizes.where("tiles > 1"), "group", "left")
         return sized.withColumn("group", F.when(F.isnull("tiles"), F.col("group")).otherwise(own_group)).drop("tiles")
 
     def _partners(self, placed: DataFrame) -> DataFrame:
-        """Each group's number of `tiles`, and the `partners`, possibly itself among them, that it must meet."""
+        """Each group's `partners`, possibly itself among them, and into how many tiles both are cut to meet.
+
+        A large group meets a small one in tiles about that small, which spreads the work at little extra shuffle.
+        """
         prefix = F.posexplode(F.slice("shingles", 1, F.col("n_prefix"))).alias("place", "shingle")
         leads = F.bool_or(F.col("place") < F.col("n_lead")).alias("leads")
         prefixes = store(placed.select("group", "n_lead", prefix).groupBy("group", "shingle").agg(leads), "prefixes")
         touching = prefixes.where("leads").join(prefixes.select(F.col("group").alias("other"), "shingle"), "shingle")
         settled = (F.col("group") == F.col("other")) & (_kind(F.col("group")) == _AT_HUB)
-        groups = placed.groupBy("group").agg(self._tiles().alias("tiles"))
+        groups = placed.groupBy("group").agg(self._load().alias("load"))
+        tile = F.greatest(F.least("load", "their_load", F.lit(1.0)), F.lit(_LEAST_TILE))
+        cuts = [F.ceil(F.col(f"{side}load") / tile).alias(f"{side}tiles") for side in ("", "their_")]
         return (
             touching.where(~settled)
             .selectExpr("stack(2, `group`, other, other, `group`) AS (`group`, their_group)")
             .distinct()
-            .join(groups.toDF("their_group", "their_tiles"), "their_group")
+            .join(groups.toDF("their_group", "their_load"), "their_group")
             .join(groups, "group")
-            .groupBy("group", "tiles")
-            .agg(F.collect_list(F.struct("their_group", "their_tiles")).alias("partners"))
+            .groupBy("group")
+            .agg(F.collect_list(F.struct("their_group", *cuts)).alias("partners"))
         )
 
     def _typicality(self, holders: Column) -> Column:
@@ -220,10 +227,10 @@ class JaccardJoin:
         """What a set of `size` shingles has in common with any partner."""
         return F.expr(f"(size * {self.percent} + 99) div 100")
 
-    def _tiles(self) -> Column:
-        """The tiles that a group of sets needs. However small or large, a set fills its share or half of a tile."""
+    def _load(self) -> Column:
+        """How many tiles a group of sets fills. A set counts as at least its share of one, and as at most half."""
         share = F.greatest(F.size("shingles") / self.tile_shingles, F.lit(1 / self.tile_sets))
-        return F.ceil(F.sum(F.least(share, F.lit(0.5)).cast("decimal(8, 7)"))).cast("long")
+        return F.sum(F.least(share, F.lit(0.5)).cast("decimal(8, 7)")).cast("double")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
