@@ -27,6 +27,7 @@ def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], retu
             sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
             for part in slices(sizes.to_numpy()):
                 yield function(batch[part])
+        _release_memory()
 
     ship_package(spark)
     # Otherwise a filter on the result would be pushed down as a second call.
@@ -40,6 +41,7 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]).to_numpy()):
                 yield function(batch[part])
+        _release_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -154,3 +156,9 @@ class Words(NamedTuple):
         distinct, codes, bounds = cls.encode(parts.flatten(), bounds_of(pc.list_value_length(parts).to_numpy()))
         real = codes != pc.index(distinct, "").as_py()
         return cls(distinct, codes[real], bounds - np.searchsorted(np.flatnonzero(~real), bounds))
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and would otherwise keep its peak while the executor does other work."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

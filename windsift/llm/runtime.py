@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from windsift.storage.folder import ScratchFolder
 from windsift.storage.scratch import scratch_path, scratch_scope, shared_folder
 
-# Once a table is written, nothing reads the shuffle files behind it again, and they can be as large as the corpus.
-_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once a table is written, nothing reads the shuffle files behind it again, and they can be as large as the corpus.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is copied several times on its way to Python, into buffers outside the heap that are then kept.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 # A writer holds a whole row group in memory.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 32 << 20}
 
