@@ -106,13 +106,14 @@ def _with_parts(messages: DataFrame, limit: int) -> DataFrame:
     """Cut long conversations into a `part` for every `limit` turn numbers, and those into a `subpart` by rows."""
     messages = messages.withColumns({"conversation": F.struct("conv_id"), "moment": F.struct("conv_id", "turn")})
     long_ones = messages.groupBy("conversation").count().where(F.col("count") > limit)
-    moments = look_up(messages, long_ones, "conversation", "left_semi").groupBy("moment").count()
+    of_long_ones = look_up(messages, long_ones, "conversation", "left_semi", spread="turn", counted="count")
+    moments = of_long_ones.groupBy("moment").count()
     moments = moments.withColumn("part", F.coalesce(F.floor(F.col("moment.turn") / limit), F.lit(-1)))
     so_far = F.sum("count").over(Window.partitionBy("moment.conv_id", "part").orderBy("moment.turn"))
     moments = moments.withColumn("before", so_far - F.col("count"))
 
     place = F.col("before") + F.pmod(F.xxhash64("speaker", "text"), F.col("count"))
-    placed = look_up(messages, moments, "moment", "left")
+    placed = look_up(messages, moments, "moment", "left", spread="text", counted="count")
     return placed.withColumns({"part": F.zeroifnull("part"), "subpart": F.zeroifnull(F.floor(place / limit))})
 
 

@@ -86,7 +86,8 @@ class JaccardJoin:
             links = links.join(sets.select(F.col("set_id").alias(end), F.col("first.doc_id").alias(f"{end}_id")), end)
         ends = F.array_sort(F.array("a_id", "b_id"))
         representative = F.coalesce("first", "row")["doc_id"].alias("representative_id")
-        membership = members.join(sets, "digest", "left").select("row.doc_id", representative)
+        members = look_up(members, sets.select("digest", "first"), "digest", "left", spread="row")
+        membership = members.select("row.doc_id", representative)
         return links.select(ends[0].alias("left_id"), ends[1].alias("right_id")), membership
 
     def _classes(self, docs: DataFrame) -> DataFrame:
@@ -97,8 +98,9 @@ class JaccardJoin:
             roots = connected_components(self._links(docs, sets, spanning=True)).withColumnRenamed("node", "set_id")
             rooted = sets.join(roots, "set_id", "left")
             rooted = store(rooted.select("digest", "first", F.coalesce("root", "set_id").alias("root")), "rooted")
-            headed = look_up(rooted, rooted.groupBy("root").agg(F.min("first").alias("head")), "root")
-            joined = members.join(headed.select("digest", "head"), "digest", "left")
+            heads = rooted.groupBy("root").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
+            headed = look_up(rooted, heads, "root", spread="digest", counted="sets")
+            joined = look_up(members, headed.select("digest", "head"), "digest", "left", spread="row")
             return joined.select("row", "size", F.coalesce("head", "row").alias("head"))
 
         return store_result(docs.sparkSession, compute, "classes")
@@ -114,8 +116,8 @@ class JaccardJoin:
         """Links (`a`, `b`) between set ids: all, or if `spanning` just enough to connect the same classes."""
         entries = store_result(docs.sparkSession, lambda: self._entries(self._candidates(docs, sets)), "entries")
         placed = self._separate_tiles(store(self._split_large_homes(entries, spanning), "placed"))
-        dealt = look_up(placed.select("set_id", "size", "shingles", "group"), self._partners(placed), "group")
-        dealt = dealt.select("*", F.inline("partners"))
+        dealt = placed.select("set_id", "size", "shingles", "group")
+        dealt = look_up(dealt, self._partners(placed), "group", spread="set_id").select("*", F.inline("partners"))
         dealt = dealt.withColumn("their_tile", F.explode(F.sequence(F.lit(0), F.col("their_tiles") - 1)))
         ours = F.struct("group", F.pmod(F.xxhash64("set_id"), F.col("tiles")).alias("tile"))
         theirs = F.struct(F.col("their_group").alias("group"), F.col("their_tile").alias("tile"))
@@ -146,7 +148,7 @@ class JaccardJoin:
         """
         postings = candidates.select("set_id", F.explode("shingles").alias("shingle"))
         holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("holder"))
-        shared = look_up(postings, holders.where("holders > 1"), "shingle")
+        shared = look_up(postings, holders.where("holders > 1"), "shingle", spread="set_id", counted="holders")
         # Lists don't shrink by being started before the shuffle, and no set has more rows than its text has words.
         entries = (
             shared.repartition("set_id")
@@ -179,7 +181,8 @@ class JaccardJoin:
         at_hub = (100 + self.percent) * overlap >= self.percent * (F.col("size") + F.col("hub_size"))
         kind = F.when(F.col("hub").isNull(), _WHOLE).when(F.lit(spanning) & at_hub, _AT_HUB)
         group = F.col("home") * len(_KINDS) + kind.when(F.col("n_lead") > 0, _CORE).otherwise(_FRINGE)
-        return look_up(entries, hubs, "home", "left").withColumn("group", group).drop("hub_size", "hub_shingles")
+        with_hubs = look_up(entries, hubs, "home", "left", spread="set_id")
+        return with_hubs.withColumn("group", group).drop("hub_size", "hub_shingles")
 
     def _separate_tiles(self, placed: DataFrame) -> DataFrame:
         """Away from the hubs, make each tile a group of its own, so that only tiles with a common prefix meet."""
@@ -187,7 +190,7 @@ class JaccardJoin:
         sizes = away.groupBy("group").agg(F.ceil(self._load()).alias("tiles"))
         kin = F.when(F.col("rarest") <= self.tile_sets, F.col("shingles")[0]).otherwise(F.xxhash64("set_id"))
         own_group = F.shiftright(F.xxhash64("group", F.pmod(kin, F.col("tiles"))), 8) * len(_KINDS) + _CORE
-        sized = look_up(placed, sizes.where("tiles > 1"), "group", "left")
+        sized = look_up(placed, sizes.where("tiles > 1"), "group", "left", spread="set_id")
         return sized.withColumn("group", F.when(F.isnull("tiles"), F.col("group")).otherwise(own_group)).drop("tiles")
 
     def _partners(self, placed: DataFrame) -> DataFrame:

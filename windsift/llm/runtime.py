@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windsift.llm.expressions import unused_name
+from windsift.operators.joins import fits_broadcast, shuffle_partitions
 from windsift.storage.folder import ScratchFolder
 from windsift.storage.scratch import scratch_path, scratch_scope, shared_folder
 
@@ -39,13 +41,31 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: s
         return _write(compute(), path)
 
 
-def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, spread: str, counted: str | None = None
+) -> DataFrame:
     """Join rows to a summary with one row per key, where one key may hold most of the rows.
 
-    Adaptive execution splits a hot key between tasks only if both sides come straight from a shuffle.
-    An aggregate on the join key doesn't, so the summary is stored first.
+    A summary within the broadcast threshold is left to Spark, which then doesn't move the rows. Otherwise each key
+    with more than one task's share of the rows is dealt over lanes of that size, and only these keys' summaries are
+    copied. The lane depends on the column `spread`, and on the row's partition so that repeated rows part as well.
+
+    `counted` names a column of the summary that tells how many rows have the key, which saves counting them.
+    A key that the summary lacks must then be rare. `how` is "inner", "left" or "left_semi".
     """
-    return rows.join(store(summary, key), key, how)
+    summary = store(summary, "summary")
+    if fits_broadcast(summary):
+        return rows.join(summary, key, how)
+    lane, lanes = unused_name(rows, "_lane"), unused_name(rows, "_lanes")
+    hot = _hot_keys(summary.select(key, counted) if counted else rows.groupBy(key).count())
+    if hot is None:
+        return rows.join(summary, key, how)
+
+    hot, width = F.broadcast(hot.toDF(key, lanes)), F.coalesce(lanes, F.lit(1))
+    lot = F.hash(spread).cast("long") + F.spark_partition_id()
+    dealt = rows.join(hot, key, "left").withColumn(lane, F.pmod(lot, width))
+    copied = summary.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), width - 1)))
+    return dealt.drop(lanes).join(copied.drop(lanes), [key, lane], how).drop(lane)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -89,6 +109,16 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context.applicationId)
 
 
+def _hot_keys(counts: DataFrame) -> DataFrame | None:
+    """Of keys and their row counts, those over one task's share and how many shares they fill; fewer than the tasks."""
+    counts = counts.toDF("key", "rows")
+    total, most = counts.agg(F.zeroifnull(F.sum("rows")), F.zeroifnull(F.max("rows"))).first()
+    share = -(-total // shuffle_partitions(counts.sparkSession))
+    if most <= share:
+        return None
+    return store(counts.where(F.col("rows") > share).select("key", F.ceil(F.col("rows") / share).alias("lanes")), "hot")
+
+
 def _write(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     with _session_options(spark, _WHILE_STORING):

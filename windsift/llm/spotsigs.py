@@ -109,14 +109,16 @@ class SpotSigs:
             pairs = pairs.join(sets.toDF(side, f"{side}_id", f"{side}_signatures"), side)
         both, ids = (F.col("left_signatures"), F.col("right_signatures")), F.array_sort(F.array("left_id", "right_id"))
         pairs = pairs.where(self.matches(*both))
+        members = look_up(signed.drop("signatures"), sets.drop("signatures"), "set_id", spread="doc_id")
         return (
             pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), likeness(*both).alias("likeness")),
-            signed.join(sets, "set_id").select("doc_id", F.col("id").alias("representative_id")),
+            members.select("doc_id", F.col("id").alias("representative_id")),
         )
 
     def _candidates(self, sets: DataFrame) -> DataFrame:
         postings = sets.selectExpr("set_id", "bigint(size(signatures)) AS size", "explode(signatures) AS spot")
-        shared = look_up(postings, postings.groupBy("spot").count().where("count > 1"), "spot")
+        holders = postings.groupBy("spot").count().where("count > 1")
+        shared = look_up(postings, holders, "spot", spread="set_id", counted="count")
         # A match shares so many signatures that, from the commonest on, it must reach this far.
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "spot"))
         rarest = shared.withColumn("place", place.cast("long")).where(f"100 * place >= {self.percent} * size")

@@ -79,8 +79,8 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[i
     schema = f"piece {pieces.schema['piece'].dataType.simpleString()}, start long, windows long, bucket long"
     deal = partial(_deal, length, anchor_lengths[0])
     runs = store(batches.map_slices(pieces, deal, f"{schema}, fragment binary"), "runs")
-    busy = runs.groupBy("bucket").count().where("count > 1").select("bucket")
-    runs = store(look_up(runs, busy, "bucket"), "runs")
+    busy = runs.groupBy("bucket").count().where("count > 1")
+    runs = store(look_up(runs, busy, "bucket", "left_semi", spread="piece", counted="count"), "runs")
 
     example = F.min(F.struct("piece", "start", "windows")).alias("example")
     fragments = runs.groupBy("bucket", "fragment").agg(F.count("*").alias("copies"), example)
@@ -97,7 +97,7 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[i
         found = found.unionByName(deeper.withColumnRenamed("piece", "fragment"))
 
     within = F.collect_set(F.struct(F.col("start").alias("shift"), "windows")).alias("within")
-    placed = look_up(runs, copied.unionByName(found).groupBy("fragment").agg(within), "fragment")
+    placed = look_up(runs, copied.unionByName(found).groupBy("fragment").agg(within), "fragment", spread="piece")
     placed = placed.select("piece", "start", F.inline("within"))
     return placed.select("piece", (F.col("start") + F.col("shift")).alias("start"), "windows")
 
@@ -105,8 +105,9 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[i
 def _fetch_rivals(fragments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """The text of each fragment that shares its bucket with a different one, and the bucket's size as `rivals`."""
     sizes = fragments.groupBy("bucket").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    wanted = look_up(fragments, sizes, "bucket", spread="fragment", counted="rivals")
     # A merge join reads a long text once for all its fragments.
-    joined = pieces.join(look_up(fragments, sizes, "bucket").hint("merge"), "piece")
+    joined = pieces.join(wanted.hint("merge"), "piece")
     text = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("windows") + length - 1).cast("int"))
     return store(joined.select("bucket", "fragment", "rivals", text.alias("text")), "rivals")
 

@@ -75,7 +75,8 @@ def write_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date:
     )
     ship_package(spark)
     write = partial(_write_archive, target.uri, f"{(date or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    return _finish(look_up(rows, repeated, "digest", "left").mapInArrow(write, "records long"), target)
+    marked = look_up(rows, repeated, "digest", "left", spread="page_id", counted="copies")
+    return _finish(marked.mapInArrow(write, "records long"), target)
 
 
 def normalise(spark: SparkSession, source: str, folder: str, level: int = GZIP_LEVEL) -> int:
