@@ -18,6 +18,7 @@ from windsift.llm.packing import TournamentTree, assemble, cut_pieces, pack
 PATH = tokenizer_path("word_bpe_49k.json")
 LIBRARY = Tokenizer.from_file(PATH)
 PIECES = "doc_id bigint, start bigint, length bigint"
+WORKING = ["_draw", "_place", "_copies", "_group", "offset"]
 
 awkward = st.lists(
     st.sampled_from([*"aAzÉéßÿ×.,!$'|<> \n\t\xa0̸́;1İΣ", "'s", "<|endoftext|>", "The", "word"]) | st.text(max_size=2)
@@ -81,10 +82,17 @@ def test_groups_waste_little_and_do_not_depend_on_partitioning(spark):
     assert sum(row[2] for row in placed) > 0.99 * 256 * len({row[3] for row in placed})
 
 
+def test_a_row_that_is_a_third_of_all_does_not_swell_one_group(spark):
+    pieces = frame(spark, PIECES, [*[(None, 0, 5)] * 1000, *((number, 0, 5) for number in range(2000))])
+    placed, groups = rows_of(pack(pieces, 10, group_sequences=100)), 15
+    assert [row[:3] for row in placed] == rows_of(pieces) and len({row[3:] for row in placed}) == 3000
+    assert max(Counter(row[3] % groups for row in placed).values()) < 1.3 * 3000 / groups
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(40_000), "a " * 95, "a " * 96]), (None, prose(70)), *[(50, prose(9))] * 2]
     pieces = cut_pieces(with_clashing_columns(documents(spark, rows)), capacity=96)
-    placed = pack(with_clashing_columns(pieces, ["_draw", "_group", "offset"]), 96, group_sequences=50)
+    placed = pack(with_clashing_columns(pieces, WORKING), 96, group_sequences=50)
     sequences = {row["sequence_id"]: row for row in records(assemble(placed, 96, pad_id=-1))}
 
     found, filled = Counter(), defaultdict(int)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from windsift.llm import batches
 from windsift.llm.expressions import text_or_empty, unused_name
-from windsift.llm.runtime import ship_package, store, tokenizer_file
+from windsift.llm.runtime import look_up, ship_package, store, tokenizer_file
 from windsift.llm.word_tokenizer import load_tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -65,18 +65,25 @@ def pack(
 
     These replace any columns of the same names, and all others travel along. A group holds about `group_sequences`
     sequences of tokens. Pieces of equal length are placed in an order that, like the groups, depends only on their
-    content and `seed`. Sequence ids aren't consecutive. A piece without a length from 1 to `capacity` is an error.
+    content and `seed`. Only a row that repeats over `group_sequences` times is dealt by its place in the input, so that
+    its copies can't swell one group. Sequence ids aren't consecutive. A piece without a length from 1 to `capacity`
+    is an error.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
+    draw, place, copies, group = (unused_name(pieces, name) for name in ("_draw", "_place", "_copies", "_group"))
+    drawn = pieces.withColumns({draw: F.xxhash64(F.lit(seed), "*"), place: F.monotonically_increasing_id()})
+    pieces = store(drawn, "pieces")
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     tokens, misfits = pieces.agg(F.sum("length"), F.count_if(~fits)).first()
     if misfits:
         raise ValueError(f"{misfits} pieces have no length from 1 to {capacity}")
     groups = -(-(tokens or 1) // (capacity * group_sequences))
 
-    draw, group = unused_name(pieces, "_draw"), unused_name(pieces, "_group")
-    dealt = pieces.withColumn(draw, F.xxhash64(F.lit(seed), "*")).withColumn(group, F.pmod(draw, F.lit(groups)))
-    schema = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
+    crowds = pieces.groupBy(draw).agg(F.count("*").alias(copies)).where(F.col(copies) > group_sequences)
+    lot = F.when(F.isnull(copies), F.col(draw)).otherwise(F.xxhash64(draw, place))
+    dealt = look_up(pieces, crowds, draw, "left", spread=place, counted=copies)
+    dealt = dealt.withColumn(group, F.pmod(lot, F.lit(groups))).drop(place, copies)
 
     def pack_group(members: pa.Table) -> pa.Table:
         members = members.sort_by([("length", "descending"), (draw, "ascending")])
