@@ -16,6 +16,7 @@ from windsift.jobs.ingest import CurrentReadings
 from windsift.operators.neighbours import link_within_days
 from windsift.operators.versions import latest_vintage
 from windsift.plans.history import CANDIDATE
+from windsift.plans.roster import generator_lookup, generator_roster
 from windsift.plans.settlement import mark_excluded
 from windsift.settings import APRIL_2011
 from windsift.storage.series import history_store
@@ -78,6 +79,24 @@ def test_one_farm_with_all_the_readings_is_cleaned_by_many_tasks(spark, uncoales
     assert max(written_by_task) < len(times) / 4
 
 
+def test_a_location_and_station_that_serve_every_farm_are_joined_by_many_tasks(spark, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.enabled", "false")
+    farms, time = range(2000), datetime(2020, 1, 1)
+    tables = make_tables(
+        spark,
+        generators=[(farm, None, None, None, None) for farm in farms],
+        generator_locations=[(farm, 1, 1) for farm in farms],
+        locations=[(1, None)],
+        location_stations=[(1, 7)],
+        stations=[(7, None, None)],
+        meter_readings=[(farm, str(time), 1, farm, time) for farm in farms],
+    )
+    for rows in (generator_lookup(tables), generator_roster(tables, Settings())):
+        assert rows_of(rows, "gen_id", "station_id") == [(farm, 7) for farm in farms]
+        assert largest_share(rows) < 0.4
+
+
 def test_a_sliding_window_never_holds_a_whole_series(spark, uncoalesced):
     times = half_hours(10_000)
     series = frame(spark, "gen_id bigint, datetime timestamp_ntz, gen_mw double", [(1, time, 1) for time in times])

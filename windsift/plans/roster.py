@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from windsift.functions.text import trim_text
 from windsift.operators.filters import active_as_of
+from windsift.operators.joins import join_dimension
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
 
 # What tells one of a generator's weather mappings from another, in order of precedence.
 MAPPING = ("frcstr_id", "loc_id", "station_id")
 
+_CATALOG = ("loc_id", "loc_name", "stnum", "stname", "stcode", "station_id")
+
 
 def open_generators(tables: Tables, settings: Settings) -> DataFrame:
     """The generators that haven't ended by the run time."""
@@ -28,7 +31,7 @@ def generator_lookup(tables: Tables) -> DataFrame:
     return (
         tables["generators"]
         .join(tables["generator_locations"], "gen_id")
-        .join(tables["location_stations"], "loc_id", "left")
+        .transform(_join_shared, tables["location_stations"], "loc_id", "left")
         .select("gen_id", "gen_name", "capacity", "loc_id", "station_id")
     )
 
@@ -57,22 +60,20 @@ def with_stations(locations: DataFrame, tables: Tables) -> DataFrame:
 def location_catalog(tables: Tables) -> DataFrame:
     """The known locations that a map uses, with their stations and the padding stripped from these."""
     in_use = tables["locations"].join(mapped_location_ids(tables), "loc_id", "left_semi")
-    return (
-        with_stations(in_use, tables)
-        .withColumns({name: trim_text(F.col(name)) for name in ("stname", "stcode")})
-        .select("loc_id", "loc_name", "stnum", "stname", "stcode", "station_id")
-    )
+    return _trim_stations(with_stations(in_use, tables)).select(*_CATALOG)
 
 
 def generator_roster(tables: Tables, settings: Settings) -> DataFrame:
-    """The work list: active generators with each of their forecasters, locations and stations."""
-    catalog = location_catalog(tables)
+    """The work list: active generators with each of their forecasters, and their rows of `location_catalog`."""
     return (
         active_generators(tables, settings)
         .withColumn("gen_full_name", trim_text(F.col("gen_full_name")))
         .join(tables["generator_locations"].distinct(), "gen_id")
-        .join(catalog, "loc_id")
-        .select("gen_id", "gen_name", "gen_full_name", "capacity", "frcstr_id", *catalog.columns)
+        .transform(_join_shared, tables["locations"], "loc_id")
+        .transform(_join_shared, tables["location_stations"], "loc_id", "left")
+        .transform(_join_shared, tables["stations"].withColumn("station_id", F.col("stnum")), "station_id", "left")
+        .transform(_trim_stations)
+        .select("gen_id", "gen_name", "gen_full_name", "capacity", "frcstr_id", *_CATALOG)
     )
 
 
@@ -80,9 +81,18 @@ def weather_mappings(generators: DataFrame, tables: Tables) -> DataFrame:
     """The distinct mappings that the roster gives `generators`, with each generator's capacity."""
     return (
         tables["generator_locations"]
-        .join(tables["locations"], "loc_id", "left_semi")
-        .join(tables["location_stations"].distinct(), "loc_id", "left")
+        .transform(_join_shared, tables["locations"].select("loc_id"), "loc_id", "left_semi")
+        .transform(_join_shared, tables["location_stations"].distinct(), "loc_id", "left")
         .join(generators, "gen_id")
         .select("gen_id", "capacity", *MAPPING)
         .distinct()
     )
+
+
+def _join_shared(farms: DataFrame, places: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a location or station, of which one may serve much of the fleet."""
+    return join_dimension(farms, places, [key], how, spread=["gen_id"])
+
+
+def _trim_stations(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: trim_text(F.col(name)) for name in ("stname", "stcode")})
