@@ -18,6 +18,8 @@ from windsift.llm.jaccard_join import JaccardJoin
 from windsift.llm.queries import read_table
 from windsift.llm.runtime import store_result
 
+PASSAGE_WORDS = 51
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep. Null and empty texts go; repeated rows stay or go together."""
@@ -32,13 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without the passages that occur twice, and with `n_chars` to match.
 
-    One that loses all its text, as long repeated rows do, goes. One that loses nothing, as a null or empty text
-    does, stays exactly as it was.
+    A passage counts if it has over 50 words or at least 400 bytes. A document that loses all its words, as long
+    repeated rows do, goes. One that loses nothing, as a null or empty text does, stays exactly as it was.
     """
     rest = F.struct(*[f"`{name}`" for name in docs.columns if name != "text"])
     wrapped = docs.select("doc_id", "text", rest.alias("rest"))
-    cut = suffix_dedup.remove_repeats(wrapped, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    cut = suffix_dedup.remove_repeats(wrapped, whole_characters=True, words=PASSAGE_WORDS)
     changed, text = F.col("n_removed") > 0, F.col("kept").cast("string")
+    cut = cut.where(~changed | text.rlike(r"\S"))
     columns = {name: F.col("rest")[name] for name in docs.columns}
     columns["text"] = F.when(changed, text).otherwise(F.col("text"))
     if "n_chars" in columns:

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, alone and chained. All documents are made up for the tests."""
 
+from string import ascii_letters
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,19 @@ def test_a_stage_decides_and_keeps_its_columns(spark, stage, rows, expected):
     assert rows_of(result) == in_order(whole)
 
 
+def test_passages_of_over_fifty_words_go_however_short_the_words(spark):
+    letters, short, fifty = " ".join(ascii_letters[:51]), prose(51, 30, 16), prose(50, 31, 16)
+    unspaced = prose(80, 32).replace(" ", "")
+    assert len(letters) == 101 and len(short.encode()) < 200 and len(unspaced.encode()) >= 400
+    cut = [(frame, passage) for passage in (letters, unspaced) for frame in ("one({})two", "three[{}]four")]
+    cut += [("five {} six", f"{short}."), ("seven\n{}\neight", f"{short}.".replace(" ", "\r\n"))]
+    whole = [f"nine {fifty} ten", f"eleven {fifty} twelve"]
+    texts = [*(frame.format(passage) for frame, passage in cut), *whole, f" {short}.\t"]
+    expected = [*(frame.format("") for frame, _ in cut), *whole]
+    result = corpus_pipeline.cut_repeated_passages(spark, table(spark, texts), "")
+    assert rows_of(result) == in_order((number, text, None, len(text)) for number, text in enumerate(expected))
+
+
 def test_the_pipeline_packs_exactly_what_survives(spark, tmp_path):
     with_clashing_columns(table(spark, ROWS)).write.parquet(f"{tmp_path}/documents.parquet")
     packed = {}

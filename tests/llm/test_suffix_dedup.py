@@ -1,5 +1,6 @@
 """Suffix sorting and the removal of repeated passages, against brute force."""
 
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -110,6 +111,25 @@ def test_crowded_buckets_are_split_down_to_single_strings(spark, conf):
     assert_as_brute_force(documents(spark, texts), 64, bucket_fragments=2)
 
 
+def test_passages_counted_in_words_go_as_by_brute_force(spark, either_join):
+    texts = [*ODD_TEXTS, *(f"{prose(20, seed, 2)} {prose(9, 1)} {prose(9, seed + 1000, 12)}" for seed in range(150))]
+
+    def passages(text):
+        words = list(re.finditer(rb"\S+", text))
+        for at in range(len(words) - 11):
+            yield tuple(word[0] for word in words[at : at + 12]), slice(words[at].start(), words[at + 11].end())
+
+    seen = Counter(passage for text in texts for passage, _ in passages((text or "").encode()))
+    result = records(remove_repeats(documents(spark, texts), words=12, bucket_fragments=2))
+    assert len(result) == len(texts) and any(row["n_removed"] for row in result)
+    for row in result:
+        text = (row["text"] or "").encode()
+        gone = np.zeros(len(text), bool)
+        for passage, span in passages(text):
+            gone[span] |= seen[passage] > 1
+        assert row["kept"] == np.frombuffer(text, np.uint8)[~gone].tobytes()
+
+
 def test_whole_characters_leave_valid_text(spark):
     # Both pairs of letters around the passage share one of their two bytes.
     docs = documents(spark, ["é0123456789é one", "ĩ0123456789è two"])

@@ -13,9 +13,11 @@ Three things keep the sort small without losing a match:
   anchor. The last anchor is the whole string, so then the fragments of a bucket are all equal.
 
 Fragments count as equal if their 128-bit digests are; all other comparisons are of the bytes.
+
+Passages of a number of words are found by the same search, over symbols for the words (see `word_symbols`).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from windsift.llm import batches
+from windsift.llm import batches, word_symbols
 from windsift.llm.difference_cover import BlockwiseSorter
 from windsift.llm.expressions import row_key, text_or_empty, unused_name, with_fields
 from windsift.llm.minimizers import anchor_runs
-from windsift.llm.runtime import look_up, store, store_result
+from windsift.llm.runtime import look_up, sieve, store, store_result
 
 REPEAT_BYTES = 400
 BUCKET_FRAGMENTS = 256
@@ -39,12 +41,15 @@ BLOCK_BYTES = 1 << 20
 _REMOVAL = "spans array<struct<start: long, stop: long>>, n_bytes long, n_removed long, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
+_Encoder = Callable[[pa.Array], pa.Array] | None
+
 
 def remove_repeats(
     docs: DataFrame,
     length: int = REPEAT_BYTES,
     whole_characters: bool = False,
     bucket_fragments: int = BUCKET_FRAGMENTS,
+    words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of `text` under a string of `length` bytes that also starts elsewhere in the corpus.
 
@@ -52,32 +57,46 @@ def remove_repeats(
     Each row of `docs` (`doc_id`, `text`) comes back with these columns, in place of any of the same names:
     `spans`, the maximal removed byte ranges; `n_bytes`; `n_removed`; and `kept`, the remaining bytes.
     With `whole_characters`, a character that would lose some of its bytes loses all, so `kept` is valid UTF-8.
+    With `words`, every repeated passage of that many words goes too, however few its bytes and however it is spaced.
 
-    A null text is empty. Texts shorter than `length` stay whole, and long ones are searched in full. Repeated
+    A null text is empty. Texts too short for a match stay whole, and long ones are searched in full. Repeated
     rows are copies of each other like any others. Ids may be null or shared. No rows give no rows.
     A bucket of over `bucket_fragments` different fragments is split; the result doesn't depend on that.
     """
     if length < 1 or bucket_fragments < 1:
         raise ValueError("length and bucket_fragments must be positive")
+    if words is not None and words < 2:
+        raise ValueError("words must be at least 2")
     text = text_or_empty().cast("binary").alias("text")
-    key, ranges = unused_name(docs, "_key"), unused_name(docs, "_ranges")
+    key, ranges, passages = (unused_name(docs, name) for name in ("_key", "_ranges", "_passages"))
 
-    def find() -> DataFrame:
+    def find(name: str, size: int, width: int = 1, encode: _Encoder = None) -> DataFrame:
         pieces = docs.select(row_key().alias("piece"), text)
-        anchor_lengths = sorted({(length + 1) // 2, length - length // 16, length})
-        found = _repeated_windows(pieces, length, anchor_lengths, bucket_fragments)
-        return found.groupBy(F.col("piece").alias(key)).agg(F.collect_set(F.struct("start", "windows")).alias(ranges))
-
-    repeats = store_result(docs.sparkSession, find, "repeats")
-    cut = batches.text_udf(docs.sparkSession, partial(_cut_out, length, whole_characters), _REMOVAL)
+        anchor_lengths = sorted({(size + 1) // 2, size - size // 16, size})
+        found = _repeated_windows(pieces, size, anchor_lengths, bucket_fragments, width, encode)
+        return found.groupBy(F.col("piece").alias(key)).agg(F.collect_set(F.struct("start", "windows")).alias(name))
+
+    repeats = store_result(docs.sparkSession, partial(find, ranges, length), "repeats")
+    fields = [text, F.col(ranges).alias("ranges")]
+    if words:
+        in_symbols = word_symbols.passage_length(words), word_symbols.SYMBOL_BYTES, word_symbols.encode
+        by_words = store_result(docs.sparkSession, partial(find, passages, *in_symbols), "passages")
+        repeats = store(repeats.join(by_words, key, "full"), "repeats")
+        fields.append(F.col(passages).alias("passages"))
+    cut = batches.text_udf(docs.sparkSession, partial(_cut_out, length, words, whole_characters), _REMOVAL)
     joined = docs.withColumn(key, row_key()).join(repeats, key, "left")
-    return with_fields(joined, cut(F.struct(text, F.col(ranges).alias("ranges")))).drop(key, ranges)
+    return with_fields(joined, cut(F.struct(*fields))).drop(key, ranges, passages)
 
 
-def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[int], limit: int) -> DataFrame:
-    """Ranges (`piece`, `start`, `windows`) of the positions in (`piece`, `text`) at which a repeated string starts."""
+def _repeated_windows(
+    pieces: DataFrame, length: int, anchor_lengths: Sequence[int], limit: int, width: int, encode: _Encoder = None
+) -> DataFrame:
+    """Ranges (`piece`, `start`, `windows`) of the positions in (`piece`, `text`) at which a repeated string starts.
+
+    Positions and lengths count symbols of `width` bytes, in the text or in what `encode` makes of it.
+    """
     schema = f"piece {pieces.schema['piece'].dataType.simpleString()}, start long, windows long, bucket long"
-    deal = partial(_deal, length, anchor_lengths[0])
+    deal = partial(_deal, length, anchor_lengths[0], width, encode)
     runs = store(batches.map_slices(pieces, deal, f"{schema}, fragment binary"), "runs")
     busy = runs.groupBy("bucket").count().where("count > 1")
     runs = store(look_up(runs, busy, "bucket", "left_semi", spread="piece", counted="count"), "runs")
@@ -87,13 +106,13 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[i
     fragments = store(fragments.select("bucket", "fragment", "copies", "example.*"), "fragments")
     copied = fragments.where("copies > 1").select("fragment", F.lit(0).alias("start"), "windows")
 
-    rivals = _fetch_rivals(fragments, pieces, length)
+    rivals = _fetch_rivals(fragments, pieces, length, width, encode)
     crowded = (F.col("rivals") > limit) & F.lit(len(anchor_lengths) > 1)
     dealt = rivals.where(~crowded).drop("rivals").repartition("bucket").sortWithinPartitions("bucket", "fragment")
-    found = dealt.mapInArrow(partial(_sort_blocks, length), "fragment binary, start long, windows long")
+    found = dealt.mapInArrow(partial(_sort_blocks, length, width), "fragment binary, start long, windows long")
     if not rivals.where(crowded).isEmpty():
         smaller = rivals.where(crowded).select(F.col("fragment").alias("piece"), "text")
-        deeper = _repeated_windows(smaller, length, anchor_lengths[1:], limit)
+        deeper = _repeated_windows(smaller, length, anchor_lengths[1:], limit, width)
         found = found.unionByName(deeper.withColumnRenamed("piece", "fragment"))
 
     within = F.collect_set(F.struct(F.col("start").alias("shift"), "windows")).alias("within")
@@ -102,23 +121,29 @@ def _repeated_windows(pieces: DataFrame, length: int, anchor_lengths: Sequence[i
     return placed.select("piece", (F.col("start") + F.col("shift")).alias("start"), "windows")
 
 
-def _fetch_rivals(fragments: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
+def _fetch_rivals(fragments: DataFrame, pieces: DataFrame, length: int, width: int, encode: _Encoder) -> DataFrame:
     """The text of each fragment that shares its bucket with a different one, and the bucket's size as `rivals`."""
     sizes = fragments.groupBy("bucket").agg(F.count("*").alias("rivals")).where("rivals > 1")
     wanted = look_up(fragments, sizes, "bucket", spread="fragment", counted="rivals")
+    if encode:
+        # Symbols take more room than their text, and few texts are wanted.
+        encoded = batches.text_udf(pieces.sparkSession, encode, "binary")
+        pieces = sieve(pieces, wanted, "piece").withColumn("text", encoded(F.col("text")))
     # A merge join reads a long text once for all its fragments.
     joined = pieces.join(wanted.hint("merge"), "piece")
-    text = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("windows") + length - 1).cast("int"))
+    start, size = width * F.col("start"), width * (F.col("windows") + length - 1)
+    text = F.substring("text", (start + 1).cast("int"), size.cast("int"))
     return store(joined.select("bucket", "fragment", "rivals", text.alias("text")), "rivals")
 
 
-def _deal(length: int, anchor_length: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
+def _deal(length: int, anchor_length: int, width: int, encode: _Encoder, pieces: pa.RecordBatch) -> pa.RecordBatch:
     """One row, without text, for each run of suffixes that go to the same bucket."""
-    data, bounds = batches.to_bytes(pieces["text"])
-    runs = anchor_runs(data, bounds, length, anchor_length)
-    raw, stops = data.tobytes(), runs.start + runs.windows + length - 1
-    buckets = [xxh3_64_intdigest(raw[at : at + anchor_length]) for at in runs.anchor.tolist()]
-    digests = [xxh3_128_digest(raw[start:stop]) for start, stop in zip(runs.start.tolist(), stops.tolist())]
+    data, bounds = batches.to_bytes(encode(pieces["text"]) if encode else pieces["text"])
+    bounds = bounds // width
+    runs = anchor_runs(data.view(f"<u{width}"), bounds, length, anchor_length)
+    raw, starts, stops = data.tobytes(), width * runs.start, width * (runs.start + runs.windows + length - 1)
+    buckets = [xxh3_64_intdigest(raw[at : at + width * anchor_length]) for at in (width * runs.anchor).tolist()]
+    digests = [xxh3_128_digest(raw[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
     return pa.record_batch(
         {
             "piece": pieces["piece"].take(runs.text),
@@ -130,31 +155,32 @@ def _deal(length: int, anchor_length: int, pieces: pa.RecordBatch) -> pa.RecordB
     )
 
 
-def _sort_blocks(length: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_blocks(length: int, width: int, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather fragments, which arrive in order of bucket, into blocks of whole buckets and sort each block."""
     block: dict[bytes, bytes] = {}
     size, current = 0, None
     for batch in stream:
         for bucket, fragment, text in zip(batch["bucket"].to_pylist(), batch["fragment"].to_pylist(), batch["text"]):
             if bucket != current and size >= BLOCK_BYTES:
-                yield _repeats_in_block(block, length)
+                yield _repeats_in_block(block, length, width)
                 block, size = {}, 0
             block[fragment] = text.as_py()
             size, current = size + len(block[fragment]), bucket
     if block:
-        yield _repeats_in_block(block, length)
+        yield _repeats_in_block(block, length, width)
 
 
-def _repeats_in_block(block: dict[bytes, bytes], length: int) -> pa.RecordBatch:
+def _repeats_in_block(block: dict[bytes, bytes], length: int, width: int) -> pa.RecordBatch:
     """The ranges of each fragment's suffixes that tie with a neighbour in the block's suffix array."""
     texts = pa.array(block.values(), pa.binary())
     data, bounds = batches.to_bytes(texts)
+    bounds = bounds // width
     owners = batches.owners_of(batches.bounds_of(np.diff(bounds) - length + 1))
     starts = np.arange(len(owners)) + owners * (length - 1)
 
-    repeated = np.zeros(len(data), bool)
-    for suffixes, labels in BlockwiseSorter(data, starts, length).buckets():
-        repeated[suffixes] = np.bincount(labels)[labels] > 1
+    repeated = np.zeros(len(data) // width, bool)
+    for suffixes, labels in BlockwiseSorter(data, width * starts, width * length).buckets():
+        repeated[suffixes // width] = np.bincount(labels)[labels] > 1
 
     owners, starts = owners[repeated[starts]], starts[repeated[starts]]
     firsts = np.flatnonzero(batches.run_starts(starts - np.arange(len(starts))) | batches.run_starts(owners))
@@ -167,10 +193,14 @@ def _repeats_in_block(block: dict[bytes, bytes], length: int) -> pa.RecordBatch:
     )
 
 
-def _cut_out(length: int, whole_characters: bool, docs: pa.StructArray) -> pa.StructArray:
+def _cut_out(length: int, words: int | None, whole_characters: bool, docs: pa.StructArray) -> pa.StructArray:
     all_spans, remains = [], []
-    for text, ranges in zip(docs.field("text").to_pylist(), docs.field("ranges").to_pylist()):
+    by_words = docs.field("passages").to_pylist() if words else [None] * len(docs)
+    for text, ranges, passages in zip(docs.field("text").to_pylist(), docs.field("ranges").to_pylist(), by_words):
         covered = sorted((found["start"], found["start"] + found["windows"] + length - 1) for found in ranges or [])
+        if passages:
+            starts = _merged(sorted((found["start"], found["start"] + found["windows"]) for found in passages))
+            covered = sorted([*covered, *word_symbols.passage_spans(text, words, starts)])
         spans = _merged([_widened(text, *span) for span in covered] if whole_characters else covered)
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         all_spans.append(spans)
