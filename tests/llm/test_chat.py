@@ -72,5 +72,24 @@ def test_a_huge_conversation_is_cut_into_pieces_in_order(spark, either_join):
     assert order == sorted(order)
 
 
+def test_the_parts_of_every_view_join_up_to_the_whole_conversation(spark, conf, either_join):
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up turns: sparse numbers, a long tie, repeated rows, and a party that falls silent after one message.
+    said = [(None, "system", "Be brief"), (-5000, "Cy", "Hello")]
+    said += [(10**9 * number, ("Ana", "Bo")[number % 2], f"line {number}") for number in range(40)]
+    said += [(7, ("Ana", "Bo")[number % 2], f"tie {number}") for number in range(23)]
+    turns = frame(spark, TURNS, [(conv_id, *message) for conv_id in (1, None) for message in said + said[:9]])
+    whole, parts = records(rotate_perspectives(turns)), records(rotate_perspectives(turns, part_messages=10))
+    assert (len(whole), len(parts)) == (6, 6 * 7)
+
+    parts.sort(key=lambda part: part["part"])
+    for view in whole:
+        own = [part for part in parts if all(part[name] == view[name] for name in ("conv_id", "perspective"))]
+        assert [(part["part"], part["n_messages"]) for part in own] == list(enumerate([10] * 6 + [5]))
+        for name in ("text", "input_ids", "loss_mask"):
+            assert [item for part in own for item in part[name]] == list(view[name])
+        assert [text for part in own for text in learned(part)] == learned(view)
+
+
 def test_no_rows(spark):
     assert records(rotate_perspectives(frame(spark, TURNS, []))) == []

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from windsift.llm import batches
 from windsift.llm.byte_bpe import DEFAULT_RANKS, ByteTokenizer, load_tokenizer
 from windsift.llm.expressions import text_or_empty
-from windsift.llm.runtime import look_up, ship_package, tokenizer_file
+from windsift.llm.runtime import look_up, ship_package, store, tokenizer_file
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
@@ -51,33 +51,32 @@ def rotate_perspectives(
     `input_ids` with their `loss_mask`. The two markers get the first two ids that the tokenizer doesn't use; a marker
     inside a message is encoded as ordinary text. The speaker "system" keeps that role and has no view of its own.
 
-    A conversation of up to `part_messages` rows is rendered whole, as `part` 0 and `subpart` 0. A longer one is cut
-    into consecutive pieces of about that size, in the order of those two columns, each seen by those who speak in it.
+    A view has a row for every `part_messages` messages, numbered from 0 in `part`; `subpart` is always 0. Every party
+    gets every part, with nothing to learn in those where it is silent. Joined in order, the parts' texts, ids and masks
+    are those of the whole conversation. `n_messages` and `loss_spans` count within the part.
 
     Messages go by `turn`, null first, and ties by speaker and text. A repeated row counts once. A null or empty speaker
     is "unknown", a null text is empty, and long texts stay whole. Rows without `conv_id` form one conversation. Other
     columns are never read. No rows, or only system messages, give no rows.
     """
+    if part_messages < 1:
+        raise ValueError("part_messages must be positive")
     messages = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.coalesce(F.nullif(text_or_empty(speaker), F.lit("")), F.lit(UNKNOWN)).alias("speaker"),
         text_or_empty().alias("text"),
     )
-    dialogues = (
-        _with_parts(messages, part_messages)
-        .groupBy("conv_id", "part", "subpart")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages"))
-    )
+    dialogues = _dialogues(messages, part_messages)
     ship_package(turns.sparkSession)
     render = partial(_render_all, tokenizer_file(ranks_path, DEFAULT_RANKS))
     return dialogues.mapInArrow(render, from_arrow_schema(_EXAMPLES))
 
 
-def perspectives(messages: list[dict], tokenizer: ByteTokenizer) -> Iterator[dict]:
-    """The examples of one dialogue, whose messages have a `speaker` and a `text`. Each text is encoded once."""
+def perspectives(messages: list[dict], speakers: list[str], tokenizer: ByteTokenizer) -> Iterator[dict]:
+    """The views that `speakers` have of messages with a `speaker` and a `text`. Each text is encoded once."""
     encode, start_id, end_id = cache(tokenizer.encode), tokenizer.size, tokenizer.size + 1
-    for party in sorted({message["speaker"] for message in messages} - {SYSTEM}):
+    for party in sorted(set(speakers) - {SYSTEM}):
         parts, length, spans, ids, mask = [], 0, [], [], []
         for message in messages:
             own, role = message["speaker"] == party, _role_line(message["speaker"], party)
@@ -102,25 +101,43 @@ def _role_line(speaker: str, party: str) -> str:
     return f"user name={''.join(char if char.isalnum() else quote(char, safe='') for char in speaker)}\n"
 
 
-def _with_parts(messages: DataFrame, limit: int) -> DataFrame:
-    """Cut long conversations into a `part` for every `limit` turn numbers, and those into a `subpart` by rows."""
-    messages = messages.withColumns({"conversation": F.struct("conv_id"), "moment": F.struct("conv_id", "turn")})
+def _dialogues(messages: DataFrame, limit: int) -> DataFrame:
+    """Each `part` of up to `limit` ordered `messages`, with the `speakers` of its whole conversation."""
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages")
+    messages = messages.withColumn("conversation", F.struct("conv_id"))
     long_ones = messages.groupBy("conversation").count().where(F.col("count") > limit)
-    of_long_ones = look_up(messages, long_ones, "conversation", "left_semi", spread="turn", counted="count")
-    moments = of_long_ones.groupBy("moment").count()
-    moments = moments.withColumn("part", F.coalesce(F.floor(F.col("moment.turn") / limit), F.lit(-1)))
-    so_far = F.sum("count").over(Window.partitionBy("moment.conv_id", "part").orderBy("moment.turn"))
-    moments = moments.withColumn("before", so_far - F.col("count"))
+    messages = look_up(messages, long_ones, "conversation", "left", spread="text", counted="count")
+    whole = messages.where("count IS NULL").groupBy("conversation").agg(in_order)
+    whole = whole.withColumns({"part": F.lit(0), "speakers": F.array_distinct("messages.speaker")})
+
+    ranked = _ranked(messages.where("count IS NOT NULL").drop("count"))
+    ranked = ranked.withColumn("part", F.expr(f"rank div {limit}"))
+    speakers, n_parts = F.collect_set("speaker").alias("speakers"), (F.max("part") + 1).alias("count")
+    casts = ranked.groupBy("conversation").agg(speakers, n_parts)
+    parts = ranked.groupBy("conversation", "part").agg(in_order)
+    parts = look_up(parts, casts, "conversation", spread="part", counted="count").drop("count")
+    return whole.unionByName(parts).selectExpr("conversation.conv_id", "part", "0 AS subpart", "messages", "speakers")
+
 
-    place = F.col("before") + F.pmod(F.xxhash64("speaker", "text"), F.col("count"))
-    placed = look_up(messages, moments, "moment", "left", spread="text", counted="count")
-    return placed.withColumns({"part": F.zeroifnull("part"), "subpart": F.zeroifnull(F.floor(place / limit))})
+def _ranked(messages: DataFrame) -> DataFrame:
+    """The distinct messages with their `rank` from 0 in their conversation, which no task has to hold.
+
+    All messages are sorted together. A `block` is the consecutive rows that one task has of one conversation.
+    """
+    ordered = messages.distinct().orderBy("conv_id", "turn", "speaker", "text")
+    block = F.struct("conv_id", F.spark_partition_id().alias("task"))
+    ordered = store(ordered.withColumns({"block": block, "place": F.monotonically_increasing_id()}), "ordered")
+    blocks = ordered.groupBy("block").agg(F.count("*").alias("count"), F.min("place").alias("first"))
+    so_far = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy("block.task"))
+    blocks = blocks.select("block", "count", (so_far - F.col("count") - F.col("first")).alias("shift"))
+    placed = look_up(ordered, blocks, "block", spread="place", counted="count")
+    return placed.select(*messages.columns, (F.col("place") + F.col("shift")).alias("rank"))
 
 
 def _render_all(ranks_path: str, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     examples = (
         dialogue | example | {"n_messages": len(dialogue["messages"])}
         for dialogue in batches.rows_in(stream)
-        for example in perspectives(dialogue["messages"], load_tokenizer(ranks_path))
+        for example in perspectives(dialogue["messages"], dialogue["speakers"], load_tokenizer(ranks_path))
     )
     return batches.batched(examples, _EXAMPLES, lambda example: 8 * len(example["input_ids"]))
