@@ -23,6 +23,8 @@ def plain_signatures(text, spots):
 
     chains = [(word, chain([x for x in words[at + 1 : at + 50] if x not in common])) for at, word in enumerate(words)]
     found = {(word, following) for word, following in chains if word in spots.anchors and following}
+    if len(found) < 5 or 50 * len(found) < len(words):
+        found = set()
     return frozenset(found or {(word, chain(words[at + 1 :])) for at, word in enumerate(words)} or {text or ""})
 
 
@@ -46,6 +48,18 @@ def test_a_frame_of_menus_leaves_the_fingerprint_as_it_is(spark):
     assert len(set(rows_of(SpotSigs().fingerprint(docs), "fingerprint"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("words", "footer"),
+    [(12, "See the licence terms."), (550, "See the licence terms.\n" * 60), (550, article(12, 3))],
+    ids=["short", "repeated", "sparse"],
+)
+def test_a_shared_footer_does_not_make_texts_without_anchors_alike(spark, words, footer):
+    # The texts and their footers are made up for the test.
+    docs = documents(spark, [f"{prose(words, seed)}\n{footer}" for seed in (1, 2)])
+    ours, theirs = (set(row["signatures"]) for row in records(SpotSigs().fingerprint(docs)))
+    assert len(ours & theirs) / len(ours | theirs) < 0.2
+
+
 @pytest.mark.parametrize("percent", [75, 44])
 def test_bands_and_pruning_lose_no_match(spark, percent):
     spots = SpotSigs(percent=percent)

@@ -29,14 +29,17 @@ FUNCTION_WORDS = frozenset(
     au avec dans de en et il par pas pour que qui sur
     con del no para por se y""".split()
 )
+# Fewer or sparser distinct spots than this may all come from a line of boilerplate, and don't describe the text.
+MIN_SPOTS, WORDS_PER_SPOT = 5, 50
 
 
 @dataclass(frozen=True)
 class SpotSigs:
     """Words are runs of letters and digits in lower case. Equal texts have equal signatures, and whole texts count.
 
-    In a text without a spot, such as a list or one in another language, every word anchors a chain. A text without
-    words has the one signature of all its characters; a null text is empty. So no set is ever empty.
+    In a text with under five distinct spots, or under one in 50 words, such as a list or one in another language,
+    every word anchors a chain. A text without words has the one signature of all its characters; a null text is
+    empty. So no set is ever empty.
 
     Attributes:
         anchors: the words that start a signature.
@@ -62,7 +65,9 @@ class SpotSigs:
         def of_words(words: Column) -> Column:
             from_every_word = F.transform(words, lambda word, at: self._chain(word, words, at + 1))
             otherwise = F.when(F.size(words) > 0, from_every_word).otherwise(F.array(F.xxhash64(text)))
-            return let(self._spots(words), lambda spots: F.when(F.size(spots) > 0, spots).otherwise(otherwise))
+            needed = F.greatest(F.lit(MIN_SPOTS), F.size(words) / WORDS_PER_SPOT)
+            distinct = F.array_distinct(self._spots(words))
+            return let(distinct, lambda spots: F.when(F.size(spots) >= needed, spots).otherwise(otherwise))
 
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(let(words, of_words)))
