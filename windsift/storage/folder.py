@@ -22,6 +22,11 @@ class Folder:
         """The path with its file system spelled out, for readers that don't know Hadoop's default."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()
 
+    @property
+    def location(self) -> str:
+        """The same without escapes, for Spark's catalog, which would look for a relative path in its warehouse."""
+        return self._fs.makeQualified(self._location).toString()
+
     def names(self, below: str = ".") -> list[str]:
         """The sorted names in this folder or one of its subfolders; none if that doesn't exist."""
         location = self._hadoop_path(self._location, below)
