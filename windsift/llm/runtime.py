@@ -3,16 +3,17 @@
 import io
 import os
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsift.llm.expressions import unused_name
 from windsift.operators.joins import fits_broadcast, shuffle_partitions
-from windsift.storage.folder import ScratchFolder
+from windsift.storage.folder import Folder, ScratchFolder
 from windsift.storage.scratch import scratch_path, scratch_scope, shared_folder
 
 _WHILE_STORING = {
@@ -20,11 +21,16 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is copied several times on its way to Python, into buffers outside the heap that are then kept.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    # Otherwise a merge join sorts the buckets of a sorted table again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Otherwise the union of such tables is read file by file, and written as many files for each bucket.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 # A writer holds a whole row group in memory.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 32 << 20}
 
 SIEVE_WORDS = 1 << 20
+_LANES_MERGED = 64
 
 _shipped_to: set[str] = set()
 
@@ -41,6 +47,23 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: s
         return _write(compute(), path)
 
 
+def write_sorted(rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write `rows` to a new folder as one of Spark's bucketed tables, with one file in key order for each bucket."""
+    spark = rows.sparkSession
+    writer = rows.repartition(buckets, *keys).write.options(**_WRITE_OPTIONS).bucketBy(buckets, *keys).sortBy(*keys)
+    with _passing_name(spark) as name, _session_options(spark, _WHILE_STORING):
+        writer.saveAsTable(name, "parquet", path=Folder(spark, path).location)
+
+
+def read_sorted(spark: SparkSession, path: str, schema: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """What `write_sorted` wrote, in any session. A merge join on `keys` neither shuffles nor sorts it."""
+    columns, location = ", ".join(keys), Folder(spark, path).location.replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {buckets} BUCKETS"
+    with _passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION '{location}'")
+        return spark.table(name)
+
+
 def look_up(
     rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, spread: str, counted: str | None = None
 ) -> DataFrame:
@@ -79,6 +102,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
 
 
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first `count` rows of each group in `order`, with their `rank` from 1.
+
+    A group is dealt over all tasks, and the lanes' winners then meet a few lanes at a time, so no task ranks it whole.
+    """
+    lanes, lot = shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns)
+    while lanes > 1:
+        in_lane = F.row_number().over(Window.partitionBy(group, F.pmod(lot, F.lit(lanes))).orderBy(*order))
+        rows, lanes = rows.withColumn("rank", in_lane).where(F.col("rank") <= count), -(-lanes // _LANES_MERGED)
+    in_group = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", in_group).where(F.col("rank") <= count)
+
+
 def task_count(rows: DataFrame, bytes_per_task: int) -> int:
     """The session's shuffle partitions, or more if the files behind `rows` would overfill them."""
     state = rows.sparkSession._jsparkSession.sessionState().conf()
@@ -126,6 +162,16 @@ def _write(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Only the catalog can tell Spark about buckets. An external table's files, and scans of it, outlive its name."""
+    name = f"windsift_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in options}
