@@ -4,6 +4,7 @@ Ragged data is a flat array with `bounds`: item `i` is `flat[bounds[i]:bounds[i
 """
 
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,12 +12,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from windsift.llm.runtime import ship_package
 
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 4 << 20
 
+Stream = Iterator[pa.RecordBatch]
+
 
 def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that applies `function` to slices of non-null texts, lists, or structs with a `text`."""
@@ -36,17 +40,38 @@ def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], retu
 
 def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that `function` makes of slices of `rows`, which has a non-null column `text`."""
+    return map_stream(rows, lambda stream: map(function, text_slices(stream)), schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy()):
-                yield function(batch[part])
+
+def map_stream(rows: DataFrame, function: Callable[[Stream], Stream], schema: str) -> DataFrame:
+    """The rows that `function` makes of each task's batches."""
+
+    def apply(stream: Stream) -> Stream:
+        yield from function(stream)
         _release_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
+def text_slices(stream: Stream) -> Stream:
+    """Batches with a non-null column `text`, cut to a bounded size."""
+    for batch in stream:
+        for part in slices(pc.binary_length(batch["text"]).to_numpy()):
+            yield batch[part]
+
+
+def runs_of(stream: Stream, key: str) -> Iterator[tuple[int, Stream]]:
+    """Each run of rows that agree in a numeric column, as its value and its batches, without holding the run."""
+
+    def cut() -> Stream:
+        for batch in stream:
+            starts = np.flatnonzero(run_starts(batch[key].to_numpy())).tolist()
+            yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+    return groupby(cut(), lambda batch: batch[key][0].as_py())
+
+
 def rows_in(stream: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of a task's batches as dictionaries, converted a few at a time."""
     for batch in stream:
@@ -115,6 +140,12 @@ def from_bytes(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(flat)])
 
 
+def translate(texts: pa.Array, table: bytes) -> pa.Array:
+    """Non-null texts with ASCII characters exchanged, by a table of `bytes.maketrans`."""
+    data, bounds = to_bytes(texts)
+    return from_bytes(np.frombuffer(data.tobytes().translate(table), np.uint8), bounds).view(pa.large_string())
+
+
 def to_lists(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """Each item as an Arrow list."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
@@ -157,6 +188,11 @@ class Words(NamedTuple):
         real = codes != pc.index(distinct, "").as_py()
         return cls(distinct, codes[real], bounds - np.searchsorted(np.flatnonzero(~real), bounds))
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, in the order of the texts."""
+        spellings = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+
 
 def _release_memory() -> None:
     """A worker outlives its task, and would otherwise keep its peak while the executor does other work."""
