@@ -6,6 +6,7 @@ from hashlib import sha1, sha256
 from pathlib import Path
 from zlib import crc32
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ import pytest
 from tests.llm import test_jaccard_join, test_packing, test_piece_codec, test_quality_rules, test_suffix_dedup
 from tests.llm.corpora import records
 from tests.llm.test_sharding import assert_gapless
-from tests.support import in_order, plan_of, rows_of
+from tests.support import assert_matches, in_order, plan_of, rows_of
 from windsift.llm import queries
+from windsift.specs import spec
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +96,13 @@ def test_repeated_passages(spark, folder, docs):
         (spans, kept), size = removals[text.encode()], len(text.encode())
         expected.append((doc_id, size, size - len(kept), len(spans), digest(kept)))
     assert rows_of(queries.repeated_passages(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_matches, queries.strongest_phrases])
+def test_query_matches_its_statement(spark, sample, query):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample}/{table}.parquet").create_view(table)
+        expected = connection.sql(spec(query.__name__)).to_arrow_table()
+    assert expected.num_rows > 0
+    assert_matches(query(spark, sample), expected)

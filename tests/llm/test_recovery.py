@@ -26,7 +26,9 @@ def folder(spark, tmp_path_factory):
     folder, docs = tmp_path_factory.mktemp("corpus"), documents(spark, TEXTS)
     pages = docs.selectExpr("doc_id AS page_id", "concat('https://example.org/', doc_id) AS url", "text AS html")
     turns = docs.selectExpr("doc_id div 5 AS conv_id", "doc_id AS turn", "string(doc_id % 3) AS role", "text")
-    for name, rows in {"documents": docs, "pages": pages, "conversations": turns}.items():
+    items = docs.selectExpr("doc_id AS item_id", "left(text, 60) AS text")
+    docs = docs.selectExpr("*", "'en' AS lang")
+    for name, rows in {"documents": docs, "pages": pages, "conversations": turns, "benchmark": items}.items():
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -64,6 +66,9 @@ def losing_shuffle_files(spark):
         queries.document_shards,
         queries.packed_pieces,
         queries.repeated_passages,
+        queries.repeated_lines,
+        queries.benchmark_matches,
+        queries.strongest_phrases,
     ],
 )
 def test_lost_shuffle_files_change_no_row(spark, conf, folder, query):

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsift.llm import chat, packing, piece_codec, quality_rules, sharding, suffix_dedup, warc
+from windsift.llm import chat, line_dedup, packing, piece_codec, quality_rules, sharding, suffix_dedup, warc
+from windsift.llm.collocations import mine_collocations
 from windsift.llm.expressions import text_or_empty
 from windsift.llm.jaccard_join import JaccardJoin
+from windsift.llm.lexical_search import LexicalSearch
 from windsift.llm.runtime import store
 from windsift.storage.scratch import scratch_path, scratch_scope
 
@@ -82,3 +84,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses and keeps when a line of ten characters or more stays only where it first occurs."""
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, folder))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, which are those most likely to give it away."""
+    return LexicalSearch().rank(read_table(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur 30 times or more."""
+    return mine_collocations(read_table(spark, folder))
