@@ -1,11 +1,12 @@
 """Rendering conversations from every party's view. All chat turns here are made up for the tests."""
 
 from itertools import compress
+from urllib.parse import quote
 
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, prose, records, tokenizer_path, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, in_order, rows_of
 from windsift.llm.chat import END, START, rotate_perspectives
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -27,6 +28,21 @@ def learned(example):
     return [example["text"][span["start"] : span["stop"]] for span in example["loss_spans"]]
 
 
+def plain_views(turns):
+    dialogues = {}
+    for conv_id, turn, speaker, text in in_order({(c, t, role or "unknown", text or "") for c, t, role, text in turns}):
+        dialogues.setdefault((conv_id, conv_id is None and (turn, speaker, text)), []).append((speaker, text))
+
+    def role(speaker, party):
+        return {party: "assistant", "system": "system"}.get(speaker, f"user name={quote(speaker, safe='')}")
+
+    return in_order(
+        (conv_id, party, "".join(f"{START}{role(speaker, party)}\n{text}{END}\n" for speaker, text in said))
+        for (conv_id, _), said in dialogues.items()
+        for party in {speaker for speaker, _ in said} - {"system"}
+    )
+
+
 def test_each_party_speaks_once_as_the_assistant(spark):
     turns = [(1, 3, "Ana", "Bye"), (1, 0, "system", "Be brief"), (1, 1, "Ana", "Hi")]
     turns += [(1, 2, "Bo Li", "Hey"), (1, 4, "Cy", "Oh")]
@@ -52,10 +68,7 @@ def test_odd_rows_have_masks_that_match_their_spans(spark):
         assert sum(token in MARKERS for token in example["input_ids"]) == 2 * example["n_messages"]
     said = sorted((text or "") + END for _, _, role, text in set(turns) if role != "system")
     assert sorted(part for example in examples for part in learned(example)) == said
-    nameless = {example["perspective"]: example["text"] for example in examples if example["conv_id"] is None}
-    assert nameless["unknown"] == (
-        f"{START}assistant\nfirst{END}\n{START}user name=a\ntie{END}\n{START}user name=b\ntie{END}\n"
-    )
+    assert rows_of(rotate_perspectives(table), "conv_id", "perspective", "text") == plain_views(turns)
 
 
 def test_a_huge_conversation_is_cut_into_pieces_in_order(spark, either_join):
@@ -67,7 +80,7 @@ def test_a_huge_conversation_is_cut_into_pieces_in_order(spark, either_join):
     assert max(example["n_messages"] for example in examples) <= 40
     assert sum(example["conv_id"] == 2 for example in examples) == 1
     own = [example for example in examples if (example["conv_id"], example["perspective"]) == (1, "p0")]
-    own.sort(key=lambda example: (example["part"], example["subpart"]))
+    own.sort(key=lambda example: example["part"])
     order = [part[:3] for example in own for part in learned(example)]
     assert order == sorted(order)
 
@@ -78,7 +91,7 @@ def test_the_parts_of_every_view_join_up_to_the_whole_conversation(spark, conf,
     said = [(None, "system", "Be brief"), (-5000, "Cy", "Hello")]
     said += [(10**9 * number, ("Ana", "Bo")[number % 2], f"line {number}") for number in range(40)]
     said += [(7, ("Ana", "Bo")[number % 2], f"tie {number}") for number in range(23)]
-    turns = frame(spark, TURNS, [(conv_id, *message) for conv_id in (1, None) for message in said + said[:9]])
+    turns = frame(spark, TURNS, [(conv_id, *message) for conv_id in (1, 2) for message in said + said[:9]])
     whole, parts = records(rotate_perspectives(turns)), records(rotate_perspectives(turns, part_messages=10))
     assert (len(whole), len(parts)) == (6, 6 * 7)
 

@@ -31,7 +31,6 @@ _EXAMPLES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
-        "subpart": pa.int64(),
         "perspective": pa.string(),
         "n_messages": pa.int64(),
         "text": pa.string(),
@@ -51,13 +50,13 @@ def rotate_perspectives(
     `input_ids` with their `loss_mask`. The two markers get the first two ids that the tokenizer doesn't use; a marker
     inside a message is encoded as ordinary text. The speaker "system" keeps that role and has no view of its own.
 
-    A view has a row for every `part_messages` messages, numbered from 0 in `part`; `subpart` is always 0. Every party
-    gets every part, with nothing to learn in those where it is silent. Joined in order, the parts' texts, ids and masks
-    are those of the whole conversation. `n_messages` and `loss_spans` count within the part.
+    A view has a row for every `part_messages` messages, numbered from 0 in `part`. Every party gets every part, with
+    nothing to learn in those where it is silent. Joined in order, the parts' texts, ids and masks are those of the
+    whole conversation. `n_messages` and `loss_spans` count within the part.
 
     Messages go by `turn`, null first, and ties by speaker and text. A repeated row counts once. A null or empty speaker
-    is "unknown", a null text is empty, and long texts stay whole. Rows without `conv_id` form one conversation. Other
-    columns are never read. No rows, or only system messages, give no rows.
+    is "unknown", a null text is empty, and long texts stay whole. A row without `conv_id` is a conversation of its own.
+    Other columns are never read. No rows, or only system messages, give no rows.
     """
     if part_messages < 1:
         raise ValueError("part_messages must be positive")
@@ -104,7 +103,8 @@ def _role_line(speaker: str, party: str) -> str:
 def _dialogues(messages: DataFrame, limit: int) -> DataFrame:
     """Each `part` of up to `limit` ordered `messages`, with the `speakers` of its whole conversation."""
     in_order = F.sort_array(F.collect_set(F.struct("turn", "speaker", "text"))).alias("messages")
-    messages = messages.withColumn("conversation", F.struct("conv_id"))
+    stray = F.when(F.isnull("conv_id"), F.sha2(F.to_json(F.struct("turn", "speaker", "text")), 256))
+    messages = messages.withColumn("conversation", F.struct("conv_id", stray.alias("stray")))
     long_ones = messages.groupBy("conversation").count().where(F.col("count") > limit)
     messages = look_up(messages, long_ones, "conversation", "left", spread="text", counted="count")
     whole = messages.where("count IS NULL").groupBy("conversation").agg(in_order)
@@ -116,7 +116,7 @@ def _dialogues(messages: DataFrame, limit: int) -> DataFrame:
     casts = ranked.groupBy("conversation").agg(speakers, n_parts)
     parts = ranked.groupBy("conversation", "part").agg(in_order)
     parts = look_up(parts, casts, "conversation", spread="part", counted="count").drop("count")
-    return whole.unionByName(parts).selectExpr("conversation.conv_id", "part", "0 AS subpart", "messages", "speakers")
+    return whole.unionByName(parts).selectExpr("conversation.conv_id", "part", "messages", "speakers")
 
 
 def _ranked(messages: DataFrame) -> DataFrame:
@@ -124,11 +124,11 @@ def _ranked(messages: DataFrame) -> DataFrame:
 
     All messages are sorted together. A `block` is the consecutive rows that one task has of one conversation.
     """
-    ordered = messages.distinct().orderBy("conv_id", "turn", "speaker", "text")
-    block = F.struct("conv_id", F.spark_partition_id().alias("task"))
+    ordered = messages.distinct().orderBy("conversation", "turn", "speaker", "text")
+    block = F.struct("conversation", F.spark_partition_id().alias("task"))
     ordered = store(ordered.withColumns({"block": block, "place": F.monotonically_increasing_id()}), "ordered")
     blocks = ordered.groupBy("block").agg(F.count("*").alias("count"), F.min("place").alias("first"))
-    so_far = F.sum("count").over(Window.partitionBy("block.conv_id").orderBy("block.task"))
+    so_far = F.sum("count").over(Window.partitionBy("block.conversation").orderBy("block.task"))
     blocks = blocks.select("block", "count", (so_far - F.col("count") - F.col("first")).alias("shift"))
     placed = look_up(ordered, blocks, "block", spread="place", counted="count")
     return placed.select(*messages.columns, (F.col("place") + F.col("shift")).alias("rank"))
