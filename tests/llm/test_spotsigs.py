@@ -1,6 +1,8 @@
 """Spot signatures and their pruned comparison, against a plain statement."""
 
+import random
 from itertools import combinations
+from zlib import crc32
 
 import pytest
 import regex
@@ -23,9 +25,11 @@ def plain_signatures(text, spots):
 
     chains = [(word, chain([x for x in words[at + 1 : at + 50] if x not in common])) for at, word in enumerate(words)]
     found = {(word, following) for word, following in chains if word in spots.anchors and following}
-    if len(found) < 5 or 50 * len(found) < len(words):
-        found = set()
-    return frozenset(found or {(word, chain(words[at + 1 :])) for at, word in enumerate(words)} or {text or ""})
+    for at, word in enumerate(words):
+        bare = spots.anchors.isdisjoint(words[max(at - 11, 0) : max(at + 1, 12)])
+        if bare and word not in common and crc32(word.encode()) % 2 == 0:
+            found.add((word, chain(words[at + 1 : at + 50])))
+    return frozenset(found or {text or ""})
 
 
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=3, distance=2)], ids=["default", "spaced"])
@@ -60,6 +64,22 @@ def test_a_shared_footer_does_not_make_texts_without_anchors_alike(spark, words,
     assert len(ours & theirs) / len(ours | theirs) < 0.2
 
 
+def test_one_changed_word_moves_only_the_signatures_near_it(spark):
+    rng, texts = random.Random(0), []
+    for seed in range(300):
+        words = prose(245, seed).split()
+        for place in rng.sample(range(245), seed % 30):
+            words[place] = "the"
+        changed = words.copy()
+        place = words.index("the") if seed % 30 and seed % 4 == 0 else rng.randrange(245)
+        changed[place] = "other" if words[place] == "the" else rng.choice(["the", "of", "other"])
+        texts += [" ".join(words), " ".join(changed)]
+    signed = rows_of(SpotSigs().fingerprint(documents(spark, texts)), "doc_id", "signatures")
+    for (_, before), (_, after) in zip(signed[::2], signed[1::2]):
+        assert len({*before} ^ {*after}) <= 2 * 12 + 4
+        assert len({*before} & {*after}) / len({*before} | {*after}) > 0.7
+
+
 @pytest.mark.parametrize("percent", [75, 44])
 def test_bands_and_pruning_lose_no_match(spark, percent):
     spots = SpotSigs(percent=percent)

@@ -29,17 +29,18 @@ FUNCTION_WORDS = frozenset(
     au avec dans de en et il par pas pour que qui sur
     con del no para por se y""".split()
 )
-# Fewer or sparser distinct spots than this may all come from a line of boilerplate, and don't describe the text.
-MIN_SPOTS, WORDS_PER_SPOT = 5, 50
+# Running text seldom goes this many words without an anchor.
+BARE_WORDS = 12
 
 
 @dataclass(frozen=True)
 class SpotSigs:
     """Words are runs of letters and digits in lower case. Equal texts have equal signatures, and whole texts count.
 
-    In a text with under five distinct spots, or under one in 50 words, such as a list or one in another language,
-    every word anchors a chain. A text without words has the one signature of all its characters; a null text is
-    empty. So no set is ever empty.
+    Lists and other languages have no anchors. So a content word also anchors a chain, of whatever words follow, if its
+    checksum is even and the twelve words up to it, or else the text's first twelve, have no anchor. That rule is local:
+    one changed word moves only the signatures near it. A text left without any has the one signature of all its
+    characters, and a null text is empty. So no set is ever empty.
 
     Attributes:
         anchors: the words that start a signature.
@@ -63,11 +64,8 @@ class SpotSigs:
         """The distinct signatures of a non-null text, as sorted 64-bit hashes."""
 
         def of_words(words: Column) -> Column:
-            from_every_word = F.transform(words, lambda word, at: self._chain(word, words, at + 1))
-            otherwise = F.when(F.size(words) > 0, from_every_word).otherwise(F.array(F.xxhash64(text)))
-            needed = F.greatest(F.lit(MIN_SPOTS), F.size(words) / WORDS_PER_SPOT)
-            distinct = F.array_distinct(self._spots(words))
-            return let(distinct, lambda spots: F.when(F.size(spots) >= needed, spots).otherwise(otherwise))
+            both = F.concat(self._spots(words), self._stand_ins(words))
+            return let(both, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(text))))
 
         words = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
         return F.sort_array(F.array_distinct(let(words, of_words)))
@@ -102,7 +100,8 @@ class SpotSigs:
 
         Equal sets collapse first, into the least id that has them. Two sets are compared if they are in the same or
         neighbouring bands and share one of their rarest signatures, as all matching sets do. The result grows with the
-        square of the number of different near copies of one text.
+        square of the number of different near copies of one text. Ids may be null or shared, other columns are never
+        read, and no rows give no rows.
         """
         signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
         signed = store(signed.withColumn("set_id", F.md5(F.col("signatures").cast("string"))), "signed")
@@ -144,7 +143,7 @@ class SpotSigs:
 
     def _spots(self, words: Column) -> Column:
         common = sorted(self.anchors | self.skipped)
-        places = F.array_remove(F.transform(words, lambda word, at: F.when(word.isin(common), at).otherwise(-1)), -1)
+        places = _places(words, self.anchors | self.skipped)
 
         def along(content: Column) -> Column:
             def spot(place: Column, common_before: Column) -> Column:
@@ -157,6 +156,19 @@ class SpotSigs:
 
         return let(F.filter(words, lambda word: ~word.isin(common)), along)
 
+    def _stand_ins(self, words: Column) -> Column:
+        def bare(anchor: Column, following: Column) -> Column:
+            stop = F.coalesce(following, F.size(words))
+            from_start = F.when(following < BARE_WORDS, stop).otherwise(0)
+            start = F.coalesce(anchor + BARE_WORDS, from_start)
+            return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+        def chosen(place: Column) -> Column:
+            return (F.crc32(words[place]) % 2 == 0) & ~words[place].isin(sorted(self.anchors | self.skipped))
+
+        places = let(_places(words, self.anchors), lambda at: F.zip_with(F.array_prepend(at, None), at, bare))
+        return F.transform(F.filter(F.flatten(places), chosen), lambda at: self._chain(words[at], words, at + 1))
+
     def _chain(self, anchor: Column, words: Column, following: Column) -> Column:
         steps = range(self.distance - 1, self.chain * self.distance, self.distance)
         return F.xxhash64(anchor, *[F.get(words, following + step) for step in steps])
@@ -167,5 +179,9 @@ def likeness(ours: Column, theirs: Column) -> Column:
     return let(_size(F.array_intersect(ours, theirs)), lambda both: both / (_size(ours) + _size(theirs) - both))
 
 
+def _places(words: Column, among: frozenset[str]) -> Column:
+    return F.array_remove(F.transform(words, lambda word, at: F.when(word.isin(sorted(among)), at).otherwise(-1)), -1)
+
+
 def _size(values: Column) -> Column:
     return F.size(values).cast("long")
