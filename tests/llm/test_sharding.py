@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import count, product
 
 import pytest
 from hypothesis import given
@@ -40,6 +41,26 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark, slack):
         assert last == row["shard"] and all(loads[shard] == room[shard] for shard in passed)
 
 
+def test_every_row_lands_where_a_walk_row_by_row_puts_it(spark):
+    draw = F.shiftrightunsigned(F.xxhash64(F.col("id").cast("string")), 1)
+    (positions, owners), room = zip(*ring(5, 6)), capacities(1003, 5, 0)
+    keys = rows_of(spark.range(1003).select(F.xxhash64("id"), draw, "id"))
+    walking, landed = sorted((bisect_left(positions, hashed) % 30, *rest) for hashed, *rest in keys), {}
+    for hops, shard in product(range(30), range(5)):
+        arrived = [row for row in walking if row not in landed and owners[(row[0] + hops) % 30] == shard]
+        free = min(room[shard], len(arrived))
+        # The free places are spread evenly over the queue, and each arc gives its places to its first rows.
+        places = Counter(row[0] for n, row in enumerate(arrived) if (n + 1) * free % len(arrived) < free)
+        for row in arrived:
+            if places[row[0]]:
+                places[row[0]] -= 1
+                landed[row] = shard, hops
+        room[shard] -= free
+    slots = {shard: count() for shard in range(5)}
+    expected = [(row[2], shard, next(slots[shard]), hops) for row, (shard, hops) in sorted(landed.items())]
+    assert rows_of(assign_shards(spark.range(1003), 5, "id", virtual_nodes=6)) == sorted(expected)
+
+
 def test_one_more_shard_moves_few_keys_and_partitioning_moves_none(spark, conf):
     before = rows_of(assign_shards(spark.range(20_000), 16, "id"))
     grown = rows_of(assign_shards(spark.range(20_000), 17, "id"))

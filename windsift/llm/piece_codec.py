@@ -132,13 +132,17 @@ def encode(docs: DataFrame, model_path: str | None = None, check: bool = True) -
 
     A null or empty text has no ids. Rows are independent, so repeats stay and other columns don't matter. Of two
     merges with equal scores the left one comes first. `check` compares every word with the library's encoding.
+    A long text takes some tens of times its size in a task's memory. No rows give no rows.
     """
     run = partial(_encode, tokenizer_file(model_path, DEFAULT_MODEL), check)
     return docs.withColumn("ids", batches.text_udf(docs.sparkSession, run, "array<int>")(text_or_empty()))
 
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add `decoded`, the text of each row's `ids`. A null list is empty, null ids are skipped, unknown ones fail."""
+    """Add `decoded`, the text of each row's `ids`, in place of any column of that name.
+
+    A null list is empty, null ids are skipped, and unknown ones fail. Rows are independent, and no rows give no rows.
+    """
     run = partial(_decode, tokenizer_file(model_path, DEFAULT_MODEL))
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
     return rows.withColumn("decoded", batches.text_udf(rows.sparkSession, run, "string")(ids))
