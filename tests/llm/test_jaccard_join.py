@@ -1,7 +1,8 @@
 """The Jaccard join and its signature trees, against comparing every pair."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -10,9 +11,11 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import in_order, rows_of
+from windsift.llm import batches
 from windsift.llm.batches import bounds_of
 from windsift.llm.jaccard_join import JaccardJoin
 from windsift.llm.signature_tree import SignatureTree, promising, similar_sets, token_bitmaps
+from windsift.llm.tiles import Tile
 
 
 def shingle_set(text, width=5):
@@ -100,6 +103,47 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert rows_of(links) == in_order(sorted([first[a], first[b]]) for a, b in combinations(first, 2) if linked(a, b))
 
 
+@given(st.lists(st.sets(st.integers(-(2**63), 2**63 - 1), min_size=1), min_size=1, max_size=9))
+def test_a_packed_tile_loses_nothing(sets):
+    sizes, tokens = np.array([len(tokens) for tokens in sets]), [token for tokens in sets for token in sorted(tokens)]
+    tile = Tile(-np.arange(len(sets)), sizes + 3, bounds_of(sizes), np.array(tokens))
+    assert [part.tolist() for part in Tile.unpack(tile.pack())] == [part.tolist() for part in tile]
+
+
+def test_texts_from_one_template_meet_as_few_bytes_and_lose_no_link(spark, monkeypatch):
+    texts, sent = [edited(prose(200), 5, seed) for seed in range(8000)], []
+
+    def weighing(rows, function, schema, map_stream=batches.map_stream):
+        if "meeting" in rows.columns:
+            sent.append(rows.selectExpr("sum(length(packed))").first()[0])
+        return map_stream(rows, function, schema)
+
+    monkeypatch.setattr(batches, "map_stream", weighing)
+    labels = np.array([label for _, _, label in rows_of(JaccardJoin().classes(documents(spark, texts)))])
+    print(f"{sent[0]} bytes sent for {sum(map(len, texts))}")
+    assert sent[0] < sum(map(len, texts))
+
+    sets = [shingle_set(text) for text in texts]
+    shared = [shingle for shingle, holders in Counter(chain(*sets)).items() if holders > 1]
+    held, sizes = np.array([[x in own for x in shared] for own in sets], np.float32), np.array([*map(len, sets)])
+    a, b = np.nonzero(175 * (held @ held.T) >= 75 * np.add.outer(sizes, sizes).astype(np.float32))
+    least = np.arange(len(texts))
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, a, least[b])
+    assert labels.tolist() == least.tolist() and 1 < len(set(least)) < len(texts)
+
+
+def test_a_row_that_repeats_very_often_comes_back_as_often_or_once(spark):
+    docs = spark.range(70_001).selectExpr("least(id, 1) AS doc_id", "if(id = 0, 'one text', 'another') AS text")
+    assert rows_of(JaccardJoin().classes(docs).groupBy("doc_id", "component_id").count()) == [(0, 0, 1), (1, 1, 70_000)]
+    assert rows_of(JaccardJoin().keep_one_per_class(docs)) == [(0, "one text"), (1, "another")]
+
+
+def test_no_rows(spark):
+    docs = documents(spark, [])
+    assert [rows_of(result) for result in (JaccardJoin().classes(docs), *JaccardJoin().pairs(docs))] == [[]] * 3
+
+
 def test_impossible_parameters_are_refused():
     with pytest.raises(ValueError):
         JaccardJoin(percent=0)

@@ -32,6 +32,23 @@ def brute_force(texts, length):
     return results
 
 
+def under_passages(texts, size):
+    """For each text, a mask of its bytes in repeated passages of `size` words."""
+
+    def passages(text):
+        words = list(re.finditer(rb"\S+", text))
+        for run in zip(*[words[shift:] for shift in range(size)]):
+            yield tuple(word[0] for word in run), slice(run[0].start(), run[-1].end())
+
+    texts = [(text or "").encode() for text in texts]
+    seen = Counter(passage for text in texts for passage, _ in passages(text))
+    masks = [np.zeros(len(text), bool) for text in texts]
+    for text, gone in zip(texts, masks):
+        for passage, span in passages(text):
+            gone[span] |= seen[passage] > 1
+    return masks
+
+
 def assert_as_brute_force(docs, length, **options):
     texts = [row["text"] for row in records(docs)]
     expected, result = brute_force(texts, length), records(remove_repeats(docs, length, **options))
@@ -113,21 +130,11 @@ def test_crowded_buckets_are_split_down_to_single_strings(spark, conf):
 
 def test_passages_counted_in_words_go_as_by_brute_force(spark, either_join):
     texts = [*ODD_TEXTS, *(f"{prose(20, seed, 2)} {prose(9, 1)} {prose(9, seed + 1000, 12)}" for seed in range(150))]
-
-    def passages(text):
-        words = list(re.finditer(rb"\S+", text))
-        for at in range(len(words) - 11):
-            yield tuple(word[0] for word in words[at : at + 12]), slice(words[at].start(), words[at + 11].end())
-
-    seen = Counter(passage for text in texts for passage, _ in passages((text or "").encode()))
+    covered = under_passages(texts, 12)
     result = records(remove_repeats(documents(spark, texts), words=12, bucket_fragments=2))
     assert len(result) == len(texts) and any(row["n_removed"] for row in result)
     for row in result:
-        text = (row["text"] or "").encode()
-        gone = np.zeros(len(text), bool)
-        for passage, span in passages(text):
-            gone[span] |= seen[passage] > 1
-        assert row["kept"] == np.frombuffer(text, np.uint8)[~gone].tobytes()
+        assert row["kept"] == np.frombuffer((row["text"] or "").encode(), np.uint8)[~covered[row["doc_id"]]].tobytes()
 
 
 def test_whole_characters_leave_valid_text(spark):

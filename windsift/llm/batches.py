@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from windsift.llm.runtime import ship_package
@@ -31,7 +32,7 @@ def text_udf(spark: SparkSession, function: Callable[[pa.Array], pa.Array], retu
             sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
             for part in slices(sizes.to_numpy()):
                 yield function(batch[part])
-        _release_memory()
+        release_memory()
 
     ship_package(spark)
     # Otherwise a filter on the result would be pushed down as a second call.
@@ -43,12 +44,12 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBa
     return map_stream(rows, lambda stream: map(function, text_slices(stream)), schema)
 
 
-def map_stream(rows: DataFrame, function: Callable[[Stream], Stream], schema: str) -> DataFrame:
+def map_stream(rows: DataFrame, function: Callable[[Stream], Stream], schema: StructType | str) -> DataFrame:
     """The rows that `function` makes of each task's batches."""
 
     def apply(stream: Stream) -> Stream:
         yield from function(stream)
-        _release_memory()
+        release_memory()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -194,7 +195,7 @@ class Words(NamedTuple):
         return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """A worker outlives its task, and would otherwise keep its peak while the executor does other work."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

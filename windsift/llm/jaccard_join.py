@@ -5,7 +5,8 @@
    share one. A home is cut into *tiles* of bounded size.
 3. Two sets can only link if they share one of their rarest shingles (the prefix filter), which names the pairs of
    tiles to compare. Where a set lives therefore affects the work but never the result.
-4. A task builds the signature trees of two tiles and traverses them together (see `signature_tree`).
+4. Each tile is packed once (see `tiles`) and sent to its partners. A task builds the signature trees of two tiles and
+   traverses them together (see `signature_tree`).
 
 A home of more than one tile is first split by comparing each set with the home's most typical one, its hub. Those
 that link to it are one class already, so a huge group of near copies needs no comparisons among its members. The
@@ -17,20 +18,21 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from windsift.llm import batches, shingles
-from windsift.llm.expressions import let, row_key, text_or_empty, unused_name, with_fields
-from windsift.llm.runtime import look_up, sieve, store, store_result
-from windsift.llm.signature_tree import similar_sets, token_bitmaps
+from windsift.llm import batches, shingles, tiles
+from windsift.llm.expressions import let, row_key, text_or_empty
+from windsift.llm.runtime import look_up, set_aside, store, store_result
 from windsift.operators.graph import connected_components
+from windsift.operators.joins import join_dimension, shuffle_partitions
 
 # The groups that a home is split into. A home of one tile has only the first.
 _WHOLE, _AT_HUB, _CORE, _FRINGE = _KINDS = range(4)
-_LEAST_TILE = 0.125
+_GROUPS_PER_LANE = 64
+_COPIES_AT_ONCE = 1 << 16
+_PACKED = from_arrow_schema(tiles.PACKED)
 _CLASS_COLUMNS = ("doc_id", "n_shingles", "component_id")
 
 
@@ -39,9 +41,9 @@ class JaccardJoin:
     """Links documents (`doc_id`, `text`) whose shingle sets have a Jaccard similarity of `percent` or more.
 
     Words are the runs between ASCII white space, with A-Z in lower case. A text of fewer than `width` words has
-    one shingle. A null, empty or blank text has none and links with nothing. Long texts count in full. Repeated
-    rows are copies like any others, and ids may be null or shared. Other columns are never read, whatever their
-    names. No rows give no rows.
+    one shingle. A null, empty or blank text has none and links with nothing. Long texts count in full, and take some
+    twenty times their size in a task's memory. Repeated rows are copies like any others, and ids may be null or shared.
+    Other columns are never read, whatever their names. No rows give no rows.
 
     Attributes:
         width: the words in a shingle.
@@ -63,16 +65,18 @@ class JaccardJoin:
 
         `component_id` is null only where no document of the class has an id.
         """
-        return self._classes(docs).select("row.doc_id", "size", "head.doc_id").toDF(*_CLASS_COLUMNS)
+        return _each_copy(self._classes(docs)).select("row.doc_id", "size", "head.doc_id").toDF(*_CLASS_COLUMNS)
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """One whole row of each class: that with the least id, null ids last. Of repeated rows one stays."""
-        key, place = unused_name(docs, "_key"), unused_name(docs, "_place")
-        heads = self._classes(docs).where("row = head").select(F.col("row").alias(key))
-        kept = docs.withColumn(key, row_key()).join(heads, key, "left_semi")
-        others = [F.col(f"`{name}`").cast("string") for name in docs.columns if name != "text"]
-        numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(*others)))
-        return numbered.where(F.col(place) == 1).drop(key, place)
+        fates = self._classes(docs).selectExpr("row", "copies", "row = head AS heads").where("copies > 1 OR NOT heads")
+        whole = F.struct(*[f"`{name}`" for name in docs.columns])
+        concerned, others = set_aside(docs.select(row_key().alias("row"), whole.alias("doc")), fates, "row")
+        judged = look_up(concerned, fates, "row", "left", spread="row", counted="copies", merge=True)
+        kept = judged.where("heads IS NULL").select("row", "doc").union(others)
+        if not fates.where("heads").isEmpty():
+            kept = kept.union(judged.where("heads").groupBy("row").agg(F.min_by("doc", F.col("doc").cast("string"))))
+        return kept.select("doc.*")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different shingle sets (`left_id`, `right_id`), and (`doc_id`, `representative_id`).
@@ -80,65 +84,66 @@ class JaccardJoin:
         A set is represented by the least id that has it. Unlike `classes`, this grows with the square of the
         number of different near copies of one text.
         """
-        members, sets = self._distinct_sets(docs)
-        links = self._links(docs, sets, spanning=False)
+        members, sets, private = self._distinct_sets(docs)
+        links = self._links(docs, sets, private, spanning=False)
         for end in ("a", "b"):
             links = links.join(sets.select(F.col("set_id").alias(end), F.col("first.doc_id").alias(f"{end}_id")), end)
         ends = F.array_sort(F.array("a_id", "b_id"))
         representative = F.coalesce("first", "row")["doc_id"].alias("representative_id")
         members = look_up(members, sets.select("digest", "first"), "digest", "left", spread="row")
-        membership = members.select("row.doc_id", representative)
+        membership = _each_copy(members).select("row.doc_id", representative)
         return links.select(ends[0].alias("left_id"), ends[1].alias("right_id")), membership
 
     def _classes(self, docs: DataFrame) -> DataFrame:
-        """Each `row` with the `size` of its set and the `head` row of its class."""
+        """Each different `row` with its `copies`, the `size` of its set and the `head` row of its class."""
 
         def compute() -> DataFrame:
-            members, sets = self._distinct_sets(docs)
-            roots = connected_components(self._links(docs, sets, spanning=True)).withColumnRenamed("node", "set_id")
-            rooted = sets.join(roots, "set_id", "left")
+            members, sets, private = self._distinct_sets(docs)
+            roots = connected_components(self._links(docs, sets, private, spanning=True))
+            rooted = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
             rooted = store(rooted.select("digest", "first", F.coalesce("root", "set_id").alias("root")), "rooted")
             heads = rooted.groupBy("root").agg(F.min("first").alias("head"), F.count("*").alias("sets"))
             headed = look_up(rooted, heads, "root", spread="digest", counted="sets")
             joined = look_up(members, headed.select("digest", "head"), "digest", "left", spread="row")
-            return joined.select("row", "size", F.coalesce("head", "row").alias("head"))
+            return joined.select("row", "copies", "size", F.coalesce("head", "row").alias("head"))
 
         return store_result(docs.sparkSession, compute, "classes")
 
-    def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The set of each row, and each non-empty set once with a `set_id` and its `first` row."""
-        summary = shingles.summary_of(docs.sparkSession, F.col("text"), self.width)
-        members = store(with_fields(_texts(docs), summary).drop("text"), "members")
-        sets = members.where("size > 0").groupBy("digest", "size", "owner").agg(F.min("row").alias("first"))
-        return members, store(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    def _distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The set of each row; each non-empty set once, with a `set_id` and its `first` row; and the private counts."""
+        members, private = shingles.survey(_texts(docs), self.width)
+        first = F.min(F.struct("row", "copies")).alias("first")
+        sets = members.where("size > 0").groupBy("digest", "size", "owner").agg(first)
+        sets = sets.withColumns({"first": F.col("first.row"), "copies": F.col("first.copies")})
+        return members, store(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets"), private
 
-    def _links(self, docs: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
+    def _links(self, docs: DataFrame, sets: DataFrame, private: DataFrame, spanning: bool) -> DataFrame:
         """Links (`a`, `b`) between set ids: all, or if `spanning` just enough to connect the same classes."""
-        entries = store_result(docs.sparkSession, lambda: self._entries(self._candidates(docs, sets)), "entries")
-        placed = self._separate_tiles(store(self._split_large_homes(entries, spanning), "placed"))
-        dealt = placed.select("set_id", "size", "shingles", "group")
-        dealt = look_up(dealt, self._partners(placed), "group", spread="set_id").select("*", F.inline("partners"))
-        dealt = dealt.withColumn("their_tile", F.explode(F.sequence(F.lit(0), F.col("their_tiles") - 1)))
-        ours = F.struct("group", F.pmod(F.xxhash64("set_id"), F.col("tiles")).alias("tile"))
-        theirs = F.struct(F.col("their_group").alias("group"), F.col("their_tile").alias("tile"))
-        side = F.when(ours < theirs, -1).when(ours > theirs, 1).otherwise(0)
-        meeting = F.struct(F.least(ours, theirs).alias("low"), F.greatest(ours, theirs).alias("high"))
-        tasks = dealt.select(meeting.alias("meeting"), side.alias("side"), "set_id", "size", "shingles")
-        join_tiles = partial(_join_tiles, self.percent, spanning)
-        found = tasks.groupBy("meeting").applyInArrow(lambda tiles: join_tiles(tiles), "a long, b long")
-        return found.union(placed.where(_kind(F.col("group")) == _AT_HUB).select("set_id", "hub"))
-
-    def _candidates(self, docs: DataFrame, sets: DataFrame) -> DataFrame:
+        spark, tasks = docs.sparkSession, shuffle_partitions(docs.sparkSession)
+        entries = store_result(spark, lambda: self._entries(self._candidates(docs, sets, private)), "entries")
+        placed = self._in_tiles(store(self._split_large_homes(entries, spanning), "placed"))
+        by_tile = placed.select("group", "tile", "set_id", "size", "shingles").repartition("tile")
+        packed = batches.map_stream(by_tile.sortWithinPartitions("tile"), tiles.pack_tiles, _PACKED)
+        packed = store(packed, "tiles")
+
+        meetings = store(_meetings(_partners(placed), packed.select("group", "tile")), "meetings")
+        sent = look_up(meetings, packed.drop("group"), "tile", spread="meeting", merge=True).drop("tile")
+        # Packed tiles are much work for their size, so these tasks must not be merged by their bytes.
+        sent = sent.repartition(tasks, "meeting").sortWithinPartitions("meeting")
+        found = batches.map_stream(sent, partial(tiles.join_tiles, self.percent, spanning), "a long, b long")
+        return store(found.union(placed.where(_kind(F.col("group")) == _AT_HUB).select("set_id", "hub")), "links")
+
+    def _candidates(self, docs: DataFrame, sets: DataFrame, private_counts: DataFrame) -> DataFrame:
         """The `shingles` of the sets that share enough of them to have a link."""
-        texts = _texts(docs)
-        counted = sets.join(shingles.private_counts(texts, self.width), "owner", "left")
+        counted = sets.join(private_counts, "owner", "left")
         # Should two sets have the same short name, their counts are mixed and prove nothing.
         private = F.when(F.count("*").over(Window.partitionBy("owner")) == 1, F.col("private"))
         counted = counted.withColumn("shared", F.col("size") - F.coalesce(private, F.lit(0)))
         wanted = counted.where(F.col("shared") >= self._least_overlap())
-        wanted = store(wanted.select("set_id", F.col("first").alias("row")), "wanted")
+        wanted = store(wanted.select("set_id", F.col("first").alias("row"), "copies"), "wanted")
         found = shingles.shingles_of(docs.sparkSession, F.col("text"), self.width)
-        rows = sieve(texts, wanted, "row").join(wanted, "row").dropDuplicates(["row"])
+        texts, _ = set_aside(_texts(docs), wanted, "row")
+        rows = look_up(texts, wanted, "row", spread="row", counted="copies").dropDuplicates(["row"])
         return store(rows.select("set_id", found.alias("shingles")), "candidates")
 
     def _entries(self, candidates: DataFrame) -> DataFrame:
@@ -184,37 +189,16 @@ class JaccardJoin:
         with_hubs = look_up(entries, hubs, "home", "left", spread="set_id")
         return with_hubs.withColumn("group", group).drop("hub_size", "hub_shingles")
 
-    def _separate_tiles(self, placed: DataFrame) -> DataFrame:
-        """Away from the hubs, make each tile a group of its own, so that only tiles with a common prefix meet."""
-        away = placed.where(_kind(F.col("group")) != _AT_HUB)
-        sizes = away.groupBy("group").agg(F.ceil(self._load()).alias("tiles"))
-        kin = F.when(F.col("rarest") <= self.tile_sets, F.col("shingles")[0]).otherwise(F.xxhash64("set_id"))
-        own_group = F.shiftright(F.xxhash64("group", F.pmod(kin, F.col("tiles"))), 8) * len(_KINDS) + _CORE
-        sized = look_up(placed, sizes.where("tiles > 1"), "group", "left", spread="set_id")
-        return sized.withColumn("group", F.when(F.isnull("tiles"), F.col("group")).otherwise(own_group)).drop("tiles")
-
-    def _partners(self, placed: DataFrame) -> DataFrame:
-        """Each group's `partners`, possibly itself among them, and into how many tiles both are cut to meet.
-
-        A large group meets a small one in tiles about that small, which spreads the work at little extra shuffle.
-        """
-        prefix = F.posexplode(F.slice("shingles", 1, F.col("n_prefix"))).alias("place", "shingle")
-        leads = F.bool_or(F.col("place") < F.col("n_lead")).alias("leads")
-        prefixes = store(placed.select("group", "n_lead", prefix).groupBy("group", "shingle").agg(leads), "prefixes")
-        touching = prefixes.where("leads").join(prefixes.select(F.col("group").alias("other"), "shingle"), "shingle")
-        settled = (F.col("group") == F.col("other")) & (_kind(F.col("group")) == _AT_HUB)
-        groups = placed.groupBy("group").agg(self._load().alias("load"))
-        tile = F.greatest(F.least("load", "their_load", F.lit(1.0)), F.lit(_LEAST_TILE))
-        cuts = [F.ceil(F.col(f"{side}load") / tile).alias(f"{side}tiles") for side in ("", "their_")]
-        return (
-            touching.where(~settled)
-            .selectExpr("stack(2, `group`, other, other, `group`) AS (`group`, their_group)")
-            .distinct()
-            .join(groups.toDF("their_group", "their_load"), "their_group")
-            .join(groups, "group")
-            .groupBy("group")
-            .agg(F.collect_list(F.struct("their_group", *cuts)).alias("partners"))
-        )
+    def _in_tiles(self, placed: DataFrame) -> DataFrame:
+        """Give each set a `tile`. Away from the hubs each is a group of its own, which meets fewer other groups."""
+        sizes = placed.groupBy("group").agg(F.ceil(self._load()).alias("tiles"), F.count("*").alias("sets"))
+        sized = look_up(placed, sizes.where("tiles > 1"), "group", "left", spread="set_id", counted="sets")
+        at_hub = _kind(F.col("group")) == _AT_HUB
+        kin = F.when(~at_hub & (F.col("rarest") <= self.tile_sets), F.col("shingles")[0])
+        tile = F.xxhash64("group", F.pmod(F.coalesce(kin, F.xxhash64("set_id")), F.col("tiles")))
+        own_group = F.shiftright(tile, 8) * len(_KINDS) + _CORE
+        group = F.when(at_hub | F.isnull("tiles"), F.col("group")).otherwise(own_group)
+        return sized.withColumns({"tile": tile, "group": group})
 
     def _typicality(self, holders: Column) -> Column:
         """How well a set would serve as a hub, given how many sets hold each of its shingles, in order.
@@ -244,25 +228,36 @@ def _kind(group: Column) -> Column:
     return F.pmod(group, F.lit(len(_KINDS)))
 
 
-def _join_tiles(percent: int, spanning: bool, tiles: pa.Table) -> pa.Table:
-    """The links between the sets on `side` -1 and 1, or among those on side 0."""
-    tiles = tiles.sort_by("set_id")
-    ids, sizes, sides = (tiles[name].to_numpy() for name in ("set_id", "size", "side"))
-    bitmaps = token_bitmaps(*batches.from_lists(tiles["shingles"].combine_chunks()))
-    others = np.flatnonzero(sides > 0) if sides.any() else None
-    a, b = similar_sets(bitmaps, sizes, percent, np.flatnonzero(sides <= 0), others)
-    if spanning:
-        a, b = _stars(len(ids), a, b)
-    return pa.table({"a": ids[a], "b": ids[b]})
-
-
-def _stars(count: int, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One link from each node to the least of its component."""
-    roots = np.arange(count)
-    while (apart := roots[a] != roots[b]).any():
-        ours, theirs = roots[a[apart]], roots[b[apart]]
-        np.minimum.at(roots, np.maximum(ours, theirs), np.minimum(ours, theirs))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    nodes = np.flatnonzero(roots != np.arange(count))
-    return nodes, roots[nodes]
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` say, in two steps so that no array of them is long."""
+    steps = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_AT_ONCE))))
+    here = F.least(F.col("copies") - F.col("done"), F.lit(_COPIES_AT_ONCE))
+    return steps.repartition("row", "done").withColumn("copy", F.explode(F.sequence(F.lit(1), here)))
+
+
+def _partners(placed: DataFrame) -> DataFrame:
+    """The pairs of a `group` and an `other`, no less, of which one has a lead shingle in a prefix of the other.
+
+    The groups that lead with a shingle are dealt over lanes, so one that many groups have is shared between tasks.
+    """
+    prefix = F.posexplode(F.slice("shingles", 1, F.col("n_prefix"))).alias("place", "shingle")
+    leads = F.bool_or(F.col("place") < F.col("n_lead")).alias("leads")
+    prefixes = store(placed.select("group", "n_lead", prefix).groupBy("group", "shingle").agg(leads), "prefixes")
+    alone = prefixes.where(F.col("leads") & (_kind(F.col("group")) != _AT_HUB)).select("group", "group")
+
+    holders = prefixes.groupBy("shingle").count().where("count > 1")
+    shared = look_up(prefixes, holders, "shingle", spread="group", counted="count")
+    lanes = F.ceil(F.col("count") / _GROUPS_PER_LANE)
+    leading = shared.where("leads").select("shingle", F.pmod(F.xxhash64("group"), lanes).alias("lane"), "group")
+    met = shared.select("shingle", F.explode(F.sequence(F.lit(0), lanes - 1)), "group").toDF("shingle", "lane", "other")
+    touching = leading.join(met, ["shingle", "lane"]).where(F.col("group") != F.col("other"))
+    pairs = touching.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other"))
+    return pairs.union(alone).distinct()
+
+
+def _meetings(partners: DataFrame, tiles_of: DataFrame) -> DataFrame:
+    """A row for each `tile` in each numbered `meeting`, of two partners' tiles or of one tile with itself."""
+    pairs = join_dimension(partners, tiles_of, ["group"], spread=["other"])
+    pairs = join_dimension(pairs, tiles_of.toDF("other", "their_tile"), ["other"], spread=["tile"])
+    numbered = pairs.withColumn("meeting", F.monotonically_increasing_id())
+    return numbered.select("meeting", F.explode(F.array_distinct(F.array("tile", "their_tile"))).alias("tile"))

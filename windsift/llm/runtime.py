@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from windsift.llm.expressions import unused_name
+from windsift.operators.bloom import FILTER_WORDS, bloom_filter
 from windsift.operators.joins import fits_broadcast, shuffle_partitions
 from windsift.storage.folder import Folder, ScratchFolder
 from windsift.storage.scratch import scratch_path, scratch_scope, shared_folder
@@ -23,13 +24,11 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # Otherwise a merge join sorts the buckets of a sorted table again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
-    # Otherwise the union of such tables is read file by file, and written as many files for each bucket.
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 # A writer holds a whole row group in memory.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": 32 << 20}
 
-SIEVE_WORDS = 1 << 20
+_FILTER_KEYS = 24 * FILTER_WORDS
 _LANES_MERGED = 64
 
 _shipped_to: set[str] = set()
@@ -65,7 +64,14 @@ def read_sorted(spark: SparkSession, path: str, schema: str, keys: Sequence[str]
 
 
 def look_up(
-    rows: DataFrame, summary: DataFrame, key: str, how: str = "inner", *, spread: str, counted: str | None = None
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread: str,
+    counted: str | None = None,
+    merge: bool = False,
 ) -> DataFrame:
     """Join rows to a summary with one row per key, where one key may hold most of the rows.
 
@@ -75,31 +81,32 @@ def look_up(
 
     `counted` names a column of the summary that tells how many rows have the key, which saves counting them.
     A key that the summary lacks must then be rare. `how` is "inner", "left" or "left_semi".
+    With `merge` the summary is never broadcast, which suits one with a row for every other document.
     """
     summary = store(summary, "summary")
-    if fits_broadcast(summary):
+    if not merge and fits_broadcast(summary):
         return rows.join(summary, key, how)
     lane, lanes = unused_name(rows, "_lane"), unused_name(rows, "_lanes")
     hot = _hot_keys(summary.select(key, counted) if counted else rows.groupBy(key).count())
     if hot is None:
-        return rows.join(summary, key, how)
+        return rows.join(summary.hint("merge") if merge else summary, key, how)
 
     hot, width = F.broadcast(hot.toDF(key, lanes)), F.coalesce(lanes, F.lit(1))
     lot = F.hash(spread).cast("long") + F.spark_partition_id()
     dealt = rows.join(hot, key, "left").withColumn(lane, F.pmod(lot, width))
     copied = summary.join(hot, key, "left").withColumn(lane, F.explode(F.sequence(F.lit(0), width - 1)))
-    return dealt.drop(lanes).join(copied.drop(lanes), [key, lane], how).drop(lane)
+    copied = copied.drop(lanes).hint("merge") if merge else copied.drop(lanes)
+    return dealt.drop(lanes).join(copied, [key, lane], how).drop(lane)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, rows whose `key` certainly isn't in `wanted`; a join must still follow.
+def set_aside(rows: DataFrame, concerned: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in `concerned`, and the others, which can bypass a join to it.
 
-    The wanted keys' hashes are broadcast as a bitmap of at most `SIEVE_WORDS` words, however many keys there are.
+    This costs a second scan and no shuffle. With more keys than the filter can tell apart, no row is set aside.
     """
-    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(SIEVE_WORDS))
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")
-    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    if concerned.count() > _FILTER_KEYS:
+        return rows, rows.limit(0)
+    return bloom_filter(rows, concerned, [key]), bloom_filter(rows, concerned, [key], "left_anti")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], count: int) -> DataFrame:

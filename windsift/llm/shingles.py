@@ -6,16 +6,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from windsift.llm import batches
-from windsift.llm.runtime import task_count
+from windsift.llm.batches import Stream
+from windsift.llm.runtime import store, task_count
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHARED = 0
-_MIN_BUCKETS = 1024
 _INPUT_BYTES_PER_BUCKET = 8 << 20
 
 
@@ -25,11 +26,8 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words has the one shingle of them all, and a text without words has none.
     """
     words = batches.Words.split(pc.ascii_lower(texts))
-    spellings = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     # Blanks after each text keep its shingles out of the next one, and fill up the shingle of a short text.
-    spaced = np.insert(hashes[words.codes], np.repeat(words.bounds[1:], width), 0)
+    spaced = np.insert(words.hashes(), np.repeat(words.bounds[1:], width), 0)
     shingles = np.zeros(len(spaced) - width + 1, np.uint64)
     for place in range(width):
         shingles += spaced[place : place + len(shingles)]
@@ -49,23 +47,25 @@ def shingles_of(spark: SparkSession, text: Column, width: int) -> Column:
     return batches.text_udf(spark, partial(_as_lists, width), "array<long>")(text)
 
 
-def summary_of(spark: SparkSession, text: Column, width: int) -> Column:
-    """The `size` of a text's shingle set, its 128-bit `digest`, and the shorter name `owner`."""
-    return batches.text_udf(spark, partial(_summarise, width), "size long, digest binary, owner long")(text)
-
+def survey(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables from one pass over (`row`, `text`); computed.
 
-def private_counts(texts: DataFrame, width: int) -> DataFrame:
-    """For each set (`owner`), a lower bound `private` on the number of its shingles that no different set has.
+    The first has each different `row` with its `copies`, and the `size`, 128-bit `digest` and shorter name `owner` of
+    its set. The second has for each `owner` a lower bound, `private`, on its shingles that no different set has.
 
     The bound counts the shingles with a negative hash, in every text. That proves most sets lonely for half the
     shuffle, and a bound that is too low only sends a set on to the exact comparison. Shingles cross the shuffle as
     arrays, once for each slice that has them, so a shingle that every text has makes no bucket large.
     """
-    buckets = max(_MIN_BUCKETS, task_count(texts, _INPUT_BYTES_PER_BUCKET))
-    schema = "bucket long, shingles binary, owners binary"
-    claims = batches.map_slices(texts.select("text"), partial(_claim, width, buckets), schema)
-    counts = claims.groupBy("bucket").applyInArrow(_count_private, "owner long, private long")
-    return counts.groupBy("owner").agg(F.sum("private").alias("private"))
+    buckets = task_count(texts, _INPUT_BYTES_PER_BUCKET)
+    member = f"member struct<row: {texts.schema['row'].dataType.simpleString()}, size: long, digest: binary>"
+    schema = f"bucket long, shingles binary, owners binary, {member}, owner long"
+    claims = batches.map_stream(texts, partial(_claim, width, buckets), schema)
+    claims = claims.repartitionById(buckets, F.col("bucket").cast("int"))
+    counts = batches.map_stream(claims, _count_private, f"{member}, owner long, count long")
+    counts = store(counts.groupBy("owner", "member").agg(F.sum("count").alias("count")), "survey")
+    members = counts.where("member IS NOT NULL").select("member.*", "owner", F.col("count").alias("copies"))
+    return members, counts.where("member IS NULL").select("owner", F.col("count").alias("private"))
 
 
 def _as_lists(width: int, texts: pa.Array) -> pa.Array:
@@ -73,12 +73,6 @@ def _as_lists(width: int, texts: pa.Array) -> pa.Array:
     return batches.to_lists(np.concatenate(sets), batches.bounds_of(_sizes(sets)))
 
 
-def _summarise(width: int, texts: pa.Array) -> pa.StructArray:
-    sets = shingle_sets(texts, width)
-    digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
-    return batches.to_struct(size=_sizes(sets), digest=digests, owner=_owners(sets))
-
-
 def _sizes(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([len(shingles) for shingles in sets], np.int64)
 
@@ -98,24 +92,39 @@ def _settle(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     return shingles[opens], settled
 
 
-def _claim(width: int, buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    sets = shingle_sets(docs["text"], width)
-    shingles, owners = np.concatenate(sets), np.repeat(_owners(sets), _sizes(sets))
-    counted = shingles < 0
-    # Within a bucket 32 bits name a shingle. A collision can only make private shingles look shared.
-    shingles, owners = _settle(shingles[counted] % (buckets << 32), owners[counted])
-    bounds = np.append(np.flatnonzero(batches.run_starts(shingles >> 32)), len(shingles))
-    return pa.record_batch(
-        {
+def _claim(width: int, buckets: int, stream: Stream) -> Stream:
+    """Rows of `shingles` and their `owners` for each bucket, and each `member`, which just passes through one."""
+    for docs in batches.text_slices(stream):
+        sets = shingle_sets(docs["text"], width)
+        names, shingles = _owners(sets), np.concatenate(sets)
+        counted = shingles < 0
+        # Within a bucket 32 bits name a shingle. A collision can only make private shingles look shared.
+        shingles, owners = _settle(shingles[counted] % (buckets << 32), np.repeat(names, _sizes(sets))[counted])
+        bounds = np.append(np.flatnonzero(batches.run_starts(shingles >> 32)), len(shingles))
+        claims = {
             "bucket": shingles[bounds[:-1]] >> 32,
             "shingles": batches.from_bytes(shingles.astype(np.uint32), bounds).cast(pa.binary()),
             "owners": batches.from_bytes(owners, bounds).cast(pa.binary()),
         }
-    )
-
-
-def _count_private(claims: pa.Table) -> pa.Table:
-    shingles, owners = (batches.to_bytes(claims[name].combine_chunks())[0] for name in ("shingles", "owners"))
-    _, owners = _settle(shingles.view(np.uint32), owners.view(np.int64))
-    owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    return pa.table({"owner": owners, "private": counts})
+        digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
+        members = {
+            "bucket": np.full(len(sets), (names[0] // 2 + TaskContext.get().partitionId()) % buckets),
+            "member": batches.to_struct(row=docs["row"], size=_sizes(sets), digest=digests),
+            "owner": names,
+        }
+        yield from pa.concat_tables([pa.table(claims), pa.table(members)], promote_options="default").to_batches()
+
+
+def _count_private(stream: Stream) -> Stream:
+    """For one bucket, each member with a `count` of 1, and each owner with the count of its private shingles."""
+    shingles, owners = [], []
+    for batch in stream:
+        members = batch.filter(batch["member"].is_valid()).select(["member", "owner"])
+        yield members.append_column("count", pa.array(np.ones(len(members), np.int64)))
+        shingles.append(batches.to_bytes(batch["shingles"].drop_null())[0].view(np.uint32))
+        owners.append(batches.to_bytes(batch["owners"].drop_null())[0].view(np.int64))
+    if shingles:
+        shingles, owners = np.concatenate(shingles), np.concatenate(owners)
+        owners = _settle(shingles, owners)[1]
+        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
+        yield pa.record_batch({"member": pa.nulls(len(owners), batch["member"].type), "owner": owners, "count": counts})

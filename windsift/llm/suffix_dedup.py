@@ -31,14 +31,16 @@ from windsift.llm import batches, word_symbols
 from windsift.llm.difference_cover import BlockwiseSorter
 from windsift.llm.expressions import row_key, text_or_empty, unused_name, with_fields
 from windsift.llm.minimizers import anchor_runs
-from windsift.llm.runtime import look_up, sieve, store, store_result
+from windsift.llm.runtime import look_up, set_aside, store, store_result
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 BUCKET_FRAGMENTS = 256
 # Sorting a block takes about forty times its size in memory.
 BLOCK_BYTES = 1 << 20
 
-_REMOVAL = "spans array<struct<start: long, stop: long>>, n_bytes long, n_removed long, kept binary"
+_RANGES = "array<struct<start: long, stop: long>>"
+_REMOVAL = f"spans {_RANGES}, passages {_RANGES}, n_bytes long, n_removed long, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 _Encoder = Callable[[pa.Array], pa.Array] | None
@@ -50,6 +52,7 @@ def remove_repeats(
     whole_characters: bool = False,
     bucket_fragments: int = BUCKET_FRAGMENTS,
     words: int | None = None,
+    keep_passages: bool = False,
 ) -> DataFrame:
     """Remove each byte of `text` under a string of `length` bytes that also starts elsewhere in the corpus.
 
@@ -57,10 +60,12 @@ def remove_repeats(
     Each row of `docs` (`doc_id`, `text`) comes back with these columns, in place of any of the same names:
     `spans`, the maximal removed byte ranges; `n_bytes`; `n_removed`; and `kept`, the remaining bytes.
     With `whole_characters`, a character that would lose some of its bytes loses all, so `kept` is valid UTF-8.
-    With `words`, every repeated passage of that many words goes too, however few its bytes and however it is spaced.
+    With `words`, `passages` has the maximal byte ranges under repeated passages of that many words, however few their
+    bytes and however they are spaced. They go too, unless `keep_passages` asks only to have them reported.
 
-    A null text is empty. Texts too short for a match stay whole, and long ones are searched in full. Repeated
-    rows are copies of each other like any others. Ids may be null or shared. No rows give no rows.
+    A null text is empty. Texts too short for a match stay whole. Long ones are searched in full, and take some twenty
+    times their size in a task's memory. Repeated rows are copies of each other like any others. Ids may be null or
+    shared. No rows give no rows.
     A bucket of over `bucket_fragments` different fragments is split; the result doesn't depend on that.
     """
     if length < 1 or bucket_fragments < 1:
@@ -83,8 +88,10 @@ def remove_repeats(
         by_words = store_result(docs.sparkSession, partial(find, passages, *in_symbols), "passages")
         repeats = store(repeats.join(by_words, key, "full"), "repeats")
         fields.append(F.col(passages).alias("passages"))
-    cut = batches.text_udf(docs.sparkSession, partial(_cut_out, length, words, whole_characters), _REMOVAL)
-    joined = docs.withColumn(key, row_key()).join(repeats, key, "left")
+    cut_out = partial(_cut_out, length, words, keep_passages, whole_characters)
+    cut = batches.text_udf(docs.sparkSession, cut_out, _REMOVAL)
+    concerned, others = set_aside(docs.withColumn(key, row_key()), repeats, key)
+    joined = concerned.join(repeats.hint("merge"), key, "left").unionByName(others, allowMissingColumns=True)
     return with_fields(joined, cut(F.struct(*fields))).drop(key, ranges, passages)
 
 
@@ -109,7 +116,7 @@ def _repeated_windows(
     rivals = _fetch_rivals(fragments, pieces, length, width, encode)
     crowded = (F.col("rivals") > limit) & F.lit(len(anchor_lengths) > 1)
     dealt = rivals.where(~crowded).drop("rivals").repartition("bucket").sortWithinPartitions("bucket", "fragment")
-    found = dealt.mapInArrow(partial(_sort_blocks, length, width), "fragment binary, start long, windows long")
+    found = batches.map_stream(dealt, partial(_sort_blocks, length, width), "fragment binary, start long, windows long")
     if not rivals.where(crowded).isEmpty():
         smaller = rivals.where(crowded).select(F.col("fragment").alias("piece"), "text")
         deeper = _repeated_windows(smaller, length, anchor_lengths[1:], limit, width)
@@ -124,11 +131,10 @@ def _repeated_windows(
 def _fetch_rivals(fragments: DataFrame, pieces: DataFrame, length: int, width: int, encode: _Encoder) -> DataFrame:
     """The text of each fragment that shares its bucket with a different one, and the bucket's size as `rivals`."""
     sizes = fragments.groupBy("bucket").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    wanted = look_up(fragments, sizes, "bucket", spread="fragment", counted="rivals")
+    wanted = store(look_up(fragments, sizes, "bucket", spread="fragment", counted="rivals"), "wanted")
+    pieces, _ = set_aside(pieces, wanted.select("piece").distinct(), "piece")
     if encode:
-        # Symbols take more room than their text, and few texts are wanted.
-        encoded = batches.text_udf(pieces.sparkSession, encode, "binary")
-        pieces = sieve(pieces, wanted, "piece").withColumn("text", encoded(F.col("text")))
+        pieces = pieces.withColumn("text", batches.text_udf(pieces.sparkSession, encode, "binary")(F.col("text")))
     # A merge join reads a long text once for all its fragments.
     joined = pieces.join(wanted.hint("merge"), "piece")
     start, size = width * F.col("start"), width * (F.col("windows") + length - 1)
@@ -193,14 +199,18 @@ def _repeats_in_block(block: dict[bytes, bytes], length: int, width: int) -> pa.
     )
 
 
-def _cut_out(length: int, words: int | None, whole_characters: bool, docs: pa.StructArray) -> pa.StructArray:
-    all_spans, remains = [], []
+def _cut_out(
+    length: int, words: int | None, keep_passages: bool, whole_characters: bool, docs: pa.StructArray
+) -> pa.StructArray:
+    all_spans, all_passages, remains = [], [], []
     by_words = docs.field("passages").to_pylist() if words else [None] * len(docs)
     for text, ranges, passages in zip(docs.field("text").to_pylist(), docs.field("ranges").to_pylist(), by_words):
         covered = sorted((found["start"], found["start"] + found["windows"] + length - 1) for found in ranges or [])
         if passages:
             starts = _merged(sorted((found["start"], found["start"] + found["windows"]) for found in passages))
-            covered = sorted([*covered, *word_symbols.passage_spans(text, words, starts)])
+            passages = _merged(sorted(word_symbols.passage_spans(text, words, starts)))
+            covered = covered if keep_passages else sorted([*covered, *passages])
+        all_passages.append(passages or [])
         spans = _merged([_widened(text, *span) for span in covered] if whole_characters else covered)
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         all_spans.append(spans)
@@ -208,7 +218,8 @@ def _cut_out(length: int, words: int | None, whole_characters: bool, docs: pa.St
     kept = pa.array(remains, pa.binary())
     n_bytes = pc.binary_length(docs.field("text")).cast(pa.int64())
     n_removed = pc.subtract(n_bytes, pc.binary_length(kept))
-    return batches.to_struct(spans=pa.array(all_spans, _SPANS), n_bytes=n_bytes, n_removed=n_removed, kept=kept)
+    spans, passages = pa.array(all_spans, _SPANS), pa.array(all_passages, _SPANS)
+    return batches.to_struct(spans=spans, passages=passages, n_bytes=n_bytes, n_removed=n_removed, kept=kept)
 
 
 def _widened(text: bytes, start: int, stop: int) -> tuple[int, int]:
