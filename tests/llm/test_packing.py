@@ -118,3 +118,13 @@ def test_a_piece_that_cannot_fit_is_refused(spark, length):
 
 def test_no_rows(spark):
     assert records(assemble(pack(cut_pieces(documents(spark, []))))) == []
+
+
+def test_an_idle_worker_lets_go_of_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(word_tokenizer, "_IDLE_SECONDS", 0.5)
+    with word_tokenizer.borrowed_tokenizer(PATH) as first:
+        pass
+    with word_tokenizer.borrowed_tokenizer(PATH) as second:
+        assert second is first
+    word_tokenizer._farewells[-1].join()
+    assert word_tokenizer.load_tokenizer.cache_info().currsize == 0

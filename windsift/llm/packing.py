@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from windsift.llm import batches
 from windsift.llm.expressions import text_or_empty, unused_name
-from windsift.llm.runtime import look_up, ship_package, store, tokenizer_file
-from windsift.llm.word_tokenizer import load_tokenizer
+from windsift.llm.runtime import look_up, store, tokenizer_file
+from windsift.llm.word_tokenizer import WordTokenizer, borrowed_tokenizer
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -53,9 +53,9 @@ def cut_pieces(
     little-endian 32-bit numbers. A null or empty text is just the end id. Every row is encoded, also if it repeats
     or its id is null. Other columns are never read. No rows give no rows.
     """
-    cut = partial(_cut, tokenizer_file(tokenizer_path, "word_bpe_49k.json"), capacity, end_id)
+    cut = partial(_cut_all, tokenizer_file(tokenizer_path, "word_bpe_49k.json"), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return batches.map_slices(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return batches.map_stream(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def pack(
@@ -85,7 +85,7 @@ def pack(
     dealt = look_up(pieces, crowds, draw, "left", spread=place, counted=copies)
     dealt = dealt.withColumn(group, F.pmod(lot, F.lit(groups))).drop(place, copies)
 
-    def pack_group(members: pa.Table) -> pa.Table:
+    def pack_group(members: pa.RecordBatch) -> pa.RecordBatch:
         members = members.sort_by([("length", "descending"), (draw, "ascending")])
         tree = TournamentTree(len(members), capacity)
         bins, offsets = np.array([tree.place(length) for length in members["length"].to_pylist()]).T
@@ -93,14 +93,17 @@ def pack(
         placed = members.drop_columns([draw, group])
         return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
-    ship_package(pieces.sparkSession)
-    return dealt.groupBy(group).applyInArrow(pack_group, schema)
+    def pack_groups(stream: batches.Stream) -> batches.Stream:
+        return (pack_group(pa.concat_batches(members)) for _, members in batches.runs_of(stream, group))
+
+    return batches.map_stream(dealt.repartition(group).sortWithinPartitions(group), pack_groups, schema)
 
 
 def assemble(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
     """One row for each `sequence_id` of packed pieces: `input_ids`, `n_tokens`, and its `doc_ids` and `offsets`.
 
-    `input_ids` is padded to `capacity`, unless the sequence's length is a power of two.
+    `input_ids` is padded to `capacity`, unless the sequence's length is a power of two. Null ids are carried along,
+    other columns are never read, and no pieces give no rows.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = placed.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens"))
@@ -115,8 +118,13 @@ def assemble(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
     )
 
 
-def _cut(tokenizer_path: str, capacity: int, end_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    data, ends = batches.to_bytes(load_tokenizer(tokenizer_path).encode(docs["text"]))
+def _cut_all(tokenizer_path: str, capacity: int, end_id: int, stream: batches.Stream) -> batches.Stream:
+    with borrowed_tokenizer(tokenizer_path) as tokenizer:
+        yield from (_cut(tokenizer, capacity, end_id, docs) for docs in batches.text_slices(stream))
+
+
+def _cut(tokenizer: WordTokenizer, capacity: int, end_id: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    data, ends = batches.to_bytes(tokenizer.encode(docs["text"]))
     ids = np.insert(data.view("<u4"), ends[1:] // 4, end_id)
     doc_tokens = np.diff(ends) // 4 + 1
     piece_bounds = batches.bounds_of(-(-doc_tokens // capacity))

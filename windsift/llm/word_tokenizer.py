@@ -3,9 +3,12 @@
 import json
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,8 @@ from tokenizers import Tokenizer
 from windsift.llm import batches
 
 CACHED_WORDS = 600_000
+_IDLE_SECONDS = 3
+_farewells: list[Timer] = []
 
 # The steps, in the file's own terms, of a tokenizer that ignores case and white space and ends a word at punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -90,6 +95,25 @@ def load_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+@contextmanager
+def borrowed_tokenizer(path: str) -> Iterator[WordTokenizer]:
+    """`load_tokenizer` for one task. Unless another soon follows, the worker lets go of it and of its words."""
+    while _farewells:
+        _farewells.pop().cancel()
+    try:
+        yield load_tokenizer(path)
+    finally:
+        farewell = Timer(_IDLE_SECONDS, _forget)
+        farewell.daemon = True
+        farewell.start()
+        _farewells.append(farewell)
+
+
+def _forget() -> None:
+    load_tokenizer.cache_clear()
+    batches.release_memory()
+
+
 def _is_wordwise(definition: dict) -> bool:
     splits = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
     return (
