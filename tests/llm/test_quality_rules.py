@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashing_columns
 from tests.support import plan_of, rows_of
 from windsift.llm.quality_rules import RULES, Rule, cheapest_order, judge, keep_good, measure, order_rules, run_cascade
+from windsift.llm.toxicity import Lexicon
 
 WORDS = prose(120).split()
 # Junk and abuse made up for the test: one text for each rule.
@@ -26,6 +27,7 @@ JUNK = {
     "placeholder": f"Lorem ipsum {prose(120)}",
     "abuse": f"{prose(60)} you stupid Idiots! {prose(60, 1)}",
 }
+ALL_RULES = (*RULES, Rule("abuse", Lexicon(("idiots", "stupid", "trash")).rejects))
 
 
 def plainly_measured(text):
@@ -53,7 +55,7 @@ def test_measures_equal_their_plain_definition(texts):
 
 def test_each_rule_rejects_its_own_kind_of_junk_in_any_order():
     texts = pa.array([*JUNK.values(), prose(200), f"{prose(100)} take out the trash"])
-    for rules in (RULES, RULES[::-1]):
+    for rules in (ALL_RULES, ALL_RULES[::-1]):
         assert run_cascade(rules, texts).field("rejected_by").to_pylist() == [*JUNK, None, None]
 
 
@@ -87,7 +89,7 @@ def test_odd_rows(spark):
     judged = records(judge(docs))
     assert len(judged) == len(rows)
     assert all(plainly_measured(row["text"]).items() <= row.items() and row["row"] == "my row" for row in judged)
-    good = keep_good(docs)
+    good = keep_good(docs, ALL_RULES)
     assert good.schema == docs.schema
     assert rows_of(good, "doc_id", "kept") == [(doc_id, "my kept") for doc_id in (None, 7, 7, len(rows) - 4)]
     assert plan_of(good).count(") ArrowEvalPython") == 1

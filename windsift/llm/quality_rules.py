@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 
 from windsift.llm import batches
 from windsift.llm.expressions import text_or_empty, with_fields
+from windsift.llm.toxicity import fit_lexicon
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -26,11 +27,6 @@ SAMPLE_ROWS = 2000
 
 # The characters that mark up menus, tables and spam.
 SYMBOLS = "#*$%&|<>"
-# English terms of abuse, matched as whole words in any case, in the singular or plural.
-INSULTS = (
-    "asshole bastard bitch clown cretin disgusting dumbass idiot imbecile loser moron pathetic scum scumbag stupid "
-    "trash worthless"
-).split()
 
 _TRIAL_ROWS = 500
 _VERDICT = (
@@ -63,12 +59,6 @@ def _odd_word_length(texts: pa.RecordBatch) -> np.ndarray:
     return (mean < 2) | (mean > 15)
 
 
-def _abusive(texts: pa.RecordBatch) -> np.ndarray:
-    """Most insults have an innocent sense too, so it takes two, and one in every 500 words."""
-    insults = _matches(texts, rf"(?i)(?:^|\PL)(?:{'|'.join(INSULTS)})s?\b")
-    return (insults >= 2) & (500 * insults >= texts["n_words"].to_numpy())
-
-
 RULES = (
     Rule("symbols", lambda texts: _ratio(texts, "n_symbols", "n_words") > 0.1),
     Rule("word_length", _odd_word_length),
@@ -78,10 +68,14 @@ RULES = (
     Rule("bullets", lambda texts: _rate(texts, r"\n[ \t]*[-•‣◦] ", "n_lines") > 0.9),
     Rule("ellipses", lambda texts: _rate(texts, r"(?m)(?:\.\.\.|…)[ \t\r]*$", "n_lines") > 0.3),
     Rule("placeholder", lambda texts: _matches(texts, r"(?i)lorem ipsum") > 0),
-    Rule("abuse", _abusive),
 )
 
 
+def with_abuse_rule(docs: DataFrame, labels: DataFrame) -> list[Rule]:
+    """The usual rules, and one against the kind of abuse that `labels` marks in `docs` (see `toxicity`)."""
+    return [*RULES, Rule("abuse", fit_lexicon(docs, labels).rejects)]
+
+
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Add to each row the measures of its `text` and a verdict, in place of any columns of the same names.
 
@@ -90,8 +84,9 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAM
     `n_repeat_words`, the words in a run of three that occurs twice. `base_failed` means too few words or too many
     repeated ones. `kept` means that nothing rejected the text; otherwise `rejected_by` is "base" or a rule's name.
 
-    Null and empty texts measure 0 and fail the base test. Long texts are measured in full. Rows are judged one by
-    one, so repeated rows get equal verdicts and other columns don't matter. No rows give no rows.
+    Null and empty texts measure 0 and fail the base test. Long texts are measured in full, and take some twenty times
+    their size in a task's memory. Rows are judged one by one, so repeated rows get equal verdicts and other columns
+    don't matter. No rows give no rows.
     """
     return with_fields(docs, _verdict(docs, order_rules(docs, rules, sample_rows)))
 
