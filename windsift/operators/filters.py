@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsift.functions.times import gmt, shift_time
-from windsift.operators.joins import join_dimension
+from windsift.operators.joins import semi_join
 
 
 def active_as_of(rows: DataFrame, end: str, moment: datetime) -> DataFrame:
@@ -48,5 +48,5 @@ def filter_keys(
     For a table, `spread` is as in `join_dimension` and defaults to every column.
     """
     if isinstance(values, DataFrame):
-        return join_dimension(rows, values.select(key), [key], "left_semi", spread or rows.columns)
+        return semi_join(rows, values, [key], spread or rows.columns)
     return rows.where(F.col(key).isin(list(values)))

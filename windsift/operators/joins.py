@@ -6,8 +6,14 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from windsift.functions.times import epoch_seconds
+from windsift.operators.bloom import bloom_filter
+from windsift.storage.scratch import materialize
+
 MIN_SALTS = 16
 MAX_COPIES = 16
+# Where the time is in the key and both sides are large. Adaptive execution cuts what is still too much.
+_FEW_SALTS = 4
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -56,12 +62,22 @@ def join_dimension(
 
 
 def prune(facts: DataFrame, dimension: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
-    """Drop early the facts that a later inner join to `dimension` would drop, if that takes no shuffle.
+    """Drop early, and without a shuffle, facts that a later inner join to `dimension` would drop.
 
-    Spark moves such a semi-join below aggregations and unions, down to the scans. Whether it happens depends
-    on sizes, so never store the result.
+    A dimension over the broadcast threshold is tested through a Bloom filter of fixed size, which lets a few strangers
+    pass and ignores `where`. Spark moves either test below aggregations and unions, down to the scans. Which rows are
+    left thus depends on sizes, so never store the result.
     """
-    return _join(facts, dimension, on, "left_semi", where) if fits_broadcast(dimension) else facts
+    if fits_broadcast(dimension):
+        return _join(facts, dimension, on, "left_semi", where)
+    return bloom_filter(facts, dimension, on)
+
+
+def semi_join(facts: DataFrame, members: DataFrame, on: Sequence[str], spread: Sequence[str]) -> DataFrame:
+    """The facts whose key is among `members`. If the join has to shuffle, nearly all other facts drop out before it."""
+    members = members.select(*on)
+    likely = facts if fits_broadcast(members) else bloom_filter(facts, members, on)
+    return join_dimension(likely, members, on, "left_semi", spread)
 
 
 def crowded_keys(dimension: DataFrame, key: str, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -72,9 +88,48 @@ def crowded_keys(dimension: DataFrame, key: str, max_copies: int = MAX_COPIES) -
 def join_valid_at(
     facts: DataFrame, dimension: DataFrame, key: str, time: str, start: str, end: str, how: str = "inner"
 ) -> DataFrame:
-    """Join facts to the rows of their key that are valid at `time`, bounds included. Null bounds never are."""
+    """Join facts to the rows of their key that are valid at `time`, bounds included. Null bounds never are.
+
+    A fact is compared with all of its key's rows only if those are at most `MAX_COPIES`. The facts of other keys meet
+    just the intervals around their time, so they cost about as much as their matches.
+    """
     valid = F.col(time).between(F.col(start), F.col(end))
-    return join_dimension(facts, dimension, [key], how, spread=[time], where=valid)
+    dimension = dimension.where(F.col(start) <= F.col(end))
+    crowded = crowded_keys(dimension, key)
+    if crowded.isEmpty():
+        return join_dimension(facts, dimension, [key], how, [time], valid)
+
+    def among(rows: DataFrame, side: str, spread: str) -> DataFrame:
+        return join_dimension(rows, crowded, [key], side, [spread])
+
+    crowded = materialize(crowded, "crowded")
+    quiet, few = among(facts, "left_anti", time), among(dimension, "left_anti", start)
+    usual = join_dimension(quiet, few, [key], how, [time], valid)
+    busy, intervals = among(facts, "left_semi", time), among(dimension, "left_semi", start)
+    matches = near_intervals(busy.select(key, time).distinct(), intervals, key, time, start, end).where(valid)
+    if how in ("left_semi", "left_anti"):
+        matches = matches.select(key, time).distinct()
+    return usual.unionByName(join_dimension(busy, matches, [key, time], how, facts.columns, salts=_FEW_SALTS))
+
+
+def near_intervals(points: DataFrame, intervals: DataFrame, key: str, time: str, start: str, end: str) -> DataFrame:
+    """Each point with every interval of its key that holds it, and some that miss it by less than their length.
+
+    Time is cut into bins at several scales, each sixteen times the last. An interval is filed in the at most 17 bins
+    that it touches of the widest scale within its length, and a point looks into its own bin at each scale in use. So
+    open-ended intervals and those of a minute can be mixed, and there is no width to choose.
+    """
+    length = F.greatest(_seconds(end) - _seconds(start), F.lit(1))
+    scaled = intervals.withColumn("_scale", 4 * (F.length(F.hex(length)) - 1))
+    scales = F.lit([scale for (scale,) in scaled.select("_scale").distinct().collect()]).cast("array<int>")
+
+    def bin_of(moment: str) -> Column:
+        return F.call_function("shiftright", _seconds(moment), F.col("_scale"))
+
+    filed = scaled.withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
+    probes = points.withColumn("_scale", F.explode(scales)).withColumn("_bin", bin_of(time))
+    binned = join_dimension(probes, filed, [key, "_scale", "_bin"], spread=[time], salts=_FEW_SALTS)
+    return binned.drop("_scale", "_bin")
 
 
 def align_series(
@@ -110,6 +165,10 @@ def gate_by_existence(days: DataFrame, key: str, gate: Column) -> DataFrame:
     return days.withColumn("_opened", opened).where("_opened").drop("_opened")
 
 
+def _seconds(time: str) -> Column:
+    return epoch_seconds(F.col(time).cast("timestamp_ntz"))
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: Column | None = None) -> DataFrame:
     """An equi-join that takes a further condition and leaves the columns of `left` in their order."""
     theirs = {key: f"_their_{key}" for key in on}

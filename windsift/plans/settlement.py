@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windsift.functions.times import day_of, gmt, shift_time
 from windsift.operators.filters import since
-from windsift.operators.joins import gate_by_existence, join_dimension, join_valid_at
+from windsift.operators.joins import gate_by_existence, join_dimension, join_valid_at, semi_join
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
 
@@ -57,10 +57,19 @@ def eligible_units(units: DataFrame, settings: Settings) -> DataFrame:
     return _eligible_registrations(units, settings).distinct()
 
 
+def unit_terms(units: DataFrame, settings: Settings) -> DataFrame:
+    """For each unit that can have exclusions, a digest `terms` of all that they depend on besides bids and calendar."""
+    span = F.to_json(F.struct("datetime_from", "datetime_to").cast("struct<since: string, until: string>"))
+    spans = units.where(F.col("fuel_i") == settings.fuel).select("bmu_id", span.alias("term"))
+    terms = spans.union(_eligible_registrations(units, settings).withColumn("term", F.lit("eligible"))).distinct()
+    rules = F.lit(f"{settings.period_shift} {settings.gate_constraints}")
+    return terms.groupBy("bmu_id").agg(F.bit_xor(F.xxhash64("term", rules)).alias("terms"))
+
+
 def eligible_constraint_bids(tables: Tables, settings: Settings) -> DataFrame:
     """The constraint bids of eligible units in known periods, of any date or volume, with their reading time."""
     eligible = _eligible_registrations(tables["units"], settings)
-    bids = join_dimension(tables["constraint_bids"], eligible, ["bmu_id"], "left_semi", spread=PERIOD)
+    bids = semi_join(tables["constraint_bids"], eligible, ["bmu_id"], spread=PERIOD)
     return _at_reading_time(resolve_periods(bids, tables["settlement_calendar"]), settings)
 
 
