@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, in_order, rows_of
 from windsift.operators import filters, joins, scans, series, versions
+from windsift.operators.bloom import bloom_filter
 from windsift.operators.graph import connected_components
 from windsift.operators.neighbours import with_previous
 from windsift.operators.quantiles import lower_median
@@ -153,6 +154,49 @@ def test_validity_bounds_are_inclusive_and_null_never_matches(spark):
     assert rows_of(valid, "time") == [(at("01:00"),), (at("02:00"),)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_keys_with_many_intervals_match_as_those_with_few_do(spark, either_join, how):
+    rng = random.Random(3)
+
+    def moment():
+        return datetime(1970, 1, 1) + timedelta(seconds=rng.randrange(-40, 40) * rng.choice([0.25, 16, 10**7]))
+
+    spans = [(key, moment(), rng.choice([moment(), moment(), None])) for key in [1] * 150 + [2] * 9 + [None] * 60]
+    spans += [*spans[:9], *((3, time, time) for time in [moment() for _ in range(40)]), (1, moment(), datetime.max)]
+    facts = [(key, moment(), 0.0) for key in (1, 2, 3, 4, None) for _ in range(80)] * 2 + [(1, None, 0.0)]
+
+    def matches(key, time, _):
+        return [x[1:] for x in spans if None not in (*x, time) and x[0] == key and x[1] <= time <= x[2]]
+
+    tails = {
+        "inner": lambda found: found,
+        "left": lambda found: found or [(None, None)],
+        "left_semi": lambda found: [()] * bool(found),
+        "left_anti": lambda found: [()] * (not found),
+    }[how]
+    dimension = frame(spark, "key bigint, start timestamp_ntz, stop timestamp_ntz", spans)
+    joined = joins.join_valid_at(frame(spark, SERIES, facts), dimension, "key", "time", "start", "stop", how)
+    assert rows_of(joined) == in_order(fact + tail for fact in facts for tail in tails(matches(*fact)))
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1 << 20, 0), (1024, 100), (1, 27_000)])
+def test_a_bloom_filter_of_any_size_passes_every_member(spark, words, most_strangers):
+    rows = spark.range(30_000).selectExpr("id AS key", "string(id % 7) AS kind")
+    members = rows.where("key % 10 = 0").selectExpr("kind", "int(key) AS key")
+    passed, stopped = (rows_of(bloom_filter(rows, members, rows.columns, how, words)) for how in ("semi", "anti"))
+    assert set(rows_of(members, "key", "kind")) <= set(passed) and len(passed) - 3000 <= most_strangers
+    assert sorted(passed + stopped) == rows_of(rows)
+
+
+@pytest.mark.parametrize("max_ties", [1, 5, 1000])
+def test_the_newest_issue_keeps_any_number_of_ties(spark, either_join, max_ties):
+    rng = random.Random(4)
+    rows = [(key or None, rng.choice([None, 1, 2, 3]), rng.randrange(4)) for key in range(40) for _ in range(key + 1)]
+    newest = {key: max(row[1] or 0 for row in rows if row[0] == key) for key in range(1, 40)}
+    found = versions.latest_vintage(frame(spark, "key int, issue int, seq int", rows), ["key"], "issue", max_ties)
+    assert rows_of(found) == in_order(row for row in rows if row[0] and row[1] == newest[row[0]])
+
+
 def test_versions(spark):
     rows = frame(
         spark,

@@ -13,12 +13,16 @@ from windsift import Fleet, Settings
 from windsift.analytics.output import peer_comparison, rolling_output
 from windsift.catalog import QUERIES
 from windsift.jobs.ingest import CurrentReadings
+from windsift.operators import versions
+from windsift.operators.filters import filter_keys
+from windsift.operators.joins import join_valid_at, near_intervals
 from windsift.operators.neighbours import link_within_days
 from windsift.operators.versions import latest_vintage
 from windsift.plans.history import CANDIDATE
 from windsift.plans.roster import generator_lookup, generator_roster
 from windsift.plans.settlement import mark_excluded
 from windsift.settings import APRIL_2011
+from windsift.storage.scratch import materialize
 from windsift.storage.series import history_store
 
 
@@ -32,6 +36,14 @@ def shuffles(result):
     return len(re.findall(r"^\(\d+\) Exchange", plan_of(result), re.MULTILINE))
 
 
+def shuffled_rows(plan):
+    """The rows that each exchange of an executed plan wrote."""
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    for number in range(plan.children().size()):
+        yield from shuffled_rows(plan.children().apply(number))
+
+
 @pytest.fixture
 def uncoalesced(conf):
     conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -59,10 +71,47 @@ def test_nothing_is_broadcast_or_hashed_unless_its_size_allows(spark, conf, mess
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     fleet = Fleet.open(spark, messy, APRIL_2011)
     marked = mark_excluded(fleet.pairs, fleet.excluded_days)
-    assert "HashJoin" not in plan_of(marked) + plan_of(fleet.history)
+    plans = plan_of(marked) + plan_of(fleet.history)
+    hashed = re.findall(r"^\(\d+\) \w*HashJoin.*\n.*\nRight keys \[\d+\]: \[(\w*)", plans, re.MULTILINE)
+    assert set(hashed) == {"_bloom_word"} and 2 * len(hashed) == plans.count("HashJoin")
     assert shuffles(link_within_days(marked, CANDIDATE, "datetime", ["gen_mw"])) == shuffles(marked)
 
 
+def test_readings_of_ended_farms_drop_before_any_shuffle_however_large_the_fleet(spark, conf):
+    conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    conf("spark.sql.adaptive.enabled", "false")
+    farms, times = range(100), half_hours(50)
+    tables = make_tables(
+        spark,
+        generators=[(farm, None, None, None, times[0] if farm else None) for farm in farms],
+        generator_locations=[(farm, 1, farm) for farm in farms],
+        locations=[(farm, None) for farm in farms],
+        forecasts=[(farm, time, time - timedelta(hours=1), 5, 0) for farm in farms for time in times],
+        meter_readings=[(farm, str(time), 1, 0, time) for farm in farms for time in times],
+    )
+    fleet = Fleet(tables, Settings())
+    for rows in (fleet.pairs, filter_keys(tables["meter_readings"], "gen_id", fleet.open_generators)):
+        assert len(rows.collect()) == max(shuffled_rows(rows._jdf.queryExecution().executedPlan())) == len(times)
+
+
+def test_a_unit_with_ten_thousand_registrations_costs_about_its_matches(spark):
+    start = "TIMESTAMP_NTZ '2011-01-01' + id * INTERVAL 1 HOUR"
+    stop = f"if(id = 0, TIMESTAMP_NTZ '2099-01-01', {start} + INTERVAL 59 MINUTE)"
+    units = spark.range(10_000).selectExpr("'A' AS unit", f"{start} AS start", f"{stop} AS stop")
+    bids = spark.range(10_000).selectExpr("'A' AS unit", f"{start} + INTERVAL 30 MINUTE AS time")
+    joined = join_valid_at(bids, units, "unit", "time", "start", "stop")
+    assert joined.count() == 19_999 and "_bin" in plan_of(joined)
+    assert near_intervals(bids, units, "unit", "time", "start", "stop").count() < 22_000
+
+
+def test_the_newest_issues_take_one_scan_and_one_shuffle(spark, messy, monkeypatch):
+    plans = []
+    monkeypatch.setattr(versions, "materialize", lambda rows, _: plans.append(plan_of(rows)) or materialize(rows))
+    assert not any("forecasts" in str(file) for file in files_of(QUERIES["forecast_wind"](spark, messy)))
+    [plan] = plans
+    assert [plan.count(f") {step}") for step in ("Scan parquet", "Exchange", "WindowGroupLimit")] == [1, 1, 2]
+
+
 def test_one_farm_with_all_the_readings_is_cleaned_by_many_tasks(spark, uncoalesced):
     times = half_hours(200 * 48)
     tables = make_tables(

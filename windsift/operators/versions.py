@@ -1,14 +1,17 @@
 """Choosing among several versions of the same thing.
 
-Winners are found by aggregating before the shuffle, so any number of copies of one row is harmless.
+Losers are thinned out before the shuffle, so any number of copies of one row is harmless.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windsift.operators.joins import join_back
+from windsift.operators.joins import join_back, prune
+from windsift.storage.scratch import materialize
+
+MAX_TIES = 16
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -26,9 +29,21 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **tota
     return rows.groupBy(*keys).agg(*[value.alias(name) for name, value in (winners | totals).items()])
 
 
-def latest_vintage(rows: DataFrame, keys: Sequence[str], issued: str) -> DataFrame:
-    """Every row of each key's newest issue; ties and repeats stay."""
-    return join_back(rows, rows.groupBy(*keys).agg(F.max(issued).alias(issued)))
+def latest_vintage(rows: DataFrame, keys: Sequence[str], issued: str, max_ties: int = MAX_TIES) -> DataFrame:
+    """Every row of each key's newest issue; ties and repeats stay, and rows with a null key or issue go. Computed.
+
+    One scan and one shuffle do, in which each task sends only its newest few rows of a key. Only if an issue turns out
+    to have over `max_ties` rows are those fetched again, by a join that is split between tasks.
+    """
+    columns, newest_first = [*keys, issued], Window.partitionBy(*keys).orderBy(F.desc(issued))
+    places = {"_place": F.row_number().over(newest_first), "_rank": F.rank().over(newest_first)}
+    placed = rows.dropna(subset=columns).withColumns(places)
+    newest = materialize(placed.where(f"_place <= {max_ties + 1} AND _rank = 1").drop("_rank"), "newest")
+    crowded = newest.where(F.col("_place") > max_ties).select(columns)
+    if crowded.isEmpty():
+        return newest.drop("_place")
+    whole = newest.join(crowded, columns, "left_anti").select(rows.columns)
+    return whole.union(join_back(prune(rows, crowded, columns), crowded))
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
