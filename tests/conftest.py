@@ -4,11 +4,12 @@ import os
 import time
 from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
 from tests.messy import write_messy_tables, write_tables
-from windsift import Fleet, build_session
+from windsift import DatabaseSource, Fleet, build_session
 from windsift.settings import APRIL_2011
 
 # A zone with summer time, for Python, the JVM and the session alike, so that any dependence on it shows.
@@ -88,3 +89,18 @@ def empty(tmp_path_factory):
 def fleet_of(spark):
     """Opens a folder as a fleet whose histories are cleaned once for all tests."""
     return cache(lambda folder: Fleet.open(spark, folder, APRIL_2011))
+
+
+@pytest.fixture
+def database(spark):
+    """Makes an embedded in-memory database from SQL statements."""
+
+    def create(*statements, **fields):
+        url = f"jdbc:derby:memory:{uuid4().hex}"
+        connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+        for statement in statements:
+            connection.createStatement().execute(statement)
+        connection.close()
+        return DatabaseSource(url, **fields)
+
+    return create

@@ -1,7 +1,6 @@
 import math
 import random
 from datetime import UTC, date, datetime
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -89,21 +88,6 @@ def test_a_wrong_header_or_value_in_an_extract_fails_the_read(spark, tmp_path, c
         TextSource(str(tmp_path)).read(spark, "location_stations").collect()
 
 
-@pytest.fixture
-def database(spark):
-    """Makes an embedded in-memory database from SQL statements."""
-
-    def create(*statements, **fields):
-        url = f"jdbc:derby:memory:{uuid4().hex}"
-        connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
-        for statement in statements:
-            connection.createStatement().execute(statement)
-        connection.close()
-        return DatabaseSource(url, **fields)
-
-    return create
-
-
 UNITS = [
     "CREATE TABLE units (bmu_id VARCHAR(9), fuel_i VARCHAR(9), datetime_from TIMESTAMP, datetime_to TIMESTAMP, "
     "mapped BOOLEAN)",

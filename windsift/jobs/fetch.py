@@ -4,8 +4,7 @@ A database only narrows the rows. The rebuild applies every rule again, so it do
 text loosely, and a filter that can't be sent is simply left out.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Collection
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -15,88 +14,93 @@ from windsift.operators.filters import filter_keys, since
 from windsift.plans.roster import open_generators, weather_mappings
 from windsift.session import side_by_side
 from windsift.settings import Settings
-from windsift.sources.database import DatabaseSource, literal
+from windsift.sources.database import DatabaseSource
+from windsift.sources.predicates import literal
 from windsift.sources.schemas import SCHEMAS, conform
 from windsift.sources.tables import Tables
 from windsift.storage.scratch import materialize
 
 FACTS = ("meter_readings", "observations", "forecasts", "acceptances", "constraint_bids")
-# What one statement can be expected to hold. With more keys than this, most rows are usually wanted anyway.
-MAX_KEYS = 20_000
-MAX_LIST = 1000
+KEY_COLUMNS = dict(zip(FACTS, ("gen_id", "stnum", "loc_id", "bmu_id", "bmu_id")))
 
 
 def fetch_needed(tables: Tables, settings: Settings, chosen: DataFrame | list[int] | None = None) -> Tables:
     """The tables, with those in databases copied once to scratch space and cut down to what a rebuild needs.
 
-    That is the rows since the history start of the active, `chosen` generators and of their stations, forecast
-    locations and units; of forecasts only short-range ones, and of acceptances only bids. Each active generator also
-    gets one blank reading, as proof of its metering where all its real ones are too old to be fetched.
+    That is the rows of `fetch_usable` that belong to the active, `chosen` generators, however many they are, or to
+    their stations, forecast locations and units. Each active generator also gets one blank reading, as proof of its
+    metering where all its real ones are too old to be fetched.
     """
-    remote = {name: origin for name in SCHEMAS if isinstance(origin := tables.origin(name), DatabaseSource)}
+    local, remote = _with_local_dimensions(tables)
     if not remote:
-        return tables.check()
-    spark = tables.check().spark
-
-    def copies(read: Callable[[str], DataFrame], names: list[str]) -> dict[str, DataFrame]:
-        return dict(zip(names, side_by_side(spark, [partial(materialize, read(name), name) for name in names])))
-
-    local = tables.replace(**copies(tables.__getitem__, [name for name in remote if name not in FACTS]))
+        return local
     generators = open_generators(local, settings)
     if chosen is not None:
         generators = filter_keys(generators, "gen_id", chosen)
     if metering := remote.get("meter_readings"):
-        senders = metering.query(spark, f"SELECT DISTINCT gen_id FROM {metering.relation('meter_readings')}", "gen_id")
-        generators = materialize(filter_keys(generators, "gen_id", senders), "active")
+        senders = f"SELECT DISTINCT gen_id FROM {metering.relation('meter_readings')}"
+        generators = filter_keys(generators, "gen_id", materialize(metering.query(tables.spark, senders, "gen_id")))
+        generators = materialize(generators, "active")
 
     def needed(name: str) -> DataFrame:
-        conditions = _conditions(remote[name], name, local, generators, settings)
-        rows = conform(remote[name].read(spark, name, conditions), name)
+        conditions, keys = _conditions(remote[name], name, local, settings), keys_of(name, generators, local)
+        rows = conform(remote[name].read_keys(name, KEY_COLUMNS[name], keys, conditions), name)
         return rows.unionByName(generators.select("gen_id"), True) if name == "meter_readings" else rows
 
-    return local.replace(**copies(needed, [name for name in remote if name in FACTS]))
+    return _with_copies(local, needed, remote)
 
 
-def _conditions(
-    source: DatabaseSource, table: str, tables: Tables, generators: DataFrame, settings: Settings
-) -> list[str]:
-    types, start = source.stored_types(tables.spark, table), settings.history_start
-    mappings = weather_mappings(generators, tables)
+def fetch_usable(tables: Tables, settings: Settings) -> Tables:
+    """The tables, with those in databases copied once and without the rows that no generator could ever use.
 
-    def among(column: str, keys: DataFrame) -> list[str]:
-        return _among(column, types[column], keys)
+    Those are the rows from before the history start, long-range forecasts, and acceptances that aren't bids.
+    """
+    local, remote = _with_local_dimensions(tables)
 
+    def usable(name: str) -> DataFrame:
+        return conform(remote[name].read(tables.spark, name, _conditions(remote[name], name, local, settings)), name)
+
+    return _with_copies(local, usable, remote)
+
+
+def keys_of(table: str, generators: DataFrame, tables: Tables) -> DataFrame:
+    """The values of a fact table's key column that the histories of `generators` draw on."""
+    if table == "observations":
+        keys = weather_mappings(generators, tables).select("station_id")
+    elif table == "forecasts":
+        keys = weather_mappings(generators, tables).where(F.isnull("station_id")).select("loc_id")
+    else:
+        keys = generators.select("gen_id" if table == "meter_readings" else "gen_name")
+    return keys.toDF(KEY_COLUMNS[table])
+
+
+def _with_local_dimensions(tables: Tables) -> tuple[Tables, dict[str, DatabaseSource]]:
+    """The tables with copies of the dimensions that are in databases, and the databases of the fact tables."""
+    remote = {name: origin for name in SCHEMAS if isinstance(origin := tables.origin(name), DatabaseSource)}
+    local = _with_copies(tables.check(), tables.__getitem__, [name for name in remote if name not in FACTS])
+    return local, {name: source for name, source in remote.items() if name in FACTS}
+
+
+def _with_copies(tables: Tables, read: Callable[[str], DataFrame], names: Collection[str]) -> Tables:
+    copying = [lambda name=name: materialize(read(name), name) for name in names]
+    return tables.replace(**dict(zip(names, side_by_side(tables.spark, copying))))
+
+
+def _conditions(source: DatabaseSource, table: str, tables: Tables, settings: Settings) -> list[str]:
+    types, start = source.stored_types(tables.spark, table), settings.history_start
     if table == "meter_readings":
-        recent = f"metered_datetime >= {literal(start, types['metered_datetime'])}"
-        return [*among("gen_id", generators.select("gen_id")), recent]
+        return [f"metered_datetime >= {literal(start, types['metered_datetime'])}"]
     if table == "observations":
-        recent = "gdate >= " + literal(f"{start:%Y%m%d}", types["gdate"])
-        return [*among("stnum", mappings.select("station_id")), recent]
+        return ["gdate >= " + literal(f"{start:%Y%m%d}", types["gdate"])]
     if table == "forecasts":
-        without_station = mappings.where(F.isnull("station_id")).select("loc_id")
-        return [*among("loc_id", without_station), *_short_range(source, types, settings)]
-
-    conditions = among("bmu_id", generators.select("gen_name"))
-    if table == "acceptances":
-        conditions.append("qab < 0")
-        first_day = since(tables["settlement_calendar"], "gmt_prd_dtm", start).agg(F.min("sett_date")).first()[0]
-        # Dates kept as text may be written day first, and then don't compare as dates.
-        if first_day and types["sett_date"] != "string":
-            conditions.append(f"sett_date >= {literal(first_day, types['sett_date'])}")
-    return conditions
-
-
-def _among(column: str, kind: str, keys: DataFrame) -> list[str]:
-    """The condition that `column` is one of the keys, or none if they are too many to write out."""
-    values = [value for (value,) in keys.dropna().distinct().take(MAX_KEYS + 1)]
-    if len(values) > MAX_KEYS:
+        return _short_range(source, types, settings)
+    if table == "constraint_bids":
         return []
-    # Some databases take a backslash for an escape, so it is sent as a wildcard.
-    written = [literal(value, kind) for value in sorted(values)]
-    plain = [text for text in written if "\\" not in text]
-    tests = [f"{column} IN ({', '.join(plain[at : at + MAX_LIST])})" for at in range(0, len(plain), MAX_LIST)]
-    tests += [f"{column} LIKE " + text.replace("\\", "_") for text in written if "\\" in text]
-    return [" OR ".join(tests) or "1 = 0"]
+    first_day = since(tables["settlement_calendar"], "gmt_prd_dtm", start).agg(F.min("sett_date")).first()[0]
+    # Dates kept as text may be written day first, and then don't compare as dates.
+    if not first_day or types["sett_date"] == "string":
+        return ["qab < 0"]
+    return ["qab < 0", f"sett_date >= {literal(min(first_day, start), types['sett_date'])}"]
 
 
 def _short_range(source: DatabaseSource, types: dict[str, str], settings: Settings) -> list[str]:

@@ -1,15 +1,21 @@
 """Source tables in SQL databases, read over JDBC."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
+from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from windsift.operators.joins import semi_join
+from windsift.sources.predicates import KeyBatch, key_batches, literal
 from windsift.sources.schemas import column_types
+from windsift.storage.scratch import materialize
 
 # The column by which each table is cut into ranges that tasks read at the same time.
 SPLIT_COLUMNS = {
@@ -26,6 +32,7 @@ SPLIT_COLUMNS = {
     "constraint_bids": "sett_date",
     "settlement_calendar": "sett_date",
 }
+_EVERY_ROW = "1 = 1"
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,7 @@ class DatabaseSource:
         connections: how many tasks may read one table at the same time.
         split_columns: changes to `SPLIT_COLUMNS`, such as an indexed column; an empty name reads with one task.
         add_seconds: how the database adds `{seconds}` to a `{time}`, if its driver lacks this JDBC function.
+        keys_per_statement: the longest list of keys that the database accepts.
     """
 
     url: str = field(repr=False)
@@ -50,15 +58,48 @@ class DatabaseSource:
     connections: int = 8
     split_columns: Mapping[str, str] = field(default_factory=dict)
     add_seconds: str = "{{fn TIMESTAMPADD(SQL_TSI_SECOND, {seconds}, {time})}}"
+    keys_per_statement: int = 1000
 
     def query(self, spark: SparkSession, sql: str, split_column: str | None = None) -> DataFrame:
         """The result of `sql`, run by the database. Name a `split_column` if it is large."""
-        return self._load(spark, f"({sql}) result_rows", split_column)
+        relation = f"({sql}) result_rows"
+        return self._load(spark, relation, self._ranges(spark, relation, split_column, self.connections))
 
     def read(self, spark: SparkSession, table: str, conditions: Sequence[str] = ()) -> DataFrame:
         """A table, or only the rows of which the database finds all the SQL `conditions` true."""
-        split_column = self.split_columns.get(table, SPLIT_COLUMNS[table])
-        return self._load(spark, self.relation(table), split_column, column_types(table), conditions)
+        relation = self.relation(table)
+        ranges = self._ranges(spark, relation, self._split_column(table), self.connections)
+        return self._load(spark, relation, [_all_of(part, *conditions) for part in ranges], column_types(table))
+
+    def read_keys(self, table: str, column: str, keys: DataFrame, conditions: Sequence[str] = ()) -> DataFrame:
+        """`read` for the rows whose `column` is exactly one of `keys`, a one-column table of any size.
+
+        The database is asked for one batch of keys at a time and sends no other key's rows, unless it takes them for
+        equal; Spark then drops those. It first counts each batch's rows. A batch with more than one connection's share,
+        as that of a busy key, is cut into ranges, and the statements are dealt so that the connections get like loads.
+        """
+        spark, relation, declared = keys.sparkSession, self.relation(table), column_types(table)
+        keys = materialize(keys.toDF(column).select(F.col(column).cast(declared[column])).dropna().distinct(), "keys")
+        batches = list(key_batches(keys, self.stored_types(spark, table)[column], self.keys_per_statement))
+        if not batches:
+            return self._load(spark, relation, ["1 = 0"], declared)
+
+        sizes = self._count_rows(spark, relation, column, batches, conditions) if len(batches) > 1 else [1]
+        statements, share = [], sum(sizes) / self.connections
+        for number, (batch, size) in enumerate(zip(batches, sizes)):
+            test, parts = _all_of(batch.condition, *conditions), self.connections if size > share else 1
+            ranges = self._ranges(spark, relation, self._split_column(table), parts, test)
+            statements += [(size / len(ranges), number, _all_of(part, test)) for part in ranges]
+        _, numbers, predicates = zip(*_dealt(statements, self.connections))
+
+        rows, key = self._load(spark, relation, predicates, declared), F.col(column).cast(declared[column])
+        if declared[column] != "string":
+            return rows.coalesce(self.connections)
+        # Two batches may hold keys that the database takes for equal. A row counts only in that of its exact key.
+        ends = F.from_json(F.lit(json.dumps([batches[number][1:] for number in numbers])), "array<array<string>>")
+        own = ends[F.spark_partition_id()]
+        rows = rows.where(key.between(own[0], own[1])).coalesce(self.connections)
+        return semi_join(rows, keys, [column], spread=rows.columns)
 
     def relation(self, table: str) -> str:
         """What to write after FROM to get a table."""
@@ -71,13 +112,20 @@ class DatabaseSource:
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.options(**{"fetchsize": "10000", **self.options})
 
+    def _split_column(self, table: str) -> str:
+        return self.split_columns.get(table, SPLIT_COLUMNS[table])
+
+    def _count_rows(
+        self, spark: SparkSession, relation: str, column: str, batches: Sequence[KeyBatch], conditions: Sequence[str]
+    ) -> list[int]:
+        counting = f"SELECT {column}, COUNT(*) AS n_rows FROM {relation} WHERE {_all_of(*conditions)} GROUP BY {column}"
+        by_key = self._reader(spark).jdbc(self.url, f"({counting}) counted", predicates=[x.condition for x in batches])
+        numbered = by_key.withColumn("batch", F.spark_partition_id()).coalesce(self.connections)
+        sizes = dict(numbered.groupBy("batch").agg(F.sum("n_rows").cast("long")).collect())
+        return [sizes.get(number, 0) for number in range(len(batches))]
+
     def _load(
-        self,
-        spark: SparkSession,
-        relation: str,
-        split_column: str | None,
-        declared: Mapping[str, str] | None = None,
-        conditions: Sequence[str] = (),
+        self, spark: SparkSession, relation: str, predicates: Sequence[str], declared: Mapping[str, str] | None = None
     ) -> DataFrame:
         reader, stored = self._reader(spark), dict(self._reader(spark).jdbc(self.url, relation).dtypes)
         times = [name for name, kind in stored.items() if kind.startswith("timestamp")]
@@ -89,36 +137,45 @@ class DatabaseSource:
         if fetched := dict.fromkeys(times, "string") | numbers:
             reader.option("customSchema", ", ".join(f"`{name}` {kind}" for name, kind in fetched.items()))
 
-        ranges = ["1 = 1"]
-        if split_column and self.connections > 1:
-            kind = {name.lower(): kind for name, kind in stored.items()}[split_column.lower()]
-            ranges = self._ranges(spark, relation, split_column, kind) or ranges
-        parts = [" AND ".join(f"({condition})" for condition in (part, *conditions)) for part in ranges]
-        rows = reader.jdbc(self.url, relation, predicates=parts)
+        rows = reader.jdbc(self.url, relation, predicates=list(predicates))
 
         # Spark sends only filters on bare columns, so passing one through a function keeps its filters here.
         texts = {name: F.concat(rows[name], F.lit("")) for name, kind in rows.dtypes if kind == "string"}
         return rows.withColumns(texts | {name: texts[name].cast("timestamp_ntz") for name in times})
 
-    def _ranges(self, spark: SparkSession, relation: str, column: str, kind: str) -> list[str]:
+    def _ranges(
+        self, spark: SparkSession, relation: str, column: str | None, parts: int, within: str = _EVERY_ROW
+    ) -> list[str]:
         """Conditions of which every row meets exactly one, however the database orders the cuts between them."""
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation}) bounds"
-        low, high = self._reader(spark).jdbc(self.url, bounds).selectExpr("string(low)", "string(high)").first()
+        if not column or parts < 2:
+            return [_EVERY_ROW]
+        extremes = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {relation} WHERE {within}) bounds"
+        bounds = self._reader(spark).jdbc(self.url, extremes)
+        (low, high), kind = bounds.selectExpr("string(low)", "string(high)").first(), bounds.dtypes[0][1]
         if low == high:
-            return []
-        cuts = [literal(cut, kind) for cut in dict.fromkeys(_cuts(low, high, kind, self.connections))]
+            return [_EVERY_ROW]
+        cuts = [literal(cut, kind) for cut in dict.fromkeys(_cuts(low, high, kind, parts))]
         passed = [f"{column} >= {cut}" for cut in cuts]
         ranges = [" AND ".join([*passed[:number], f"{column} < {cut}"]) for number, cut in enumerate(cuts)]
         return [f"{ranges[0]} OR {column} IS NULL", *ranges[1:], " AND ".join(passed)]
 
 
-def literal(value: int | str | date, kind: str) -> str:
-    """SQL for a number, text or day, to compare with a column of the given Spark type."""
-    if kind == "date":
-        return f"{{d '{value}'}}"
-    if kind.startswith("timestamp"):
-        return f"{{ts '{value} 00:00:00'}}"
-    return "'{}'".format(str(value).replace("'", "''")) if kind == "string" else str(value)
+def _all_of(*conditions: str) -> str:
+    return " AND ".join(f"({condition})" for condition in conditions) or _EVERY_ROW
+
+
+def _dealt(statements: list[tuple], connections: int) -> list[tuple]:
+    """Order statements, which start with their size, so that the equal stretches that `coalesce` makes weigh alike."""
+    ends = [len(statements) * number // connections for number in range(connections + 1)]
+    hands: list[list[tuple]] = [[] for _ in range(connections)]
+    lightest = [(0.0, stop - start, number) for number, (start, stop) in enumerate(pairwise(ends)) if stop > start]
+    heapify(lightest)
+    for statement in sorted(statements, reverse=True):
+        load, room, number = heappop(lightest)
+        hands[number].append(statement)
+        if room > 1:
+            heappush(lightest, (load + statement[0], room - 1, number))
+    return list(chain(*hands))
 
 
 def _cuts(low: str, high: str, kind: str, parts: int) -> list[int | str | date]:
