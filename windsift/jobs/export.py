@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from windsift.plans.metering import output_totals
 from windsift.storage.export import read_by_key, write_by_key
-from windsift.storage.folder import Folder
-from windsift.storage.scratch import materialize
 from windsift.storage.series import HISTORY
 
 
@@ -14,12 +12,13 @@ def export_histories(history: DataFrame, folder: str, replace: bool = False) ->
     """Write `<folder>/gen_id=<id>` for each farm, and report from the files what happened to each farm's dataset.
 
     `action` is `created`, `replaced` or, for a farm that no longer has a history, `withdrawn`. The earlier export is
-    archived as `write_by_key` describes.
+    archived as `write_by_key` describes. The report compares with the last export that was reported, so repeating a
+    stopped run gives the report that it would have given.
     """
     spark = history.sparkSession
-    earlier = read_by_key(spark, folder, HISTORY) if Folder(spark, folder).has("_SUCCESS") else history.limit(0)
-    before = materialize(earlier.groupBy("gen_id").agg(F.count("*").alias("n_before")), "counts")
-    write_by_key(history, folder, "gen_id", ["datetime"], replace)
+    archived = write_by_key(history, folder, "gen_id", ["datetime"], replace)
+    earlier = read_by_key(spark, archived, HISTORY) if archived else history.limit(0)
+    before = earlier.groupBy("gen_id").agg(F.count("*").alias("n_before"))
     after = output_totals(read_by_key(spark, folder, HISTORY), "gen_id").withColumnRenamed("n_rows", "n_after")
 
     action = F.when(F.isnull("n_before"), "created").when(F.isnull("n_after"), "withdrawn").otherwise("replaced")

@@ -1,41 +1,47 @@
 """Plain Parquet with a folder for each key, for tools that fit one farm at a time and don't use this library."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from windsift.storage.folder import Folder, OwnFolder
+from windsift.storage.swap import COMPLETE, Swaps
 
 
-def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str], replace: bool = False) -> None:
+def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str], replace: bool = False) -> str | None:
     """Fill the folder `path` with each key's rows in `<key>=<value>`, in `order` from file to file.
 
-    The rows are written beside the folder and take its place once complete, so a stopped run can simply be repeated.
-    With `replace`, an earlier export there is first archived whole in `<path>.archive`, under the time it was replaced.
-    No key of it lingers, and nothing is deleted. A folder that holds anything but such an export is refused.
+    The rows are written beside the folder and take its place once complete. With `replace`, an earlier export there is
+    archived whole in `<path>.archive`, under the time it was replaced, and its new path is returned. No key of it
+    lingers, and nothing is deleted. A folder that holds anything but such an export is refused.
+
+    A run that stopped, at whatever point, can simply be repeated. The repeat first completes any half-made swap. It
+    then behaves as if the stopped run had never been, and returns the export from before that.
 
     Tasks take ranges of key and `order`, so a short series is one file and a long one is written by many tasks.
     """
-    target = Folder(rows.sparkSession, path)
-    present = target.names()
-    if present and not replace:
+    swaps = Swaps(rows.sparkSession, path)
+    swaps.finish()
+    if swaps.delivered() and not replace:
         raise FileExistsError(f"{path} isn't empty; ask for it to be replaced")
-    if foreign := [name for name in present if not name.startswith((f"{key}=", "_SUCCESS"))]:
+    if foreign := [name for name in swaps.target.names() if not name.startswith((f"{key}=", COMPLETE))]:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an export by {key}")
 
-    archive = f"{target.path}.archive"
-    draft = OwnFolder(rows.sparkSession, archive, "draft-")
+    draft = swaps.new_draft()
     ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     ordered.write.partitionBy(key).parquet(draft.path)
-    if target.has("."):
-        target.move_to(f"{archive}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
-    draft.move_to(target.path)
+    earlier = swaps.install(draft)
+    return earlier.path if earlier and earlier.has(COMPLETE) else None
+
+
+def finish_export(spark: SparkSession, path: str) -> bool:
+    """Make the folder whole again at once if a run stopped while swapping it, and say whether one had."""
+    return Swaps(spark, path).finish()
 
 
 def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what `write_by_key` wrote. Without the schema, Spark would guess the key's type from folder names."""
-    if not Folder(spark, path).has("_SUCCESS"):
+    swaps = Swaps(spark, path)
+    if swaps.under_way() or not swaps.target.has(COMPLETE):
         raise FileNotFoundError(f"{path} holds no completed export")
     return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)

@@ -44,6 +44,14 @@ class Folder:
         """Whether a file or subfolder exists."""
         return self._fs.exists(self._hadoop_path(self._location, name))
 
+    def child(self, name: str) -> "Folder":
+        """A subfolder or file, whether or not it exists."""
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def is_folder(self) -> bool:
+        """Whether the path exists and isn't that of a file."""
+        return self._fs.isDirectory(self._location)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self._location, name))
