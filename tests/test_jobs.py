@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tests.messy import messy_rows
-from tests.support import assert_matches, frame, in_order, make_tables, rows_of, run_sql
+from tests.support import assert_matches, files_of, frame, in_order, make_tables, rows_of, run_sql
 from windsift import Fleet, ParquetSource, Snapshots, SourceError, Tables
 from windsift.jobs import extract, ingest
 from windsift.jobs.audits import AuditError, limit_loss
@@ -70,6 +70,24 @@ def test_a_stopped_publish_is_finished_by_running_it_again(spark, farms, tmp_pat
     assert rows_of(snapshots.read_all(), "snapshot", "gen_id") == [*earlier, ("20110401", 2)]
 
 
+def test_listing_snapshots_opens_no_history_file_and_never_trusts_old_counts(spark, farms, tmp_path):
+    def listed():
+        inventory = Snapshots(spark, root).inventory()
+        return rows_of(inventory), {"counts" in file.parts for file in files_of(inventory)}
+
+    root, readings = f"{tmp_path}/all snapshots", [(2, JANUARY, 1, 1), (3, JANUARY, 1, 2)]
+    for settings in (MARCH, APRIL_2011):
+        snapshots = publish(farms.replace(meter_readings=load(spark, *readings)), root, settings)
+    march = [("20110325", 2, 1, False), ("20110325", 3, 1, False)]
+    assert listed() == ([*march, ("20110401", 2, 1, True)], {True})
+
+    more = farms.replace(meter_readings=load(spark, (1, JANUARY, 1, 3), (1, MAY, 2, 4)))
+    store = rebuild_generators(more, snapshots.path_of("20110401"), APRIL_2011, [1])
+    assert listed() == ([*march, ("20110401", 1, 2, True), ("20110401", 2, 1, True)], {True})
+    store.replace(store.read().where("gen_id = 1"))
+    assert listed() == ([*march, ("20110401", 1, 2, True)], {True, False})
+
+
 def test_a_rebuild_stores_its_report_when_asked(spark, farms, tmp_path):
     tables = farms.replace(meter_readings=load(spark, (1, datetime(2011, 1, 9), 1, 1), (2, JANUARY, 1, 2)))
     store = rebuild(tables, str(tmp_path), APRIL_2011, with_report=True)
@@ -159,8 +177,7 @@ def test_a_merge_builds_on_the_newest_rebuild_and_drops_ended_farms_whole(spark,
 
     refresher.merge(load(spark, *early), run_time=MARCH.run_time)
     assert rows_of(refresher.history.read()) == rebuilt
-    with pytest.raises(ValueError, match="would undo"):
-        rebuild_generators(farms, str(tmp_path), APRIL_2011, [2])
+    assert rows_of(rebuild_generators(farms, str(tmp_path), APRIL_2011, [2]).read()) == []
     with pytest.raises(ValueError, match="from 2011-01-01"):
         HistoryRefresher(farms, str(tmp_path), replace(MARCH, history_start=date(2010, 1, 1)))
 

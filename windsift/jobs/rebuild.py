@@ -5,12 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windsift.jobs.fetch import fetch_needed
-from windsift.jobs.refresh import RefreshState, is_refreshable
+from windsift.jobs.fetch import fetch_needed, fetch_usable
+from windsift.jobs.refresh import HistoryRefresher, RefreshState, is_refreshable
 from windsift.plans.fleet import Fleet
 from windsift.plans.reports import run_report
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
+from windsift.storage.counts import SavedCounts
 from windsift.storage.scratch import materialize, scratch_scope
 from windsift.storage.series import SeriesStore, history_store
 from windsift.storage.snapshots import Snapshots, label_of
@@ -52,7 +53,10 @@ def rebuild(
 
 
 def rebuild_generators(tables: Tables, output: str, settings: Settings, gen_ids: Generators) -> SeriesStore:
-    """Rebuild the chosen generators, given as a list or as a table with `gen_id`, and leave the others."""
+    """Rebuild the chosen generators, given as a list or as a table with `gen_id`, and leave the others.
+
+    In a refreshable store this is `HistoryRefresher.reload`, so that no later merge undoes it.
+    """
     store = history_store(tables.spark, output)
     with scratch_scope(tables.spark):
         _rebuild_chosen(tables, store, settings, gen_ids)
@@ -91,7 +95,8 @@ def publish(
     Readers see the previous snapshot until this one is complete and `audit`, if given, has passed it.
     """
     snapshots = Snapshots(tables.spark, root)
-    rebuild(tables, snapshots.path_of(label_of(settings.run_time.date())), settings, audit, with_report)
+    store = rebuild(tables, snapshots.path_of(label_of(settings.run_time.date())), settings, audit, with_report)
+    SavedCounts(store).save()
     return snapshots
 
 
@@ -99,8 +104,8 @@ def _rebuild_all(
     tables: Tables, store: SeriesStore, settings: Settings, audit: Audit | None = None, refreshable: bool = False
 ) -> Fleet:
     if refreshable or is_refreshable(store):
-        # A later mapping may need rows that none needs now, so the state gets them all.
-        fleet, state = Fleet(tables.check(), settings), RefreshState(store)
+        # A later mapping may need rows that none needs now, so the state gets those of all keys.
+        fleet, state = Fleet(fetch_usable(tables, settings), settings), RefreshState(store)
         state.seed(fleet)
         store.properties = state.properties(settings)
     else:
@@ -110,13 +115,15 @@ def _rebuild_all(
 
 
 def _rebuild_chosen(tables: Tables, store: SeriesStore, settings: Settings, gen_ids: Generators) -> Fleet:
-    if is_refreshable(store):
-        raise ValueError(f"The next refresh of {store.folder.path} would undo this; merge the rows, or rebuild it all")
     if isinstance(gen_ids, DataFrame):
         chosen = keys = materialize(gen_ids.select("gen_id").distinct(), "chosen")
     else:
         chosen = list(gen_ids)
         keys = tables.spark.range(1).select(F.explode(F.lit(chosen).cast("array<bigint>")).alias("gen_id"))
     fleet = Fleet(fetch_needed(tables, settings, chosen), settings).only(chosen)
-    store.replace_keys(fleet.history, keys)
+    if is_refreshable(store):
+        HistoryRefresher(tables, store.folder.path, settings).reload(fleet)
+    else:
+        store.replace_keys(fleet.history, keys)
+        SavedCounts(store).follow(keys)
     return fleet

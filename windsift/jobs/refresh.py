@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
-from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
@@ -12,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windsift.functions.times import day_of, month_number
+from windsift.jobs.fetch import KEY_COLUMNS, keys_of
+from windsift.jobs.standing import BIDS, Review, Standing
+from windsift.operators.filters import filter_keys
 from windsift.operators.joins import align_series, join_dimension
 from windsift.operators.versions import keep_last
 from windsift.plans import history
 from windsift.plans.fleet import Fleet
 from windsift.plans.history import CANDIDATE
-from windsift.plans.metering import READING, metered_output
-from windsift.plans.settlement import EXCLUSION_REASONS
+from windsift.plans.metering import READING, meter_series, metered_output
 from windsift.plans.wind import SOURCE, current_wind, source_versions
 from windsift.session import side_by_side
 from windsift.settings import Settings
@@ -29,28 +30,12 @@ from windsift.storage.scratch import materialize, scratch_scope
 from windsift.storage.series import METERING, SeriesStore, history_store
 from windsift.storage.table import no_rows
 
-WEATHER, BIDS = ("observations", "forecasts"), ("acceptances", "constraint_bids")
+WEATHER = ("observations", "forecasts")
 FEEDS = ("meter_readings", *WEATHER, *BIDS)
 
 _SOURCE = "source_id bigint, observed boolean"
 _WIND = f"{_SOURCE}, datetime timestamp_ntz, ws double, frcst_datetime timestamp_ntz, seq bigint"
 _TAILS = f"gen_id bigint, {_SOURCE}, datetime timestamp_ntz, ws double, gen_mw double"
-_CANDIDATES = f"gen_id bigint, {_SOURCE}, frcstr_id bigint, loc_id bigint, station_id bigint, capacity double"
-_EXCLUSIONS = "gen_id bigint, day date, curtailed array<timestamp_ntz>, constrained array<timestamp_ntz>"
-
-
-class Standing(NamedTuple):
-    """All that a history depends on besides readings and wind."""
-
-    candidates: DataFrame
-    exclusions: DataFrame
-
-    @classmethod
-    def of(cls, fleet: Fleet) -> Self:
-        """The standing of a fleet's open generators; computed."""
-        ordered = fleet.excluded_days.withColumns({reason: F.sort_array(reason) for reason in EXCLUSION_REASONS})
-        stages = [lambda: fleet.candidates, lambda: materialize(ordered, "exclusions")]
-        return cls(*side_by_side(fleet.tables.spark, stages))
 
 
 class RefreshState:
@@ -60,8 +45,8 @@ class RefreshState:
     undone by a merge from older rows.
 
     Attributes:
-        readings, wind, bids: the current version of every row taken in so far.
-        candidates, exclusions: the `Standing` that the histories were cleaned under.
+        readings, wind: the current version of every row taken in so far.
+        standing: the bids, and the mappings and exclusions that the histories were cleaned under.
         tails: each candidate's last pair in each month. That is all that other months need to know about it: that
             the source has pairs, and what the next reading is compared with.
     """
@@ -75,9 +60,7 @@ class RefreshState:
 
         self.readings = table("readings", METERING, "gen_id", "datetime")
         self.wind = table("wind", _WIND, "source_id", "datetime")
-        self.bids = {feed: table(feed, SCHEMAS[feed], "bmu_id", "sett_date") for feed in BIDS}
-        self.candidates = table("candidates", _CANDIDATES, "gen_id")
-        self.exclusions = table("exclusions", _EXCLUSIONS, "gen_id", "day")
+        self.standing = Standing(table)
         self.tails = table("tails", _TAILS, "gen_id", "datetime")
 
     def properties(self, settings: Settings) -> dict[str, str]:
@@ -87,9 +70,9 @@ class RefreshState:
     def seed(self, fleet: Fleet) -> None:
         """Fill a new state with all the rows of a rebuild."""
         self.take_in({feed: fleet.tables[feed] for feed in FEEDS}, fleet.settings)
-        standing, tails = Standing.of(fleet), materialize(_month_tails(fleet.pairs), "tails")
-        contents = {self.candidates: standing.candidates, self.exclusions: standing.exclusions, self.tails: tails}
-        side_by_side(self.spark, [partial(table.replace, rows) for table, rows in contents.items()])
+        tails = _month_tails(fleet.pairs)
+        writes = [partial(self.standing.seed, fleet), lambda: self.tails.replace(materialize(tails, "tails"))]
+        side_by_side(self.spark, writes)
 
     def take_in(self, loads: Mapping[str, DataFrame], settings: Settings) -> tuple[DataFrame, DataFrame]:
         """Merge new source rows, and return the usable readings and wind among them."""
@@ -97,8 +80,9 @@ class RefreshState:
         readings = metered_output(rows["meter_readings"], settings)
         wind = source_versions(rows["observations"], rows["forecasts"], settings)
         merges = [
-            partial(self.bids[feed].merge, rows[feed].dropna(subset=["bmu_id", "sett_date"]), lambda x: x.distinct())
-            for feed in loads.keys() & BIDS
+            partial(table.merge, loads[feed].dropna(subset=["bmu_id", "sett_date"]), lambda x: x.distinct())
+            for feed, table in self.standing.bids.items()
+            if feed in loads
         ]
         if "meter_readings" in loads:
             merges.append(partial(self.readings.merge, readings, lambda x: keep_last(x, READING, ["seq"])))
@@ -121,7 +105,7 @@ class HistoryRefresher:
 
     A merge cleans just the months of just the generators that get new readings, wind or exclusions, or inherit
     something new from the month before. A generator that ended, or whose capacity or mappings changed, is removed
-    or cleaned whole.
+    or cleaned whole. Exclusions are worked out again only for the units with new bids or changed registrations.
     """
 
     def __init__(self, tables: Tables, folder: str, settings: Settings, buckets: int = 1) -> None:
@@ -144,25 +128,60 @@ class HistoryRefresher:
             raise ValueError(f"Rows of {', '.join(unknown)} can't be merged; change the table itself")
         given = {"meter_readings": meter_readings, **loads}
         loads = {feed: conform(rows, feed) for feed, rows in given.items() if rows is not None}
-        settings = self._open(run_time or self._settings.run_time)
-        state, self.history.properties = self._state, self._state.properties(settings)
-
         with scratch_scope(self.spark):
-            if not self.history.exists():
-                state.take_in({feed: self._tables[feed] for feed in (*WEATHER, *BIDS)}, settings)
-            readings, wind = state.take_in(loads, settings)
-            standing, moved, commits = Standing(state.candidates.read(), state.exclusions.read()), [], []
-            if loads.keys() & BIDS or self._standing_checked_for != self.history.properties:
-                standing, moved, commits = self._review(standing, settings)
-            metered = _months(readings).join(standing.candidates, "gen_id", "left_semi")
-            blown = join_dimension(_months(wind, *SOURCE), standing.candidates, SOURCE).select(*READING)
-            touched = materialize(reduce(DataFrame.union, moved, metered.union(blown)).distinct(), "months")
-
-            stale = self._clean(touched, standing)
-            side_by_side(self.spark, commits)
-            self._standing_checked_for = self.history.properties
+            stale, _ = self._advance(loads, self._open(run_time or self._settings.run_time))
             return {month for (month,) in stale.select(month_number("datetime")).distinct().collect()}
 
+    def apply_registry(self, tables: Tables) -> DataFrame:
+        """Follow the generators, maps, units and calendar of `tables` from now on, and rewrite what that changes.
+
+        The affected farms are found by comparing with the registry that the histories were cleaned under, and come
+        back as `gen_id` and `reason` (see `standing`). Only their readings, wind and bids are read, from the state.
+        """
+        self._tables, self._standing_checked_for = tables, {}
+        _, review = self._advance({}, self._open(self._settings.run_time))
+        return review.reasons
+
+    def reload(self, fleet: Fleet) -> None:
+        """Replace the readings of a fleet's open generators by those of its tables, and merge their weather and bids.
+
+        Unlike a merge, this also drops readings that the source has withdrawn. Other farms that share a station,
+        location or unit get its new rows too, as the store always equals a rebuild.
+        """
+        tables, settings = fleet.tables, self._open(self._settings.run_time)
+        with scratch_scope(self.spark):
+            farms = materialize(fleet.open_generators, "farms")
+            keys = {feed: materialize(keys_of(feed, farms, tables).distinct(), "keys") for feed in FEEDS}
+            loads = {feed: filter_keys(tables[feed], KEY_COLUMNS[feed], keys[feed]) for feed in FEEDS}
+            self._state.readings.replace_keys(materialize(meter_series(loads.pop("meter_readings"), settings)), farms)
+            both = [table.read_keys(farms).select(*READING) for table in (self._state.readings, self._state.tails)]
+            self._advance(loads, settings, _months(reduce(DataFrame.union, both)))
+
+    def _advance(self, loads: Mapping[str, DataFrame], settings: Settings, *due: DataFrame) -> tuple[DataFrame, Review]:
+        """Take in the loads and clean what is out of date, besides any months that are `due` anyway."""
+        state, standing = self._state, self._state.standing
+        self.history.properties = state.properties(settings)
+        if not self.history.exists():
+            state.take_in({feed: self._tables[feed] for feed in (*WEATHER, *BIDS)}, settings)
+        # Nothing says whose bids a stopped merge left behind, so then all units are looked at.
+        bidders = [self._tables["units"]] if standing.lags_behind_bids() else [loads[x] for x in BIDS if x in loads]
+        readings, wind = state.take_in(loads, settings)
+        settled = not bidders and self._standing_checked_for == self.history.properties
+        review = standing.unchanged() if settled else standing.review(Fleet(self._tables, settings), bidders)
+
+        metered = _months(readings).join(review.candidates, "gen_id", "left_semi")
+        blown = join_dimension(_months(wind, *SOURCE), review.candidates, SOURCE).select(*READING)
+        months = [metered, blown, *due]
+        if review.remapped is not None:
+            months.append(_months(state.readings.read_keys(review.remapped)))
+        if review.days is not None:
+            months.append(_months(review.days.toDF(*READING)))
+
+        stale = self._clean(materialize(reduce(DataFrame.union, months).distinct(), "months"), review)
+        standing.commit(review)
+        self._standing_checked_for = self.history.properties
+        return stale, review
+
     def _open(self, run_time: datetime) -> Settings:
         """Follow the histories to their current state, and return the settings to merge under."""
         commit, settings = self.history.last_commit(), replace(self._settings, run_time=run_time)
@@ -177,27 +196,9 @@ class HistoryRefresher:
             self._state = RefreshState(self.history, commit.properties["state"])
         return replace(settings, run_time=max(settings.run_time, datetime.fromisoformat(commit.properties["run_time"])))
 
-    def _review(self, stored: Standing, settings: Settings) -> tuple[Standing, list[DataFrame], list[partial]]:
-        """The standing as it is now, the months in which it differs from the stored one, and how to store it."""
-        state = self._state
-        bids = {feed: table.read() for feed, table in state.bids.items()}
-        current = Standing.of(Fleet(self._tables.replace(**bids), settings))
-        generators = _differing(stored.candidates, current.candidates).select("gen_id").distinct()
-        days = _differing(stored.exclusions, current.exclusions).select("gen_id", "day").distinct()
-        generators, days = side_by_side(self.spark, [partial(materialize, rows) for rows in (generators, days)])
-
-        moved = [_months(state.readings.read_keys(generators)), _months(days.toDF(*READING))]
-        candidates = current.candidates.join(generators, "gen_id", "left_semi")
-        exclusions = current.exclusions.join(days, days.columns, "left_semi")
-        commits = [
-            partial(state.candidates.replace_groups, candidates, generators),
-            partial(state.exclusions.replace_groups, exclusions, days, F.col("day")),
-        ]
-        return current, moved, commits
-
-    def _clean(self, touched: DataFrame, standing: Standing) -> DataFrame:
+    def _clean(self, touched: DataFrame, review: Review) -> DataFrame:
         """Clean the touched months and those that this affects, and return them all."""
-        candidates = materialize(standing.candidates.join(touched, "gen_id", "left_semi"), "candidates")
+        candidates = materialize(review.candidates.join(touched, "gen_id", "left_semi"), "candidates")
         pairs = materialize(self._pair(touched, candidates), "pairs")
         old_tails = self._state.tails.read_keys(touched)
         tails = materialize(_in_months(old_tails, touched, "left_anti").unionByName(_month_tails(pairs)), "tails")
@@ -209,7 +210,7 @@ class HistoryRefresher:
         stale = touched.union(heirs)
 
         context = _in_months(tails, stale, "left_anti").withColumn("stale", F.lit(False))
-        exclusions = in_groups(standing.exclusions, stale.toDF("gen_id", "day"), "gen_id", month_number("day"))
+        exclusions = self._state.standing.exclusions_in(review, stale)
         verdicts = history.verdicts(pairs.withColumn("stale", F.lit(True)).unionByName(context), candidates, exclusions)
         self.history.replace_groups(verdicts.where("kept AND stale"), stale)
         self._state.tails.replace_groups(_in_months(tails, touched), touched)
@@ -242,11 +243,6 @@ def _in_months(rows: DataFrame, months: DataFrame, how: str = "left_semi") -> Da
     return in_groups(rows, months, "gen_id", month_number("datetime"), how)
 
 
-def _differing(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows that only one of two tables without repeats has."""
-    return one.unionByName(other).groupBy(one.columns).count().where("count = 1")
-
-
 def _month_tails(pairs: DataFrame) -> DataFrame:
     dated = pairs.withColumn("month", month_number("datetime"))
     return keep_last(dated, [*CANDIDATE, "month"], ["datetime"]).drop("month")
