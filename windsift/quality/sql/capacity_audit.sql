@@ -1,8 +1,9 @@
-SELECT gen_id, capacity, gen_mw AS plateau_mw, count(*) AS n_at_plateau, n_readings,
-       CASE WHEN capacity > 0 THEN 'too_low' ELSE 'missing' END AS finding
-FROM (SELECT *, count(*) OVER (PARTITION BY gen_id) AS n_readings FROM meter_series)
+SELECT gen_id, capacity, max(gen_mw) AS plateau_mw, CASE WHEN capacity > 0 THEN 'too_low' ELSE 'missing' END AS finding
+FROM (
+    SELECT * FROM meter_series
+    WINDOW w AS (PARTITION BY gen_id ORDER BY datetime)
+    QUALIFY gen_mw = lag(gen_mw) OVER w AND gen_mw = lag(gen_mw, 2) OVER w
+)
 JOIN farms USING (gen_id)
 WHERE gen_mw > 0 AND (capacity IS NULL OR gen_mw > capacity)
-GROUP BY gen_id, capacity, gen_mw, n_readings
-HAVING n_at_plateau >= 3 AND n_at_plateau * 100 >= n_readings
-QUALIFY row_number() OVER (PARTITION BY gen_id ORDER BY n_at_plateau DESC, gen_mw DESC) = 1
+GROUP BY gen_id, capacity
