@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windsift.analytics import curtailment, curves, output, wind
+from windsift.analytics import availability, curtailment, curves, output, wind
 from windsift.plans.fleet import Fleet
 from windsift.plans.settlement import accepted_bids, eligible_constraint_bids
 from windsift.plans.wind import dated_wind
@@ -84,6 +84,11 @@ def long_run_yield(spark: SparkSession, source: Input, settings: Settings = APRI
     return curves.long_run_yield(Fleet.open(spark, source, settings))
 
 
+def available_output(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """What each farm could have produced in every half-hour, with each estimate marked as such."""
+    return availability.available_output(Fleet.open(spark, source, settings))
+
+
 def curtailment_episodes(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
     """Each wind unit's curtailed half-hours merged into episodes."""
     return curtailment.episodes(accepted_bids(Tables.open(spark, source), settings))
