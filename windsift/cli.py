@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windsift.catalog import QUERIES, run_query
 from windsift.config import Config
-from windsift.jobs import extract, ingest, rebuild, repair
+from windsift.jobs import extract, ingest, rebuild, recover, repair
 from windsift.jobs.audits import limit_loss
 from windsift.jobs.export import export_histories
 from windsift.jobs.refresh import BIDS, FEEDS, WEATHER, HistoryRefresher
@@ -19,6 +19,7 @@ from windsift.plans.fleet import Fleet
 from windsift.session import build_session
 from windsift.settings import Settings
 from windsift.sources.tables import Tables
+from windsift.storage.export import finish_export
 from windsift.storage.series import SeriesStore, history_store
 from windsift.storage.snapshots import Snapshots, label_of
 from windsift.storage.table import Audit, read_table
@@ -72,6 +73,11 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
     return repair.repair_histories(Fleet(*_inputs(spark, args)), args.output)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the farms without usable weather a history from the station that best follows their output."""
+    return recover.recover_unmatched_farms(Fleet(*_inputs(spark, args)), args.output)
+
+
 def _backtest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replay the day-ahead output forecasts, and show each generator's errors."""
     return day_ahead.backtest(Fleet(*_inputs(spark, args)), args.output).errors.read()
@@ -90,6 +96,17 @@ def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     return export_histories(_stored_histories(spark, args.store), args.destination, args.replace)
 
 
+def _finish_export(spark: SparkSession, args: Namespace) -> None:
+    """Make an export whole again after a run stopped while putting it in place."""
+    print("Finished the stopped export." if finish_export(spark, args.destination) else "No export was under way.")
+
+
+def _reregister(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply changed generators, weather maps and units to refreshable histories, and show the affected farms."""
+    tables, settings = _inputs(spark, args)
+    return HistoryRefresher(tables, args.output, settings).apply_registry(tables).orderBy("gen_id", "reason")
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Carry refreshable histories forward to the run time, merging any new readings, weather and bids."""
     tables, settings = _inputs(spark, args)
@@ -180,6 +197,8 @@ def _parser() -> ArgumentParser:
     whole = add("rebuild", _rebuild, inputs, output, guard, report)
     whole.add_argument("--refreshable", action="store_true", help="also store what `refresh` needs")
     add("correct", _correct, inputs, output, report)
+    add("recover", _recover, inputs, output, report)
+    add("reregister", _reregister, inputs, output, report)
     add("backtest", _backtest, inputs, output, report)
     add("repair", _repair, inputs, output, report).add_argument("generators", type=int, nargs="+", metavar="GEN_ID")
     add("publish", _publish, inputs, output, guard, report)
@@ -208,6 +227,7 @@ def _parser() -> ArgumentParser:
     export.add_argument("store", help="the output folder of rebuild or publish")
     export.add_argument("destination", help="the folder to hold the datasets")
     export.add_argument("--replace", action="store_true", help="archive an earlier export there and take its place")
+    add("finish-export", _finish_export).add_argument("destination", help="the folder that holds the datasets")
 
     add("show", _show, report).add_argument("table", help="a folder that has a `commits` subfolder")
 

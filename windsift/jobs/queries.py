@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windsift.jobs import extract, ingest, repair
+from windsift.jobs import extract, ingest, recover, repair
 from windsift.jobs.rebuild import rebuild
 from windsift.plans.fleet import Fleet
 from windsift.plans.metering import output_totals
@@ -31,6 +31,11 @@ def repair_histories(spark: SparkSession, source: Input, settings: Settings = AP
     return repair.repair_histories(Fleet.open(spark, source, settings), scratch_path(spark, "history"))
 
 
+def recover_unmatched_farms(spark: SparkSession, source: Input, settings: Settings = APRIL_2011) -> DataFrame:
+    """For each farm that the rebuild skips, the station that best follows its output, and the rows that this gives."""
+    return recover.recover_unmatched_farms(Fleet.open(spark, source, settings), scratch_path(spark, "history"))
+
+
 def extract_sources(spark: SparkSession, source: Input) -> DataFrame:
     """The rows and missing values of every source column, counted after staging the tables."""
     return extract.null_profile(extract.extract(Tables.open(spark, source), scratch_path(spark, "staging")))

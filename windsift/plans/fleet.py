@@ -47,6 +47,14 @@ class Fleet:
         )
         return type(self)(narrowed, self.settings)
 
+    def at_stations(self, stations: DataFrame) -> Self:
+        """The same run with the weather maps set aside: each `gen_id` takes its wind from the given `station_id`."""
+        unmapped = dict.fromkeys(("frcstr_id", "loc_id"), F.lit(None).cast("long"))
+        mappings = self.open_generators.join(stations, "gen_id").withColumns(unmapped)
+        run = type(self)(self.tables, self.settings)
+        run.candidates = materialize(history.candidate_mappings(mappings.select("gen_id", "capacity", *roster.MAPPING)))
+        return run
+
     @cached_property
     def open_generators(self) -> DataFrame:
         """The generators that haven't ended. Joined to readings, these are the active ones, for one scan less."""

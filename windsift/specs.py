@@ -12,7 +12,10 @@ from pathlib import Path
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 # Statements that are another one, with some of the statements that it reads exchanged.
-_VARIANTS = {"repaired_history": ("clean_history", {"farms": "repaired_farms", "readings": "repaired_readings"})}
+_VARIANTS = {
+    "repaired_history": ("clean_history", {"farms": "repaired_farms", "readings": "repaired_readings"}),
+    "recovered_history": ("clean_history", {"weather_mappings": "recovered_mappings"}),
+}
 
 
 @cache
