@@ -112,7 +112,7 @@ class LineIndex:
         """The folders of the runs that neither the next batch nor a repeat of the last one reads; safe to expire."""
         now = self.manifest()
         needed = {*now.runs, *self.manifest(max(now.batches - 1, 0)).runs}
-        return [f"{self.folder.path}/runs/{name}" for name in self.folder.names("runs") if name not in needed]
+        return [self._path(name) for name in self.folder.names("runs") if name not in needed]
 
     def _compacted(self, before: Manifest, new: str) -> list[list[str]]:
         levels, rising = [], [new]
@@ -121,7 +121,8 @@ class LineIndex:
             if len(runs) < self.fanout:
                 levels, rising = [*levels, runs], []
             else:
-                merged = reduce(DataFrame.union, [self._read(name, before) for name in runs])
+                # A union of bucketed scans would be written as one file for each run and bucket.
+                merged = self.spark.read.schema(_RUN).parquet(*map(self._path, runs))
                 levels, rising = [*levels, []], [self._write(merged, before)]
         return [*levels, rising] if rising else levels
 
@@ -131,7 +132,10 @@ class LineIndex:
         return run.name
 
     def _read(self, name: str, manifest: Manifest) -> DataFrame:
-        return read_sorted(self.spark, f"{self.folder.path}/runs/{name}", _RUN, _HASH, manifest.buckets)
+        return read_sorted(self.spark, self._path(name), _RUN, _HASH, manifest.buckets)
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder.path}/runs/{name}"
 
 
 def remove_repeated_lines(
@@ -189,7 +193,7 @@ def _lower_ascii(text: Column) -> Column:
 def _drop_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
     key, copies, places = (unused_name(docs, name) for name in ("_key", "_copies", "_places"))
     keyed = docs.withColumn(key, row_key())
-    joined = look_up(keyed, losses.toDF(key, copies, places), key, "left", spread=key, counted=copies)
+    joined = look_up(keyed, losses.toDF(key, copies, places), key, "left", spread=key, counted=copies, merge=True)
     dropped = F.coalesce(places, F.array().cast("array<int>"))
 
     def outcome(lines: Column) -> Column:
