@@ -1,10 +1,13 @@
 """Finding the phrases whose words belong together, such as names, idioms and boilerplate."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from windsift.llm.expressions import long_array
 from windsift.llm.frequent_phrases import BLOCK_BYTES, frequent_phrases
-from windsift.llm.runtime import look_up, store_result, top_per_group
+from windsift.llm.runtime import store, store_result, top_per_group
 from windsift.operators.joins import join_dimension
 
 MIN_COUNT = 30
@@ -50,41 +53,46 @@ def score_phrases(counts: DataFrame, max_words: int = MAX_WORDS, absorbed_percen
     millionths. Of equally weak cuts the first counts. A phrase is left out if a longer one that holds it accounts for
     `absorbed_percent` of its occurrences. `counts` must hold every part of each of its phrases.
     """
-    size = F.size(F.split("phrase", " "))
-    phrases = counts.select(_key(F.col("phrase")), "lang", "phrase", F.col("count").alias("a"), size.alias("size"))
+    size, cuts = F.size(F.split("phrase", " ")), range(1, max_words)
+    phrases = counts.where(F.col("phrase") != "").select("lang", "phrase", F.col("count").alias("a"))
     # No phrase occurs more often than one inside it, so only those that are one word longer need a look.
-    inner = F.explode(F.array(_first(F.col("size") - 1), _rest(F.lit(1)))).alias("key")
-    longer = phrases.where("size > 2").select(inner, "a").groupBy("key").agg(F.max("a").alias("longer"))
-    free = phrases.where("size > 1").join(longer, "key", "left")
-    free = free.where(100 * _wide(F.zeroifnull("longer")) < absorbed_percent * _wide(F.col("a")))
-
-    cuts = range(1, max_words)
-    sides = F.flatten(F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.array(_first(k), _rest(k))))
-    parts = free.select("lang", "phrase", "a", F.posexplode(sides).alias("side", "key"))
-    parts = look_up(parts, counts.select(_key(F.col("phrase")), "count"), "key", spread="phrase")
-    names = [f"{side}{cut}" for cut in cuts for side in "lr"]
-    by_side = [F.max(F.when(F.col("side") == side, F.col("count"))).alias(name) for side, name in enumerate(names)]
+    inner = [F.call_function("substring_index", F.col("phrase"), F.lit(" "), words) for words in (size - 1, 1 - size)]
+    holders = phrases.where(size > 2).select("lang", F.explode(F.array(*inner)).alias("phrase"), F.col("a").alias("b"))
+    phrases = phrases.unionByName(holders, allowMissingColumns=True).groupBy("lang", "phrase")
+    phrases = phrases.agg(F.max("a").alias("a"), F.zeroifnull(F.max("b")).alias("longer")).withColumn("size", size)
+    phrases = _with_prefix_counts(phrases, F.col("phrase"), "l", cuts)
+    phrases = _with_prefix_counts(phrases, F.reverse("phrase"), "r", cuts)
 
     def scored(cut: int) -> Column:
-        left, right = F.col(f"l{cut}"), F.col(f"r{cut}")
+        left, right = F.col(f"l{cut}"), F.get(F.array(*[f"r{words}" for words in cuts]), F.col("size") - cut - 1)
         score = F.call_function("div", 2_000_000 * _wide(F.col("a")), _wide(left) + right).alias("score")
-        return F.when(left.isNotNull(), F.struct(score, F.lit(cut).alias("cut"), left.alias("l"), right.alias("r")))
-
-    weakest = F.array_min(F.array(*map(scored, cuts)))
-    gathered = parts.groupBy("lang", "phrase", "a").agg(*by_side).withColumn("weakest", weakest)
-    return gathered.select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
-
+        return F.when(F.col("size") > cut, F.struct(score, F.lit(cut).alias("cut"), left.alias("l"), right.alias("r")))
 
-def _key(phrase: Column) -> Column:
-    return F.struct("lang", phrase.alias("phrase")).alias("key")
+    free = (F.col("size") > 1) & (100 * _wide(F.col("longer")) < absorbed_percent * _wide(F.col("a")))
+    weakest = phrases.where(free).withColumn("weakest", F.array_min(F.array(*map(scored, cuts))))
+    return weakest.select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score")
 
 
-def _first(words: Column) -> Column:
-    return _key(F.call_function("substring_index", F.col("phrase"), F.lit(" "), words))
+def _with_prefix_counts(phrases: DataFrame, spelling: Column, stem: str, sizes: range) -> DataFrame:
+    """Add as `<stem><size>` the count `a` of the first `size` words of each phrase's `spelling`, if it has as many.
 
-
-def _rest(words: Column) -> Column:
-    return _first(words - F.col("size"))
+    In dictionary order, those words are the last phrase of that size so far. So one sort takes the place of a join for
+    each size, and the phrases that start with a common word are cut into even ranges like all others. Only the last
+    counts of each range are collected, to carry them into the next.
+    """
+    names, order = [f"{stem}{size}" for size in sizes], ["lang", "spelling"]
+    spelled = phrases.withColumn("spelling", F.concat(spelling, F.lit(" ")))
+    ranged = spelled.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    last = [F.last(F.when(F.col("size") == size, F.col("a")), ignorenulls=True).over(so_far) for size in sizes]
+    filled = store(store(ranged, "ranged").withColumns(dict(zip(names, last))), "filled")
+
+    ends = dict(filled.groupBy("range").agg(F.max_by(F.struct(*names), F.struct(*order))).collect())
+    for name in names:
+        own = (ends[number][name] if number in ends else None for number in range(max(ends, default=0)))
+        carried = long_array(list(accumulate(own, lambda before, count: count or before, initial=0)))
+        filled = filled.withColumn(name, F.coalesce(name, carried[F.col("range")]))
+    return filled.drop("spelling", "range")
 
 
 def _wide(count: Column) -> Column:

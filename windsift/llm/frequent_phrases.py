@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windsift.llm import batches, misra_gries
@@ -35,6 +35,7 @@ BLOCK_BYTES = 4 << 20
 
 _FOLDING = bytes.maketrans((ascii_uppercase + BREAKS).encode(), (ascii_lowercase + "\n" * len(BREAKS)).encode())
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_GOLDEN_RATIO = (5**0.5 - 1) / 2
 _INPUT_BYTES_PER_PARTITION = 8 << 20
 # With twice the least capacity, a hash that survives occurs at least half as often as a frequent phrase.
 _SPARE_CAPACITY = 2
@@ -57,7 +58,7 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, block_byte
         blocks = store(_in_blocks(docs, block_bytes), "blocks")
         survivors = store(_survivors(blocks, partitions, min_count, max_words), "survivors")
         both = blocks.unionByName(survivors, allowMissingColumns=True)
-        both = both.repartition(partitions, "block").sortWithinPartitions("block")
+        both = both.repartitionById(partitions, _turn(partitions)).sortWithinPartitions("block")
         counts = batches.map_stream(both, partial(_count_words, max_words), "lang string, phrase string, count long")
         return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
@@ -112,6 +113,12 @@ def _number_blocks(block_bytes: int, stream: Stream) -> Stream:
         yield texts.append_column("block", pa.array(first + places[:-1] // block_bytes))
 
 
+def _turn(tasks: int) -> Column:
+    """Deals blocks, which are too few for a hash to do it evenly: each writer's in turn, from a well spaced start."""
+    start = F.floor(F.shiftright("block", 32) * _GOLDEN_RATIO * tasks)
+    return ((start + F.col("block").bitwiseAND(0xFFFFFFFF)) % tasks).cast("int")
+
+
 def _survivors(blocks: DataFrame, partitions: int, min_count: int, max_words: int) -> DataFrame:
     """For each `block` and partition, the 32-bit `keys` of the block's phrases that may be frequent."""
     schema = "partition long, block long, mass long, keys binary, repeats binary"
