@@ -1,5 +1,6 @@
 """Sets of word shingles, and finding the sets that can't have a near copy."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -58,13 +59,17 @@ def survey(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     arrays, once for each slice that has them, so a shingle that every text has makes no bucket large.
     """
     buckets = task_count(texts, _INPUT_BYTES_PER_BUCKET)
-    member = f"member struct<row: {texts.schema['row'].dataType.simpleString()}, size: long, digest: binary>"
-    schema = f"bucket long, shingles binary, owners binary, {member}, owner long"
-    claims = batches.map_stream(texts, partial(_claim, width, buckets), schema)
-    claims = claims.repartitionById(buckets, F.col("bucket").cast("int"))
-    counts = batches.map_stream(claims, _count_private, f"{member}, owner long, count long")
+    row = texts.schema["row"].dataType.simpleString()
+    member = f"member struct<row: {row}, size: long, digest: binary, owner: long>"
+
+    def dealt(rows: DataFrame, function: Callable[[Stream], Stream]) -> DataFrame:
+        parcels = batches.map_stream(rows, function, f"bucket int, values binary, owners binary, {member}")
+        return parcels.repartitionById(buckets, "bucket")
+
+    tallies = dealt(dealt(texts, partial(_claim, width, buckets)), partial(_count_private, buckets))
+    counts = batches.map_stream(tallies, _add_up, f"{member}, owner long, count long")
     counts = store(counts.groupBy("owner", "member").agg(F.sum("count").alias("count")), "survey")
-    members = counts.where("member IS NOT NULL").select("member.*", "owner", F.col("count").alias("copies"))
+    members = counts.where("member IS NOT NULL").select("member.*", F.col("count").alias("copies"))
     return members, counts.where("member IS NULL").select("owner", F.col("count").alias("private"))
 
 
@@ -93,38 +98,56 @@ def _settle(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _claim(width: int, buckets: int, stream: Stream) -> Stream:
-    """Rows of `shingles` and their `owners` for each bucket, and each `member`, which just passes through one."""
+    """Deal shingles, with their owners, by shingle."""
     for docs in batches.text_slices(stream):
         sets = shingle_sets(docs["text"], width)
-        names, shingles = _owners(sets), np.concatenate(sets)
+        names, digests = _owners(sets), pa.array(map(xxh3_128_digest, sets), pa.binary())
+        shingles = np.concatenate(sets)
         counted = shingles < 0
         # Within a bucket 32 bits name a shingle. A collision can only make private shingles look shared.
         shingles, owners = _settle(shingles[counted] % (buckets << 32), np.repeat(names, _sizes(sets))[counted])
-        bounds = np.append(np.flatnonzero(batches.run_starts(shingles >> 32)), len(shingles))
-        claims = {
-            "bucket": shingles[bounds[:-1]] >> 32,
-            "shingles": batches.from_bytes(shingles.astype(np.uint32), bounds).cast(pa.binary()),
-            "owners": batches.from_bytes(owners, bounds).cast(pa.binary()),
-        }
-        digests = pa.array(map(xxh3_128_digest, sets), pa.binary())
-        members = {
-            "bucket": np.full(len(sets), (names[0] // 2 + TaskContext.get().partitionId()) % buckets),
-            "member": batches.to_struct(row=docs["row"], size=_sizes(sets), digest=digests),
-            "owner": names,
-        }
-        yield from pa.concat_tables([pa.table(claims), pa.table(members)], promote_options="default").to_batches()
-
-
-def _count_private(stream: Stream) -> Stream:
-    """For one bucket, each member with a `count` of 1, and each owner with the count of its private shingles."""
-    shingles, owners = [], []
+        members = batches.to_struct(row=docs["row"], size=_sizes(sets), digest=digests, owner=names)
+        yield from _parcels(buckets, shingles >> 32, shingles, owners, members)
+
+
+def _count_private(buckets: int, stream: Stream) -> Stream:
+    """Deal the counts of one bucket's private shingles by owner."""
+    for shingles, owners, members in _opened(stream):
+        owners = _settle(shingles, owners)[1]
+        owners, counts = np.unique(owners[owners != _SHARED].view(np.uint64), return_counts=True)
+        yield from _parcels(buckets, (owners >> 32) * buckets >> 32, counts, owners, members)
+
+
+def _add_up(stream: Stream) -> Stream:
+    """Each member with a `count` of 1, and each owner with the count of all its private shingles."""
+    for counts, owners, members in _opened(stream):
+        owners, places = np.unique(owners, return_inverse=True)
+        totals = {"owner": owners, "count": np.bincount(places, counts).astype(np.int64)}
+        yield pa.record_batch({"member": pa.nulls(len(owners), members.type), **totals})
+        nobody, once = pa.nulls(len(members), pa.int64()), np.ones(len(members), np.int64)
+        yield pa.record_batch({"member": members, "owner": nobody, "count": once})
+
+
+def _parcels(buckets: int, ascending: np.ndarray, values: np.ndarray, owners: np.ndarray, members: pa.Array) -> Stream:
+    """A row of 32-bit `values` and their `owners` for each bucket named. Members only travel along, through any."""
+    bounds = np.append(np.flatnonzero(batches.run_starts(ascending)), len(ascending))
+    packed = {
+        "bucket": ascending[bounds[:-1]].astype(np.int32),
+        "values": batches.from_bytes(values.astype(np.uint32), bounds).cast(pa.binary()),
+        "owners": batches.from_bytes(owners, bounds).cast(pa.binary()),
+    }
+    turns = (np.arange(len(members)) + len(values)) % buckets
+    both = [pa.table(packed), pa.table({"bucket": turns.astype(np.int32), "member": members})]
+    return iter(pa.concat_tables(both, promote_options="default").to_batches())
+
+
+def _opened(stream: Stream) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """The values, owners and members of a task's parcels, all together, if it has any."""
+    values, owners, members = [], [], []
     for batch in stream:
-        members = batch.filter(batch["member"].is_valid()).select(["member", "owner"])
-        yield members.append_column("count", pa.array(np.ones(len(members), np.int64)))
-        shingles.append(batches.to_bytes(batch["shingles"].drop_null())[0].view(np.uint32))
+        values.append(batches.to_bytes(batch["values"].drop_null())[0].view(np.uint32))
         owners.append(batches.to_bytes(batch["owners"].drop_null())[0].view(np.int64))
-    if shingles:
-        shingles, owners = np.concatenate(shingles), np.concatenate(owners)
-        owners = _settle(shingles, owners)[1]
-        owners, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-        yield pa.record_batch({"member": pa.nulls(len(owners), batch["member"].type), "owner": owners, "count": counts})
+        members.append(batch["member"].filter(batch["member"].is_valid()))
+    if members:
+        values, owners = np.concatenate(values), np.concatenate(owners)
+        yield values, owners, pa.concat_arrays(members)
