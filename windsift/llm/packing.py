@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from windsift.llm import batches
 from windsift.llm.expressions import text_or_empty, unused_name
-from windsift.llm.runtime import look_up, store, tokenizer_file
+from windsift.llm.runtime import look_up, store, task_count, tokenizer_file
 from windsift.llm.word_tokenizer import WordTokenizer, borrowed_tokenizer
 
 SEQUENCE_TOKENS = 4096
@@ -21,6 +21,8 @@ END_ID = 2
 # Each group leaves about half a sequence empty.
 GROUP_SEQUENCES = 512
 
+_BYTES_PER_TASK = 32 << 20
+
 
 class TournamentTree:
     """The free room of a row of bins. Node `n` holds the greater of `2n` and `2n + 1`."""
@@ -96,7 +98,8 @@ def pack(
     def pack_groups(stream: batches.Stream) -> batches.Stream:
         return (pack_group(pa.concat_batches(members)) for _, members in batches.runs_of(stream, group))
 
-    return batches.map_stream(dealt.repartition(group).sortWithinPartitions(group), pack_groups, schema)
+    in_turn = dealt.repartitionById(min(groups, task_count(pieces, _BYTES_PER_TASK)), F.col(group).cast("int"))
+    return batches.map_stream(in_turn.sortWithinPartitions(group), pack_groups, schema)
 
 
 def assemble(placed: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
