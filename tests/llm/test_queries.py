@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import test_jaccard_join, test_packing, test_piece_codec, test_quality_rules, test_suffix_dedup
-from tests.llm.corpora import records
+from tests.llm.corpora import documents, prose, records
+from tests.llm.test_chat import plain_views
 from tests.llm.test_sharding import assert_gapless
 from tests.support import assert_matches, in_order, plan_of, rows_of
 from windsift.llm import queries
@@ -66,8 +67,8 @@ def test_near_duplicate_classes(spark, folder, docs):
 
 
 def test_chat_perspectives(spark, folder):
-    speakers = {row for row in stored(folder, "conversations", "conv_id", "role") if row[1] != "system"}
-    assert rows_of(queries.chat_perspectives(spark, folder), "conv_id", "perspective") == sorted(speakers)
+    views = plain_views(stored(folder, "conversations", "conv_id", "turn", "role", "text"))
+    assert rows_of(queries.chat_perspectives(spark, folder), "conv_id", "perspective", "text") == views
 
 
 def test_document_shards(spark, folder, docs):
@@ -95,7 +96,23 @@ def test_repeated_passages(spark, folder, docs):
     for doc_id, text in docs:
         (spans, kept), size = removals[text.encode()], len(text.encode())
         expected.append((doc_id, size, size - len(kept), len(spans), digest(kept)))
-    assert rows_of(queries.repeated_passages(spark, folder)) == expected
+    assert [row[:5] for row in rows_of(queries.repeated_passages(spark, folder))] == expected
+
+
+def test_a_repeated_passage_too_short_to_be_removed_is_still_reported(spark, tmp_path):
+    # Made-up texts that share 51, 50 and 200 short words.
+    passages = [prose(words, words, 16) for words in (51, 50, 200)]
+    texts = [f"start{number} {passages[number // 2]} end{number}" for number in range(6)]
+    documents(spark, [*texts, None]).write.parquet(f"{tmp_path}/documents.parquet")
+    removals, covered = test_suffix_dedup.brute_force(texts, 400), test_suffix_dedup.under_passages(texts, 51)
+    assert 0 < covered[0].sum() < 400 and not covered[2].any()
+    expected = [
+        (number, digest(removals[text.encode()][1]), gone.sum(), gone.any())
+        for number, (text, gone) in enumerate(zip(texts, covered))
+    ]
+    result = queries.repeated_passages(spark, str(tmp_path))
+    columns = "doc_id", "kept_sha256", "n_passage_bytes", "has_repeated_passage"
+    assert rows_of(result, *columns) == [*expected, (6, digest(""), 0, False)]
 
 
 @pytest.mark.parametrize("query", [queries.repeated_lines, queries.benchmark_matches, queries.strongest_phrases])

@@ -1,5 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with digests in place of bulky outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from windsift.llm.expressions import text_or_empty
 from windsift.llm.jaccard_join import JaccardJoin
 from windsift.llm.lexical_search import LexicalSearch
 from windsift.llm.runtime import store
+from windsift.storage.folder import Folder
 from windsift.storage.scratch import scratch_path, scratch_scope
 
 SHARDS = 16
@@ -19,6 +22,13 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def rules_for(spark: SparkSession, folder: str, docs: DataFrame) -> Sequence[quality_rules.Rule]:
+    """The quality rules for a folder's documents. There is one against abuse if the folder has `labels` to fit it."""
+    if folder and Folder(spark, folder).has("labels.parquet"):
+        return quality_rules.with_abuse_rule(docs, read_table(spark, folder, "labels"))
+    return quality_rules.RULES
+
+
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
     return piece_codec.round_trip(read_table(spark, folder)).select(
@@ -32,7 +42,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's base measures, and whether the quality rules keep it."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return quality_rules.judge(read_table(spark, folder)).select("doc_id", *measures, "base_failed", "kept")
+    docs = read_table(spark, folder)
+    return quality_rules.judge(docs, rules_for(spark, folder, docs)).select("doc_id", *measures, "base_failed", "kept")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,13 +87,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses and keeps when all repeated strings of 400 bytes are removed."""
-    return suffix_dedup.remove_repeats(read_table(spark, folder)).select(
+    """What every document loses and keeps when all repeated strings of 400 bytes are removed.
+
+    A repeated passage of over 50 words is often shorter than that. The last columns report all of these.
+    """
+    docs = read_table(spark, folder).select("doc_id", "text")
+    covered = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return suffix_dedup.remove_repeats(docs, words=suffix_dedup.PASSAGE_WORDS, keep_passages=True).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered.alias("n_passage_bytes"),
+        (F.size("passages") > 0).alias("has_repeated_passage"),
     )
 
 
