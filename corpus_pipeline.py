@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from windsift import build_session
 from windsift.llm import packing, quality_rules, suffix_dedup
 from windsift.llm.jaccard_join import JaccardJoin
-from windsift.llm.queries import read_table
+from windsift.llm.queries import read_table, rules_for
 from windsift.llm.runtime import store_result
 
-PASSAGE_WORDS = 51
-
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality rules keep. Null and empty texts go; repeated rows stay or go together."""
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, rules_for(spark, sf_dir, docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     rest = F.struct(*[f"`{name}`" for name in docs.columns if name != "text"])
     wrapped = docs.select("doc_id", "text", rest.alias("rest"))
-    cut = suffix_dedup.remove_repeats(wrapped, whole_characters=True, words=PASSAGE_WORDS)
+    cut = suffix_dedup.remove_repeats(wrapped, whole_characters=True, words=suffix_dedup.PASSAGE_WORDS)
     changed, text = F.col("n_removed") > 0, F.col("kept").cast("string")
     cut = cut.where(~changed | text.rlike(r"\S"))
     columns = {name: F.col("rest")[name] for name in docs.columns}
