@@ -66,7 +66,9 @@ def survey(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         parcels = batches.map_stream(rows, function, f"bucket int, values binary, owners binary, {member}")
         return parcels.repartitionById(buckets, "bucket")
 
-    tallies = dealt(dealt(texts, partial(_claim, width, buckets)), partial(_count_private, buckets))
+    # A repeated task must send each member the same way, whatever the order in which it then gets its rows.
+    routed = texts.withColumn("route", F.pmod(F.xxhash64(F.col("row.doc_id"), F.spark_partition_id()), F.lit(buckets)))
+    tallies = dealt(dealt(routed, partial(_claim, width, buckets)), partial(_count_private, buckets))
     counts = batches.map_stream(tallies, _add_up, f"{member}, owner long, count long")
     counts = store(counts.groupBy("owner", "member").agg(F.sum("count").alias("count")), "survey")
     members = counts.where("member IS NOT NULL").select("member.*", F.col("count").alias("copies"))
@@ -107,7 +109,7 @@ def _claim(width: int, buckets: int, stream: Stream) -> Stream:
         # Within a bucket 32 bits name a shingle. A collision can only make private shingles look shared.
         shingles, owners = _settle(shingles[counted] % (buckets << 32), np.repeat(names, _sizes(sets))[counted])
         members = batches.to_struct(row=docs["row"], size=_sizes(sets), digest=digests, owner=names)
-        yield from _parcels(buckets, shingles >> 32, shingles, owners, members)
+        yield from _parcels(shingles >> 32, shingles, owners, docs["route"].to_numpy(), members)
 
 
 def _count_private(buckets: int, stream: Stream) -> Stream:
@@ -115,7 +117,8 @@ def _count_private(buckets: int, stream: Stream) -> Stream:
     for shingles, owners, members in _opened(stream):
         owners = _settle(shingles, owners)[1]
         owners, counts = np.unique(owners[owners != _SHARED].view(np.uint64), return_counts=True)
-        yield from _parcels(buckets, (owners >> 32) * buckets >> 32, counts, owners, members)
+        straight_on = np.full(len(members), TaskContext.get().partitionId())
+        yield from _parcels((owners >> 32) * buckets >> 32, counts, owners, straight_on, members)
 
 
 def _add_up(stream: Stream) -> Stream:
@@ -128,16 +131,17 @@ def _add_up(stream: Stream) -> Stream:
         yield pa.record_batch({"member": members, "owner": nobody, "count": once})
 
 
-def _parcels(buckets: int, ascending: np.ndarray, values: np.ndarray, owners: np.ndarray, members: pa.Array) -> Stream:
-    """A row of 32-bit `values` and their `owners` for each bucket named. Members only travel along, through any."""
+def _parcels(
+    ascending: np.ndarray, values: np.ndarray, owners: np.ndarray, routes: np.ndarray, members: pa.Array
+) -> Stream:
+    """A row of 32-bit `values` and their `owners` for each bucket named. Members only travel along."""
     bounds = np.append(np.flatnonzero(batches.run_starts(ascending)), len(ascending))
     packed = {
         "bucket": ascending[bounds[:-1]].astype(np.int32),
         "values": batches.from_bytes(values.astype(np.uint32), bounds).cast(pa.binary()),
         "owners": batches.from_bytes(owners, bounds).cast(pa.binary()),
     }
-    turns = (np.arange(len(members)) + len(values)) % buckets
-    both = [pa.table(packed), pa.table({"bucket": turns.astype(np.int32), "member": members})]
+    both = [pa.table(packed), pa.table({"bucket": routes.astype(np.int32), "member": members})]
     return iter(pa.concat_tables(both, promote_options="default").to_batches())
 
 
