@@ -49,7 +49,9 @@ def inner_join(spark: SparkSession, source: Input) -> DataFrame:
 def left_lookup(spark: SparkSession, source: Input) -> DataFrame:
     """Every row of the generator map with its location's stations, or with none."""
     tables = Tables.open(spark, source)
-    return tables["generator_locations"].join(tables["location_stations"], "loc_id", "left")
+    farms, stations = tables["generator_locations"], tables["location_stations"]
+    joined = joins.join_dimension(farms, stations, ["loc_id"], "left", spread=["gen_id"])
+    return joined.select("loc_id", "gen_id", "frcstr_id", "station_id")
 
 
 def nested_left_lookup(spark: SparkSession, source: Input) -> DataFrame:
