@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, prose, records, with_clashing_columns
+from windsift.llm import word_symbols
 from windsift.llm.batches import bounds_of
 from windsift.llm.difference_cover import BlockwiseSorter, difference_cover
 from windsift.llm.minimizers import anchor_runs
@@ -137,6 +139,15 @@ def test_passages_counted_in_words_go_as_by_brute_force(spark, either_join):
         assert row["kept"] == np.frombuffer((row["text"] or "").encode(), np.uint8)[~covered[row["doc_id"]]].tobytes()
 
 
+@given(st.lists(st.text("aé日1_.«🦩\x00", min_size=1, max_size=5), max_size=12))
+@settings(deadline=None)
+def test_symbols_are_equal_just_where_heads_words_or_tails_are(words):
+    symbols = np.frombuffer(word_symbols.encode(pa.array([" " + " ".join(words)]))[0].as_py(), "<u4").tolist()
+    head = re.compile(r"\W*\w*").match
+    parts = [part for word in words for part in enumerate([head(word)[0], word, head(word[::-1])[0]])]
+    assert len(set(zip(symbols, parts, strict=True))) == len(set(symbols)) == len(set(parts))
+
+
 def test_whole_characters_leave_valid_text(spark):
     # Both pairs of letters around the passage share one of their two bytes.
     docs = documents(spark, ["é0123456789é one", "ĩ0123456789è two"])

@@ -203,14 +203,14 @@ def _cut_out(
     length: int, words: int | None, keep_passages: bool, whole_characters: bool, docs: pa.StructArray
 ) -> pa.StructArray:
     all_spans, all_passages, remains = [], [], []
-    by_words = docs.field("passages").to_pylist() if words else [None] * len(docs)
-    for text, ranges, passages in zip(docs.field("text").to_pylist(), docs.field("ranges").to_pylist(), by_words):
-        covered = sorted((found["start"], found["start"] + found["windows"] + length - 1) for found in ranges or [])
-        if passages:
-            starts = _merged(sorted((found["start"], found["start"] + found["windows"]) for found in passages))
+    by_words = _united(docs.field("passages"), 0) if words else [[]] * len(docs)
+    by_bytes = _united(docs.field("ranges"), length - 1)
+    for text, covered, starts in zip(docs.field("text").to_pylist(), by_bytes, by_words):
+        passages = []
+        if starts:
             passages = _merged(sorted(word_symbols.passage_spans(text, words, starts)))
             covered = covered if keep_passages else sorted([*covered, *passages])
-        all_passages.append(passages or [])
+        all_passages.append(passages)
         spans = _merged([_widened(text, *span) for span in covered] if whole_characters else covered)
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         all_spans.append(spans)
@@ -222,6 +222,18 @@ def _cut_out(
     return batches.to_struct(spans=spans, passages=passages, n_bytes=n_bytes, n_removed=n_removed, kept=kept)
 
 
+def _united(found: pa.ListArray, reach: int) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal ranges under its runs (`start`, `windows`), each lengthened by `reach`."""
+    runs, bounds = found.flatten(), batches.bounds_of(pc.list_value_length(found).fill_null(0).to_numpy())
+    starts = batches.owners_of(bounds) << 32 | runs.field("start").to_numpy()
+    starts, stops = np.sort(starts), np.sort(starts + runs.field("windows").to_numpy() + reach)
+    opens = starts > np.append(-1, stops)[:-1]
+    ranges: list[list[tuple[int, int]]] = [[] for _ in range(len(found))]
+    for start, stop in zip(starts[opens].tolist(), stops[np.roll(opens, -1)].tolist()):
+        ranges[start >> 32].append((start & 0xFFFFFFFF, stop & 0xFFFFFFFF))
+    return ranges
+
+
 def _widened(text: bytes, start: int, stop: int) -> tuple[int, int]:
     while text[start] & 0xC0 == 0x80:
         start -= 1

@@ -1,29 +1,34 @@
 """Spelling a text in symbols of one size, so that passages with equally many words have the same length.
 
-Words are the runs between ASCII white space. Each becomes three 64-bit hashes: of its head, of all of it, and of its
+Words are the runs between ASCII white space. Each becomes three 32-bit hashes: of its head, of all of it, and of its
 tail. Head and tail reach to the first punctuation inside the word, so those of `said:"Stop` are `said` and `Stop`.
 A passage runs from a tail to a head, and is thus found whatever quotes or brackets join it to the text around it.
 """
 
 import re
 from collections.abc import Iterator
+from functools import cache
+from string import whitespace
 
+import numpy as np
 import pyarrow as pa
-from xxhash import xxh3_64_digest
+import pyarrow.compute as pc
 
 from windsift.llm import batches
 
-SYMBOL_BYTES = 8
+SYMBOL_BYTES = 4
 
 _PER_WORD = 3
-_WORD, _HEAD = re.compile(rb"\S+"), re.compile(r"\W*\w*")
+_HEAD = re.compile(r"\W*\w*")
+_IS_SPACE = np.isin(np.arange(256), list(whitespace.encode()))
+_BASE = 0x9E3779B97F4A7C15
 
 
 def encode(texts: pa.Array) -> pa.Array:
     """The symbols of each non-null UTF-8 text, as one binary value."""
     words = batches.Words.split(texts.cast(pa.string()))
-    table = pa.array(map(_symbols, words.distinct.to_numpy(zero_copy_only=False)), pa.binary())
-    return batches.spell_out(table, words.codes, words.bounds).cast(pa.binary())
+    symbols = _symbols(words.distinct).take(words.codes, axis=0)
+    return batches.from_bytes(symbols.ravel(), _PER_WORD * words.bounds).cast(pa.binary())
 
 
 def passage_length(words: int) -> int:
@@ -36,12 +41,13 @@ def passage_spans(text: bytes, words: int, starts: list[tuple[int, int]]) -> Ite
 
     The word at either end is covered whole if all of it repeats with the inner words, else just its tail or head.
     """
-    places = [word.span() for word in _WORD.finditer(text)]
+    blank = _IS_SPACE.take(np.frombuffer(b" %b " % text, np.uint8))
+    places = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
     for start, stop in starts:
         first, latest = start // _PER_WORD, stop // _PER_WORD - 1
         if first > latest:
             continue
-        (begin, first_end), (last_begin, end) = places[first], places[latest + words - 1]
+        (begin, first_end), (last_begin, end) = places[first].tolist(), places[latest + words - 1].tolist()
         if start % _PER_WORD == _PER_WORD - 1:
             begin = first_end - len(_tail(text[begin:first_end].decode()).encode())
         if stop % _PER_WORD == 0:
@@ -49,11 +55,33 @@ def passage_spans(text: bytes, words: int, starts: list[tuple[int, int]]) -> Ite
         yield begin, end
 
 
-def _symbols(word: str) -> bytes:
-    whole = word.encode()
-    head, tail = (whole, whole) if word.isalnum() else (_head(word).encode(), _tail(word).encode())
+def _symbols(words: pa.Array) -> np.ndarray:
+    """A row for each word. All its hashes are differences of one running polynomial over the words' characters."""
+    points = np.frombuffer(batches.to_bytes(words)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    bounds = batches.bounds_of(pc.utf8_length(words).to_numpy())
+    starts, stops = bounds[:-1], bounds[1:]
+    steps = np.diff(_word_characters().take(points), prepend=np.int8(0), append=np.int8(0))
+    opens, closes = steps > 0, steps < 0
+    opens[bounds] = closes[bounds] = True
+    opens, closes = np.flatnonzero(opens), np.flatnonzero(closes)
+    head_stops = closes[np.searchsorted(closes, np.minimum(starts + 1, stops))]
+    tail_starts = opens[np.searchsorted(opens, np.maximum(stops - 1, starts), "right") - 1]
+
+    rising, falling = (np.cumprod(np.full(len(points) + 1, pow(_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum((points + 1) * rising[1:], out=sums[1:])
+    begins, ends = np.stack([starts, starts, tail_starts], axis=1), np.stack([head_stops, stops, stops], axis=1)
     # With a seed for each kind of symbol, equal strings start at the same place in a word.
-    return xxh3_64_digest(head, 0) + xxh3_64_digest(whole, 1) + xxh3_64_digest(tail, 2)
+    hashes = (sums[ends] - sums[begins]) * falling[begins] + np.arange(_PER_WORD, dtype=np.uint64)
+    for _ in range(2):
+        hashes = (hashes ^ hashes >> 29) * np.uint64(_BASE)
+    return (hashes >> 32).astype("<u4")
+
+
+@cache
+def _word_characters() -> np.ndarray:
+    """1 for each code point that is a letter, a digit or the underscore."""
+    return np.fromiter((char.isalnum() or char == "_" for char in map(chr, range(0x110000))), np.int8)
 
 
 def _head(word: str) -> str:
