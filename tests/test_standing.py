@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from windsift.jobs.refresh import HistoryRefresher
 from windsift.jobs.standing import Standing
 from windsift.settings import APRIL_2011
 from windsift.storage import bucketed
+from windsift.storage.colocated import ColocatedTable
 from windsift.storage.table import StoredTable
 
 FARMS = range(24)
@@ -56,14 +58,15 @@ def store(tables, tmp_path, monkeypatch):
 @pytest.fixture
 def scanned(store, monkeypatch):
     """For each table of the state, the buckets that have been opened since the rebuild."""
-    buckets, scan = {}, StoredTable._scan
+    buckets = {}
 
-    def recording(table, partitions):
+    def recording(table, scan, partitions):
         for name in partitions:
             buckets.setdefault(table.folder.path.rpartition("/")[2], set()).add(name.partition("/")[0])
         return scan(table, partitions)
 
-    monkeypatch.setattr(StoredTable, "_scan", recording)
+    monkeypatch.setattr(StoredTable, "_scan", partialmethod(recording, StoredTable._scan))
+    monkeypatch.setattr(ColocatedTable, "in_place", partialmethod(recording, ColocatedTable.in_place))
     return buckets
 
 

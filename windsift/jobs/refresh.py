@@ -26,6 +26,7 @@ from windsift.settings import Settings
 from windsift.sources.schemas import SCHEMAS, conform
 from windsift.sources.tables import Tables
 from windsift.storage.bucketed import BucketedTable, by_month, in_groups
+from windsift.storage.colocated import ColocatedTable
 from windsift.storage.scratch import materialize, scratch_scope
 from windsift.storage.series import METERING, SeriesStore, history_store
 from windsift.storage.table import no_rows
@@ -45,7 +46,7 @@ class RefreshState:
     undone by a merge from older rows.
 
     Attributes:
-        readings, wind: the current version of every row taken in so far.
+        readings, wind: the current version of every row taken in so far. The wind is joined where it lies.
         standing: the bids, and the mappings and exclusions that the histories were cleaned under.
         tails: each candidate's last pair in each month. That is all that other months need to know about it: that
             the source has pairs, and what the next reading is compared with.
@@ -53,13 +54,13 @@ class RefreshState:
 
     def __init__(self, store: SeriesStore, name: str | None = None) -> None:
         self.spark, self.name = store.spark, name or uuid4().hex
+        folder = f"{store.folder.path}/state/{self.name}"
 
         def table(label: str, schema: str, key: str, time: str | None = None) -> BucketedTable:
-            path = f"{store.folder.path}/state/{self.name}/{label}"
-            return BucketedTable(self.spark, path, schema, key, by_month(time) if time else None)
+            return BucketedTable(self.spark, f"{folder}/{label}", schema, key, by_month(time) if time else None)
 
         self.readings = table("readings", METERING, "gen_id", "datetime")
-        self.wind = table("wind", _WIND, "source_id", "datetime")
+        self.wind = ColocatedTable(self.spark, f"{folder}/wind", _WIND, "source_id")
         self.standing = Standing(table)
         self.tails = table("tails", _TAILS, "gen_id", "datetime")
 
@@ -161,6 +162,7 @@ class HistoryRefresher:
         """Take in the loads and clean what is out of date, besides any months that are `due` anyway."""
         state, standing = self._state, self._state.standing
         self.history.properties = state.properties(settings)
+        state.wind.adopt()
         if not self.history.exists():
             state.take_in({feed: self._tables[feed] for feed in (*WEATHER, *BIDS)}, settings)
         # Nothing says whose bids a stopped merge left behind, so then all units are looked at.
@@ -199,7 +201,7 @@ class HistoryRefresher:
     def _clean(self, touched: DataFrame, review: Review) -> DataFrame:
         """Clean the touched months and those that this affects, and return them all."""
         candidates = materialize(review.candidates.join(touched, "gen_id", "left_semi"), "candidates")
-        pairs = materialize(self._pair(touched, candidates), "pairs")
+        pairs = self._pair(touched, candidates)
         old_tails = self._state.tails.read_keys(touched)
         tails = materialize(_in_months(old_tails, touched, "left_anti").unionByName(_month_tails(pairs)), "tails")
 
@@ -217,10 +219,13 @@ class HistoryRefresher:
         return stale
 
     def _pair(self, months: DataFrame, candidates: DataFrame) -> DataFrame:
-        sources = materialize(_months(months.join(candidates, "gen_id"), "source_id"), "months")
-        reads = [partial(self._state.readings.read_groups, months), partial(self._state.wind.read_groups, sources)]
-        readings, wind = side_by_side(self.spark, reads)
-        return history.pair_with_wind(readings.drop("seq"), candidates, wind.drop("frcst_datetime", "seq"))
+        """The pairs of some generators' months; computed. Only the buckets of their sources are opened."""
+        state, sources = self._state, _months(months.join(candidates, "gen_id"), "source_id")
+        reads = [partial(state.readings.read_groups, months), partial(state.wind.partitions_of, sources)]
+        readings, partitions = side_by_side(self.spark, reads)
+        with state.wind.in_place(partitions) as wind:
+            pairs = history.pair_with_stored_wind(readings.drop("seq"), candidates, wind.drop("frcst_datetime", "seq"))
+            return materialize(pairs, "pairs")
 
 
 def mark_refreshed(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ from windsift.storage.scratch import materialize
 
 CANDIDATE = ("gen_id", *SOURCE)
 HISTORY_COLUMNS = ("datetime", "ws", "gen_mw", "gen_id", "capacity")
+# How many generators may send their readings to the one task that holds a stored source.
+MAX_FARMS_AT_SOURCE = 64
 
 
 def candidate_mappings(mappings: DataFrame) -> DataFrame:
@@ -58,6 +60,26 @@ def pair_with_wind(
     return usual.unionByName(wind_to_readings(routes.join(crowded, "gen_id", "left_semi")))
 
 
+def pair_with_stored_wind(
+    meter_series: DataFrame, candidates: DataFrame, sources: DataFrame, max_farms: int = MAX_FARMS_AT_SOURCE
+) -> DataFrame:
+    """`pair_with_wind` for wind that is bucketed by `source_id`, and stays where it is while the readings come to it.
+
+    A station that serves a third of the fleet would draw a third of the readings into one task. So the sources of more
+    than `max_farms` generators, and only those, are dealt out by time.
+    """
+    popular = crowded_keys(candidates, "source_id", max_farms)
+    if popular.isEmpty():
+        return pair_with_wind(meter_series, candidates, sources)
+    popular = materialize(popular, "popular")
+    usual, crowded = (
+        materialize(join_dimension(candidates, popular, ["source_id"], side, ["gen_id"]), "candidates")
+        for side in ("left_anti", "left_semi")
+    )
+    dealt = prune(sources, popular, ["source_id"]).repartition("datetime", *SOURCE)
+    return pair_with_wind(meter_series, usual, sources).unionByName(pair_with_wind(meter_series, crowded, dealt))
+
+
 def chosen_mappings(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each generator's greatest candidate among those that have any pairs."""
     paired = candidates.join(pairs.select(*CANDIDATE).distinct(), list(CANDIDATE), "left_semi")

@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -158,6 +158,9 @@ class StoredTable:
         """Deal the rows, which have their partition columns, to the tasks that write them."""
         return rows
 
+    def _save(self, writer: DataFrameWriter, target: Folder, layout: Layout) -> None:
+        writer.parquet(target.path)
+
     def _swap(
         self,
         before: Commit,
@@ -191,7 +194,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, layout: Layout) -> dict[str, list[str]]:
         target, levels = OwnFolder(self.spark, f"{self.folder.path}/data"), self._levels(layout)
-        self._arrange(rows.to(self.schema).withColumns(levels), layout).write.partitionBy(*levels).parquet(target.path)
+        arranged = self._arrange(rows.to(self.schema).withColumns(levels), layout)
+        self._save(arranged.write.partitionBy(*levels), target, layout)
         self._last_live[target] = time.monotonic()
 
         found = ["."]
