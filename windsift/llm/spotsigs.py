@@ -100,34 +100,47 @@ class SpotSigs:
 
         Equal sets collapse first, into the least id that has them. Two sets are compared if they are in the same or
         neighbouring bands and share one of their rarest signatures, as all matching sets do. The result grows with the
-        square of the number of different near copies of one text. Ids may be null or shared, other columns are never
-        read, and no rows give no rows.
+        square of the number of different near copies of one text, which `spot_classes.classes` avoids. Ids may be null
+        or shared, other columns are never read, and no rows give no rows.
         """
-        signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
-        signed = store(signed.withColumn("set_id", F.md5(F.col("signatures").cast("string"))), "signed")
-        sets = signed.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
-        sets = store(sets, "sets")
-
+        members, sets = self.distinct_sets(docs)
         pairs = self._candidates(sets)
         for side in ("left", "right"):
-            pairs = pairs.join(sets.toDF(side, f"{side}_id", f"{side}_signatures"), side)
+            pairs = pairs.join(sets.drop("digest").toDF(side, f"{side}_id", f"{side}_signatures"), side)
         both, ids = (F.col("left_signatures"), F.col("right_signatures")), F.array_sort(F.array("left_id", "right_id"))
         pairs = pairs.where(self.matches(*both))
-        members = look_up(signed.drop("signatures"), sets.drop("signatures"), "set_id", spread="doc_id")
+        members = look_up(members, sets.select("digest", "id"), "digest", spread="doc_id")
         return (
             pairs.select(ids[0].alias("left_id"), ids[1].alias("right_id"), likeness(*both).alias("likeness")),
             members.select("doc_id", F.col("id").alias("representative_id")),
         )
 
-    def _candidates(self, sets: DataFrame) -> DataFrame:
+    def distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each row's `doc_id` and `digest`, and each `digest` with a `set_id`, its least `id` and its `signatures`."""
+        signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
+        digest = F.struct(*[F.xxhash64(F.lit(half), "signatures").alias(half) for half in ("high", "low")])
+        signed = store(signed.withColumn("digest", digest), "signed")
+        sets = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
+        numbered = sets.select(F.monotonically_increasing_id().alias("set_id"), "*")
+        return signed.drop("signatures"), store(numbered, "sets")
+
+    def rare_signatures(self, sets: DataFrame) -> DataFrame:
+        """For each `set_id`, with its `size`, every `spot` that could be the rarest one that it shares with a match.
+
+        Such a match has at most the `largest` size, as only the commoner signatures are left to overlap.
+        """
         postings = sets.selectExpr("set_id", "bigint(size(signatures)) AS size", "explode(signatures) AS spot")
         holders = postings.groupBy("spot").count().where("count > 1")
-        shared = look_up(postings, holders, "spot", spread="set_id", counted="count")
+        shared = look_up(postings, holders, "spot", spread="set_id", counted="count", merge=True)
         # A match shares so many signatures that, from the commonest on, it must reach this far.
         place = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "spot"))
         rarest = shared.withColumn("place", place.cast("long")).where(f"100 * place >= {self.percent} * size")
-        index = store(rarest.select("spot", self.length_band(F.col("size")).alias("band"), "set_id", "size"), "index")
+        largest = F.expr(f"{100 + self.percent} * place div {self.percent} - size")
+        return rarest.select("spot", "set_id", "size", largest.alias("largest"))
 
+    def _candidates(self, sets: DataFrame) -> DataFrame:
+        rarest = self.rare_signatures(sets)
+        index = store(rarest.select("spot", self.length_band(F.col("size")).alias("band"), "set_id", "size"), "index")
         reaching_up = index.withColumn("band", F.explode(F.array(F.col("band"), F.col("band") + 1)))
         return (
             reaching_up.toDF("spot", "band", "left", "left_size")
