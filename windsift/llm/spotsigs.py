@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windsift.llm.expressions import let, text_or_empty
-from windsift.llm.runtime import look_up, store
+from windsift.llm.runtime import look_up, store, store_result
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -117,12 +117,17 @@ class SpotSigs:
 
     def distinct_sets(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Each row's `doc_id` and `digest`, and each `digest` with a `set_id`, its least `id` and its `signatures`."""
-        signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
-        digest = F.struct(*[F.xxhash64(F.lit(half), "signatures").alias(half) for half in ("high", "low")])
-        signed = store(signed.withColumn("digest", digest), "signed")
-        sets = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
-        numbered = sets.select(F.monotonically_increasing_id().alias("set_id"), "*")
-        return signed.drop("signatures"), store(numbered, "sets")
+
+        def sets_and_members() -> DataFrame:
+            signed = docs.select("doc_id", self.signatures(text_or_empty()).alias("signatures"))
+            digest = F.struct(*[F.xxhash64(F.lit(half), "signatures").alias(half) for half in ("high", "low")])
+            signed = store(signed.withColumn("digest", digest), "signed")
+            sets = signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("signatures").alias("signatures"))
+            numbered = sets.select(F.monotonically_increasing_id().alias("set_id"), "*")
+            return numbered.unionByName(signed.drop("signatures"), allowMissingColumns=True)
+
+        both = store_result(docs.sparkSession, sets_and_members, "sets")
+        return both.where("set_id IS NULL").select("doc_id", "digest"), both.dropna(subset="set_id").drop("doc_id")
 
     def rare_signatures(self, sets: DataFrame) -> DataFrame:
         """For each `set_id`, with its `size`, every `spot` that could be the rarest one that it shares with a match.
