@@ -61,7 +61,8 @@ def test_odd_rows_and_chains_across_bands_get_the_classes_of_all_pairs(spark, pe
     assert rows_of(spot_classes.classes(docs, spots)) == plain_classes(rows, spots)
 
 
-def test_later_waves_find_every_link_that_the_hubs_miss(spark, either_join, compared):
+def test_later_waves_find_every_link_that_the_hubs_miss(spark, either_join, compared, monkeypatch):
+    monkeypatch.setattr(spot_classes, "_STRAYS_PER_LANE", 5)
     rows = tangle(260, 1)
     expected = plain_classes(rows)
     assert rows_of(spot_classes.classes(documents(spark, rows), growth=6)) == expected

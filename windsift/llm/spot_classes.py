@@ -8,7 +8,8 @@ So sets are compared in waves, and never when earlier waves have put them in one
    its sets, in the next wave 256, and so on until they have joined that class or met all.
 
 The last wave leaves out no pair that could match, so the classes are exactly those of `SpotSigs.near_duplicates`.
-Only sets that pass every bound and yet match nothing are compared with a whole family.
+A set that just misses a family does meet all of it, but by bounds on length, position and bitmaps (Sandes, Teodoro
+and Melo, "Bitmap Filter", 2017), and is intersected only with the members that pass these.
 """
 
 from functools import partial
@@ -19,13 +20,12 @@ from pyspark.sql import functions as F
 from windsift.llm.runtime import look_up, store, store_result
 from windsift.llm.spotsigs import SpotSigs
 from windsift.operators.graph import connected_components
-from windsift.operators.joins import join_dimension, shuffle_partitions
+from windsift.operators.joins import shuffle_partitions
 
 WAVE_GROWTH = 16
 
-# Sets that agree in these can match the same other sets through the signature, as far as bounds can tell.
-_SHAPE = ["spot", "size", "largest"]
-_SALTS = 4
+_STRAYS_PER_LANE = 256
+_BITMAP_WORDS = 8
 _DRAWS = 1 << 40
 
 
@@ -56,10 +56,11 @@ def _roots(spots: SpotSigs, sets: DataFrame, growth: int) -> DataFrame:
     spark = sets.sparkSession
     entries = store_result(spark, partial(spots.rare_signatures, sets), "index")
     listed = sets.select("set_id", "signatures").join(entries.select("set_id").distinct().hint("merge"), "set_id")
-    verified = partial(_matching, spots, store(listed, "listed"))
+    listed = store(listed.withColumn("bitmap", _bitmap(F.col("signatures"))), "listed")
+    verified = partial(_matching, spots, listed.drop("bitmap"))
 
     roots, reach = connected_components(verified(_with_hubs(entries))), growth
-    while not (entries := _contested(entries, roots)).isEmpty():
+    while not (entries := _contested(entries, roots, listed.drop("signatures"))).isEmpty():
         links = verified(_across_classes(spots, entries, reach))
         if not links.isEmpty():
             roots = connected_components(links.union(roots))
@@ -76,40 +77,42 @@ def _with_hubs(entries: DataFrame) -> DataFrame:
     return possible.groupBy("set_id").agg(F.mode("hub.set_id", deterministic=True)).toDF("a", "b")
 
 
-def _contested(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of the signatures whose `holders` are in several classes, with their `root` and the `main` one."""
-    rooted = store(_with_roots(entries.select("set_id", *_SHAPE), roots), "entries")
+def _contested(entries: DataFrame, roots: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The entries, with `root` and `bitmap`, of the signatures that have `strays` outside their `main` class."""
+    rooted = store(_with_roots(entries.select("spot", "set_id", "size", "largest"), roots), "entries")
     shares = rooted.groupBy("spot", "root").count()
     spots = shares.groupBy("spot").agg(
         F.max(F.struct("count", "root"))["root"].alias("main"),
         F.sum("count").alias("holders"),
-        F.count("*").alias("classes"),
+        (F.sum("count") - F.max("count")).alias("strays"),
     )
     marked = look_up(rooted, spots, "spot", spread="set_id", counted="holders")
-    return store(marked.where("classes > 1"), "contested")
+    return store(marked.where("strays > 0").join(bitmaps.hint("merge"), "set_id"), "contested")
 
 
 def _across_classes(spots: SpotSigs, contested: DataFrame, reach: int) -> DataFrame:
-    """The sets outside each signature's main class, paired with about `reach` of its sets, or all if it has no more.
+    """Each signature's strays with those of about `reach` of its sets, or of all if it has no more, that could match.
 
-    Bands and bounds are tested once for each pair of shapes, so sets that they rule out cost nothing by the pair.
+    The bounds are tested inside the join, so pairs that they rule out are never emitted. Many strays are dealt over
+    lanes, each with a copy of the partners.
     """
-    strays = contested.where("root <> main").select("set_id", "root", *_SHAPE)
-    partners = contested.where(_draw() * F.col("holders") < reach).select(strays.columns)
-    theirs = ["spot", "their_size", "their_largest"]
-    partners = partners.toDF("their_id", "their_root", *theirs)
-
-    band = spots.length_band(F.col("size"))
-    probing = strays.select(_SHAPE).distinct().withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
-    filed = partners.select(theirs).distinct().withColumn("band", spots.length_band(F.col("their_size")))
-    fit = F.expr("their_size <= largest AND size <= their_largest")
-    shapes = join_dimension(probing, filed, ["spot", "band"], spread=_SHAPE, where=fit, salts=_SALTS)
-
-    asking = join_dimension(strays, store(shapes.drop("band"), "shapes"), _SHAPE, spread=["set_id"], salts=_SALTS)
-    # These rows are much work for their size, so their tasks must not be merged by their bytes.
-    asking = asking.repartition(shuffle_partitions(contested.sparkSession), "set_id")
-    met = join_dimension(asking, partners, theirs, spread=["set_id"], where=F.expr("root <> their_root"))
-    return met.select(F.least("set_id", "their_id"), F.greatest("set_id", "their_id")).toDF("a", "b").distinct()
+    lanes = F.least(F.ceil(F.col("strays") / _STRAYS_PER_LANE), F.lit(shuffle_partitions(contested.sparkSession)))
+    band, place = spots.length_band(F.col("size")), ["spot", "band", "lane"]
+    entry = F.struct("set_id", "root", "size", "largest", "bitmap")
+
+    strays = contested.where("root <> main").withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
+    strays = strays.withColumn("lane", F.pmod(F.hash("set_id"), lanes)).select(*place, entry.alias("x"))
+    partners = contested.where(_draw() * F.col("holders") < reach).withColumn("band", band)
+    partners = partners.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).select(*place, entry.alias("y"))
+
+    differing = " + ".join(f"bit_count(x.bitmap[{word}] ^ y.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+    return (
+        strays.join(partners.hint("merge"), place)
+        .where("x.root <> y.root AND x.size <= y.largest AND y.size <= x.largest")
+        .where(f"{100 + spots.percent} * ({differing}) <= {100 - spots.percent} * (x.size + y.size)")
+        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+        .distinct()
+    )
 
 
 def _matching(spots: SpotSigs, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -126,6 +129,20 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "set_id"))
 
 
+def _bitmap(signatures: Column) -> Column:
+    """Each signature flips one bit, so two sets differ in at least as many signatures as their bitmaps do in bits."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def flip(bits: Column, signature: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", one, signature.bitwiseAND(63).cast("int")))
+
+    def word(number: Column) -> Column:
+        own = F.filter(signatures, lambda signature: F.pmod(F.shiftright(signature, 6), _BITMAP_WORDS) == number)
+        return F.aggregate(own, zero, flip)
+
+    return F.transform(F.lit(list(range(_BITMAP_WORDS))), word)
+
+
 def _draw() -> Column:
     """A set's number from 0 to below 1. It is the same for all its signatures, so they choose the same partners."""
     return F.pmod(F.xxhash64("set_id"), F.lit(_DRAWS)) / _DRAWS
