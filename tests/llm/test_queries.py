@@ -15,6 +15,7 @@ from tests.llm import test_jaccard_join, test_packing, test_piece_codec, test_qu
 from tests.llm.corpora import documents, prose, records
 from tests.llm.test_chat import plain_views
 from tests.llm.test_sharding import assert_gapless
+from tests.llm.test_spot_classes import plain_classes
 from tests.support import assert_matches, in_order, plan_of, rows_of
 from windsift.llm import queries
 from windsift.specs import spec
@@ -99,6 +100,12 @@ def test_repeated_passages(spark, folder, docs):
     assert [row[:5] for row in rows_of(queries.repeated_passages(spark, folder))] == expected
 
 
+def test_fingerprint_classes_are_those_of_comparing_all_pairs(spark, folder, docs):
+    expected = plain_classes(docs)
+    assert any(class_id < doc_id for doc_id, class_id in expected)
+    assert rows_of(queries.fingerprint_classes(spark, folder)) == expected
+
+
 def test_a_repeated_passage_too_short_to_be_removed_is_still_reported(spark, tmp_path):
     # Made-up texts that share 51, 50 and 200 short words.
     passages = [prose(words, words, 16) for words in (51, 50, 200)]

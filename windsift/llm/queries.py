@@ -5,7 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windsift.llm import chat, line_dedup, packing, piece_codec, quality_rules, sharding, suffix_dedup, warc
+from windsift.llm import (
+    chat,
+    line_dedup,
+    packing,
+    piece_codec,
+    quality_rules,
+    sharding,
+    spot_classes,
+    suffix_dedup,
+    warc,
+)
 from windsift.llm.collocations import mine_collocations
 from windsift.llm.expressions import text_or_empty
 from windsift.llm.jaccard_join import JaccardJoin
@@ -62,6 +72,11 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin().classes(read_table(spark, folder))
 
 
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class under matches of 75% Jaccard similarity between sets of spot signatures."""
+    return spot_classes.classes(read_table(spark, folder))
+
+
 def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as a training example for each of its parties, with token ids and loss masks."""
     return chat.rotate_perspectives(read_table(spark, folder, "conversations"))
