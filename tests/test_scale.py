@@ -17,10 +17,12 @@ from windsift.operators import versions
 from windsift.operators.filters import filter_keys
 from windsift.operators.joins import join_valid_at, near_intervals
 from windsift.operators.neighbours import link_within_days
+from windsift.operators.scans import with_previous
 from windsift.operators.versions import latest_vintage
 from windsift.plans.history import CANDIDATE
 from windsift.plans.roster import generator_lookup, generator_roster
 from windsift.plans.settlement import mark_excluded
+from windsift.quality.weather import forecast_revisions
 from windsift.settings import APRIL_2011
 from windsift.storage.scratch import materialize
 from windsift.storage.series import history_store
@@ -200,3 +202,21 @@ def test_counting_by_day_without_storing_pairs_gives_the_same_report(spark, mess
     counted = QUERIES[name](spark, messy)
     assert not any("pairs" in file.parent.name for file in files_of(counted))
     assert_matches(counted, QUERIES[name](spark, cleaned).toArrow())
+
+
+def test_a_key_with_most_rows_in_one_day_finds_its_previous_values_in_many_tasks(spark, conf, either_join):
+    conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    time = "TIMESTAMP_NTZ '2011-03-01' + id * INTERVAL 1 SECOND AS time"
+    rows = spark.range(20_000).selectExpr("id", "if(id < 18000, 0, id div 4) AS key", time)
+    linked = with_previous(rows, "key", ["time"], "id", max_block_rows=100)
+    firsts = {0, *range(18_000, 20_000, 4)}
+    assert rows_of(linked, "id", "id_before") == [(n, None if n in firsts else n - 1) for n in range(20_000)]
+    assert max(pq.read_metadata(file).num_rows for file in files_of(materialize(linked))) < 10_000
+
+
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_revisions_are_the_same_when_targets_are_cut_into_blocks(spark, request, fleet_of, data):
+    forecasts = fleet_of(request.getfixturevalue(data)).tables["forecasts"]
+    whole = forecast_revisions(forecasts).toArrow()
+    assert max(whole["n_issues"].to_pylist()) > 2
+    assert_matches(forecast_revisions(forecasts, max_issues=2), whole)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windsift.functions.times import day_of
-from windsift.operators.joins import align_series, join_dimension
+from windsift.operators.joins import align_series, crowded_keys, join_dimension
 from windsift.storage.scratch import materialize
 
 # A day of a series that reports every second, with room for corrections.
@@ -81,6 +81,24 @@ def scan_rows(
     return _finish(blocks, summaries, key, order, scans)
 
 
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], column: str, max_block_rows: int = MAX_BLOCK_ROWS
+) -> DataFrame:
+    """Add `<column>_before` as `scan_rows` would, on the same terms, where most keys have only a few rows.
+
+    Block summaries would then be nearly as many as the rows. So a key of up to `max_block_rows` rows takes one plain
+    window, and only longer ones are cut into blocks. The result doesn't depend on that limit.
+    """
+    before, lagged = f"{column}_before", F.lag(column).over(Window.partitionBy(key).orderBy(*order))
+    crowded = crowded_keys(rows, key, max_block_rows)
+    if crowded.isEmpty():
+        return rows.withColumn(before, lagged)
+    crowded = materialize(crowded, "crowded")
+    short, long = (join_dimension(rows, crowded, [key], side, spread=order) for side in ("left_anti", "left_semi"))
+    scanned = scan_rows(long, key, order, max_block_rows, **{before: previous(column)})
+    return short.withColumn(before, lagged).unionByName(scanned)
+
+
 def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     # The input partition breaks ties between copies, and is the same when a task is run again.
     ranged = rows.withColumn("_piece", F.spark_partition_id()).repartitionByRange(key, *order, "_piece")

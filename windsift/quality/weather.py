@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsift.functions.measures import plausible_speed
 from windsift.functions.times import day_of, on_half_hour
 from windsift.operators.joins import align_series, join_dimension
+from windsift.operators.scans import MAX_BLOCK_ROWS, with_previous
 from windsift.operators.versions import keep_last
 from windsift.plans.fleet import Fleet
 from windsift.plans.wind import dated_wind
@@ -77,17 +78,18 @@ def forecast_error_by_lead(fleet: Fleet) -> DataFrame:
     )
 
 
-def forecast_revisions(forecasts: DataFrame) -> DataFrame:
+def forecast_revisions(forecasts: DataFrame, max_issues: int = MAX_BLOCK_ROWS) -> DataFrame:
     """How the plausible forecasts for a location and target moved from the first issue to the last.
 
-    Versions are resolved first, so a window holds one row for each issue time.
+    Versions are resolved first. A target that still has over `max_issues` issues is shared between tasks.
     """
     ahead = forecast_issues(forecasts).where(F.col("frcst_datetime") < F.col("target_datetime"))
-    by_issue = Window.partitionBy("loc_id", "target_datetime").orderBy("frcst_datetime")
+    target = F.struct("loc_id", "target_datetime").alias("target")
+    issues = ahead.where(plausible_speed(F.col("ws"))).select(target, "frcst_datetime", "ws")
     return (
-        ahead.where(plausible_speed(F.col("ws")))
-        .withColumn("step", F.abs(F.col("ws") - F.lag("ws").over(by_issue)))
-        .groupBy("loc_id", "target_datetime")
+        with_previous(issues, "target", ["frcst_datetime"], "ws", max_issues)
+        .withColumn("step", F.abs(F.col("ws") - F.col("ws_before")))
+        .groupBy("target")
         .agg(
             F.count("*").alias("n_issues"),
             F.min_by("ws", "frcst_datetime").alias("first_ws"),
@@ -95,4 +97,5 @@ def forecast_revisions(forecasts: DataFrame) -> DataFrame:
             F.max("step").alias("largest_step"),
         )
         .where(F.col("n_issues") > 1)
+        .select("target.*", "n_issues", "first_ws", "last_ws", "largest_step")
     )
