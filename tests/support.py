@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
-from contextlib import redirect_stdout
+from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
 from pathlib import Path
 from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -91,6 +93,25 @@ def plan_of(result):
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark):
+    """After the block, the `tasks` that its jobs ran and the `rows` and `bytes` that they shuffled."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            work.update(tasks=stage.numCompleteTasks(), rows=stage.shuffleWriteRecords())
+            work.update(bytes=stage.shuffleWriteBytes())
+
+
 def executed_plan(result):
     """The plan as it finally ran, after adaptive execution."""
     result.collect()

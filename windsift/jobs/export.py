@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windsift.plans.metering import output_totals
-from windsift.storage.export import read_by_key, write_by_key
+from windsift.storage.export import read_all_keys, write_by_key
+from windsift.storage.scratch import materialize
 from windsift.storage.series import HISTORY
 
 
@@ -13,17 +14,19 @@ def export_histories(history: DataFrame, folder: str, replace: bool = False) ->
 
     `action` is `created`, `replaced` or, for a farm that no longer has a history, `withdrawn`. The earlier export is
     archived as `write_by_key` describes. The report compares with the last export that was reported, so repeating a
-    stopped run gives the report that it would have given.
+    stopped run gives the report that it would have given. It is computed now, so no later export changes it.
     """
     spark = history.sparkSession
     archived = write_by_key(history, folder, "gen_id", ["datetime"], replace)
-    earlier = read_by_key(spark, archived, HISTORY) if archived else history.limit(0)
+    earlier = read_all_keys(spark, archived, HISTORY, "gen_id") if archived else history.limit(0)
     before = earlier.groupBy("gen_id").agg(F.count("*").alias("n_before"))
-    after = output_totals(read_by_key(spark, folder, HISTORY), "gen_id").withColumnRenamed("n_rows", "n_after")
+    exported = read_all_keys(spark, folder, HISTORY, "gen_id")
+    after = output_totals(exported, "gen_id").withColumnRenamed("n_rows", "n_after")
 
     action = F.when(F.isnull("n_before"), "created").when(F.isnull("n_after"), "withdrawn").otherwise("replaced")
-    return (
+    report = (
         before.join(after, "gen_id", "full")
         .select("gen_id", action.alias("action"), "n_before", "n_after", "last_datetime", "sum_mw")
         .fillna(0, ["n_before", "n_after"])
     )
+    return materialize(report, "report")

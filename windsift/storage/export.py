@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from windsift.storage.datasets import read_datasets, suits_arrow, write_datasets
+from windsift.storage.folder import Folder
 from windsift.storage.swap import COMPLETE, Swaps
 
 
@@ -29,7 +31,11 @@ def write_by_key(rows: DataFrame, path: str, key: str, order: Sequence[str], rep
 
     draft = swaps.new_draft()
     ordered = rows.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
-    ordered.write.partitionBy(key).parquet(draft.path)
+    if suits_arrow(draft, rows.schema, key):
+        write_datasets(ordered, draft, key)
+        draft.touch(COMPLETE)
+    else:
+        ordered.write.partitionBy(key).parquet(draft.path)
     earlier = swaps.install(draft)
     return earlier.path if earlier and earlier.has(COMPLETE) else None
 
@@ -41,7 +47,19 @@ def finish_export(spark: SparkSession, path: str) -> bool:
 
 def read_by_key(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what `write_by_key` wrote. Without the schema, Spark would guess the key's type from folder names."""
+    return spark.read.schema(schema).parquet(_completed(spark, path).path).select(StructType.fromDDL(schema).names)
+
+
+def read_all_keys(spark: SparkSession, path: str, schema: str, key: str) -> DataFrame:
+    """`read_by_key` for a pass over very many keys. A filter on the key doesn't spare it any folder."""
+    folder, columns = _completed(spark, path), StructType.fromDDL(schema)
+    if suits_arrow(folder, columns, key):
+        return read_datasets(folder, columns, key)
+    return read_by_key(spark, path, schema)
+
+
+def _completed(spark: SparkSession, path: str) -> Folder:
     swaps = Swaps(spark, path)
     if swaps.under_way() or not swaps.target.has(COMPLETE):
         raise FileNotFoundError(f"{path} holds no completed export")
-    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
+    return swaps.target
