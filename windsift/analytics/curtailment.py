@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from windsift.analytics.curves import CURVE_BIN, expected_output, with_speed_bin
 from windsift.functions.measures import PERIOD_HOURS, floor_at
 from windsift.functions.times import HALF_HOUR, shift_time
-from windsift.operators.joins import join_dimension
+from windsift.operators.joins import join_summary
 from windsift.operators.series import sessions
 from windsift.plans.fleet import Fleet
 
@@ -32,7 +32,7 @@ def energy_loss(fleet: Fleet) -> DataFrame:
     held_back = with_speed_bin(fleet.verdicts.where("curtailed OR constrained"))
     loss = floor_at(F.col("expected_mw") - F.col("gen_mw")) * PERIOD_HOURS
     return (
-        join_dimension(held_back, expected_output(fleet.stored_history), CURVE_BIN, "left")
+        join_summary(held_back, expected_output(fleet.stored_history), CURVE_BIN, "left")
         .groupBy("gen_id")
         .agg(
             F.count("*").alias("n_excluded"),
