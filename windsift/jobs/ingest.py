@@ -110,7 +110,8 @@ class CurrentReadings:
     def merge(self, load: DataFrame) -> set[str]:
         """Insert and update from rows of `meter_readings`, and return the partitions that were rewritten."""
         readings = loaded_output(conform(load, "meter_readings"), self.settings)
-        return self.table.merge(
+        return self.table.merge_by(
             readings.withColumnRenamed("loaded_at", "first_loaded_at"),
-            lambda rows: keep_last(rows, READING, ["seq"], first_loaded_at=F.min("first_loaded_at")),
+            READING,
+            lambda rows, keys: keep_last(rows, keys, ["seq"], first_loaded_at=F.min("first_loaded_at")),
         )
