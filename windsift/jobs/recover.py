@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from windsift.jobs.refresh import is_refreshable
 from windsift.models.station_search import best_stations
+from windsift.operators.days import settle_days, unpack_days
 from windsift.plans.fleet import Fleet
-from windsift.plans.metering import with_capacity
+from windsift.plans.metering import OUTPUT, meter_pieces, with_capacity
 from windsift.plans.reports import run_report
+from windsift.plans.wind import station_days
 from windsift.storage.counts import SavedCounts, count_rows
 from windsift.storage.scratch import materialize
 from windsift.storage.series import history_store
@@ -26,8 +28,10 @@ def recover_unmatched_farms(fleet: Fleet, output: str) -> DataFrame:
         raise ValueError(f"{output} follows the weather maps alone; recover into another folder")
     skipped = materialize(run_report(fleet).where(F.col("status") != "ok").drop("n_rows"), "skipped")
     lost, generators = fleet.only(skipped), fleet.tables["generators"]
-    credible = with_capacity(lost.meter_series, generators).where(F.col("gen_mw") <= F.col("capacity"))
-    matches = materialize(best_stations(credible, fleet.station_series), "matches")
+    days = settle_days(meter_pieces(lost.tables["meter_readings"], fleet.settings), ["gen_id"], OUTPUT)
+    output = unpack_days(with_capacity(days, generators, "day"), ["gen_mw"])
+    wind = unpack_days(station_days(fleet.tables["observations"], fleet.settings), ["ws"])
+    matches = materialize(best_stations(output.where(F.col("gen_mw") <= F.col("capacity")), wind), "matches")
 
     store.replace_keys(lost.at_stations(matches).history, skipped)
     SavedCounts(store).follow(skipped)

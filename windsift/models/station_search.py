@@ -1,7 +1,7 @@
 """Finding the weather station whose wind best follows a farm's output.
 
 Some farms are searched for among all stations, a block of each at a time. Joining them on the time would make a row for
-every farm, station and instant. Instead each series crosses the shuffle as arrays, once for each block of the other
+every farm, station and instant. Instead each series crosses the shuffle as pieces, once for each block of the other
 side, and a task adds up all its pairs' moments by matrix products, a few days at a time. It returns one row a farm.
 """
 
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from windsift.functions.measures import CUT_OUT_SPEED
 from windsift.functions.times import epoch_seconds, on_whole_minute
 from windsift.models import solvers
+from windsift.operators import arrays
 from windsift.operators.joins import shuffle_partitions
+from windsift.operators.pieces import bundle, contents
 from windsift.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(solvers)
@@ -26,6 +28,7 @@ MIN_PAIRS = 100
 BLOCK_SERIES = 512
 
 _STRETCH_MINUTES = 2048
+_POINT = contents([("minute", "bigint"), ("value", "double")])
 _MATCH = "gen_id bigint, station_id bigint, n_pairs bigint, correlation double"
 
 
@@ -51,9 +54,10 @@ def best_stations(
     def search(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
             for batch in stream:
-                points, cuts = batch["points"].flatten(), np.cumsum(batch["points"].value_lengths())[:-1]
-                arrays = [np.split(points.field(name).to_numpy(), cuts) for name in ("minute", "value")]
-                yield from zip(*[column.to_pylist() for column in batch.columns[:-1]], *arrays)
+                owners, points = arrays.open_lists(batch["points"], _POINT)
+                cuts = np.searchsorted(owners, np.arange(1, len(batch)))
+                series = [np.split(column.to_numpy(), cuts) for column in points.columns]
+                yield from zip(*[column.to_pylist() for column in batch.columns[:-1]], *series)
 
         for _, met in groupby(rows(), lambda row: row[0]):
             moments = solvers.PairedMoments()
@@ -76,8 +80,9 @@ def _in_stretches(series: DataFrame, key: str, value: str, block_series: int) ->
     # A station's times have no seconds, which bounds the points of a stretch.
     known = series.where(F.isnotnull(value) & on_whole_minute(F.col("datetime")))
     minute = F.floor(epoch_seconds(F.col("datetime")) / 60)
-    points = F.collect_list(F.struct(minute.alias("minute"), F.col(value).alias("value"))).alias("points")
-    grouped = known.groupBy(F.col(key).alias("id"), F.floor(minute / _STRETCH_MINUTES).alias("stretch"))
-    stretches = materialize(grouped.agg(points), "stretches")
+    stretch = F.floor(minute / _STRETCH_MINUTES)
+    points = known.select(key, stretch, minute, F.col(value).cast("double")).toDF("id", "stretch", *_POINT.names)
+    grouped = bundle(points, ["id", "stretch"], ["minute"]).groupBy("id", "stretch")
+    stretches = materialize(grouped.agg(F.collect_list("piece").alias("points")), "stretches")
     blocks = stretches.select("id").distinct().count() // block_series + 1
     return stretches.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))), blocks
